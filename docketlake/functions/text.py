@@ -33,4 +33,4 @@ def ascii_upper(text: Column) -> Column:
 
 def comparable_name(name: Column) -> Column:
     """A company name without differences of ASCII case, spacing or no-break spaces."""
-    return F.trim(F.regexp_replace(ascii_lower(name), "[  ]+", " "))
+    return F.trim(F.regexp_replace(ascii_lower(name), r"[ \u00a0]+", " "))

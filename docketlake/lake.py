@@ -44,6 +44,11 @@ class Lake:
         """Where the ingest hands its filings to the raw zone."""
         return self.path("landing", "fetched_filings")
 
+    @property
+    def stale_groups(self) -> str:
+        """Where merges note the company-years that the next rollup refresh must recount."""
+        return self.path("control", "stale_groups")
+
     @property
     def raw(self) -> Table:
         """Filing records as fetched: CSV by filing month, with the clear cik."""

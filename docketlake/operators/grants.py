@@ -1,7 +1,7 @@
 """Who may read which columns, according to the log of grants and revokes.
 
 Access is denied by default. Per principal and table the latest SELECT event decides; other
-permissions imply nothing. A grant shows the columns that it lists, or all if it lists none, and
+permissions imply nothing. A grant shows the columns that it lists, or all if it has no list, and
 always the table's partition keys.
 """
 
@@ -61,6 +61,12 @@ ANALYST_GRANT = Grant(
         "primary_document",
     ),
 )
+# The refined rollups hold no identifier, so both roles see them whole.
+_REFINED_GRANTS = (Grant("refined_filings_by_company_year"), Grant("refined_filings_by_year"))
+STANDING_GRANTS = {
+    "director": (DIRECTOR_GRANT, *_REFINED_GRANTS),
+    "analyst": (ANALYST_GRANT, *_REFINED_GRANTS),
+}
 
 
 def select_events(events: DataFrame) -> DataFrame:

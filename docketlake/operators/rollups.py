@@ -38,17 +38,19 @@ def filings_by_year(company_years: DataFrame) -> DataFrame:
     )
 
 
-def rollup_changes(stored: DataFrame, curated: DataFrame, touched: DataFrame) -> DataFrame:
-    """How the ``stored`` company-year rollup must change, given the rows that a merge ``touched``.
+def rollup_changes(
+    stored: DataFrame, curated: DataFrame, stale: DataFrame | None = None
+) -> DataFrame:
+    """How the ``stored`` company-year rollup differs from that of ``curated``.
 
-    A group's first or last date cannot be patched once a row has left it, so the touched groups
-    are recounted from ``curated``. Deleted groups have null measures.
+    A group's first or last date cannot be patched once a row has left it, so groups are
+    recounted: the ``stale`` ones, if they are known, or else all. Deleted groups have null measures.
     """
-    groups = touched.select(F.struct(*COMPANY_YEAR).alias("group")).distinct()
+    group = F.struct(*COMPANY_YEAR).alias("group")
 
     def measures(rollup: DataFrame, name: str) -> DataFrame:
-        keyed = rollup.select(F.struct(*COMPANY_YEAR).alias("group"), F.struct(*_MEASURES).alias(name))
-        return keyed.join(groups, "group", "left_semi")
+        keyed = rollup.select(group, F.struct(*_MEASURES).alias(name))
+        return keyed if stale is None else keyed.join(stale.select(group), "group", "left_semi")
 
     old, new = F.col("old"), F.col("new")
     kind = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")

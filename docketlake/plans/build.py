@@ -50,9 +50,7 @@ def _land(sources: Sources, lake: Lake) -> RowCounts:
 
 
 def _curate(sources: Sources, lake: Lake) -> RowCounts:
-    lake.raw.register(sources.spark)
-    report = curated_zone.curate(sources.spark, lake.raw.full_name, sources.tickers, lake)
-    return {"curated": report.rows_written}
+    return {"curated": curated_zone.curate(sources.spark, sources.tickers, lake).rows_written}
 
 
 def _refine(sources: Sources, lake: Lake) -> RowCounts:

@@ -4,15 +4,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from docketlake.functions.matching import CIK_RULE, IdentifierRule
 from docketlake.lake import Lake
 from docketlake.operators.objects import in_zone, live_versions, restricted_to
 from docketlake.operators.scanning import object_findings
 from docketlake.schemas import INPUT_TABLES, LONG, TEXT, schema_of
-from docketlake.sources import storage
-from docketlake.sources.tables import local_table
+from docketlake.sources.tables import read_if_present
 from docketlake.sources.writing import write_files
 from docketlake.workspace import checkpoint, stage
 
@@ -62,12 +60,12 @@ def classify_zone(
 
 def read_findings(spark: SparkSession, lake: Lake) -> DataFrame:
     """The findings of all runs."""
-    return _read_or_empty(spark, _findings_location(lake), _FINDINGS)
+    return read_if_present(spark, _findings_location(lake), _FINDINGS)
 
 
 def read_ledger(spark: SparkSession, lake: Lake) -> DataFrame:
     """The lake's copy of the ledger: the entries it was given and those of its own scans."""
-    return _read_or_empty(spark, _ledger_location(lake), INPUT_TABLES["scan_ledger"])
+    return read_if_present(spark, _ledger_location(lake), INPUT_TABLES["scan_ledger"])
 
 
 def _findings_location(lake: Lake) -> str:
@@ -76,9 +74,3 @@ def _findings_location(lake: Lake) -> str:
 
 def _ledger_location(lake: Lake) -> str:
     return lake.path("governance", "scan_ledger")
-
-
-def _read_or_empty(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    if storage.exists(spark, location):
-        return spark.read.schema(schema).parquet(location)
-    return local_table(spark, [], schema)

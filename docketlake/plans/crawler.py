@@ -28,7 +28,6 @@ def crawl_raw_table(objects: DataFrame, lake: Lake, prefix: str = "") -> DataFra
     A table that is registered already gains the new columns and partitions and loses nothing.
     Returns the columns found.
     """
-    spark = objects.sparkSession
     files = crawl.raw_data_files(objects)
     columns = checkpoint(crawl.infer_columns(files))
     table = Table(
@@ -39,13 +38,21 @@ def crawl_raw_table(objects: DataFrame, lake: Lake, prefix: str = "") -> DataFra
         RAW_PARTITION_KEYS,
         "csv",
     )
+    if len(table.schema) > len(table.partition_keys):
+        _register(table, files)
+    else:
+        logger.warning("No raw file has a header, so %s was not registered", table.full_name)
+    return columns.drop("position")
+
+
+def _register(table: Table, files: DataFrame) -> None:
+    spark = files.sparkSession
     table.create(spark)
     table.add_missing_columns(spark)
     partitions = sorted(files.select(*RAW_PARTITION_KEYS).distinct().collect())
     for some in batched(partitions, _PARTITIONS_PER_STATEMENT):
         table.add_partitions(spark, some)
     logger.info("Registered %s with %d partitions", table.full_name, len(partitions))
-    return columns.drop("position")
 
 
 def _table_schema(columns: DataFrame) -> StructType:

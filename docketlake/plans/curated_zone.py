@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from docketlake.functions.identifiers import mask_cik
 from docketlake.lake import Lake
-from docketlake.operators.curate import Mask, curated_rows, latest_curated_rows
+from docketlake.operators.curate import curated_rows, latest_curated_rows
 from docketlake.operators.joins import lookup_join
-from docketlake.operators.masking import mask_mapping, mask_with_key
+from docketlake.operators.masking import mask_with_key
+from docketlake.operators.rollups import COMPANY_YEAR
 from docketlake.plans.months import in_months, months_of
 from docketlake.schemas import FETCH_ORDER, INT, LONG, schema_of
+from docketlake.sources.catalog import Table
 from docketlake.sources.tables import local_table
-from docketlake.sources.writing import counted
+from docketlake.sources.writing import counted, write_files
 from docketlake.workspace import stage
 
 logger = logging.getLogger(__name__)
@@ -32,28 +34,26 @@ class CurationReport:
 
 
 def curate(
-    spark: SparkSession, raw_table: str, tickers: DataFrame, lake: Lake, mask: Mask = mask_cik
+    spark: SparkSession,
+    tickers: DataFrame,
+    lake: Lake,
+    source: Table | None = None,
+    key: bytes | None = None,
 ) -> CurationReport:
-    """Replace the whole curated table with the cleaned, masked rows of the named raw table."""
-    raw, rows_read = counted(spark.table(raw_table))
+    """Replace the whole curated table with the cleaned, masked rows of ``source``.
+
+    The source is read by its catalog name and defaults to the lake's raw table. With a secret
+    ``key``, the masks cannot be recomputed by anyone who lacks it.
+    """
+    source = source or lake.raw
+    mask = mask_cik if key is None else mask_with_key(spark, key)
+    raw, rows_read = counted(source.read(spark))
     rows_written = lake.curated.overwrite(curated_rows(raw, tickers, mask))
     report = CurationReport(rows_read(), rows_written)
-    logger.info("Curated %s into %s: %s", raw_table, lake.curated.location, report)
+    logger.info("Curated %s into %s: %s", source.full_name, lake.curated.location, report)
     return report
 
 
-def rekey(raw: DataFrame, tickers: DataFrame, lake: Lake, key: bytes) -> DataFrame:
-    """Replace the curated table with rows whose ``cik_masked`` depends on a secret ``key``.
-
-    Returns the mapping from old masks to new, for migrating dependent data. It is not stored,
-    because whoever holds it can undo the new masks as easily as the old.
-    """
-    mask = mask_with_key(raw.sparkSession, key)
-    n_rows = lake.curated.overwrite(curated_rows(raw, tickers, mask))
-    logger.info("Wrote %d rows with keyed masks to %s", n_rows, lake.curated.location)
-    return mask_mapping(raw, mask)
-
-
 def append_batches(filings: DataFrame, tickers: DataFrame, lake: Lake) -> int:
     """Add fetch runs to the curated table, each in files of its own, as separate loads would.
 
@@ -75,33 +75,35 @@ def append_batches(filings: DataFrame, tickers: DataFrame, lake: Lake) -> int:
     return lake.curated.write(rows.repartitionById(max(n_writers, 1), writer), "append")
 
 
-def merge_batch(filings: DataFrame, tickers: DataFrame, lake: Lake) -> DataFrame:
+def merge_batch(filings: DataFrame, tickers: DataFrame, lake: Lake) -> int:
     """Merge valid records into ``lake.current``, where each accession number's latest one wins.
 
     Only the months that gain or lose a row are rewritten. Merging a batch again changes nothing,
-    and completes a merge that was cut short. Returns the rows that left or entered the table,
-    from which the rollups can be refreshed.
+    and completes a merge that was cut short. Returns the number of rows written.
     """
     spark, table = filings.sparkSession, lake.current
     incoming = latest_curated_rows(filings, tickers)
     if not table.exists(spark):
-        table.overwrite(incoming)
-        return table.read(spark)
+        return table.overwrite(incoming)
 
     stored = table.read(spark)
     changes = stage(_row_changes(stored, stage(incoming, "incoming")), "merge_changes")
-    leaving, entering = changes.where("leaves"), changes.where("NOT leaves").drop("leaves")
     touched = months_of(changes)
-    if touched:
-        staying = stored.where(in_months(touched)).join(
-            leaving, ["accession_number", "record_id"], "left_anti"
-        )
-        only_losing = touched - months_of(entering)
-        emptied = only_losing - months_of(staying.where(in_months(only_losing)))
-        table.overwrite_partitions(staying.unionByName(entering))
-        table.empty_partitions(spark, sorted(emptied))
-    logger.info("Merged into %d months of %s", len(touched), table.location)
-    return changes.drop("leaves")
+    if not touched:
+        return 0
+    # Noted first, so that no stop can leave a changed group unknown to the next refresh.
+    write_files(changes.select(*COMPANY_YEAR).distinct(), lake.stale_groups, mode="append")
+
+    leaving, entering = changes.where("leaves"), changes.where("NOT leaves").drop("leaves")
+    staying = stored.where(in_months(touched)).join(
+        leaving, ["accession_number", "record_id"], "left_anti"
+    )
+    only_losing = touched - months_of(entering)
+    emptied = only_losing - months_of(staying.where(in_months(only_losing)))
+    n_rows = table.overwrite_partitions(staying.unionByName(entering))
+    table.empty_partitions(spark, sorted(emptied))
+    logger.info("Rewrote %d months of %s with %d rows", len(touched), table.location, n_rows)
+    return n_rows
 
 
 def _row_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from docketlake.lake import Lake
 from docketlake.operators import rollups
 from docketlake.plans.concurrency import run_together
+from docketlake.sources import storage
 from docketlake.sources.catalog import Table
+from docketlake.sources.tables import read_if_present
 from docketlake.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
@@ -26,19 +28,22 @@ class RefinementReport:
 
 def refine(spark: SparkSession, lake: Lake, source: Table | None = None) -> RefinementReport:
     """Rebuild both rollups with one scan of ``source``, by default the curated table."""
-    curated = (source or lake.curated).read(spark)
-    return publish_rollups(rollups.filings_by_company_year(curated), lake)
+    source = source or lake.curated
+    return _publish_rollups(rollups.filings_by_company_year(source.read(spark)), source, lake)
 
 
-def publish_rollups(company_years: DataFrame, lake: Lake) -> RefinementReport:
-    """Replace both refined tables, given the rows of the company-year rollup."""
+def _publish_rollups(company_years: DataFrame, source: Table, lake: Lake) -> RefinementReport:
+    """Replace both tables. Only while both are whole does a marker name the table they sum up."""
+    spark = company_years.sparkSession
     company_years = checkpoint(company_years)
+    storage.write_text(spark, _source_marker(lake), "")
     counts = run_together(
-        company_years.sparkSession,
+        spark,
         lambda: company_years.agg(F.zeroifnull(F.sum("total_filings"))).first()[0],
         lambda: lake.by_company_year.overwrite(company_years.orderBy(*rollups.COMPANY_YEAR)),
         lambda: publish_year_rollup(company_years, lake),
     )
+    storage.write_text(spark, _source_marker(lake), source.name)
     report = RefinementReport(*counts)
     logger.info("Published the rollups in %s: %s", lake.path("refined"), report)
     return report
@@ -55,14 +60,27 @@ def read_year_rollup(spark: SparkSession, lake: Lake) -> DataFrame:
     return lake.by_year.read(spark).orderBy(F.asc_nulls_last("filing_year"))
 
 
-def refresh_rollups(touched: DataFrame, lake: Lake) -> DataFrame:
-    """Bring the stored rollups in line with ``lake.current`` after a merge ``touched`` some rows.
+def refresh_rollups(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Bring the stored rollups in line with ``lake.current`` after any number of merges.
 
-    Returns the company-years that were inserted, updated or deleted.
+    Only the groups that the merges touched are recounted, unless the rollups are absent,
+    incomplete or made from another table. Returns the company-years that changed.
     """
-    spark = touched.sparkSession
-    stored = lake.by_company_year.read(spark)
-    changes = checkpoint(rollups.rollup_changes(stored, lake.current.read(spark), touched))
-    if not changes.isEmpty():
-        publish_rollups(rollups.apply_rollup_changes(stored, changes), lake)
+    table = lake.by_company_year
+    stored = read_if_present(spark, table.location, table.schema)
+    noted = read_if_present(spark, lake.stale_groups, stored.select(*rollups.COMPANY_YEAR).schema)
+    stale = noted if _sums_up(spark, lake) == lake.current.name else None
+    changes = checkpoint(rollups.rollup_changes(stored, lake.current.read(spark), stale))
+    if stale is None or not changes.isEmpty():
+        _publish_rollups(rollups.apply_rollup_changes(stored, changes), lake.current, lake)
+    write_files(noted.limit(0), lake.stale_groups)
     return changes
+
+
+def _sums_up(spark: SparkSession, lake: Lake) -> str:
+    marker = _source_marker(lake)
+    return storage.read_text(spark, marker) if storage.exists(spark, marker) else ""
+
+
+def _source_marker(lake: Lake) -> str:
+    return lake.path("control", "rollup_source.txt")

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketlake.lake import Lake
 from docketlake.operators.curate import curated_rows, typed_rows
-from docketlake.sources.tables import read_table, read_tables
+from docketlake.schemas import INPUT_TABLES
+from docketlake.sources.catalog import Table
+from docketlake.sources.tables import read_table, read_tables, table_location
 from docketlake.workspace import new_folder
 
 JSON_SOURCES = ("filers", "submissions", "history_pages")
@@ -26,6 +28,12 @@ def typed_filings(spark: SparkSession, tables: str) -> DataFrame:
     return typed_rows(read_table(spark, tables, "filings"))
 
 
+def filings_as_raw_table(lake: Lake, tables: str) -> Table:
+    """The input table ``filings``, where it lies, under the name of the lake's raw table."""
+    location = table_location(tables, "filings")
+    return Table(lake.database, lake.raw.name, location, INPUT_TABLES["filings"])
+
+
 def lake_with_curated_table(spark: SparkSession, tables: str) -> Lake:
     """A new lake that holds the curated table."""
     lake = new_lake(spark)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docketlake.models import triage
 from docketlake.operators import curate, findings, masking, objects, rollups, scanning
 from docketlake.plans import classification, curated_zone
-from docketlake.queries.inputs import curated_filings, new_lake
+from docketlake.queries.inputs import curated_filings, filings_as_raw_table, new_lake
 from docketlake.sources.tables import read_table, read_tables
 
 # A placeholder that protects nothing. A real key comes from a secret store.
@@ -21,9 +21,14 @@ def mask_leak_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def rekey_cik_masks(spark: SparkSession, tables: str, key: bytes = EXAMPLE_MASK_KEY) -> DataFrame:
-    """Write the curated table with keyed masks, and return the mapping from the plain ones."""
-    filings, tickers = read_tables(spark, tables, "filings", "tickers")
-    return curated_zone.rekey(filings, tickers, new_lake(spark), key)
+    """Write the curated table with keyed masks, and return the mapping from the plain ones.
+
+    The mapping is not stored: whoever holds it can undo the new masks as easily as the old.
+    """
+    lake = new_lake(spark)
+    raw = filings_as_raw_table(lake, tables)
+    curated_zone.curate(spark, read_table(spark, tables, "tickers"), lake, raw, key)
+    return masking.mask_mapping(raw.read(spark), masking.mask_with_key(spark, key))
 
 
 def classify_raw_zone(spark: SparkSession, tables: str) -> DataFrame:

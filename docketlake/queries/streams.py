@@ -4,99 +4,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlake.queries.inputs import new_lake
-from docketlake.sources.tables import read_table, read_tables, stream_table
-from docketlake.streaming import access, filings, scanning, submissions
-from docketlake.streaming.runner import Streams, await_all
+from docketlake.streaming.jobs import STREAM_JOBS
 
 
 def stream_landing_zone(spark: SparkSession, tables: str) -> DataFrame:
     """Land every record by fetch date, and sum up the stored zone per date and fetch run."""
-    lake = new_lake(spark)
-    await_all(filings.start_landing(stream_table(spark, tables, "filings"), Streams(lake)))
-    return (
-        filings.read_landing(spark, lake)
-        .groupBy("fetch_date", "batch_id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("record_id").alias("n_records"),
-            F.min("fetched_at").alias("first_fetched_at"),
-            F.max("fetched_at").alias("last_fetched_at"),
-        )
+    landed = STREAM_JOBS["landing"].catch_up(spark, tables, new_lake(spark))
+    return landed.groupBy("fetch_date", "batch_id").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("record_id").alias("n_records"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
     )
 
 
 def stream_ingest_submissions(spark: SparkSession, tables: str) -> DataFrame:
     """The filings saved from the filers' documents as they arrive."""
-    lake = new_lake(spark)
-    documents = stream_table(spark, tables, "submissions")
-    filers, pages = read_tables(spark, tables, "filers", "history_pages")
-    await_all(submissions.start_ingest(documents, filers, pages, Streams(lake)))
-    return submissions.read_saved_filings(spark, lake)
+    return STREAM_JOBS["ingest"].catch_up(spark, tables, new_lake(spark))
 
 
 def stream_curate_filings(spark: SparkSession, tables: str) -> DataFrame:
     """The records curated and masked as they arrive, each delivered record once."""
-    lake = new_lake(spark)
-    records, tickers = stream_table(spark, tables, "filings"), read_table(spark, tables, "tickers")
-    await_all(filings.start_curation(records, tickers, Streams(lake)))
-    return filings.read_curated_records(spark, lake)
+    return STREAM_JOBS["curation"].catch_up(spark, tables, new_lake(spark))
 
 
 def stream_latest_filings(spark: SparkSession, tables: str) -> DataFrame:
     """Each filing's latest valid record, whatever the order of arrival."""
-    lake = new_lake(spark)
-    await_all(filings.start_latest_filings(stream_table(spark, tables, "filings"), Streams(lake)))
-    return filings.read_latest_filings(spark, lake)
+    return STREAM_JOBS["latest_filings"].catch_up(spark, tables, new_lake(spark))
 
 
 def stream_refined_rollup(spark: SparkSession, tables: str) -> DataFrame:
     """The company-year rollup, kept current as records arrive."""
-    lake = new_lake(spark)
-    records, tickers = stream_table(spark, tables, "filings"), read_table(spark, tables, "tickers")
-    await_all(filings.start_rollup(records, tickers, Streams(lake)))
-    return filings.read_rollup(spark, lake)
+    return STREAM_JOBS["rollup"].catch_up(spark, tables, new_lake(spark))
 
 
 def stream_fetch_quality(spark: SparkSession, tables: str) -> DataFrame:
     """The validation failure rate of the fetch runs, hour by hour."""
-    lake = new_lake(spark)
-    await_all(filings.start_fetch_quality(stream_table(spark, tables, "filings"), Streams(lake)))
-    return filings.read_fetch_quality(spark, lake)
+    return STREAM_JOBS["fetch_quality"].catch_up(spark, tables, new_lake(spark))
 
 
 def stream_scan_objects(spark: SparkSession, tables: str) -> DataFrame:
     """The findings from scanning each object version as it is written."""
-    lake = new_lake(spark)
-    await_all(scanning.start_object_scan(stream_table(spark, tables, "lake_objects"), Streams(lake)))
-    return scanning.read_object_findings(spark, lake)
+    return STREAM_JOBS["object_scan"].catch_up(spark, tables, new_lake(spark))
 
 
 def stream_finding_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """Hourly alerts per zone from the findings feed."""
-    lake = new_lake(spark)
-    await_all(scanning.start_alerts(stream_table(spark, tables, "findings"), Streams(lake)))
-    return scanning.read_alerts(spark, lake)
+    return STREAM_JOBS["alerts"].catch_up(spark, tables, new_lake(spark))
 
 
 def stream_overdue_scans(spark: SparkSession, tables: str) -> DataFrame:
     """Each raw version with its first scan within a day, or flagged as overdue."""
-    lake = new_lake(spark)
-    objects, ledger = (stream_table(spark, tables, name) for name in ("lake_objects", "scan_ledger"))
-    await_all(scanning.start_overdue_scans(objects, ledger, Streams(lake)))
-    return scanning.read_scan_status(spark, lake)
+    return STREAM_JOBS["overdue_scans"].catch_up(spark, tables, new_lake(spark))
 
 
 def stream_effective_columns(spark: SparkSession, tables: str) -> DataFrame:
     """Each principal's visible columns per table, kept current as grants and revokes arrive."""
-    lake = new_lake(spark)
-    events = stream_table(spark, tables, "grant_events")
-    catalog = read_table(spark, tables, "catalog_columns")
-    await_all(access.start_access_table(events, catalog, Streams(lake)))
-    return access.read_access_table(spark, lake)
+    return STREAM_JOBS["access"].catch_up(spark, tables, new_lake(spark))
 
 
 def stream_access_sessions(spark: SparkSession, tables: str) -> DataFrame:
     """Each principal's read requests grouped into sessions, for the audit trail."""
-    lake = new_lake(spark)
-    await_all(access.start_sessions(stream_table(spark, tables, "query_requests"), Streams(lake)))
-    return access.read_sessions(spark, lake)
+    return STREAM_JOBS["sessions"].catch_up(spark, tables, new_lake(spark))

@@ -9,21 +9,20 @@ from docketlake.plans import build, compaction, curated_zone, raw_zone, refined_
 from docketlake.queries.inputs import (
     JSON_SOURCES,
     curated_filings,
+    filings_as_raw_table,
     lake_with_curated_table,
     new_lake,
 )
 from docketlake.schemas import (
     CURATED_COLUMNS,
     FILING_COLUMNS,
-    INPUT_TABLES,
     LONG,
     RAW_PARTITION_KEYS,
     TEXT,
     schema_of,
 )
-from docketlake.sources.catalog import Table
 from docketlake.sources.csv_files import write_csv
-from docketlake.sources.tables import local_table, read_table, read_tables, table_location
+from docketlake.sources.tables import local_table, read_table, read_tables
 
 
 def land_raw_zone(spark: SparkSession, tables: str) -> DataFrame:
@@ -51,9 +50,8 @@ def reload_raw_months(spark: SparkSession, tables: str) -> DataFrame:
 def raw_to_curated(spark: SparkSession, tables: str) -> DataFrame:
     """Curate ``filings``, registered as the raw table, and return the curated table."""
     lake = new_lake(spark)
-    raw = Table(lake.database, "filings", table_location(tables, "filings"), INPUT_TABLES["filings"])
-    raw.create(spark)
-    curated_zone.curate(spark, raw.full_name, read_table(spark, tables, "tickers"), lake)
+    raw = filings_as_raw_table(lake, tables)
+    curated_zone.curate(spark, read_table(spark, tables, "tickers"), lake, raw)
     return lake.curated.read(spark)
 
 
@@ -103,7 +101,8 @@ def refresh_refined_rollup(spark: SparkSession, tables: str) -> DataFrame:
     earlier, latest = split_last_batch(filings)
     curated_zone.merge_batch(earlier, tickers, lake)
     refined_zone.refine(spark, lake, lake.current)
-    return refined_zone.refresh_rollups(curated_zone.merge_batch(latest, tickers, lake), lake)
+    curated_zone.merge_batch(latest, tickers, lake)
+    return refined_zone.refresh_rollups(spark, lake)
 
 
 def compact_curated(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from docketlake.schemas import INPUT_TABLES
+from docketlake.sources import storage
 
 # Input per micro-batch. It also bounds what a single hot key can send to one task at a time.
 MAX_BYTES_PER_TRIGGER = 8 * 1024**3
@@ -41,6 +42,13 @@ def stream_table(
     )
 
 
+def read_if_present(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The Parquet data that earlier runs stored at ``location``; no rows before the first run."""
+    if storage.exists(spark, location):
+        return spark.read.schema(schema).parquet(location)
+    return local_table(spark, [], schema)
+
+
 def local_table(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from docketlake.lake import Lake
 from docketlake.session import default_settings
+from docketlake.sources.tables import MAX_BYTES_PER_TRIGGER
 
 STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,6 +33,7 @@ class Streams:
 
     lake: Lake
     interval: str | None = None
+    max_bytes_per_trigger: int = MAX_BYTES_PER_TRIGGER
 
     def append(
         self, name: str, rows: DataFrame, location: str, partition_keys: Sequence[str] = ()

@@ -1,31 +1,17 @@
 """Compare Spark results with SQL that DuckDB runs over the same files."""
 
-import importlib
-import inspect
-import pkgutil
 from collections import Counter
-from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from docketlake import queries
 from docketlake.queries import sql
 from docketlake.schemas import INPUT_TABLES
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
-def query_named(name: str) -> Callable:
-    """The function in ``docketlake.queries`` that has this name."""
-    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        function = getattr(importlib.import_module(module.name), name, None)
-        if inspect.isfunction(function) and function.__module__ == module.name:
-            return function
-    raise LookupError(name)
-
-
 def connect(tables: str):
     """A DuckDB connection with a view for each input table in the folder."""
     connection = duckdb.connect()
