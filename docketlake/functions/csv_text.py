@@ -9,7 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A quote is special only at the start of a cell; a carriage return only before a line feed.
-_QUOTED = r'"(?:[^"]++|"")*+"?+'
+_IN_QUOTES = '(?:[^"]++|"")*+'
+_QUOTED = f'"{_IN_QUOTES}"?+'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _CELL = f"(?:{_QUOTED})?+{_PLAIN}"
 _RECORD = rf"(?!\r?\n|\z)({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
@@ -29,8 +30,10 @@ def csv_cells(record: Column) -> Column:
 
 
 def _unquote(cell: Column) -> Column:
-    inner = F.regexp_replace(cell, r'\A"|"("?)', "$1")
-    return F.when(cell.startswith('"'), inner).otherwise(cell)
+    """Undo the quoting. Text after the closing quote is kept as it stands."""
+    inside = F.replace(F.regexp_extract(cell, rf'\A"({_IN_QUOTES})', 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_replace(cell, rf"\A{_QUOTED}", "")
+    return F.when(cell.startswith('"'), F.concat(inside, after)).otherwise(cell)
 
 
 def cell_named(header: Column, cells: Column, name: str) -> Column:

@@ -1,10 +1,13 @@
 """Sort filers into peer groups by the mix of forms they file."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketlake.concurrency import run_together
 from docketlake.forms import ANNUAL_REPORT, CURRENT_REPORT, OWNERSHIP_CHANGE, QUARTERLY_REPORT
 from docketlake.operators.quality import filings_of_known_filers
 from docketlake.workspace import checkpoint
@@ -39,8 +42,12 @@ def filer_peer_groups(filings: DataFrame, n_groups: int = 4, n_starts: int = 3)
     if points.isEmpty():
         return profiles.select("filer_id", "n_filings", F.lit(0).alias("peer_group"))
 
-    kmeans = KMeans(k=n_groups, weightCol="count", predictionCol="peer_group", maxIter=100)
-    models = (kmeans.fit(points, {kmeans.seed: seed}) for seed in range(n_starts))
+    # The default solver fails where there are fewer distinct profiles than groups.
+    kmeans = KMeans(
+        k=n_groups, weightCol="count", predictionCol="peer_group", maxIter=100, solver="row"
+    )
+    starts = (partial(kmeans.fit, points, {kmeans.seed: seed}) for seed in range(n_starts))
+    models = run_together(filings.sparkSession, *starts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(profiles.select("*", features)).select(
         "filer_id", "n_filings", "peer_group"

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketlake.concurrency import run_together
 from docketlake.lake import Lake
 from docketlake.operators import ingest, quality
 from docketlake.operators.ingest import ANNUAL_REPORTS, Selection
-from docketlake.plans.concurrency import run_together
 from docketlake.schemas import FILING, FILING_COLUMNS
 from docketlake.sources.csv_files import read_csv, write_csv
 from docketlake.sources.writing import publish, write_files

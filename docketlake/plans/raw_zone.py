@@ -5,10 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docketlake.concurrency import run_together
 from docketlake.lake import Lake
 from docketlake.operators.curate import raw_rows, undated_rows
 from docketlake.operators.quality import partition_row_counts
-from docketlake.plans.concurrency import run_together
 from docketlake.schemas import FILING
 from docketlake.sources.csv_files import read_csv
 from docketlake.sources.writing import write_files

@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketlake.concurrency import run_together
 from docketlake.lake import Lake
 from docketlake.operators import rollups
-from docketlake.plans.concurrency import run_together
 from docketlake.sources import storage
 from docketlake.sources.catalog import Table
 from docketlake.sources.tables import read_if_present
+from docketlake.sources.writing import write_files
 from docketlake.workspace import checkpoint
 
 logger = logging.getLogger(__name__)

@@ -4,10 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docketlake.concurrency import run_together
 from docketlake.lake import Lake
 from docketlake.models import access_habits
 from docketlake.operators import grants, requests
-from docketlake.plans.concurrency import run_together
 from docketlake.plans.role_sql import RoleSession
 from docketlake.queries.inputs import curated_filings, lake_with_curated_table, typed_filings
 from docketlake.schemas import CURATED_PARTITION_KEYS, INT, LONG, TEXT, schema_of

@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType, TimestampType
 
 from docketlake.schemas import LONG, TEXT, schema_of
 from docketlake.sources import storage
 from docketlake.sources.csv_files import CSV_OPTIONS
+from docketlake.sources.tables import local_table
 from docketlake.sources.writing import write_files
 
 _FILE_STATUS = schema_of(
@@ -87,9 +87,12 @@ class Table:
         return spark.table(self.full_name)
 
     def files(self, spark: SparkSession) -> DataFrame:
-        """The partition keys and ``length`` of each data file, from the listing alone."""
+        """The keys and ``length`` of each file in the partitions, from the listing alone."""
         keys = StructType([self.schema[key] for key in self.partition_keys])
-        return spark.read.load(self.location, "binaryFile", schema_of(_FILE_STATUS, keys))
+        listing = schema_of(_FILE_STATUS, keys)
+        if not any("=" in name for name in storage.child_names(spark, self.location)):
+            return local_table(spark, [], listing)
+        return spark.read.load(self.location, "binaryFile", listing)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table."""
@@ -104,7 +107,7 @@ class Table:
 
     def empty_partitions(self, spark: SparkSession, partitions: Sequence[Sequence[int]]) -> None:
         """Overwrite partitions with no rows, which ``overwrite_partitions`` cannot express."""
-        no_rows = self.read(spark).drop(*self.partition_keys).where(F.lit(False))
+        no_rows = local_table(spark, [], self.schema).drop(*self.partition_keys)
         for values in partitions:
             target = f"{self.full_name} {self._partition_clause(values)}"
             spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{no_rows}}", no_rows=no_rows)

@@ -19,8 +19,10 @@ def read_history_pages(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _read_responses(spark: SparkSession, location: str, name_column: str) -> DataFrame:
+    # The name comes percent-encoded as in a URI, where a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return spark.read.text(location, wholetext=True, pathGlobFilter="*.json").select(
-        F.col("_metadata.file_name").alias(name_column),
+        name.alias(name_column),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
         F.col("value").alias("payload"),
     )

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from docketlake.concurrency import run_together
 from docketlake.functions.identifiers import document_name
 from docketlake.lake import Lake
 from docketlake.operators import ingest, quality
 from docketlake.operators.ingest import ANNUAL_REPORTS, SOURCE_ORDER, Selection
-from docketlake.plans.concurrency import run_together
 from docketlake.schemas import FILING, FILING_COLUMNS, INT, LONG, schema_of
 from docketlake.sources.keyed_table import KeyedTable
 from docketlake.streaming.runner import Streams

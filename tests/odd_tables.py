@@ -86,10 +86,12 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
 
 
 def _filing(dice, record_id):
+    # Every third record comes from the year before, so that the models have a past to learn from.
+    age = timedelta(days=0 if record_id % 3 else 100)
     return rows.filing(
         record_id,
         batch_id=dice.choice([1, 2, 2, 5, 5, 5, 9]),
-        fetched_at=dice.time(steps=60),
+        fetched_at=dice.time(steps=60) - age,
         company=dice.pick(COMPANIES, ODD_COMPANIES),
         cik=dice.pick(CIKS, ODD_CIKS),
         form_type=dice.pick(FORMS, ODD_FORMS),

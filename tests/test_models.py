@@ -6,7 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from docketlake.models import access_habits, filing_volume, form_types, peer_groups, report_dates, triage
+from docketlake.models import (
+    access_habits,
+    filing_volume,
+    form_types,
+    peer_groups,
+    report_dates,
+    triage,
+)
 from docketlake.queries import access, filers, forecasts, sensitive_data
 from docketlake.queries.inputs import curated_filings
 from docketlake.sources.tables import read_table, read_tables

@@ -12,7 +12,9 @@ from docketlake.schemas import INT, TEXT, schema_of
 from docketlake.sources.tables import local_table
 from tests.expected import bag
 
-BY_PLACE = Window.partitionBy("key").orderBy("place")
+
+def by_place():
+    return Window.partitionBy("key").orderBy("place")
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +41,7 @@ def largest_share(frame):
 
 @pytest.mark.parametrize("value", ["place", "rare"])
 def test_with_previous_equals_a_window(rows, value):
-    earlier = BY_PLACE.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = by_place().rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.withColumn("previous", F.last(value, ignorenulls=True).over(earlier))
     assert bag(with_previous(rows, ["key"], ["place"], F.col(value), "previous")) == bag(expected)
 
@@ -53,7 +55,7 @@ def test_with_previous_carries_a_value_across_ranges_that_have_none(rows):
 
 
 def test_flag_first_equals_a_window(rows):
-    expected = rows.withColumn("leads", F.row_number().over(BY_PLACE) == 1)
+    expected = rows.withColumn("leads", F.row_number().over(by_place()) == 1)
     assert bag(flag_first(rows, ["key"], ["place"], "leads")) == bag(expected)
 
 
