@@ -1,7 +1,8 @@
 """Run a job's independent Spark actions side by side, so that one's tail overlaps the others."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,3 +14,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def map_together(spark: SparkSession, action: Callable[[Any], Any], items: Iterable) -> list[Any]:
+    """``run_together`` for one action on each of a few ``items``."""
+    return run_together(spark, *(partial(action, item) for item in items))

@@ -7,23 +7,26 @@ from docketlake.functions.text import fully_matches
 
 
 def lenient_date(text: Column) -> Column:
-    """A real date written yyyy-M-d, with or without padding; otherwise null."""
-    return _date_if(text, r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}")
+    """A real date written yyyy-M-d, with or without padding; otherwise null.
+
+    Nearly every job runs this on every row, so it does without a regular expression. The cast
+    checks digits and calendar; the rest keeps out the other spellings that the cast would take.
+    """
+    has_plain_year = (F.instr(text, "-") == 5) & (text >= "0001")
+    has_time = text.contains("T") | text.contains(" ")
+    # With its end marked, a date is neither trimmed nor given a day that it lacks.
+    date = F.concat(text, F.lit("T")).try_cast("date")
+    return F.when(has_plain_year & ~has_time, date)
 
 
 def strict_date(text: Column) -> Column:
     """A real date written exactly yyyy-MM-dd; otherwise null."""
-    return _date_if(text, r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}")
-
-
-def _date_if(text: Column, shape: str) -> Column:
-    # The cast checks the calendar, but alone it would also take times, spaces and bare years.
-    return F.when(fully_matches(text, shape), text.try_cast("date"))
+    return F.when(F.octet_length(text) == len("yyyy-MM-dd"), lenient_date(text))
 
 
 def padded_date_text(text: Column) -> Column:
     """A yyyy-M-d date rewritten as yyyy-MM-dd; null if it is no date."""
-    return lenient_date(text).cast("string")
+    return F.when(strict_date(text).isNotNull(), text).otherwise(lenient_date(text).cast("string"))
 
 
 def year_prefix(date_text: Column) -> Column:

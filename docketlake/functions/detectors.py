@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from docketlake.functions.matching import IdentifierRule, standalone
+from docketlake.functions.text import mentions_any
 
 FINANCIAL = "financial"
 PERSONAL = "personal"
@@ -22,20 +23,37 @@ KEYWORD_DISTANCE = 50
 
 @dataclass(frozen=True)
 class Detector:
-    """A kind of sensitive value: candidates match ``pattern`` and must then pass ``confirm``."""
+    """A kind of sensitive value.
+
+    Candidates match ``value_pattern``, shortly after one of the ``keywords`` if there are any,
+    and must then pass ``confirm``. A ``marker`` is text that every such value contains.
+    """
 
     name: str
     category: str
-    pattern: str
+    value_pattern: str
+    keywords: tuple[str, ...] = ()
+    marker: str = ""
     confirm: Callable[[Column], Column] | None = None
 
+    def may_match(self, searchable_text: Column) -> Column:
+        """A quick screen that spares most texts the pattern."""
+        return mentions_any(searchable_text, self.keywords or [self.marker])
+
     def count(self, text: Column) -> Column:
         """The number of confirmed values in ``text``; 0 for null."""
-        values = F.regexp_extract_all(text, F.lit(self.pattern), 0)
+        values = F.regexp_extract_all(text, F.lit(self._pattern), 1)
         if self.confirm is not None:
             values = F.filter(values, self.confirm)
         return F.coalesce(F.array_size(values), F.lit(0))
 
+    @property
+    def _pattern(self) -> str:
+        if not self.keywords:
+            return standalone(self.value_pattern)
+        rule = IdentifierRule(self.name, self.value_pattern, self.keywords, KEYWORD_DISTANCE)
+        return rule.pattern
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_extract_all(value, F.lit("[0-9]"), 0).cast("array<int>")
@@ -74,69 +92,68 @@ def passes_iban_check(value: Column) -> Column:
     return F.aggregate(characters, F.lit(0), extend) == 1
 
 
-def _near(value_pattern: str, *keywords: str) -> str:
-    return IdentifierRule(keywords[0], value_pattern, keywords, KEYWORD_DISTANCE).pattern
-
-
 BUILTIN_DETECTORS = (
     Detector(
         "payment_card",
         FINANCIAL,
-        standalone(
-            r"[2-6][0-9]{3}([ -]?)(?:[0-9]{4}\1){2}[0-9]{4}"
-            r"|3[47][0-9]{2}([ -]?)[0-9]{6}\2[0-9]{5}"
-        ),
-        passes_luhn,
+        r"[2-6][0-9]{3}(?<gap>[ -]?)(?:[0-9]{4}\k<gap>){2}[0-9]{4}"
+        r"|3[47][0-9]{2}(?<space>[ -]?)[0-9]{6}\k<space>[0-9]{5}",
+        confirm=passes_luhn,
     ),
     Detector(
         "iban",
         FINANCIAL,
-        standalone(r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)"),
-        passes_iban_check,
+        r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)",
+        confirm=passes_iban_check,
+    ),
+    Detector(
+        "bank_routing_number",
+        FINANCIAL,
+        "[0-9]{9}",
+        keywords=("routing",),
+        confirm=passes_routing_check,
     ),
-    Detector("bank_routing_number", FINANCIAL, _near("[0-9]{9}", "routing"), passes_routing_check),
     Detector(
         "bank_account_number",
         FINANCIAL,
-        _near("[0-9]{8,17}", "bank account", "checking account", "savings account"),
+        "[0-9]{8,17}",
+        keywords=("bank account", "checking account", "savings account"),
     ),
     Detector(
         "social_security_number",
         PERSONAL,
-        _near(
-            r"(?!000|666|9)[0-9]{3}([ -]?)(?!00)[0-9]{2}\1(?!0000)[0-9]{4}",
-            "ssn",
-            "social security",
-        ),
+        r"(?!000|666|9)[0-9]{3}(?<gap>[ -]?)(?!00)[0-9]{2}\k<gap>(?!0000)[0-9]{4}",
+        keywords=("ssn", "social security"),
     ),
     Detector(
         "taxpayer_id",
         PERSONAL,
-        _near("[0-9]{2}-[0-9]{7}", "tax id", "taxpayer", "employer identification"),
+        "[0-9]{2}-[0-9]{7}",
+        keywords=("tax id", "taxpayer", "employer identification"),
     ),
-    Detector("passport_number", PERSONAL, _near("[A-Z0-9][0-9]{8}", "passport")),
+    Detector("passport_number", PERSONAL, "[A-Z0-9][0-9]{8}", keywords=("passport",)),
     Detector(
         "date_of_birth",
         PERSONAL,
-        _near(
-            "[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}",
-            "date of birth",
-            "birth date",
-            "born on",
-        ),
+        "[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}",
+        keywords=("date of birth", "birth date", "born on"),
     ),
     Detector(
         "phone_number",
         PERSONAL,
-        standalone(
-            r"\+[0-9]{1,3}(?:[ .-][0-9]{2,4}){3,4}"
-            r"|(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[0-9]{3}[.-][0-9]{4}"
-        ),
+        r"\+[0-9]{1,3}(?:[ .-][0-9]{2,4}){3,4}"
+        r"|(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[0-9]{3}[.-][0-9]{4}",
     ),
     Detector(
         "email_address",
         PERSONAL,
-        standalone(r"[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}"),
+        r"[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}",
+        marker="@",
+    ),
+    Detector(
+        "private_key",
+        CREDENTIALS,
+        "(?<=-----)BEGIN (?:[A-Z]{1,16} )?PRIVATE KEY(?: BLOCK)?(?=-----)",
+        marker="private key",
     ),
-    Detector("private_key", CREDENTIALS, "-----BEGIN (?:[A-Z]{1,16} )?PRIVATE KEY(?: BLOCK)?-----"),
 )

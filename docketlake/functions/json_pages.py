@@ -4,9 +4,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from docketlake.functions.text import or_empty
 from docketlake.schemas import FLAG, TEXT, schema_of
 
+# The keys of a page's arrays and the filing columns that they fill.
+LISTED_FIELDS = {
+    "form": "form_type",
+    "filingDate": "filing_date",
+    "accessionNumber": "accession_number",
+    "primaryDocument": "primary_document",
+}
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
@@ -31,19 +38,11 @@ def payload_error(parsed: Column) -> Column:
 
 
 def page_records(page: Column) -> Column:
-    """Turn a page's parallel arrays into one array of records, each with its position.
+    """Turn a page's parallel arrays into one array of records, each with its position ``pos``.
 
-    ``form`` alone sets the length: shorter or absent siblings give empty text, and their
-    surplus elements are ignored.
+    ``form`` alone sets the length: shorter or absent siblings give nulls, and their surplus
+    elements are ignored.
     """
-
-    def record(form: Column, pos: Column) -> Column:
-        return F.struct(
-            pos.alias("pos"),
-            or_empty(form).alias("form_type"),
-            or_empty(F.get(page["filingDate"], pos)).alias("filing_date"),
-            or_empty(F.get(page["accessionNumber"], pos)).alias("accession_number"),
-            or_empty(F.get(page["primaryDocument"], pos)).alias("primary_document"),
-        )
-
-    return F.transform(page["form"], record)
+    positions = F.transform(page["form"], lambda _, pos: pos).alias("pos")
+    fields = (F.coalesce(page[key], F.array()).alias(name) for key, name in LISTED_FIELDS.items())
+    return F.slice(F.arrays_zip(positions, *fields), 1, F.array_size(page["form"]))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WORD_CHARACTER = "[A-Za-z0-9_]"
+from docketlake.functions.text import mentions_any, searchable
 
 # Java measures a look-behind in code points, rather than UTF-16 units, only if the pattern
 # itself holds a character beyond the basic plane. The end of this range is one.
@@ -14,8 +14,8 @@ _ANY_CODE_POINT = "[\\x00-\U0010ffff]"
 
 
 def standalone(pattern: str) -> str:
-    """``pattern`` where it touches no ASCII letter, digit or underscore."""
-    return f"(?<!{_WORD_CHARACTER})(?:{pattern})(?!{_WORD_CHARACTER})"
+    """``pattern`` as group 1, where it touches no ASCII letter, digit or underscore."""
+    return rf"(?<!\w)({pattern})(?!\w)"
 
 
 @dataclass(frozen=True)
@@ -38,34 +38,43 @@ class IdentifierRule:
             raise ValueError("The distance of an identifier rule must be at least 1")
 
     @property
-    def keyword_pattern(self) -> str:
-        """A pattern for any of the keywords."""
-        return f"(?i:{'|'.join(map(re.escape, self.keywords))})"
+    def pattern(self) -> str:
+        """A pattern that ends with a matching value, which is its group 1.
+
+        Values are sought only shortly after a keyword or after the match before, so that most of
+        a text is passed over. The look-behind then checks the exact distance.
+        """
+        start = rf"(?i:{self._any_keyword}|\G(?!\A))"
+        gap = f"(?s:.{{0,{self.max_distance}}}?)"
+        in_reach = f"(?<=(?i:{self._any_keyword}){_ANY_CODE_POINT}{{1,{self.max_distance}}})"
+        return start + gap + standalone(self.value_pattern) + in_reach
 
     @property
-    def pattern(self) -> str:
-        """A pattern for a value near a keyword. The look-behind runs only once a value is found."""
-        reach = f"{_ANY_CODE_POINT}{{1,{self.max_distance}}}"
-        return f"{standalone(self.value_pattern)}(?<={self.keyword_pattern}{reach})"
+    def _any_keyword(self) -> str:
+        return "|".join(map(re.escape, self.keywords))
+
+    def may_match(self, text: Column) -> Column:
+        """A quick screen, false for the texts that cannot match because they lack a keyword."""
+        return mentions_any(searchable(text), self.keywords)
 
     def find_all(self, text: Column) -> Column:
         """The matching values of a plain text, in order."""
-        return F.regexp_extract_all(text, F.lit(self.pattern), 0)
+        return F.regexp_extract_all(text, F.lit(self.pattern), 1)
+
+    def strides(self, text: Column) -> Column:
+        """For each value of ``find_all``, how many code points after the one before it ends."""
+        stretches = F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?){self.pattern}"), 0)
+        return F.transform(stretches, lambda stretch: F.length(stretch))
 
     def count_in_text(self, text: Column) -> Column:
         """The number of matches in a plain text; 0 for null."""
-        return _count(text, self.pattern)
+        return F.when(self.may_match(text), F.regexp_count(text, F.lit(self.pattern))).otherwise(0)
 
     def count_in_cell(self, cell: Column, column_name: Column) -> Column:
         """The number of matches in one cell of a table; 0 for null."""
-        named = column_name.rlike(self.keyword_pattern)
-        return F.when(named, _count(cell, standalone(self.value_pattern))).otherwise(
-            self.count_in_text(cell)
-        )
-
-
-def _count(text: Column, pattern: str) -> Column:
-    return F.when(text.isNull(), 0).otherwise(F.regexp_count(text, F.lit(pattern)))
+        named = column_name.rlike(f"(?i:{self._any_keyword})")
+        values = F.regexp_count(cell, F.lit(standalone(self.value_pattern)))
+        return F.when(named & cell.isNotNull(), values).otherwise(self.count_in_text(cell))
 
 
 # The filer id: up to ten digits within 50 characters of either name for it.

@@ -1,6 +1,9 @@
 """Small text expressions whose behaviour must not depend on locale or Unicode tables."""
 
 import string
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +34,20 @@ def ascii_upper(text: Column) -> Column:
     return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
 
 
+def searchable(text: Column) -> Column:
+    """Lower-case A to Z much faster than ``ascii_lower``, with no promise about other letters."""
+    # Under a Turkish locale, a capital I loses its dot.
+    return F.replace(F.lower(text), F.lit("\N{LATIN SMALL LETTER DOTLESS I}"), F.lit("i"))
+
+
+def mentions_any(searchable_text: Column, words: Iterable[str]) -> Column:
+    """A quick screen ahead of a pattern: false only if no word occurs, in any ASCII case."""
+    mentions = (
+        searchable_text.contains(word.lower()) if word.isascii() else F.lit(True) for word in words
+    )
+    return reduce(or_, mentions)
+
+
 def comparable_name(name: Column) -> Column:
     """A company name without differences of ASCII case, spacing or no-break spaces."""
     return F.trim(F.regexp_replace(ascii_lower(name), r"[ \u00a0]+", " "))

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketlake.concurrency import run_together
+from docketlake.concurrency import map_together
 from docketlake.forms import ANNUAL_REPORT, CURRENT_REPORT, OWNERSHIP_CHANGE, QUARTERLY_REPORT
 from docketlake.operators.quality import filings_of_known_filers
 from docketlake.workspace import checkpoint
@@ -46,8 +46,8 @@ def filer_peer_groups(filings: DataFrame, n_groups: int = 4, n_starts: int = 3)
     kmeans = KMeans(
         k=n_groups, weightCol="count", predictionCol="peer_group", maxIter=100, solver="row"
     )
-    starts = (partial(kmeans.fit, points, {kmeans.seed: seed}) for seed in range(n_starts))
-    models = run_together(filings.sparkSession, *starts)
+    starts = ({kmeans.seed: seed} for seed in range(n_starts))
+    models = map_together(filings.sparkSession, partial(kmeans.fit, points), starts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(profiles.select("*", features)).select(
         "filer_id", "n_filings", "peer_group"

@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketlake.functions.csv_text import cell_named, csv_cells, csv_records
+from docketlake.functions.dates import padded_date_text, raw_partition_keys
 from docketlake.functions.paths import is_raw_data_file, raw_folder_keys
 from docketlake.functions.text import fully_matches, null_if_empty
 from docketlake.operators.objects import in_zone, live_versions, restricted_to
 from docketlake.schemas import FILING_COLUMNS, RAW_PARTITION_KEYS
+from docketlake.sizing import spread_texts
 
 # A column gets the first of these types that all its filled cells fit, or else 'string'.
 TYPE_PATTERNS = {
@@ -30,7 +32,8 @@ def csv_rows(files: DataFrame) -> DataFrame:
     described = [name for name in files.columns if name != "content_text"]
     # With an inner explode Spark adds a size filter that would split every file a second time.
     return (
-        files.withColumn("records", csv_records(F.col("content_text")))
+        spread_texts(files)
+        .withColumn("records", csv_records(F.col("content_text")))
         .withColumn("header", csv_cells(F.get("records", 0)))
         .select(*described, "header", F.posexplode_outer("records").alias("record_no", "record"))
         .where(F.col("record").isNotNull())
@@ -65,6 +68,24 @@ def malformed_records(rows: DataFrame) -> DataFrame:
     )
 
 
+def misfiled_records(records: DataFrame) -> DataFrame:
+    """The ``filing_records`` whose date belongs in another month's folder than the one they lie in.
+
+    A reload of their own month would double them, and a reload of their folder would lose them.
+    """
+    proper = raw_partition_keys(padded_date_text(F.col("filing_date")))
+    folders = records.select(
+        "version_id",
+        "record_no",
+        "accession_number",
+        "filing_date",
+        *RAW_PARTITION_KEYS,
+        proper["ingest_year"].alias("proper_year"),
+        proper["ingest_month"].alias("proper_month"),
+    )
+    return folders.where("ingest_year != proper_year OR ingest_month != proper_month")
+
+
 def infer_columns(files: DataFrame) -> DataFrame:
     """The columns of ``raw_data_files``: type, number of files, and mean ``position`` in them."""
     is_header = F.col("record_no") == 0

@@ -10,17 +10,22 @@ from pyspark.sql import functions as F
 from docketlake.functions.identifiers import cik_number
 from docketlake.operators.graph import connected_components, nearest_sources
 from docketlake.operators.joins import lookup_join
-from docketlake.operators.quality import filings_of_known_filers
+from docketlake.operators.quality import filings_of_known_filers, repeated_filings
 from docketlake.workspace import stage
 
 # Accession numbers with this sender stand for 'unknown' and tie nobody together.
 _PLACEHOLDER_SENDER = "0" * 10
 
 
-def _shared_filings(records: DataFrame) -> DataFrame:
+def _shared_filings(filings: DataFrame) -> DataFrame:
     """The filers of each accession number that has several, with the lowest and highest of them."""
-    claims = records.where(~F.col("accession_number").startswith(_PLACEHOLDER_SENDER))
-    claims = claims.select("accession_number", "filer_id").distinct()
+    claims = stage(
+        filings_of_known_filers(repeated_filings(filings))
+        .where(~F.col("accession_number").startswith(_PLACEHOLDER_SENDER))
+        .select("accession_number", "filer_id")
+        .distinct(),
+        "claims",
+    )
     shared = (
         claims.groupBy("accession_number")
         .agg(
@@ -30,7 +35,7 @@ def _shared_filings(records: DataFrame) -> DataFrame:
         )
         .where(F.col("n_filers") > 1)
     )
-    return claims.join(shared, "accession_number")
+    return lookup_join(claims, shared, ["accession_number"], spread_by=["filer_id"], how="inner")
 
 
 def _with_component(filers: DataFrame, components: DataFrame, name: str) -> DataFrame:
@@ -41,13 +46,13 @@ def _with_component(filers: DataFrame, components: DataFrame, name: str) -> Data
 
 def cofiler_groups(filings: DataFrame) -> DataFrame:
     """Every filer with its group: all filers that a chain of shared filings connects it to."""
-    records = filings_of_known_filers(filings)
-    links = _shared_filings(records).select(F.col("filer_id").alias("a"), F.col("lowest").alias("b"))
+    filers = filings_of_known_filers(filings).select("filer_id").distinct()
+    links = _shared_filings(filings).withColumnsRenamed({"filer_id": "a", "lowest": "b"})
     components = connected_components(links)
     sizes = components.groupBy(F.col("component").alias("group_id")).agg(
         F.count("*").alias("n_others")
     )
-    grouped = _with_component(records.select("filer_id").distinct(), components, "group_id")
+    grouped = _with_component(filers, components, "group_id")
     return lookup_join(grouped, sizes, ["group_id"], spread_by=["filer_id"]).select(
         "filer_id", "group_id", (F.zeroifnull("n_others") + 1).alias("group_size")
     )
@@ -90,7 +95,7 @@ def registry_affiliates(filings: DataFrame, filers: DataFrame) -> DataFrame:
     """
     is_pair = F.col("n_filers") == 2
     edges = (
-        _shared_filings(filings_of_known_filers(filings))
+        _shared_filings(filings)
         .where(~is_pair | (F.col("filer_id") == F.col("highest")))
         .select(
             F.col("filer_id").cast("string").alias("a"),

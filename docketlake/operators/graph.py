@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketlake.operators.joins import lookup_join
 from docketlake.operators.ordering import first_per_key
 from docketlake.workspace import stage
 
@@ -21,10 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     links = stage(ends.where(high != low).distinct(), "links")
     while not _are_stars(links):
-        hoisted = (
-            _with_lowest_below(links, "low").select(high, F.coalesce(lowest, low).alias("low"))
-        ).distinct()
-        merged = _with_lowest_below(hoisted, "high").select(
+        hoisted = _with_lowest_below(links, "low").withColumn("low", F.coalesce(lowest, low))
+        links = stage(hoisted.select(high, low), "links")
+        merged = _with_lowest_below(links, "high").select(
             F.when(low == lowest, high).otherwise(low).alias("high"), lowest.alias("low")
         )
         links = stage(merged.distinct(), "links")
@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _with_lowest_below(links: DataFrame, end: str) -> DataFrame:
     """Add the ``lowest`` among the lower neighbours of one ``end`` of each link."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", end)
-    return links.join(lowest, end, "left")
+    return lookup_join(links, lowest, [end], spread_by=["high", "low"])
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -84,10 +84,11 @@ def _arcs(edges: DataFrame) -> DataFrame:
         F.struct(F.col("a").alias("tail"), F.col("b").alias("head")),
         F.struct(F.col("b").alias("tail"), F.col("a").alias("head")),
     )
-    arcs = (
+    arcs = stage(
         edges.select(F.inline(directions), "length")
         .groupBy("tail", "head")
-        .agg(F.min("length").cast("bigint").alias("length"))
+        .agg(F.min("length").cast("bigint").alias("length")),
+        "arcs",
     )
     passages = (
         arcs.groupBy("head")
@@ -95,7 +96,7 @@ def _arcs(edges: DataFrame) -> DataFrame:
         .where("n = 2")
     )
     onward = F.when(F.col("tail") == F.col("one"), F.col("other")).otherwise(F.col("one"))
-    return arcs.join(passages, "head", "left").select(
+    return lookup_join(arcs, passages, ["head"], spread_by=["tail"]).select(
         "tail", F.col("head").alias("via"), "head", "length", onward.alias("onward")
     )
 

@@ -7,7 +7,7 @@ from docketlake.functions.dates import lenient_date
 from docketlake.functions.identifiers import unpadded_cik
 from docketlake.operators.curate import pad_dates
 from docketlake.operators.ordering import last_per_key, with_previous
-from docketlake.operators.quality import filings_of_known_filers, valid_filings
+from docketlake.operators.quality import filings_of_known_filers, repeated_filings, valid_filings
 from docketlake.schemas import FETCH_ORDER
 
 CORRECTABLE_FIELDS = ("company", "form_type", "filing_date", "primary_document")
@@ -38,7 +38,7 @@ def filing_corrections(filings: DataFrame) -> DataFrame:
     the cik or the date is no correction.
     """
     versions = (
-        pad_dates(valid_filings(filings))
+        pad_dates(valid_filings(repeated_filings(filings)))
         .withColumn("cik", unpadded_cik(F.col("cik")))
         .select("accession_number", "cik", *FETCH_ORDER, *CORRECTABLE_FIELDS)
         .distinct()

@@ -9,22 +9,30 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docketlake.forms import ANNUAL_REPORT
 from docketlake.functions import validation
 from docketlake.functions.dates import year_prefix
 from docketlake.functions.identifiers import document_name
-from docketlake.functions.json_pages import page_records, parse_payload, payload_body, payload_error
+from docketlake.functions.json_pages import (
+    LISTED_FIELDS,
+    page_records,
+    parse_payload,
+    payload_body,
+    payload_error,
+)
+from docketlake.functions.text import or_empty
 from docketlake.operators.joins import lookup_join
 from docketlake.operators.ordering import first_per_key, flag_first, top_per_key
 from docketlake.schemas import DOCUMENT_JSON, PAGE_JSON
+from docketlake.sizing import spread_texts
 
 # Registry order, then the document's own page (0) and its history pages as listed, then position.
 SOURCE_ORDER = ("company_ord", "page_ord", "pos")
 OUTCOMES = ("invalid", "duplicate", "saved")
 
 _FILER = ("company_ord", "company", "cik")
-_LISTED_FIELDS = ("form_type", "filing_date", "accession_number", "primary_document")
 
 
 @dataclass(frozen=True)
@@ -48,6 +56,7 @@ class Selection:
 
 ANNUAL_REPORTS = Selection()
 FULL_HISTORY = Selection(form_types=None, max_per_filer=None)
+NO_RECORDS = Selection(form_types=None, max_per_filer=0)
 
 
 def listed_sources(filers: DataFrame, submissions: DataFrame, selection: Selection) -> DataFrame:
@@ -57,9 +66,7 @@ def listed_sources(filers: DataFrame, submissions: DataFrame, selection: Selecti
     """
     parsed = F.col("parsed")
     filings = payload_body(parsed)["filings"]
-    documents = submissions.select(
-        "doc_name", parse_payload(F.col("payload"), DOCUMENT_JSON).alias("parsed")
-    ).select(
+    documents = _parsed(submissions, DOCUMENT_JSON).select(
         "doc_name",
         _response(parsed, filings["recent"], selection).alias("document"),
         filings["files"]["name"].alias("page_names"),
@@ -82,9 +89,9 @@ def join_history_pages(
     relies on this join's partitioning, which leaves adaptive execution free to split it.
     """
     parsed = F.col("parsed")
-    pages = history_pages.select(
-        "page_name", parse_payload(F.col("payload"), PAGE_JSON).alias("parsed")
-    ).select("page_name", _response(parsed, payload_body(parsed), selection).alias("page"))
+    pages = _parsed(history_pages, PAGE_JSON).select(
+        "page_name", _response(parsed, payload_body(parsed), selection).alias("page")
+    )
     is_listed_page = (F.col("source_name") == F.col("page_name")) & (F.col("page_ord") > 0)
     response = F.coalesce("document", "page")
     error_kind = (
@@ -101,6 +108,10 @@ def join_history_pages(
     )
 
 
+def _parsed(responses: DataFrame, schema: StructType) -> DataFrame:
+    return spread_texts(responses).withColumn("parsed", parse_payload(F.col("payload"), schema))
+
+
 def _response(parsed: Column, page: Column, selection: Selection) -> Column:
     records = selection.within_page(page_records(page))
     return F.struct(payload_error(parsed).alias("error_kind"), records.alias("records"))
@@ -121,10 +132,24 @@ def source_errors(sources: DataFrame) -> DataFrame:
     )
 
 
+def unclaimed_sources(
+    filers: DataFrame, submissions: DataFrame, history_pages: DataFrame
+) -> DataFrame:
+    """Responses that no ingest reads: documents of unregistered filers, and unlisted pages."""
+    source = ["source_kind", "source_name"]
+    kind = F.when(F.col("page_ord") == 0, "document").otherwise("page")
+    listed = listed_sources(filers, submissions, NO_RECORDS).withColumn("source_kind", kind)
+    documents = submissions.select(F.lit("document"), "doc_name", "fetched_at")
+    pages = history_pages.select(F.lit("page"), "page_name", "fetched_at")
+    fetched = documents.union(pages).toDF(*source, "fetched_at")
+    return fetched.join(listed.select(source).distinct(), source, "left_anti")
+
+
 def source_records(sources: DataFrame) -> DataFrame:
     """One row per record, with its source order. Name and cik are the registry's."""
     records = sources.select(*_FILER, "page_ord", F.inline("records"))
-    return records.select(*SOURCE_ORDER, "company", "cik", *_LISTED_FIELDS)
+    listed = (or_empty(F.col(name)).alias(name) for name in LISTED_FIELDS.values())
+    return records.select(*SOURCE_ORDER, "company", "cik", *listed)
 
 
 def fetched_records(sources: DataFrame, selection: Selection) -> DataFrame:
@@ -153,6 +178,14 @@ def classify_records(fetched: DataFrame) -> DataFrame:
     return flagged.withColumn("outcome", outcome).drop("is_first")
 
 
+def skipped_records(classified: DataFrame) -> DataFrame:
+    """The fetched records that are not saved, each with its place in the source and the reason."""
+    reason = F.when(F.col("outcome") == "invalid", F.col("reason")).alias("reason")
+    return classified.where(F.col("outcome") != "saved").select(
+        *SOURCE_ORDER, "company", "accession_number", "outcome", reason
+    )
+
+
 def outcome_counts(classified: DataFrame, *keys: str) -> DataFrame:
     """Records ``fetched`` and how many met each outcome, per ``keys`` or in one row."""
     per_outcome = (F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES)

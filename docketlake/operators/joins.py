@@ -1,4 +1,4 @@
-"""A many-to-one join that holds up when the lookup is large and one key is very frequent."""
+"""Joins that hold up when both sides are large and one key is very frequent."""
 
 import math
 from collections.abc import Sequence
@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketlake.session import shuffle_partitions
+from docketlake.sizing import fits_broadcast, shuffle_partitions
 
 # How many of the most frequent keys are considered for salting, and how many the sketch tracks.
 _HOT_KEY_CANDIDATES = 256
@@ -24,8 +24,10 @@ def lookup_join(
 
     A lookup within the session's broadcast threshold is broadcast. Beyond it, a sketch of the
     key columns finds the keys that would overfill a task. Their facts are spread by a hash of
-    the ``spread_by`` columns, and only their lookup rows are replicated. A stream cannot be
-    sketched; there the size of a micro-batch bounds a key's rows.
+    the ``spread_by`` columns, and only their lookup rows are replicated. Adaptive execution alone
+    would not do: it splits no join whose lookup is itself an aggregation on the keys.
+
+    A stream cannot be sketched; there the size of a micro-batch bounds a key's rows.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
@@ -42,13 +44,6 @@ def lookup_join(
     return spread.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
-
-
 def _salts_of_hot_keys(facts: DataFrame, key_hash: Column) -> dict[int, int]:
     """For each key with over half a task's fair share of rows, into how many parts to cut it."""
     summary = (
@@ -67,6 +62,16 @@ def _salts_of_hot_keys(facts: DataFrame, key_hash: Column) -> dict[int, int]:
     }
 
 
+def without_lone_keys(rows: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """Shed rows whose ``key`` no other row has, ahead of costly work on the repeated keys.
+
+    Only hashes are counted, so a lone key may get through, but a repeated one is never lost.
+    """
+    keyed = rows.where(F.col(key).isNotNull()).withColumn("_key_hash", F.xxhash64(key))
+    repeated = keyed.groupBy("_key_hash").count().where("count > 1").drop("count")
+    return lookup_join(keyed, repeated, ["_key_hash"], spread_by, "inner").drop("_key_hash")
+
+
 def equal_or_both_null(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
     """A join condition on ``keys`` under which null is a value like any other."""
     return [left[key].eqNullSafe(right[key]) for key in keys]

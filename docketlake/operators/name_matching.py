@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from docketlake.functions.text import comparable_name
 from docketlake.operators.ordering import top_per_key
+from docketlake.sizing import fits_broadcast, shuffle_partitions
 from docketlake.workspace import stage
 
 MAX_DISTANCE = 2
@@ -68,15 +69,22 @@ def nearest_names(names: DataFrame, candidates: DataFrame, bucket_size: int) ->
     candidates = candidates.withColumns({"bucket": F.lit(0), "rest": F.col("candidate")})
     pairs = []
     while True:
-        probes, entries = _into_buckets(names, _LENGTH_CHANGES), _into_buckets(candidates, _UNCHANGED)
-        first = stage(top_per_key(entries, ["bucket"], ["label"], bucket_size + 1, "place"), "names")
+        # A name is few bytes but many probes, so adaptive execution would give it too few tasks.
+        spread = names.repartition(shuffle_partitions(names.sparkSession))
+        probes = _into_buckets(spread, _LENGTH_CHANGES)
+        entries = _into_buckets(candidates, _UNCHANGED)
+        ranked = top_per_key(entries, ["bucket"], ["label"], bucket_size + 1, "place")
+        first = stage(ranked, "names")
         compared = first.where(F.col("place") <= bucket_size)
+        # The planner would take the probes to be as small as the names, and broadcast them.
+        compared = compared.hint("broadcast" if fits_broadcast(compared) else "merge")
         pairs.append(probes.join(compared, "bucket").select("name", "candidate", "label"))
         crowded = first.where((F.col("place") > bucket_size) & F.col("divisible"))
         if crowded.isEmpty():
             break
         names = stage(probes.join(crowded, "bucket", "left_semi"), "names")
-        candidates = stage(entries.join(names.select("bucket").distinct(), "bucket"), "names")
+        probed = stage(names.select("bucket").distinct(), "buckets")
+        candidates = stage(entries.join(probed, "bucket", "left_semi"), "names")
 
     distance = F.levenshtein("name", "candidate", MAX_DISTANCE)
     return (
@@ -95,9 +103,8 @@ def _into_buckets(rows: DataFrame, length_changes: Sequence[tuple[int, int]]) ->
     Pieces are measured on the candidate's side. A misspelt name therefore tries each of the
     ``length_changes`` that its edits may have made to the two pieces.
     """
-    choices = [
-        [*pieces, *changes] for pieces in combinations(range(_PIECES), 2) for changes in length_changes
-    ]
+    left_out = combinations(range(_PIECES), 2)
+    choices = [[*pieces, *changes] for pieces, changes in product(left_out, length_changes)]
     first, second, first_change, second_change = (F.col("choice")[index] for index in range(4))
     rest = F.col("rest")
     length = F.length(rest) - first_change - second_change

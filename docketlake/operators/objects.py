@@ -80,7 +80,9 @@ def retention_report(
     stored_bytes = F.when(stored, F.zeroifnull("size_bytes")).otherwise(0)
     age = F.datediff(report_date, F.col("modified_at").cast("date"))
     current = F.struct(
-        _tier(rules, age).alias("tier"), stored.cast("bigint").alias("n"), stored_bytes.alias("size")
+        _tier(rules, age).alias("tier"),
+        stored.cast("bigint").alias("n"),
+        stored_bytes.alias("size"),
     )
     superseded = F.struct(
         F.lit("noncurrent").alias("tier"),
@@ -116,7 +118,9 @@ def restore_manifest(objects: DataFrame, look_back: timedelta = BACKUP_RETENTION
     live = F.when(~F.col("is_delete_marker"), F.struct("version_id", "size_bytes"))
     order = F.struct(*VERSION_ORDER)
     target, current = F.col("target.version_id"), F.col("current.version_id")
-    action = F.when(target.isNull(), "remove").when(current.isNull(), "undelete").otherwise("revert")
+    action = (
+        F.when(target.isNull(), "remove").when(current.isNull(), "undelete").otherwise("revert")
+    )
     return (
         in_zone(objects, *BACKED_UP_ZONES)
         .withColumn("existed", F.col("modified_at") <= _last_change(objects) - F.lit(look_back))
@@ -152,15 +156,33 @@ def raw_zone_violations(objects: DataFrame) -> DataFrame:
     )
 
 
-def unscanned_objects(objects: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The next scan's work list: live objects whose current version is not in the ledger."""
+def _live_scan_states(objects: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Live versions with a ``state``: 'scanned', 'changed' since a scan, or 'new'."""
     scanned = ledger.select("version_id").distinct().withColumn("scanned", F.lit(True))
     versions = objects.join(scanned, "version_id", "left")
-    reason = F.when(F.col("n_scanned") > 0, "changed").otherwise("new")
+    state = F.when(F.col("scanned"), "scanned").when(F.col("n_scanned") > 0, "changed")
+    live = live_versions(versions, F.count("scanned").alias("n_scanned"))
+    return live.withColumn("state", state.otherwise("new"))
+
+
+def unscanned_objects(objects: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The next scan's work list: live objects whose current version is not in the ledger."""
+    pending = _live_scan_states(objects, ledger).where(F.col("state") != "scanned")
+    return pending.select(*OBJECT, "version_id", "size_bytes", F.col("state").alias("reason"))
+
+
+def scan_coverage(objects: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per zone, how much of the live data has been scanned and since when the rest has waited."""
+    pending = F.col("state") != "scanned"
     return (
-        live_versions(versions, F.count("scanned").alias("n_scanned"))
-        .where(F.col("scanned").isNull())
-        .select(*OBJECT, "version_id", "size_bytes", reason.alias("reason"))
+        _live_scan_states(objects, ledger)
+        .groupBy("lake_zone")
+        .agg(
+            F.count("*").alias("n_objects"),
+            F.count_if(~pending).alias("n_scanned"),
+            F.zeroifnull(F.sum(F.when(pending, F.col("size_bytes")))).alias("unscanned_bytes"),
+            F.min(F.when(pending, F.col("modified_at"))).alias("waiting_since"),
+        )
     )
 
 

@@ -36,8 +36,10 @@ def _other_columns(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def _pick(rows: DataFrame, keys: Sequence[str], row: Column, extra: Sequence[Column]) -> DataFrame:
-    picked = rows.groupBy(*keys).agg(row.alias("_row"), *extra)
-    extra_names = picked.columns[len(keys) + 1 :]
+    # Spark sorts for this aggregation, quickly only where the first eight bytes of the keys differ.
+    # Accession numbers and paths tend to share theirs, so a hash goes first.
+    picked = rows.groupBy(F.hash(*keys), *keys).agg(row.alias("_row"), *extra)
+    extra_names = picked.columns[picked.columns.index("_row") + 1 :]
     return picked.select(*keys, "_row.*", *extra_names).select(*rows.columns, *extra_names)
 
 

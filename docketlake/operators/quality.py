@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docketlake.functions import validation
 from docketlake.functions.dates import curated_partition_keys, lenient_date
 from docketlake.functions.identifiers import cik_number, unpadded_cik
+from docketlake.operators.joins import without_lone_keys
 from docketlake.operators.ordering import first_per_key
 from docketlake.schemas import FETCH_ORDER, FILING_COLUMNS, RAW_PARTITION_KEYS
 
@@ -35,6 +36,11 @@ def filings_of_known_filers(filings: DataFrame) -> DataFrame:
     return numbered.where(F.col("filer_id") > 0)
 
 
+def repeated_filings(filings: DataFrame) -> DataFrame:
+    """All records that share their accession number with another, and hardly any that do not."""
+    return without_lone_keys(filings, "accession_number", spread_by=["record_id"])
+
+
 def first_deliveries(filings: DataFrame, *columns: str) -> DataFrame:
     """``columns`` of the earliest valid record of each accession number."""
     needed = dict.fromkeys(("accession_number", *FETCH_ORDER, *columns))
@@ -48,9 +54,9 @@ def dedup_accessions(filings: DataFrame) -> DataFrame:
 
 
 def duplicate_accessions(filings: DataFrame) -> DataFrame:
-    """The accession numbers that deduplication thins out, and how many filers and runs sent them."""
+    """The accession numbers that deduplication thins out, and the filers and runs behind them."""
     return (
-        valid_filings(filings)
+        valid_filings(repeated_filings(filings))
         .groupBy("accession_number")
         .agg(
             (F.count("*") - 1).alias("n_skipped"),

@@ -12,42 +12,41 @@ from pyspark.sql import functions as F
 from docketlake.functions.detectors import BUILTIN_DETECTORS, CATEGORIES, Detector
 from docketlake.functions.identifiers import cik_number
 from docketlake.functions.matching import CIK_RULE, IdentifierRule
+from docketlake.functions.text import searchable
 from docketlake.operators.crawl import csv_rows
 from docketlake.operators.objects import OBJECT, live_versions, restricted_to
 from docketlake.schemas import IDENTIFIER_COLUMNS
+from docketlake.sizing import spread_texts
 
 
 def text_matches(objects: DataFrame, rule: IdentifierRule = CIK_RULE) -> DataFrame:
     """Every match in every version's content, with its position in code points from 1.
 
-    Spark's regular expressions report no positions, so they are added up from the lengths of the
-    matches and of the gaps between them. That stays linear however many matches a text has.
+    Spark's regular expressions report no positions, so they are added up from the distances
+    between matches. That stays linear, and the window never sees more than one text's matches.
     """
     text = F.col("content_text")
-    gaps = F.transform(F.split(text, rule.pattern), lambda gap: F.length(gap))
-    pieces = F.arrays_zip(gaps.alias("gap"), rule.find_all(text).alias("matched_text"))
-    length = F.length("piece.matched_text")
-    so_far = Window.partitionBy("version_id").orderBy("index")
-    match_end = F.sum(F.col("piece.gap") + length).over(so_far)
+    matches = F.arrays_zip(rule.strides(text).alias("stride"), rule.find_all(text).alias("value"))
+    match_end = F.sum("match.stride").over(Window.partitionBy("version_id").orderBy("index"))
     return (
-        objects.where(text.rlike(rule.keyword_pattern))
-        .select("version_id", F.posexplode(pieces).alias("index", "piece"))
-        .where(length.isNotNull())
+        spread_texts(objects.where(rule.may_match(text)))
+        .select("version_id", F.posexplode(matches).alias("index", "match"))
         .select(
             "version_id",
-            (match_end - length + 1).cast("int").alias("match_start"),
-            "piece.matched_text",
+            (match_end - F.length("match.value") + 1).cast("int").alias("match_start"),
+            F.col("match.value").alias("matched_text"),
         )
     )
 
 
 def text_findings(objects: DataFrame, rule: IdentifierRule = CIK_RULE) -> DataFrame:
     """One finding per version whose content, as plain text, has matches. Works on streams too."""
-    occurrences = rule.count_in_text(F.col("content_text")).cast("bigint")
-    return (
-        objects.where(~F.col("is_delete_marker") & F.col("content_text").rlike(rule.pattern))
-        .select("version_id", *OBJECT, occurrences.alias("occurrences"))
+    text = F.col("content_text")
+    occurrences = F.array_size(rule.find_all(text)).cast("bigint")
+    matching = objects.where(
+        ~F.col("is_delete_marker") & rule.may_match(text) & text.rlike(rule.pattern)
     )
+    return matching.select("version_id", *OBJECT, occurrences.alias("occurrences"))
 
 
 def object_findings(objects: DataFrame, rule: IdentifierRule = CIK_RULE) -> DataFrame:
@@ -116,8 +115,9 @@ def exposed_filers(
 ) -> DataFrame:
     """The registered filers whose clear id stands in live objects outside the raw zone."""
     outside_raw = objects.where(F.col("lake_zone") != "raw")
-    matches = outside_raw.select(
-        "version_id", "lake_zone", F.explode(rule.find_all(F.col("content_text"))).alias("match")
+    text = F.col("content_text")
+    matches = outside_raw.where(rule.may_match(text)).select(
+        "version_id", "lake_zone", F.explode(rule.find_all(text)).alias("match")
     )
     exposures = (
         restricted_to(matches, live_versions(outside_raw))
@@ -140,26 +140,27 @@ def sensitive_data_results(
     Clean objects are listed too, as evidence that they were scanned. The values themselves are
     never reported.
     """
-    tallies = (
-        F.struct(
-            F.lit(detector.name).alias("name"),
-            F.lit(detector.category).alias("category"),
-            detector.count(F.col("content_text")).alias("n"),
-        )
+    text = F.col("content_text")
+    counts = (
+        F.when(detector.may_match(F.col("searchable")), detector.count(text))
+        .otherwise(0)
+        .alias(detector.name)
         for detector in detectors
     )
-    results = objects.where(F.col("content_text").isNotNull()).select(
-        "version_id", *OBJECT, F.filter(F.array(*tallies), lambda hit: hit["n"] > 0).alias("hits")
-    )
-    return results.join(live_versions(objects).select("version_id"), "version_id").select(
-        "version_id",
-        *OBJECT,
-        *(_hits_in(category).alias(f"n_{category}") for category in CATEGORIES),
-        F.array_join("hits.name", ",").alias("detected_types"),
-        (F.array_size("hits") > 0).alias("is_sensitive"),
+    results = (
+        spread_texts(objects.where(text.isNotNull()))
+        .withColumn("searchable", searchable(text))
+        .select("version_id", *OBJECT, *counts)
     )
 
+    def total(category: str) -> Column:
+        members = (F.col(detector.name) for detector in detectors if detector.category == category)
+        return sum(members, F.lit(0).cast("bigint")).alias(f"n_{category}")
 
-def _hits_in(category: str) -> Column:
-    hits = F.filter("hits", lambda hit: hit["category"] == category)
-    return F.aggregate(hits, F.lit(0).cast("bigint"), lambda total, hit: total + hit["n"])
+    detected = (F.when(F.col(detector.name) > 0, detector.name) for detector in detectors)
+    return (
+        results.join(live_versions(objects).select("version_id"), "version_id")
+        .withColumn("detected_types", F.concat_ws(",", *detected))
+        .select("version_id", *OBJECT, *map(total, CATEGORIES), "detected_types")
+        .withColumn("is_sensitive", F.col("detected_types") != "")
+    )

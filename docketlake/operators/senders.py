@@ -8,6 +8,7 @@ from docketlake.functions.identifiers import cik_number, sender_id
 from docketlake.functions.text import fully_matches
 from docketlake.operators.quality import valid_filings
 from docketlake.operators.rollups import with_year_share
+from docketlake.workspace import checkpoint
 
 # Sender id, year and serial number.
 _ACCESSION_FORMAT = "[0-9]{10}-[0-9]{2}-[0-9]{6}"
@@ -15,21 +16,15 @@ _ACCESSION_FORMAT = "[0-9]{10}-[0-9]{2}-[0-9]{6}"
 
 def filing_agent_share(filings: DataFrame) -> DataFrame:
     """Per year and agent: filings sent for others, distinct clients, and share of such filings."""
-    accession_number = F.col("accession_number")
-    agents = (
-        valid_filings(filings)
-        .where(fully_matches(accession_number, _ACCESSION_FORMAT))
-        .select(
-            F.year(lenient_date(F.col("filing_date"))).alias("year"),
-            sender_id(accession_number).alias("sender"),
-            cik_number(F.col("cik")).alias("client"),
-            accession_number,
-        )
-        .where(F.col("sender").try_cast("bigint") != F.col("client"))
-        .groupBy("year", "sender")
+    accession_number, cik = F.col("accession_number"), F.col("cik")
+    sender, client = F.substring(accession_number, 1, 10), F.lpad(cik, 10, "0")
+    agents = checkpoint(
+        valid_filings(filings.where(sender != client))
+        .where(cik_number(cik).isNotNull() & fully_matches(accession_number, _ACCESSION_FORMAT))
+        .groupBy(F.year(lenient_date(F.col("filing_date"))).alias("year"), sender.alias("sender"))
         .agg(
             F.count_distinct(accession_number).alias("n_filings"),
-            F.count_distinct("client").alias("n_clients"),
+            F.count_distinct(client).alias("n_clients"),
         )
     )
     return with_year_share(agents, agents, "n_filings")

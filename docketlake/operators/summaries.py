@@ -26,12 +26,15 @@ def unique_filers_from_sketches(sketches: DataFrame) -> DataFrame:
         .when(F.grouping("month") == 1, "year")
         .otherwise("month")
     )
+    # A sketch's running estimate depends on the order of its rows. A union with itself drops that.
+    merged = F.hll_union_agg("filer_sketch")
+    estimate = F.hll_sketch_estimate(F.hll_union(merged, merged))
     return (
         sketches.rollup("year", "month")
         .agg(
             grain.alias("grain"),
             F.sum("total_filings").alias("total_filings"),
-            F.hll_sketch_estimate(F.hll_union_agg("filer_sketch")).alias("approx_filers"),
+            estimate.alias("approx_filers"),
         )
         .select("grain", "year", "month", "total_filings", "approx_filers")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from docketlake.plans.months import in_months
 from docketlake.schemas import INT, LONG, schema_of
-from docketlake.session import shuffle_partitions
+from docketlake.sizing import shuffle_partitions
 from docketlake.sources.catalog import Table
 from docketlake.sources.tables import local_table
 
@@ -66,10 +66,10 @@ def _rewrite(spark: SparkSession, table: Table, plan: list[_MonthPlan], n_new_fi
     targets = local_table(spark, plan, schema_of(**dict.fromkeys(_MonthPlan._fields, INT)))
     new_file = F.col("first_file") + F.pmod("place", "n_files")
     rows = (
-        table.read(spark)
+        table.read_stored(spark)
         .where(in_months((month.year, month.month) for month in plan))
         .withColumn("place", F.hash("_metadata.file_name", "_metadata.row_index"))
         .join(F.broadcast(targets), ["year", "month"])
         .repartitionById(n_tasks, new_file % n_tasks)
     )
-    table.write(rows, "overwrite", partitionOverwriteMode="dynamic", maxRecordsPerFile="0")
+    table.overwrite_partitions(rows, distributed=True)

@@ -14,11 +14,12 @@ from docketlake.operators.joins import lookup_join
 from docketlake.operators.masking import mask_with_key
 from docketlake.operators.rollups import COMPANY_YEAR
 from docketlake.plans.months import in_months, months_of
-from docketlake.schemas import FETCH_ORDER, INT, LONG, schema_of
+from docketlake.schemas import CURATED_PARTITION_KEYS, FETCH_ORDER, INT, LONG, schema_of
+from docketlake.sizing import fits_broadcast
 from docketlake.sources.catalog import Table
 from docketlake.sources.tables import local_table
 from docketlake.sources.writing import counted, write_files
-from docketlake.workspace import stage
+from docketlake.workspace import checkpoint, stage
 
 logger = logging.getLogger(__name__)
 
@@ -48,8 +49,10 @@ def curate(
     source = source or lake.raw
     mask = mask_cik if key is None else mask_with_key(spark, key)
     raw, rows_read = counted(source.read(spark))
-    rows_written = lake.curated.overwrite(curated_rows(raw, tickers, mask))
-    report = CurationReport(rows_read(), rows_written)
+    # Raw files hold one month each already. Unless the ticker join mixes them, nothing is shuffled.
+    by_month = bool(source.partition_keys) and fits_broadcast(tickers)
+    written = lake.curated.overwrite(curated_rows(raw, tickers, mask), distributed=by_month)
+    report = CurationReport(rows_read(), written.total())
     logger.info("Curated %s into %s: %s", source.full_name, lake.curated.location, report)
     return report
 
@@ -72,7 +75,8 @@ def append_batches(filings: DataFrame, tickers: DataFrame, lake: Lake) -> int:
         spread_by=["record_id"],
     )
     writer = F.col("first_writer") + F.pmod(F.hash("record_id"), F.col("share"))
-    return lake.curated.write(rows.repartitionById(max(n_writers, 1), writer), "append")
+    dealt = rows.repartitionById(max(n_writers, 1), writer)
+    return lake.curated.append(dealt, distributed=True).total()
 
 
 def merge_batch(filings: DataFrame, tickers: DataFrame, lake: Lake) -> int:
@@ -84,41 +88,46 @@ def merge_batch(filings: DataFrame, tickers: DataFrame, lake: Lake) -> int:
     spark, table = filings.sparkSession, lake.current
     incoming = latest_curated_rows(filings, tickers)
     if not table.exists(spark):
-        return table.overwrite(incoming)
+        return table.overwrite(incoming).total()
 
-    stored = table.read(spark)
-    changes = stage(_row_changes(stored, stage(incoming, "incoming")), "merge_changes")
-    touched = months_of(changes)
+    stored = table.read_stored(spark)
+    leaving, entering = _row_changes(stored, stage(incoming, "incoming"))
+    place = [*COMPANY_YEAR, *table.partition_keys]
+    changed = checkpoint(leaving.select(place).union(entering.select(place)).distinct())
+    touched = months_of(changed)
     if not touched:
+        table.register(spark)
         return 0
-    # Noted first, so that no stop can leave a changed group unknown to the next refresh.
-    write_files(changes.select(*COMPANY_YEAR).distinct(), lake.stale_groups, mode="append")
 
-    leaving, entering = changes.where("leaves"), changes.where("NOT leaves").drop("leaves")
+    # Noted first, so that no stop can leave a changed group unknown to the next refresh.
+    write_files(changed.select(*COMPANY_YEAR), lake.stale_groups, mode="append")
     staying = stored.where(in_months(touched)).join(
         leaving, ["accession_number", "record_id"], "left_anti"
     )
-    only_losing = touched - months_of(entering)
-    emptied = only_losing - months_of(staying.where(in_months(only_losing)))
-    n_rows = table.overwrite_partitions(staying.unionByName(entering))
-    table.empty_partitions(spark, sorted(emptied))
-    logger.info("Rewrote %d months of %s with %d rows", len(touched), table.location, n_rows)
-    return n_rows
-
-
-def _row_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Stored rows that a newer one displaces (``leaves``), and incoming rows that are news."""
-    other_version = F.struct(*(f"other.{name}" for name in FETCH_ORDER))
-    own_version = F.struct(*(f"own.{name}" for name in FETCH_ORDER))
-    same_filing = F.col("own.accession_number") == F.col("other.accession_number")
-    leaving = stored.alias("own").join(
-        incoming.alias("other"), same_filing & (other_version > own_version), "left_semi"
-    )
-    entering = incoming.alias("own").join(
-        stored.join(incoming, "accession_number", "left_semi").alias("other"),
-        same_filing & (other_version >= own_version),
-        "left_anti",
-    )
-    return leaving.withColumn("leaves", F.lit(True)).unionByName(
-        entering.withColumn("leaves", F.lit(False))
+    written = table.overwrite_partitions(staying.unionByName(entering))
+    refilled = {(int(year), int(month)) for year, month in written}
+    table.empty_partitions(spark, sorted(touched - refilled))
+    logger.info("Rewrote %d months of %s: %d rows", len(touched), table.location, written.total())
+    return written.total()
+
+
+def _row_changes(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that a newer one displaces, by key and place, and the incoming that are news.
+
+    A correction may move a filing to any month, so all months are searched, but only once and
+    without their wide columns.
+    """
+    version = F.struct(*FETCH_ORDER)
+    offers = incoming.select("accession_number", version.alias("offered"))
+    rivals = stage(
+        stored.join(offers, "accession_number").select(
+            "accession_number",
+            "record_id",
+            *COMPANY_YEAR,
+            *CURATED_PARTITION_KEYS,
+            (F.col("offered") > version).alias("is_displaced"),
+        ),
+        "merge_rivals",
     )
+    entering = incoming.join(rivals.where("NOT is_displaced"), "accession_number", "left_anti")
+    return rivals.where("is_displaced"), entering

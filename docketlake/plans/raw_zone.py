@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from docketlake.concurrency import run_together
 from docketlake.lake import Lake
 from docketlake.operators.curate import raw_rows, undated_rows
-from docketlake.operators.quality import partition_row_counts
 from docketlake.schemas import FILING
 from docketlake.sources.csv_files import read_csv
 from docketlake.sources.writing import write_files
@@ -35,15 +34,13 @@ def land_filings(filings: DataFrame, lake: Lake, replace_all: bool = False) -> L
     Each month that the records touch is replaced, not merged, so repeating a load changes
     nothing. Other months stay untouched unless ``replace_all`` is set.
     """
-    rows = raw_rows(filings)
     write = lake.raw.overwrite if replace_all else lake.raw.overwrite_partitions
-    _, set_aside, months = run_together(
+    months, set_aside = run_together(
         filings.sparkSession,
-        lambda: write(rows),
+        lambda: write(raw_rows(filings)),
         lambda: write_files(undated_rows(filings), lake.path("quarantine", "undated_filings")),
-        partition_row_counts(rows).collect,
     )
-    report = LandingReport({(year, month): n for year, month, n in sorted(months)}, set_aside)
+    report = LandingReport(dict(sorted(months.items())), set_aside)
     for (year, month), n_rows in report.rows_per_month.items():
         logger.info("Landed %d rows in %s-%s", n_rows, year, month)
     logger.info("Landed %d rows and set aside %d without a date", report.landed, set_aside)

@@ -38,10 +38,11 @@ def _publish_rollups(company_years: DataFrame, source: Table, lake: Lake) -> Ref
     spark = company_years.sparkSession
     company_years = checkpoint(company_years)
     storage.write_text(spark, _source_marker(lake), "")
+    in_order = company_years.orderBy(*rollups.COMPANY_YEAR)
     counts = run_together(
         spark,
         lambda: company_years.agg(F.zeroifnull(F.sum("total_filings"))).first()[0],
-        lambda: lake.by_company_year.overwrite(company_years.orderBy(*rollups.COMPANY_YEAR)),
+        lambda: lake.by_company_year.overwrite(in_order).total(),
         lambda: publish_year_rollup(company_years, lake),
     )
     storage.write_text(spark, _source_marker(lake), source.name)
@@ -53,7 +54,7 @@ def _publish_rollups(company_years: DataFrame, source: Table, lake: Lake) -> Ref
 def publish_year_rollup(company_years: DataFrame, lake: Lake) -> int:
     """Replace the yearly table, given the rows of the company-year rollup."""
     years = rollups.filings_by_year(company_years)
-    return lake.by_year.overwrite(years.orderBy(F.asc_nulls_last("filing_year")))
+    return lake.by_year.overwrite(years.orderBy(F.asc_nulls_last("filing_year"))).total()
 
 
 def read_year_rollup(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -71,7 +72,7 @@ def refresh_rollups(spark: SparkSession, lake: Lake) -> DataFrame:
     stored = read_if_present(spark, table.location, table.schema)
     noted = read_if_present(spark, lake.stale_groups, stored.select(*rollups.COMPANY_YEAR).schema)
     stale = noted if _sums_up(spark, lake) == lake.current.name else None
-    changes = checkpoint(rollups.rollup_changes(stored, lake.current.read(spark), stale))
+    changes = checkpoint(rollups.rollup_changes(stored, lake.current.read_stored(spark), stale))
     if stale is None or not changes.isEmpty():
         _publish_rollups(rollups.apply_rollup_changes(stored, changes), lake.current, lake)
     write_files(noted.limit(0), lake.stale_groups)

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketlake.concurrency import run_together
+from docketlake.concurrency import map_together
 from docketlake.lake import Lake
 from docketlake.models import access_habits
 from docketlake.operators import grants, requests
@@ -53,7 +53,7 @@ def serve_role_sql(spark: SparkSession, tables: str) -> DataFrame:
     """Run the standing statements as each standing role, and describe the saved results."""
     lake = lake_with_curated_table(spark, tables)
     events = read_table(spark, tables, "grant_events")
-    per_role = run_together(spark, *(partial(_serve, lake, events, role) for role in STANDING_ROLES))
+    per_role = map_together(spark, partial(_serve, lake, events), STANDING_ROLES)
     return local_table(spark, (row for outcomes in per_role for row in outcomes), _OUTCOMES)
 
 
@@ -67,7 +67,7 @@ def _serve(lake: Lake, events: DataFrame, role: str) -> list[tuple]:
             return role, name, "denied", None, None
         return role, name, "ok", saved.n_columns, saved.n_rows
 
-    return [outcome(name) for name in STANDING_STATEMENTS]
+    return map_together(events.sparkSession, outcome, STANDING_STATEMENTS)
 
 
 def effective_columns(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from docketlake.operators import ingest
-from docketlake.operators.ingest import ANNUAL_REPORTS, FULL_HISTORY, Selection
+from docketlake.operators.ingest import ANNUAL_REPORTS, FULL_HISTORY, NO_RECORDS, Selection
 from docketlake.plans import ingest as ingest_plan
 from docketlake.queries.inputs import JSON_SOURCES, new_lake
 from docketlake.sources.tables import read_table, read_tables
@@ -26,7 +26,12 @@ def ingest_filings(spark: SparkSession, tables: str) -> DataFrame:
 
 def source_errors(spark: SparkSession, tables: str) -> DataFrame:
     """The documents and history pages to fetch again, with what went wrong."""
-    return ingest.source_errors(_sources(spark, tables, ANNUAL_REPORTS))
+    return ingest.source_errors(_sources(spark, tables, NO_RECORDS))
+
+
+def unclaimed_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """The fetched documents and pages that no registered filer leads to."""
+    return ingest.unclaimed_sources(*read_tables(spark, tables, *JSON_SOURCES))
 
 
 def flatten_filing_history(spark: SparkSession, tables: str) -> DataFrame:
@@ -34,6 +39,16 @@ def flatten_filing_history(spark: SparkSession, tables: str) -> DataFrame:
     return ingest.source_records(_sources(spark, tables, FULL_HISTORY))
 
 
+def ingest_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """One row for an ingest run: records fetched, invalid, duplicate and saved."""
+    return ingest.outcome_counts(ingest.classify_records(_fetched(spark, tables)))
+
+
+def skipped_source_records(spark: SparkSession, tables: str) -> DataFrame:
+    """The annual reports that an ingest run leaves out as invalid or duplicate."""
+    return ingest.skipped_records(ingest.classify_records(_fetched(spark, tables)))
+
+
 def filer_ingest_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Annual reports fetched, rejected, skipped and accepted per registered filer."""
     classified = ingest.classify_records(_fetched(spark, tables))

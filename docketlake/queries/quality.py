@@ -47,6 +47,11 @@ def filing_corrections(spark: SparkSession, tables: str) -> DataFrame:
     return history.filing_corrections(read_table(spark, tables, "filings"))
 
 
+def partition_row_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """The rows that a load of all records puts into each month folder of the raw zone."""
+    return quality.partition_row_counts(curate.raw_rows(read_table(spark, tables, "filings")))
+
+
 def reconcile_partitions(spark: SparkSession, tables: str) -> DataFrame:
     """Raw and curated row counts side by side, month by month."""
     raw = curate.raw_rows(read_table(spark, tables, "filings"))

@@ -74,6 +74,11 @@ def unscanned_objects(spark: SparkSession, tables: str) -> DataFrame:
     return objects.unscanned_objects(*read_tables(spark, tables, "lake_objects", "scan_ledger"))
 
 
+def scan_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Per zone, the live objects that have been scanned and the size and age of the backlog."""
+    return objects.scan_coverage(*read_tables(spark, tables, "lake_objects", "scan_ledger"))
+
+
 def sample_discovery_objects(spark: SparkSession, tables: str) -> DataFrame:
     """A repeatable random tenth of the live objects."""
     return objects.sample_live_objects(read_table(spark, tables, "lake_objects"))

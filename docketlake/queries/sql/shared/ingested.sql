@@ -3,10 +3,11 @@ WITH fetched AS (
     SELECT
         *,
         left(filing_date, 4) AS filing_year,
-        coalesce(company <> '' AND cik <> '', false)
-            AND regexp_full_match(filing_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+        regexp_full_match(filing_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
             AND filing_date NOT LIKE '0000%'
-            AND try_strptime(filing_date, '%Y-%m-%d') IS NOT NULL
+            AND try_strptime(filing_date, '%Y-%m-%d') IS NOT NULL AS has_date,
+        coalesce(company <> '' AND cik <> '', false)
+            AND has_date
             AND accession_number LIKE '%-%' AS is_valid
     FROM ${source_records}
     WHERE form_type = '10-K'

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketlake.operators import objects
+from docketlake.operators import crawl, objects
 from docketlake.plans import crawler
 from docketlake.queries.inputs import new_lake
 from docketlake.sources.tables import read_table, read_tables
@@ -18,6 +18,12 @@ def read_raw_objects(spark: SparkSession, tables: str) -> DataFrame:
     return crawler.read_raw_objects(read_table(spark, tables, "lake_objects"), new_lake(spark))
 
 
+def misfiled_raw_records(spark: SparkSession, tables: str) -> DataFrame:
+    """The raw records that lie in another month's folder than their filing date calls for."""
+    files = crawl.raw_data_files(read_table(spark, tables, "lake_objects"))
+    return crawl.misfiled_records(crawl.filing_records(crawl.csv_rows(files)))
+
+
 def refresh_catalog_schema(spark: SparkSession, tables: str) -> DataFrame:
     """Update the catalog from a new crawl, and return how each raw column changed."""
     inputs = read_tables(spark, tables, "lake_objects", "catalog_columns")

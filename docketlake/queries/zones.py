@@ -21,6 +21,7 @@ from docketlake.schemas import (
     TEXT,
     schema_of,
 )
+from docketlake.sources.catalog import Table
 from docketlake.sources.csv_files import write_csv
 from docketlake.sources.tables import local_table, read_table, read_tables
 
@@ -30,7 +31,7 @@ def land_raw_zone(spark: SparkSession, tables: str) -> DataFrame:
     lake = new_lake(spark)
     write_csv(read_table(spark, tables, "filings").select(*FILING_COLUMNS), lake.fetched_csv)
     raw_zone.land_csv(spark, lake.fetched_csv, lake)
-    return lake.raw.read(spark)
+    return lake.raw.read_stored(spark)
 
 
 def reload_raw_months(spark: SparkSession, tables: str) -> DataFrame:
@@ -39,12 +40,8 @@ def reload_raw_months(spark: SparkSession, tables: str) -> DataFrame:
     earlier, latest = split_last_batch(read_table(spark, tables, "filings"))
     raw_zone.land_filings(earlier, lake)
     reloaded = ["-".join(month) for month in raw_zone.land_filings(latest, lake).rows_per_month]
-    return (
-        lake.raw.read(spark)
-        .groupBy(*RAW_PARTITION_KEYS)
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("accession_number").alias("n_accessions"))
-        .withColumn("reloaded", F.concat_ws("-", *RAW_PARTITION_KEYS).isin(reloaded))
-    )
+    is_reloaded = F.concat_ws("-", *RAW_PARTITION_KEYS).isin(reloaded)
+    return _stored_months(spark, lake.raw).withColumn("reloaded", is_reloaded)
 
 
 def raw_to_curated(spark: SparkSession, tables: str) -> DataFrame:
@@ -52,7 +49,7 @@ def raw_to_curated(spark: SparkSession, tables: str) -> DataFrame:
     lake = new_lake(spark)
     raw = filings_as_raw_table(lake, tables)
     curated_zone.curate(spark, read_table(spark, tables, "tickers"), lake, raw)
-    return lake.curated.read(spark)
+    return lake.curated.read_stored(spark)
 
 
 def curated_to_refined(spark: SparkSession, tables: str) -> DataFrame:
@@ -91,7 +88,7 @@ def upsert_curated(spark: SparkSession, tables: str) -> DataFrame:
     filings, tickers = read_tables(spark, tables, "filings", "tickers")
     for batch in split_last_batch(filings):
         curated_zone.merge_batch(batch, tickers, lake)
-    return lake.current.read(spark).select(*CURATED_COLUMNS)
+    return lake.current.read_stored(spark).select(*CURATED_COLUMNS)
 
 
 def refresh_refined_rollup(spark: SparkSession, tables: str) -> DataFrame:
@@ -110,9 +107,11 @@ def compact_curated(spark: SparkSession, tables: str) -> DataFrame:
     lake = new_lake(spark)
     curated_zone.append_batches(*read_tables(spark, tables, "filings", "tickers"), lake)
     files = compaction.compact(spark, lake.curated)
-    return (
-        lake.curated.read(spark)
-        .groupBy("year", "month")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("accession_number").alias("n_accessions"))
-        .join(files, ["year", "month"])
+    return _stored_months(spark, lake.curated).join(files, ["year", "month"])
+
+
+def _stored_months(spark: SparkSession, table: Table) -> DataFrame:
+    months = table.read_stored(spark).groupBy(*table.partition_keys)
+    return months.agg(
+        F.count("*").alias("n_rows"), F.count_distinct("accession_number").alias("n_accessions")
     )

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructField, StructType, TimestampType
 
 from docketlake.schemas import LONG, TEXT, schema_of
+from docketlake.sizing import fits_broadcast, shuffle_partitions
 from docketlake.sources import storage
 from docketlake.sources.csv_files import CSV_OPTIONS
 from docketlake.sources.tables import local_table
-from docketlake.sources.writing import write_files
+from docketlake.sources.writing import PartitionCounts, counted_per_partition
 
 _FILE_STATUS = schema_of(
     path=TEXT, modificationTime=TimestampType(), length=LONG, content=BinaryType()
@@ -53,7 +54,8 @@ class Table:
     """A table with a fixed column list.
 
     Every write selects exactly those columns, so nothing else can leak into a zone, and ends by
-    bringing the catalog up to date. Writes return the number of rows written.
+    bringing the catalog up to date. Writes return the rows written to each partition. They spread
+    the rows evenly over few files, unless the caller has ``distributed`` them already.
     """
 
     database: Database
@@ -86,6 +88,10 @@ class Table:
             raise FileNotFoundError(f"Table {self.name} has not been written to {self.location}")
         return spark.table(self.full_name)
 
+    def read_stored(self, spark: SparkSession) -> DataFrame:
+        """Read what lies in storage, including partitions that a stopped job left unregistered."""
+        return spark.read.load(self.location, self.file_format, self.schema, **self._options)
+
     def files(self, spark: SparkSession) -> DataFrame:
         """The keys and ``length`` of each file in the partitions, from the listing alone."""
         keys = StructType([self.schema[key] for key in self.partition_keys])
@@ -94,38 +100,28 @@ class Table:
             return local_table(spark, [], listing)
         return spark.read.load(self.location, "binaryFile", listing)
 
-    def overwrite(self, rows: DataFrame) -> int:
+    def overwrite(self, rows: DataFrame, distributed: bool = False) -> PartitionCounts:
         """Replace the whole table."""
-        return self.write(self._balanced(rows), "overwrite", partitionOverwriteMode="static")
+        return self._write(rows, distributed, "overwrite", partitionOverwriteMode="static")
 
-    def overwrite_partitions(self, rows: DataFrame) -> int:
+    def overwrite_partitions(self, rows: DataFrame, distributed: bool = False) -> PartitionCounts:
         """Replace the partitions that ``rows`` fall in and leave the others untouched.
 
         Old files stay until all new ones are complete, so ``rows`` may read this table.
         """
-        return self.write(self._balanced(rows), "overwrite", partitionOverwriteMode="dynamic")
+        return self._write(rows, distributed, "overwrite", partitionOverwriteMode="dynamic")
+
+    def append(self, rows: DataFrame, distributed: bool = False) -> PartitionCounts:
+        """Add ``rows`` in files of their own."""
+        return self._write(rows, distributed, "append")
 
     def empty_partitions(self, spark: SparkSession, partitions: Sequence[Sequence[int]]) -> None:
         """Overwrite partitions with no rows, which ``overwrite_partitions`` cannot express."""
-        no_rows = local_table(spark, [], self.schema).drop(*self.partition_keys)
         for values in partitions:
+            no_rows = local_table(spark, [], self.schema).drop(*self.partition_keys)
             target = f"{self.full_name} {self._partition_clause(values)}"
             spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{no_rows}}", no_rows=no_rows)
 
-    def write(self, rows: DataFrame, mode: str, **options: str) -> int:
-        """Write ``rows`` as the caller distributed them: one file per task and partition."""
-        n_rows = write_files(
-            rows.select(*self.schema.names),
-            self.location,
-            self.file_format,
-            mode,
-            self.partition_keys,
-            **self._options,
-            **options,
-        )
-        self.register(rows.sparkSession)
-        return n_rows
-
     def register(self, spark: SparkSession) -> None:
         """Make the catalog list the table and exactly the partitions found in storage."""
         self.create(spark)
@@ -140,7 +136,7 @@ class Table:
             self._check_registered_location(spark)
             return
         self.database.create(spark)
-        clauses = [f"CREATE TABLE {self.full_name} {_columns(self.schema)} USING {self.file_format}"]
+        clauses = ["CREATE TABLE", self.full_name, _columns(self.schema), "USING", self.file_format]
         if self._options:
             options = (f"{key} {_literal(value)}" for key, value in self._options.items())
             clauses.append(f"OPTIONS ({', '.join(options)})")
@@ -166,12 +162,26 @@ class Table:
         keys = (f"{quoted(key)} = {_literal(str(value))}" for key, value in pairs)
         return f"PARTITION ({', '.join(keys)})"
 
+    def _write(
+        self, rows: DataFrame, distributed: bool, mode: str, **options: str
+    ) -> PartitionCounts:
+        rows = rows.select(*self.schema.names)
+        if self.partition_keys and not distributed:
+            rows = self._balanced(rows)
+        rows, counts = counted_per_partition(rows, self.partition_keys)
+        keys = list(self.partition_keys) or None
+        rows.write.save(self.location, self.file_format, mode, keys, **self._options, **options)
+        self.register(rows.sparkSession)
+        return counts()
+
     def _balanced(self, rows: DataFrame) -> DataFrame:
-        # Filings peak in February. Unlike a repartition, a rebalance splits such a month over
-        # many tasks, and still gives a quiet month a single file.
-        if not self.partition_keys:
-            return rows
-        return rows.select(*self.schema.names).hint("rebalance", *self.partition_keys)
+        """Filings peak in February. A rebalance splits such a month and merges the quiet ones.
+
+        It would leave a small load to a single task, which opens one file after the other.
+        """
+        if fits_broadcast(rows):
+            return rows.repartition(shuffle_partitions(rows.sparkSession), *self.partition_keys)
+        return rows.hint("rebalance", *self.partition_keys)
 
     def _check_registered_location(self, spark: SparkSession) -> None:
         description = spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name} AS JSON").first()[0]

@@ -2,18 +2,19 @@
 
 Plain Parquet cannot update in place, and rewriting partitions for each micro-batch would cost
 as much as the table is large. Instead, each micro-batch stores only the rows it changes, in a
-folder named for it, and a read takes the winning row of each key. Replaying a micro-batch
+folder named for it, and a read combines the rows of each key. Replaying a micro-batch
 rewrites its own folder, which makes the sink idempotent. Now and then all rows are folded into
 a snapshot, so that a read never merges more than a fixed number of folders.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from docketlake.operators.ordering import first_per_key
+from docketlake.operators.ordering import last_per_key
 from docketlake.schemas import LONG, schema_of
 from docketlake.sources import storage
 from docketlake.sources.tables import local_table
@@ -23,20 +24,28 @@ _SNAPSHOTS = "snapshots"
 _COMPLETE = "_COMPLETE"
 
 
+def _newest(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    return last_per_key(rows, key, ["micro_batch"])
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """The row with the least ``precedence`` columns wins its key; among equals, the newest."""
+    """A key's newest row replaces the earlier ones, unless there is a rule to ``combine`` them.
+
+    That rule reduces any rows to one per key. It is applied to each micro-batch and again across
+    them, so it must not matter how the rows are divided up.
+    """
 
     location: str
     schema: StructType
     key: tuple[str, ...]
-    precedence: tuple[str, ...] = ()
+    combine: Callable[[DataFrame, tuple[str, ...]], DataFrame] | None = None
     batches_per_snapshot: int = 50
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a micro-batch that has at most one row per key. Fits ``foreachBatch``."""
+        """Store a micro-batch; without ``combine``, one of at most one row per key."""
         spark = rows.sparkSession
-        self._store(rows, _CHANGES, batch_id)
+        self._store(self.combine(rows, self.key) if self.combine else rows, _CHANGES, batch_id)
         if len(self._live_folders(spark)) > self.batches_per_snapshot:
             self._store(self.read(spark), _SNAPSHOTS, batch_id)
 
@@ -47,7 +56,7 @@ class KeyedTable:
             return local_table(spark, [], self.schema)
         rows = spark.read.schema(schema_of(self.schema, micro_batch=LONG)).parquet(*folders)
         if len(folders) > 1:
-            rows = first_per_key(rows, self.key, [*self.precedence, -F.col("micro_batch")])
+            rows = (self.combine or _newest)(rows, self.key)
         return rows.select(*self.schema.names)
 
     def superseded_folders(self, spark: SparkSession) -> list[str]:

@@ -1,37 +1,64 @@
-"""Writes that count their rows on the way, so that reporting costs no second pass."""
+"""Writes that count their rows on the way, so that reporting costs no second pass.
 
+A count is exact when taken in an action's last stage. Ahead of a shuffle it also includes rows
+that were read again after the loss of an executor.
+"""
+
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+# Rows per partition, whose key values are written as in its folder names.
+PartitionCounts = Counter[tuple[str, ...]]
 
-def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
-    """``rows``, and a function that tells their number once an action has consumed them.
+# Tables are partitioned by month, and four-digit years have no more months than this.
+_MAX_PARTITIONS = 120_000
 
-    The count is exact when taken in an action's last stage. Ahead of a shuffle it also includes
-    rows that were read again after the loss of an executor.
-    """
+
+def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """``rows``, and a function that tells their number once an action has consumed them."""
     observation = Observation()
     observed = rows.observe(observation, F.count("*").alias("n_rows"))
     return observed, lambda: observation.get.get("n_rows", 0)
 
 
+def counted_per_partition(
+    rows: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, Callable[[], PartitionCounts]]:
+    """Like ``counted``, for each partition.
+
+    An observation cannot group, but a frequent-items sketch with room for every item is exact.
+    """
+    if not keys:
+        observed, n_rows = counted(rows)
+        return observed, lambda: Counter({(): n_rows()})
+
+    observation, room = Observation(), F.lit(_MAX_PARTITIONS)
+    sketch = F.call_function("approx_top_k", F.concat_ws("/", *keys), room, room)
+
+    def counts() -> PartitionCounts:
+        partitions = observation.get.get("partitions", ())
+        return Counter({tuple(values.split("/")): n_rows for values, n_rows in partitions})
+
+    return rows.observe(observation, sketch.alias("partitions")), counts
+
+
 def write_files(
     rows: DataFrame,
     location: str,
     file_format: str = "parquet",
     mode: str = "overwrite",
-    partition_keys: Sequence[str] = (),
     **options: str,
 ) -> int:
     """Write ``rows`` as they are distributed and return how many were written."""
     observed, n_rows = counted(rows)
-    observed.write.save(location, file_format, mode, list(partition_keys) or None, **options)
+    observed.write.save(location, file_format, mode, **options)
     return n_rows()
 
 
-def publish(rows: DataFrame, location: str, partition_keys: Sequence[str] = ()) -> DataFrame:
+def publish(rows: DataFrame, location: str) -> DataFrame:
     """Replace the Parquet data at ``location`` with ``rows`` and return it as stored."""
-    write_files(rows, location, partition_keys=partition_keys)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location).select(*rows.columns)
+    rows.write.parquet(location, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)

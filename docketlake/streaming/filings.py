@@ -25,6 +25,7 @@ _LATEST_FILINGS = schema_of(
     filing_date=DATE,
     primary_document=TEXT,
     n_records=LONG,
+    fetched_at=TIME,
 )
 _FETCH_QUALITY = schema_of(hour_start=TIME, n_rows=LONG, n_invalid=LONG)
 
@@ -47,13 +48,14 @@ def _landing(lake: Lake) -> str:
     return lake.path("landing", "records")
 
 
-def start_curation(filings: DataFrame, tickers: DataFrame, streams: Streams) -> list[StreamingQuery]:
+def start_curation(
+    filings: DataFrame, tickers: DataFrame, streams: Streams
+) -> list[StreamingQuery]:
     """Append curated, masked rows by year and month, each ``record_id`` once."""
     keys = schemas.CURATED_PARTITION_KEYS
-    rows = (
-        curated_rows(filings, tickers, keep=["record_id"])
-        .dropDuplicates(["record_id"])
-        .repartition(*keys, F.shiftright("record_id", _ID_BLOCK_BITS))
+    records = filings.select("record_id", *schemas.FILING_COLUMNS).dropDuplicates(["record_id"])
+    rows = curated_rows(records, tickers, keep=["record_id"]).repartition(
+        *keys, F.shiftright("record_id", _ID_BLOCK_BITS)
     )
     return [streams.append("curation", rows, _curated_records(streams.lake), keys)]
 
@@ -68,28 +70,38 @@ def _curated_records(lake: Lake) -> str:
 
 
 def start_latest_filings(filings: DataFrame, streams: Streams) -> list[StreamingQuery]:
-    """Keep each filing's latest valid record, and quarantine invalid records with their reason."""
+    """Keep each filing's latest valid record, and quarantine invalid records with their reason.
+
+    The state holds record ids only. Which record is the latest is left to the stored table.
+    """
     records = (
         quality.valid_filings(filings)
         .withColumn("filing_date", lenient_date(F.col("filing_date")))
-        .drop("batch_id", "cik", "filing_year")
+        .withColumn("n_records", F.lit(1))
+        .select(*_LATEST_FILINGS.names)
         .dropDuplicates(["record_id"])
     )
-    latest = last_per_key(records, ["accession_number"], FETCH_ORDER, F.count("*").alias("n_records"))
+    store = _latest_filings(streams.lake).upsert
     quarantine = streams.lake.path("quarantine", "streamed_filings")
     return [
-        streams.for_each_batch("latest_filings", latest, _latest_filings(streams.lake).upsert),
+        streams.for_each_batch("latest_filings", records, store, "append"),
         streams.append("rejected_filings", quality.rejected_filings(filings), quarantine),
     ]
 
 
 def read_latest_filings(spark: SparkSession, lake: Lake) -> DataFrame:
     """One row per accession number, with the number of records seen for it."""
-    return _latest_filings(lake).read(spark)
+    return _latest_filings(lake).read(spark).drop("fetched_at")
 
 
 def _latest_filings(lake: Lake) -> KeyedTable:
-    return KeyedTable(lake.path("curated", "latest_filings"), _LATEST_FILINGS, ("accession_number",))
+    location = lake.path("curated", "latest_filings")
+    return KeyedTable(location, _LATEST_FILINGS, ("accession_number",), _latest_with_total)
+
+
+def _latest_with_total(records: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    latest = last_per_key(records, key, FETCH_ORDER, F.sum("n_records").alias("total"))
+    return latest.withColumn("n_records", F.col("total"))
 
 
 def start_rollup(filings: DataFrame, tickers: DataFrame, streams: Streams) -> list[StreamingQuery]:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,11 +83,7 @@ def start_overdue_scans(
     sightings = versions.unionByName(in_time, allowMissingColumns=True).withColumn(
         "overdue", F.col("first_scanned_at").isNull()
     )
-    table = _scan_status(streams.lake)
-
-    def store(rows: DataFrame, batch_id: int) -> None:
-        table.upsert(first_per_key(rows, table.key, table.precedence), batch_id)
-
+    store = _scan_status(streams.lake).upsert
     return [streams.for_each_batch("overdue_scans", sightings, store, "append")]
 
 
@@ -97,4 +94,5 @@ def read_scan_status(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def _scan_status(lake: Lake) -> KeyedTable:
     location = lake.path("governance", "scan_status")
-    return KeyedTable(location, _SCAN_STATUS, ("version_id",), ("overdue", "first_scanned_at"))
+    earliest_scan = partial(first_per_key, order=("overdue", "first_scanned_at"))
+    return KeyedTable(location, _SCAN_STATUS, ("version_id",), earliest_scan)

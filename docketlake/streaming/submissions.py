@@ -1,5 +1,7 @@
 """Ingest filers' documents as they arrive, with the same outcome as the batch ingest."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +11,7 @@ from docketlake.functions.identifiers import document_name
 from docketlake.lake import Lake
 from docketlake.operators import ingest, quality
 from docketlake.operators.ingest import ANNUAL_REPORTS, SOURCE_ORDER, Selection
+from docketlake.operators.ordering import first_per_key
 from docketlake.schemas import FILING, FILING_COLUMNS, INT, LONG, schema_of
 from docketlake.sources.keyed_table import KeyedTable
 from docketlake.streaming.runner import Streams
@@ -41,7 +44,7 @@ def start_ingest(
             fetched = ingest.fetched_records(sources, selection)
             run_together(
                 sources.sparkSession,
-                lambda: _saved_filings(lake).upsert(ingest.saved_records(fetched), batch_id),
+                lambda: _saved_filings(lake).upsert(quality.valid_filings(fetched), batch_id),
                 lambda: set_aside(quality.rejected_filings(fetched), "streamed_ingest_invalid"),
                 lambda: set_aside(ingest.source_errors(sources), "streamed_source_errors"),
             )
@@ -69,4 +72,5 @@ def read_saved_filings(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def _saved_filings(lake: Lake) -> KeyedTable:
     location = lake.path("landing", "saved_filings")
-    return KeyedTable(location, _SAVED, ("accession_number",), precedence=SOURCE_ORDER)
+    first_listed = partial(first_per_key, order=SOURCE_ORDER)
+    return KeyedTable(location, _SAVED, ("accession_number",), first_listed)

@@ -7,6 +7,7 @@ import io
 import random
 import re
 from datetime import date
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from docketlake.functions import csv_text, dates, identifiers
 from docketlake.functions.detectors import BUILTIN_DETECTORS
 from docketlake.functions.matching import CIK_RULE, IdentifierRule
-from docketlake.functions.text import comparable_name
+from docketlake.functions.text import comparable_name, searchable
 from docketlake.operators.masking import mask_with_key
 from docketlake.operators.quality import validate
 from docketlake.schemas import TEXT, schema_of
@@ -44,6 +45,28 @@ def test_anything_but_a_real_date_is_null(evaluate):
     assert set(evaluate(dates.lenient_date, texts)) == {None}
 
 
+def test_dates_parse_as_a_pattern_and_the_calendar_say(evaluate):
+    def parse(text, width):
+        parts = re.fullmatch(f"([0-9]{{4}})-([0-9]{width})-([0-9]{width})", text)
+        try:
+            return parts and date(*map(int, parts.groups()))
+        except ValueError:
+            return None
+
+    def damaged(text):
+        place = dice.randrange(len(text) + 1)
+        return text[:place] + dice.choice(strays) + text[place + dice.randrange(3) :]
+
+    # The dates are deliberately corrupted, in up to two places.
+    dice = random.Random(11)
+    strays = ["", "", *"0129--+ TtZ:/\t\n\x00\x7f\xa0٤"]
+    seeds = ["2024-02-29", "2023-2-28", "0001-01-1", "9999-12-31", "1000-1-1"]
+    once = [damaged(dice.choice(seeds)) for _ in range(4000)]
+    texts = once + [damaged(text) for text in once]
+    assert evaluate(dates.lenient_date, texts) == [parse(text, "{1,2}") for text in texts]
+    assert evaluate(dates.strict_date, texts) == [parse(text, "{2}") for text in texts]
+
+
 def test_the_first_failed_check_gives_the_reason(spark):
     cases = [
         ({"company": " ", "filing_date": "2024-2-5", "primary_document": None}, "valid"),
@@ -112,11 +135,16 @@ def test_the_cik_rule_agrees_with_a_plain_search(evaluate):
     def search(text):
         ends = [found.end() for found in re.finditer("(?ai)cik|central index key", text)]
         numbers = re.finditer(r"(?a)\b[0-9]{1,10}\b", text)
-        return [n[0] for n in numbers if any(0 < n.end() - end <= 50 for end in ends)]
+        return [n for n in numbers if any(0 < n.end() - end <= 50 for end in ends)]
 
     dice = Dice(5)
-    texts = [dice.text() for _ in range(2000)]
-    assert evaluate(CIK_RULE.find_all, texts) == [search(text) for text in texts]
+    texts = [dice.text() for _ in range(2000)] + ["cik" + " 7" * 40]
+    values, strides = evaluate(CIK_RULE.find_all, texts), evaluate(CIK_RULE.strides, texts)
+    assert evaluate(CIK_RULE.count_in_text, texts) == list(map(len, values))
+    assert values == [[match[0] for match in search(text)] for text in texts]
+    assert [list(accumulate(row)) for row in strides] == [
+        [match.end() for match in search(text)] for text in texts
+    ]
 
 
 def test_keywords_of_a_custom_rule_are_plain_text(evaluate):
@@ -156,3 +184,4 @@ def test_a_detector_tells_values_from_lookalikes(evaluate, detector):
     values, lookalikes = DETECTOR_CASES[detector.name]
     counts = evaluate(detector.count, [*values, *lookalikes, None])
     assert counts == [1] * len(values) + [0] * (len(lookalikes) + 1)
+    assert all(evaluate(lambda text: detector.may_match(searchable(text)), values))
