@@ -26,7 +26,7 @@ from docketlake.plans import (
     raw_zone,
     refined_zone,
 )
-from docketlake.plans.role_sql import RoleSession
+from docketlake.plans.role_sql import RefusedLocation, RoleSession
 from docketlake.queries.index import all_queries
 from docketlake.schemas import INPUT_TABLES
 from docketlake.session import build_session
@@ -126,7 +126,10 @@ def _compact(spark: SparkSession, args: Arguments) -> Report:
 
 
 def _crawl(spark: SparkSession, args: Arguments) -> Report:
-    """Discover the raw table's columns and partitions, and register it."""
+    """Discover a table's columns and partitions, and register it."""
+    if args.parquet:
+        table = crawler.crawl_parquet_table(spark, args.parquet, _lake(args), args.prefix)
+        return dict(table.read(spark).dtypes)
     columns = crawler.crawl_raw_table(_objects(spark, args, "raw"), _lake(args), args.prefix)
     return dict(columns.select("column_name", "data_type").collect())
 
@@ -157,9 +160,8 @@ def _sql(spark: SparkSession, args: Arguments) -> Report:
 def _stream(spark: SparkSession, args: Arguments) -> Report:
     """Run streaming jobs over a folder of input tables."""
     streams = Streams(_lake(args), args.interval)
-    await_all(
-        query for name in args.jobs for query in STREAM_JOBS[name].start(spark, args.tables, streams)
-    )
+    jobs = (STREAM_JOBS[name] for name in args.jobs)
+    await_all(query for job in jobs for query in job.start(spark, args.tables, streams))
     return {"caught_up": args.jobs}
 
 
@@ -199,7 +201,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, run: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        summary = run.__doc__
+        command = commands.add_parser(name, parents=parents, help=summary, description=summary)
         command.set_defaults(run=run)
         return command
 
@@ -223,6 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     add("compact", _compact, lake)
 
     command = add("crawl", _crawl, lake, inventory)
+    command.add_argument("--parquet", help="folder of a Parquet table; default: the raw table")
     command.add_argument("--prefix", default="", help="put before the table's folder name")
 
     command = add("classify", _classify, lake, inventory)
@@ -258,8 +262,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("docketlake").setLevel(logging.INFO)
     try:
         report = args.run(spark or build_session(), args)
-    except AccessDenied as refusal:
-        logger.error("Access denied: %s", refusal)
+    except (AccessDenied, RefusedLocation, FileNotFoundError) as error:
+        logger.error("%s: %s", type(error).__name__, error)
         return 1
     if report:
         print(json.dumps(report))

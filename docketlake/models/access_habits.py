@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlake.functions.text import or_empty
-from docketlake.operators.grants import GRANTEE
+from docketlake.operators.grants import GRANTEE, select_events
 from docketlake.operators.joins import lookup_join
 from docketlake.operators.requests import names_identifier, with_event_in_force
 from docketlake.workspace import stage
 
+_HABIT = ["principal_name", "trait"]
 # The trait that every request has; its count is a principal's number of active days.
 _ACTIVE = "active"
 # Working at some hour makes this many hours on either side familiar too.
@@ -39,15 +40,17 @@ def unusual_requests(
     habits = stage(_habits(named.where(~in_review)), "habits")
 
     request = ["request_id", "requested_at", *GRANTEE, "names_identifier"]
-    traits = (
+    traits = stage(
         named.where(in_review)
-        .withColumn("names_identifier", names_identifier())
-        .select(*request, F.explode(_traits(hour_tolerance=0)).alias("trait"))
         .distinct()
+        .withColumn("names_identifier", names_identifier())
+        .select(*request, F.explode(_traits(hour_tolerance=0)).alias("trait")),
+        "traits",
     )
+    rated = _with_probability(traits.select(*_HABIT).distinct(), habits)
+    rare = stage(rated.where(F.col("probability") < max_probability), "rare_traits")
     flagged = (
-        _with_probability(traits, habits)
-        .where(F.col("probability") < max_probability)
+        lookup_join(traits, rare, _HABIT, spread_by=["request_id"], how="inner")
         .groupBy(*request)
         .agg(
             F.round(-F.log2(F.min("probability")), 2).alias("surprise"),
@@ -55,7 +58,7 @@ def unusual_requests(
         )
     )
     return (
-        with_event_in_force(flagged, grant_events)
+        with_event_in_force(flagged, select_events(grant_events).drop("column_names").distinct())
         .withColumn("had_grant", F.col("in_force.is_grant").eqNullSafe(True))
         .drop("in_force")
     )
@@ -71,15 +74,17 @@ def _traits(hour_tolerance: int) -> Column:
         F.concat(F.lit("hour "), F.pmod(F.hour("requested_at") + shift, F.lit(24)).cast("string"))
         for shift in range(-hour_tolerance, hour_tolerance + 1)
     )
-    return F.concat(F.array(F.concat(F.lit("table "), table), *hours), columns)
+    return F.array_union(F.array(F.concat(F.lit("table "), table), *hours), columns)
 
 
 def _habits(history: DataFrame) -> DataFrame:
     """Per principal and trait, the number of days on which it was seen."""
     traits = F.array_append(_traits(_HOUR_TOLERANCE), _ACTIVE)
     return (
-        history.withColumn("trait", F.explode(traits))
-        .groupBy("principal_name", "trait")
+        history.select("requested_at", *GRANTEE, "column_names")
+        .distinct()
+        .withColumn("trait", F.explode(traits))
+        .groupBy(_HABIT)
         .agg(F.count_distinct(F.col("requested_at").cast("date")).alias("n_days"))
     )
 
@@ -89,15 +94,12 @@ def _with_probability(traits: DataFrame, habits: DataFrame) -> DataFrame:
         "principal_name", F.col("n_days").alias("active_days")
     )
     everybody = habits.groupBy("trait").agg(F.sum("n_days").alias("all_days"))
-    for lookup, keys in (
-        (habits, ["principal_name", "trait"]),
-        (activity, ["principal_name"]),
-        (everybody, ["trait"]),
-    ):
-        traits = lookup_join(traits, lookup, keys, spread_by=["request_id"])
+    traits = (
+        lookup_join(traits, everybody, ["trait"], spread_by=["principal_name"])
+        .join(habits, _HABIT, "left")
+        .join(activity, "principal_name", "left")
+    )
     all_active_days = activity.agg(F.sum("active_days")).scalar()
     prior = (F.zeroifnull("all_days") + 1) / (F.zeroifnull(all_active_days) + 2)
-    return traits.withColumn(
-        "probability",
-        (F.zeroifnull("n_days") + _PRIOR_DAYS * prior) / (F.zeroifnull("active_days") + _PRIOR_DAYS),
-    )
+    seen = F.zeroifnull("n_days") + _PRIOR_DAYS * prior
+    return traits.withColumn("probability", seen / (F.zeroifnull("active_days") + _PRIOR_DAYS))

@@ -38,6 +38,7 @@ def forecast_monthly_filings(
     )
     form = Window.partitionBy("form_type")
     volume, past_year = F.col("volume"), F.when(F.col("year") < year, F.col("year"))
+    weight = F.pow(F.lit(_YEARLY_DECAY), F.col("base_year") - past_year)
     months = (
         volumes.unionByName(every_month, allowMissingColumns=True)
         .withColumn("base_year", F.max(past_year).over(form))
@@ -45,7 +46,7 @@ def forecast_monthly_filings(
         .agg(
             F.sum(F.when(F.col("year") == year, volume).otherwise(0)).alias("actual_filings"),
             F.sum(F.when(F.col("year") == F.col("base_year"), volume)).alias("base"),
-            F.sum(volume * F.pow(F.lit(_YEARLY_DECAY), F.col("base_year") - past_year)).alias("season"),
+            F.sum(volume * weight).alias("season"),
         )
     )
     forecast = F.sum("base").over(form) * F.try_divide("season", F.sum("season").over(form))

@@ -24,17 +24,14 @@ def infer_form_types(filings: DataFrame, cutoff: date) -> DataFrame:
     contexts to general ones. Fitting is a count, and each distinct combination of predictors is
     decided once. It is exact, so a rerun gives the same predictions.
     """
-    known_form = null_if_empty(ascii_upper(F.trim("form_type")))
+    is_past = F.col("fetched_at").cast("date") < cutoff
     records = stage(
         filings.select("record_id", "fetched_at", "form_type", "primary_document", "filing_date")
         .distinct()
         .transform(_with_predictors)
-        .select(
-            "record_id",
-            known_form.alias("known_form"),
-            (known_form.isNotNull() & (F.col("fetched_at").cast("date") < cutoff)).alias("trains"),
-            "predictors",
-        ),
+        .withColumn("known_form", ascii_upper(null_if_empty(F.trim("form_type"))))
+        .withColumn("trains", F.col("known_form").isNotNull() & is_past)
+        .select("record_id", "known_form", "trains", "predictors"),
         "form_records",
     )
     examples = records.where("trains").groupBy("predictors", "known_form").count()
@@ -83,12 +80,12 @@ def _with_predictors(records: DataFrame) -> DataFrame:
     )
     shape = F.regexp_replace(name, r"\A[^-/]*-|[0-9]{4,}", "#")
     return (
-        records.withColumn(
-            "period_end", strict_date(F.regexp_replace(digits, "(....)(..)(..)", "$1-$2-$3"))
-        )
+        records.withColumn("named_date", F.regexp_replace(digits, "(....)(..)(..)", "$1-$2-$3"))
+        .withColumn("period_end", strict_date(F.col("named_date")))
         .withColumn("days", F.datediff(lenient_date(F.col("filing_date")), period_end))
         .withColumn(
-            "predictors", F.struct(shape.alias("shape"), delay.alias("delay"), period.alias("period"))
+            "predictors",
+            F.struct(shape.alias("shape"), delay.alias("delay"), period.alias("period")),
         )
     )
 

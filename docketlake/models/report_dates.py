@@ -21,7 +21,8 @@ def predict_report_dates(curated: DataFrame, year: int) -> DataFrame:
     best, moved off the weekend. Nothing filed in ``year`` or later enters it.
     """
     report = F.struct(
-        F.dayofyear("date").alias("day"), F.pow(F.lit(_YEARLY_DECAY), year - F.col("year")).alias("weight")
+        F.dayofyear("date").alias("day"),
+        F.pow(F.lit(_YEARLY_DECAY), year - F.col("year")).alias("weight"),
     )
     return (
         curated.where((F.col("form_type") == ANNUAL_REPORT) & (F.col("year") <= year))

@@ -45,7 +45,7 @@ class TriageModel:
 
 
 def score_findings(findings: DataFrame, objects: DataFrame, cutoff: date) -> DataFrame:
-    """Fit on the verdicts on findings before ``cutoff`` and score every finding from that day on."""
+    """Fit on the verdicts before ``cutoff`` and score every finding from that day on."""
     described = with_traits(findings, objects)
     is_past = F.col("created_at").cast("date") < cutoff
     score = fit(described.where(is_past)).score(F.col("traits"))

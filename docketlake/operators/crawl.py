@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketlake.functions.csv_text import cell_named, csv_cells, csv_records
-from docketlake.functions.dates import padded_date_text, raw_partition_keys
+from docketlake.functions.dates import lenient_date
 from docketlake.functions.paths import is_raw_data_file, raw_folder_keys
 from docketlake.functions.text import fully_matches, null_if_empty
 from docketlake.operators.objects import in_zone, live_versions, restricted_to
@@ -30,14 +30,15 @@ def raw_data_files(objects: DataFrame) -> DataFrame:
 def csv_rows(files: DataFrame) -> DataFrame:
     """One row per record, with its ``cells`` and the file's ``header``, which is record 0."""
     described = [name for name in files.columns if name != "content_text"]
-    # With an inner explode Spark adds a size filter that would split every file a second time.
+    # Both explodes keep Spark from splitting a text twice: an inner one would add a size filter,
+    # and plain cells would be computed again inside every later filter on them.
     return (
         spread_texts(files)
         .withColumn("records", csv_records(F.col("content_text")))
         .withColumn("header", csv_cells(F.get("records", 0)))
         .select(*described, "header", F.posexplode_outer("records").alias("record_no", "record"))
         .where(F.col("record").isNotNull())
-        .withColumn("cells", csv_cells(F.col("record")))
+        .withColumn("cells", F.explode(F.array(csv_cells(F.col("record")))))
     )
 
 
@@ -73,17 +74,12 @@ def misfiled_records(records: DataFrame) -> DataFrame:
 
     A reload of their own month would double them, and a reload of their folder would lose them.
     """
-    proper = raw_partition_keys(padded_date_text(F.col("filing_date")))
-    folders = records.select(
-        "version_id",
-        "record_no",
-        "accession_number",
-        "filing_date",
-        *RAW_PARTITION_KEYS,
-        proper["ingest_year"].alias("proper_year"),
-        proper["ingest_month"].alias("proper_month"),
+    date = F.col("filing_date")
+    return (
+        records.withColumn("filing_date", lenient_date(date))
+        .where(~date.cast("string").startswith(F.concat_ws("-", *RAW_PARTITION_KEYS)))
+        .select("version_id", "record_no", "accession_number", date, *RAW_PARTITION_KEYS)
     )
-    return folders.where("ingest_year != proper_year OR ingest_month != proper_month")
 
 
 def infer_columns(files: DataFrame) -> DataFrame:

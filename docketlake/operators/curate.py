@@ -10,6 +10,7 @@ from docketlake.functions.identifiers import mask_cik
 from docketlake.operators.joins import lookup_join
 from docketlake.operators.ordering import last_per_key
 from docketlake.operators.quality import valid_filings
+from docketlake.operators.rollups import COMPANY
 from docketlake.schemas import CURATED_COLUMNS, FETCH_ORDER, FILING_COLUMNS, INPUT_TABLES
 from docketlake.sources.tables import local_table
 
@@ -51,12 +52,14 @@ def undated_rows(filings: DataFrame) -> DataFrame:
     return filings.where(dates.lenient_date(F.col("filing_date")).isNull())
 
 
-def typed_rows(raw: DataFrame) -> DataFrame:
-    """The rows with a company and a padded real date, typed and keyed by year and month."""
+def typed_rows(
+    raw: DataFrame, parse_date: Callable[[Column], Column] = dates.strict_date
+) -> DataFrame:
+    """The rows with a company and a date, typed and keyed by year and month."""
     return (
         raw.withColumns(
             {
-                "filing_date": dates.strict_date(F.col("filing_date")),
+                "filing_date": parse_date(F.col("filing_date")),
                 "filing_year": dates.four_digit_year(F.col("filing_year")),
             }
         )
@@ -65,16 +68,16 @@ def typed_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def masked_rows(raw: DataFrame, mask: Mask = mask_cik) -> DataFrame:
-    """``typed_rows`` with ``cik_masked`` in place of the clear cik."""
-    return typed_rows(raw).withColumn("cik_masked", mask(F.col("cik"))).drop("cik")
+def mask_filers(rows: DataFrame, mask: Mask = mask_cik) -> DataFrame:
+    """Put ``cik_masked`` in place of the clear cik."""
+    return rows.withColumn("cik_masked", mask(F.col("cik"))).drop("cik")
 
 
 def standardise_companies(rows: DataFrame, tickers: DataFrame) -> DataFrame:
     """Add ``company_standardised``: the ticker of an exactly matching name, or else the name."""
     mapping = tickers.select("company", "ticker")
     matched = lookup_join(rows, mapping, ["company"], spread_by=["filing_date"])
-    return matched.withColumn("company_standardised", F.coalesce("ticker", "company")).drop("ticker")
+    return matched.select(*rows.columns, F.coalesce("ticker", "company").alias(COMPANY))
 
 
 def curated_rows(
@@ -84,11 +87,14 @@ def curated_rows(
 
     There is no form filter and no deduplication. It works on streams as well.
     """
-    return standardise_companies(masked_rows(raw, mask), tickers).select(*keep, *CURATED_COLUMNS)
+    named = standardise_companies(typed_rows(raw), tickers)
+    return mask_filers(named, mask).select(*keep, *CURATED_COLUMNS)
 
 
 def latest_curated_rows(filings: DataFrame, tickers: DataFrame) -> DataFrame:
     """Each accession number's latest valid record, curated, with the columns that version it."""
     valid = valid_filings(filings).select(*FETCH_ORDER, *FILING_COLUMNS)
-    latest = last_per_key(valid, ["accession_number"], FETCH_ORDER)
-    return curated_rows(pad_dates(latest), tickers, keep=FETCH_ORDER)
+    # The lookup comes first, since its search for hot names would repeat the aggregation.
+    latest = last_per_key(standardise_companies(valid, tickers), ["accession_number"], FETCH_ORDER)
+    typed = typed_rows(latest, dates.lenient_date)
+    return mask_filers(typed).select(*FETCH_ORDER, *CURATED_COLUMNS)

@@ -11,6 +11,8 @@ from docketlake.sizing import fits_broadcast, shuffle_partitions
 # How many of the most frequent keys are considered for salting, and how many the sketch tracks.
 _HOT_KEY_CANDIDATES = 256
 _SKETCH_SIZE = 4096
+# Into how many parts every key of a stream is cut.
+_STREAM_SALTS = 16
 
 
 def lookup_join(
@@ -20,32 +22,31 @@ def lookup_join(
     spread_by: Sequence[str],
     how: str = "left",
 ) -> DataFrame:
-    """Join ``facts`` to a ``lookup`` that has one row per key; ``how`` is 'left' or 'inner'.
+    """A left, inner or left anti join of ``facts`` to a ``lookup`` that has one row per key.
 
     A lookup within the session's broadcast threshold is broadcast. Beyond it, a sketch of the
     key columns finds the keys that would overfill a task. Their facts are spread by a hash of
     the ``spread_by`` columns, and only their lookup rows are replicated. Adaptive execution alone
     would not do: it splits no join whose lookup is itself an aggregation on the keys.
 
-    A stream cannot be sketched; there the size of a micro-batch bounds a key's rows.
+    A stream cannot be sketched, so there all keys are spread.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    key_hash = F.xxhash64(*keys)
-    salts_by_hash = {} if facts.isStreaming else _salts_of_hot_keys(facts, key_hash)
-    if not salts_by_hash:
+
+    n_salts = F.lit(_STREAM_SALTS) if facts.isStreaming else _salts_per_key(facts, keys)
+    if n_salts is None:
         return facts.join(lookup, keys, how)
 
-    salts = F.map_from_arrays(F.lit(list(salts_by_hash)), F.lit(list(salts_by_hash.values())))
-    n_salts = F.coalesce(F.try_element_at(salts.cast("map<bigint, bigint>"), key_hash), F.lit(1))
     spread = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), n_salts))
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return spread.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _salts_of_hot_keys(facts: DataFrame, key_hash: Column) -> dict[int, int]:
-    """For each key with over half a task's fair share of rows, into how many parts to cut it."""
+def _salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many parts to cut a key, each at most half a task's share; None if none is hot."""
+    key_hash = F.xxhash64(*keys)
     summary = (
         facts.select(key_hash.alias("key_hash"))
         .agg(
@@ -55,11 +56,11 @@ def _salts_of_hot_keys(facts: DataFrame, key_hash: Column) -> dict[int, int]:
         .first()
     )
     part_size = max(1.0, summary["n_rows"] / shuffle_partitions(facts.sparkSession) / 2)
-    return {
-        key["item"]: math.ceil(key["count"] / part_size)
-        for key in summary["top"]
-        if key["count"] > part_size
-    }
+    hot = {key: math.ceil(n / part_size) for key, n in summary["top"] if n > part_size}
+    if not hot:
+        return None
+    salts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.coalesce(F.try_element_at(salts.cast("map<bigint, bigint>"), key_hash), F.lit(1))
 
 
 def without_lone_keys(rows: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:

@@ -22,22 +22,18 @@ def names_identifier() -> Column:
 
 
 def with_event_in_force(requests: DataFrame, events: DataFrame) -> DataFrame:
-    """Add ``in_force``: the principal's latest SELECT event on the table at the request's time.
+    """Add ``in_force``: the principal's latest event on the table at the request's time.
 
-    Requests and events share one timeline, on which events come first among equal times.
+    ``events`` are distinct ``select_events``, with the columns that ``in_force`` should have.
+    They share one timeline with the requests, on which they come first among equal times.
     """
-    timeline = (
-        grants.select_events(events)
-        .distinct()
-        .select(
-            *GRANTEE,
-            F.col("event_at").alias("requested_at"),
-            F.lit(False).alias("is_request"),
-            F.col("event_id").alias("request_id"),
-            F.struct("event_id", "is_grant", "column_names").alias("event"),
-        )
-        .unionByName(requests.withColumn("is_request", F.lit(True)), allowMissingColumns=True)
-    )
+    timeline = events.select(
+        *GRANTEE,
+        F.col("event_at").alias("requested_at"),
+        F.lit(False).alias("is_request"),
+        F.col("event_id").alias("request_id"),
+        F.struct(*events.drop(*GRANTEE).columns).alias("event"),
+    ).unionByName(requests.withColumn("is_request", F.lit(True)), allowMissingColumns=True)
     order = ["requested_at", "is_request", "request_id"]
     decided = with_previous(timeline, GRANTEE, order, F.col("event"), "in_force")
     return decided.where("is_request").select(*requests.columns, "in_force")
@@ -46,18 +42,20 @@ def with_event_in_force(requests: DataFrame, events: DataFrame) -> DataFrame:
 def authorize_requests(requests: DataFrame, events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Decide each request by the grant in force when it was made."""
     distinct = requests.select("request_id", "requested_at", *GRANTEE, "column_names").distinct()
-    shown = grants.visible_columns(F.col("in_force.is_grant"), F.col("in_force.column_names"))
-    returned = F.coalesce(F.array_distinct("column_names"), "visible")
+    showing = grants.with_visible_columns(grants.select_events(events).distinct(), catalog).select(
+        *GRANTEE, *grants.EVENT_ORDER, F.col("visible.column_name").alias("visible")
+    )
+    visible = F.coalesce("in_force.visible", F.array())
+    returned = F.coalesce(F.array_distinct("column_names"), visible)
     decision = (
         F.when(F.col("table_columns").isNull(), "unknown_table")
-        .when(F.array_size("visible") == 0, "no_access")
-        .when(F.array_size(F.array_except(returned, "visible")) > 0, "column_denied")
+        .when(F.array_size(visible) == 0, "no_access")
+        .when(F.array_size(F.array_except("column_names", visible)) > 0, "column_denied")
         .otherwise("allowed")
     )
     allowed = F.col("decision") == "allowed"
     return (
-        grants.with_table_columns(with_event_in_force(distinct, events), catalog, "request_id")
-        .withColumn("visible", shown["column_name"])
+        grants.with_table_columns(with_event_in_force(distinct, showing), catalog, "request_id")
         .withColumn("decision", decision)
         .select(
             "request_id",
@@ -97,7 +95,9 @@ def missing_grants(requests: DataFrame, events: DataFrame, catalog: DataFrame) -
 def unused_grants(requests: DataFrame, events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The granted columns, partition keys aside, that no request has used since the grant."""
     narrowable = F.filter("visible", lambda column: ~column["is_partition_key"])["column_name"]
-    access = grants.current_access(events, catalog).withColumn("granted", narrowable).drop("visible")
+    access = grants.current_access(events, catalog).select(
+        *GRANTEE, "granted_at", narrowable.alias("granted")
+    )
     # Only granted names are collected, so a set is never wider than its table.
     used = F.coalesce(F.array_intersect("granted", "column_names"), "granted")
     usage = (
@@ -159,7 +159,8 @@ def activity_slots(requests: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
     """
     return (
         requests.where(F.col("principal_name").isNotNull())
-        .select("request_id", "principal_name", "requested_at", names_identifier().alias("names_id"))
+        .withColumn("names_id", names_identifier())
+        .select("request_id", "principal_name", "requested_at", "names_id")
         .dropDuplicates(["request_id"])
         .groupBy("principal_name", F.window("requested_at", f"{gap_minutes} minutes"))
         .agg(

@@ -44,7 +44,7 @@ def rollup_changes(
     """How the ``stored`` company-year rollup differs from that of ``curated``.
 
     A group's first or last date cannot be patched once a row has left it, so groups are
-    recounted: the ``stale`` ones, if they are known, or else all. Deleted groups have null measures.
+    recounted: the ``stale`` ones if known, or else all. Deleted groups have null measures.
     """
     group = F.struct(*COMPANY_YEAR).alias("group")
 

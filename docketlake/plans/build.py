@@ -46,7 +46,8 @@ def _ingest(sources: Sources, lake: Lake) -> RowCounts:
 
 
 def _land(sources: Sources, lake: Lake) -> RowCounts:
-    return {"raw": raw_zone.land_csv(sources.spark, lake.fetched_csv, lake, replace_all=True).landed}
+    report = raw_zone.land_csv(sources.spark, lake.fetched_csv, lake, replace_all=True)
+    return {"raw": report.landed}
 
 
 def _curate(sources: Sources, lake: Lake) -> RowCounts:
@@ -55,7 +56,10 @@ def _curate(sources: Sources, lake: Lake) -> RowCounts:
 
 def _refine(sources: Sources, lake: Lake) -> RowCounts:
     report = refined_zone.refine(sources.spark, lake)
-    return {"refined_by_company_year": report.company_year_rows, "refined_by_year": report.year_rows}
+    return {
+        "refined_by_company_year": report.company_year_rows,
+        "refined_by_year": report.year_rows,
+    }
 
 
 STAGES: dict[str, Callable[[Sources, Lake], RowCounts]] = {

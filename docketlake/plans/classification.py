@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docketlake.functions.matching import CIK_RULE, IdentifierRule
 from docketlake.lake import Lake
+from docketlake.operators.joins import lookup_join
 from docketlake.operators.objects import in_zone, live_versions, restricted_to
 from docketlake.operators.scanning import object_findings
 from docketlake.schemas import INPUT_TABLES, LONG, TEXT, schema_of
@@ -19,6 +20,7 @@ logger = logging.getLogger(__name__)
 _FINDINGS = schema_of(
     version_id=LONG, lake_zone=TEXT, object_path=TEXT, occurrences=LONG, rule_name=TEXT
 )
+_LEDGER = schema_of(INPUT_TABLES["scan_ledger"], rule_name=TEXT)
 
 
 def classify_zone(
@@ -28,44 +30,47 @@ def classify_zone(
     zone: str = "raw",
     rule: IdentifierRule = CIK_RULE,
 ) -> DataFrame:
-    """Scan the zone's live versions that neither ``ledger`` nor the lake's copy of it lists.
+    """Scan the zone's live versions that ``ledger`` lacks and that ``rule`` has not yet seen.
 
-    Findings are stored before the versions enter the ledger. A run that stops in between scans
-    them again, and finds their findings stored already. Returns this run's findings.
+    Findings are stored before the versions enter the lake's copy of the ledger. A run that stops
+    in between scans them again, and finds their findings stored already. Returns this run's.
     """
-    spark = objects.sparkSession
+    spark, rule_name = objects.sparkSession, F.lit(rule.name)
     stored_ledger = read_ledger(spark, lake)
-    scanned = ledger.unionByName(stored_ledger).select("version_id").distinct()
+    given_before = stored_ledger.where(F.col("rule_name").isNull())
+    earlier_scans = stored_ledger.where(F.coalesce("rule_name", rule_name) == rule_name)
+
     versions = in_zone(objects, zone)
-    pending = stage(
-        live_versions(versions).select("version_id").join(scanned, "version_id", "left_anti"),
-        "pending_scans",
-    )
+    scanned = ledger.unionByName(earlier_scans, allowMissingColumns=True)
+    pending = stage(_not_in(live_versions(versions).select("version_id"), scanned), "pending_scans")
     findings = checkpoint(
-        object_findings(restricted_to(versions, pending), rule).withColumn(
-            "rule_name", F.lit(rule.name)
-        )
-    )
-    unpublished = findings.join(read_findings(spark, lake), ["version_id", "rule_name"], "left_anti")
-    n_findings = write_files(
-        unpublished.select(*_FINDINGS.names), _findings_location(lake), mode="append"
+        object_findings(restricted_to(versions, pending), rule).withColumn("rule_name", rule_name)
     )
 
-    entries = pending.withColumns({"scanned_at": F.localtimestamp(), "scanner": F.lit("job")})
-    uncopied = ledger.join(stored_ledger.select("version_id").distinct(), "version_id", "left_anti")
-    n_entries = write_files(uncopied.unionByName(entries), _ledger_location(lake), mode="append")
+    published = read_findings(spark, lake).where(F.col("rule_name") == rule_name)
+    n_findings = write_files(_not_in(findings, published), _findings_location(lake), mode="append")
+    scan = {"scanned_at": F.localtimestamp(), "scanner": F.lit("job"), "rule_name": rule_name}
+    entries = pending.withColumns(scan).unionByName(
+        _not_in(ledger, given_before), allowMissingColumns=True
+    )
+    n_entries = write_files(entries, _ledger_location(lake), mode="append")
     logger.info("Stored %d findings in %s and %d ledger entries", n_findings, zone, n_entries)
     return findings
 
 
+def _not_in(rows: DataFrame, known: DataFrame) -> DataFrame:
+    versions = known.select("version_id").distinct()
+    return lookup_join(rows, versions, ["version_id"], spread_by=rows.columns, how="left_anti")
+
+
 def read_findings(spark: SparkSession, lake: Lake) -> DataFrame:
     """The findings of all runs."""
     return read_if_present(spark, _findings_location(lake), _FINDINGS)
 
 
 def read_ledger(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The lake's copy of the ledger: the entries it was given and those of its own scans."""
-    return read_if_present(spark, _ledger_location(lake), INPUT_TABLES["scan_ledger"])
+    """The lake's copy of the ledger: the entries it was given, and its own with their rule."""
+    return read_if_present(spark, _ledger_location(lake), _LEDGER)
 
 
 def _findings_location(lake: Lake) -> str:

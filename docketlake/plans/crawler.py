@@ -1,9 +1,9 @@
-"""Jobs that keep the catalog in step with the CSV objects found in the raw zone."""
+"""Jobs that keep the catalog in step with the files found in the zones."""
 
 import logging
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -11,6 +11,7 @@ from docketlake.functions.paths import FILINGS_FOLDER
 from docketlake.lake import Lake
 from docketlake.operators import crawl
 from docketlake.schemas import RAW_PARTITION_KEYS
+from docketlake.sources import storage
 from docketlake.sources.catalog import Table
 from docketlake.sources.writing import write_files
 from docketlake.workspace import checkpoint
@@ -71,6 +72,17 @@ def _table_schema(columns: DataFrame) -> StructType:
     return StructType(fields)
 
 
+def crawl_parquet_table(spark: SparkSession, location: str, lake: Lake, prefix: str = "") -> Table:
+    """Like ``crawl_raw_table`` for Parquet, whose footers and folder names tell the columns."""
+    schema = spark.read.parquet(location, mergeSchema=True).schema
+    name = prefix + location.rstrip("/").rpartition("/")[2]
+    table = Table(lake.database, name, location, schema, storage.partition_keys(spark, location))
+    table.register(spark)
+    table.add_missing_columns(spark)
+    logger.info("Registered %s from %s", table.full_name, location)
+    return table
+
+
 def read_raw_objects(objects: DataFrame, lake: Lake) -> DataFrame:
     """All raw files as one table, by header name. Records of the wrong width are quarantined."""
     rows = crawl.csv_rows(crawl.raw_data_files(objects))

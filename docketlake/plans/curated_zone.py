@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from docketlake.functions.identifiers import mask_cik
 from docketlake.lake import Lake
-from docketlake.operators.curate import curated_rows, latest_curated_rows
+from docketlake.operators.curate import (
+    Mask,
+    curated_rows,
+    latest_curated_rows,
+    mask_filers,
+    standardise_companies,
+    typed_rows,
+)
 from docketlake.operators.joins import lookup_join
 from docketlake.operators.masking import mask_with_key
 from docketlake.operators.rollups import COMPANY_YEAR
@@ -49,14 +56,26 @@ def curate(
     source = source or lake.raw
     mask = mask_cik if key is None else mask_with_key(spark, key)
     raw, rows_read = counted(source.read(spark))
-    # Raw files hold one month each already. Unless the ticker join mixes them, nothing is shuffled.
-    by_month = bool(source.partition_keys) and fits_broadcast(tickers)
-    written = lake.curated.overwrite(curated_rows(raw, tickers, mask), distributed=by_month)
-    report = CurationReport(rows_read(), written.total())
+    rows_written = replace_curated(raw, tickers, lake, mask, by_month=bool(source.partition_keys))
+    report = CurationReport(rows_read() if rows_written else raw.count(), rows_written)
     logger.info("Curated %s into %s: %s", source.full_name, lake.curated.location, report)
     return report
 
 
+def replace_curated(
+    raw: DataFrame, tickers: DataFrame, lake: Lake, mask: Mask = mask_cik, by_month: bool = False
+) -> int:
+    """Replace the curated table with the curated rows of ``raw``, and return their number.
+
+    Rows that are read ``by_month`` need no shuffle, unless the ticker join mixes them. Masking
+    comes after any shuffle, since a mask is as large as the rest of its row and never compresses.
+    """
+    rows = standardise_companies(typed_rows(raw), tickers)
+    if not (by_month and fits_broadcast(tickers)):
+        rows = lake.curated.distribute(rows)
+    return lake.curated.overwrite(mask_filers(rows, mask), distributed=True)
+
+
 def append_batches(filings: DataFrame, tickers: DataFrame, lake: Lake) -> int:
     """Add fetch runs to the curated table, each in files of its own, as separate loads would.
 
@@ -68,15 +87,17 @@ def append_batches(filings: DataFrame, tickers: DataFrame, lake: Lake) -> int:
         share = math.ceil(n_rows / _ROWS_PER_WRITER)
         writers.append((batch_id, n_writers, share))
         n_writers += share
+    # The reading task is part of the draw, so that even copies of one record are dealt out.
+    drawn = filings.withColumn("draw", F.hash("record_id", F.spark_partition_id()))
     rows = lookup_join(
-        curated_rows(filings, tickers, keep=["batch_id", "record_id"]),
+        curated_rows(drawn, tickers, keep=["batch_id", "draw"]),
         local_table(spark, writers, schema_of(batch_id=LONG, first_writer=INT, share=INT)),
         ["batch_id"],
-        spread_by=["record_id"],
+        spread_by=["draw"],
     )
-    writer = F.col("first_writer") + F.pmod(F.hash("record_id"), F.col("share"))
+    writer = F.col("first_writer") + F.pmod("draw", "share")
     dealt = rows.repartitionById(max(n_writers, 1), writer)
-    return lake.curated.append(dealt, distributed=True).total()
+    return lake.curated.append(dealt, distributed=True)
 
 
 def merge_batch(filings: DataFrame, tickers: DataFrame, lake: Lake) -> int:
@@ -88,7 +109,7 @@ def merge_batch(filings: DataFrame, tickers: DataFrame, lake: Lake) -> int:
     spark, table = filings.sparkSession, lake.current
     incoming = latest_curated_rows(filings, tickers)
     if not table.exists(spark):
-        return table.overwrite(incoming).total()
+        return table.overwrite(incoming)
 
     stored = table.read_stored(spark)
     leaving, entering = _row_changes(stored, stage(incoming, "incoming"))

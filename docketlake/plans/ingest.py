@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,12 +53,13 @@ def ingest_filings(
         for outcome in ("saved", "invalid", "duplicate")
     )
     errors = ingest.source_errors(sources)
+    quarantine = partial(lake.path, "quarantine")
     counts = run_together(
         filers.sparkSession,
         lambda: write_csv(saved.select(*FILING_COLUMNS), lake.fetched_csv),
-        lambda: write_files(invalid, lake.path("quarantine", "ingest_invalid")),
-        lambda: write_files(duplicates.drop("reason"), lake.path("quarantine", "ingest_duplicates")),
-        lambda: write_files(errors, lake.path("quarantine", "source_errors")),
+        lambda: write_files(invalid, quarantine("ingest_invalid")),
+        lambda: write_files(duplicates.drop("reason"), quarantine("ingest_duplicates")),
+        lambda: write_files(errors, quarantine("source_errors")),
     )
     report = IngestReport(*counts)
     logger.info("Ingested into %s: %s", lake.fetched_csv, report)

@@ -15,4 +15,5 @@ def months_of(rows: DataFrame) -> set[Month]:
 
 def in_months(months: Iterable[Month]) -> Column:
     """A filter on the partition keys alone, so that a scan opens only those months."""
-    return (F.col("year") * 100 + F.col("month")).isin([year * 100 + month for year, month in months])
+    codes = [year * 100 + month for year, month in months]
+    return (F.col("year") * 100 + F.col("month")).isin(codes)

@@ -34,10 +34,9 @@ def land_filings(filings: DataFrame, lake: Lake, replace_all: bool = False) -> L
     Each month that the records touch is replaced, not merged, so repeating a load changes
     nothing. Other months stay untouched unless ``replace_all`` is set.
     """
-    write = lake.raw.overwrite if replace_all else lake.raw.overwrite_partitions
     months, set_aside = run_together(
         filings.sparkSession,
-        lambda: write(raw_rows(filings)),
+        lambda: lake.raw.overwrite_partitions(raw_rows(filings), keep_others=not replace_all),
         lambda: write_files(undated_rows(filings), lake.path("quarantine", "undated_filings")),
     )
     report = LandingReport(dict(sorted(months.items())), set_aside)

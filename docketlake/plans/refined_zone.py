@@ -42,7 +42,7 @@ def _publish_rollups(company_years: DataFrame, source: Table, lake: Lake) -> Ref
     counts = run_together(
         spark,
         lambda: company_years.agg(F.zeroifnull(F.sum("total_filings"))).first()[0],
-        lambda: lake.by_company_year.overwrite(in_order).total(),
+        lambda: lake.by_company_year.overwrite(in_order),
         lambda: publish_year_rollup(company_years, lake),
     )
     storage.write_text(spark, _source_marker(lake), source.name)
@@ -54,7 +54,7 @@ def _publish_rollups(company_years: DataFrame, source: Table, lake: Lake) -> Ref
 def publish_year_rollup(company_years: DataFrame, lake: Lake) -> int:
     """Replace the yearly table, given the rows of the company-year rollup."""
     years = rollups.filings_by_year(company_years)
-    return lake.by_year.overwrite(years.orderBy(F.asc_nulls_last("filing_year"))).total()
+    return lake.by_year.overwrite(years.orderBy(F.asc_nulls_last("filing_year")))
 
 
 def read_year_rollup(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -33,6 +33,10 @@ _UNSAFE_FUNCTIONS = ("reflect", "try_reflect", "java_method")
 _STRING_OR_COMMENT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/"""
 
 
+class RefusedLocation(ValueError):
+    """A result was to be saved where it would mix with the lake's data."""
+
+
 @dataclass(frozen=True)
 class SavedResult:
     """The shape of a result that was written as header CSV."""
@@ -53,7 +57,8 @@ class RoleSession:
         self._views = set()
         for grant in grants:
             table = lake.tables[grant.table_name]
-            if table.exists(spark) and grant.visible_columns(table.schema.names, table.partition_keys):
+            visible = grant.visible_columns(table.schema.names, table.partition_keys)
+            if visible and table.exists(spark):
                 view = grant.view(table.read(self._session), table.partition_keys)
                 view.createTempView(table.name)
                 self._views.add(table.name)
@@ -84,7 +89,7 @@ class RoleSession:
         """Run a query and write its result as header CSV to a new folder outside the data zones."""
         for zone in DATA_ZONES:
             if storage.overlaps(self._session, location, self._lake.path(zone)):
-                raise ValueError(f"Results may not be saved in or above the {zone} zone: {location}")
+                raise RefusedLocation(f"{location} lies in or above the {zone} zone")
         result = self.sql(statement)
         return SavedResult(len(result.columns), write_csv(result, location, mode="errorifexists"))
 

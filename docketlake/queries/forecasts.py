@@ -19,6 +19,8 @@ def forecast_monthly_filings(spark: SparkSession, tables: str, year: int = 2025)
     return filing_volume.forecast_monthly_filings(read_table(spark, tables, "filings"), year)
 
 
-def infer_form_types(spark: SparkSession, tables: str, cutoff: date = date(2025, 1, 1)) -> DataFrame:
+def infer_form_types(
+    spark: SparkSession, tables: str, cutoff: date = date(2025, 1, 1)
+) -> DataFrame:
     """The likely form of each record that lacks one or was fetched from ``cutoff`` on."""
     return form_types.infer_form_types(read_table(spark, tables, "filings"), cutoff)

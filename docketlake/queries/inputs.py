@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketlake.lake import Lake
 from docketlake.operators.curate import curated_rows, typed_rows
+from docketlake.plans.curated_zone import replace_curated
 from docketlake.schemas import INPUT_TABLES
 from docketlake.sources.catalog import Table
 from docketlake.sources.tables import read_table, read_tables, table_location
@@ -37,5 +38,5 @@ def filings_as_raw_table(lake: Lake, tables: str) -> Table:
 def lake_with_curated_table(spark: SparkSession, tables: str) -> Lake:
     """A new lake that holds the curated table."""
     lake = new_lake(spark)
-    lake.curated.overwrite(curated_filings(spark, tables))
+    replace_curated(*read_tables(spark, tables, "filings", "tickers"), lake)
     return lake

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docketlake.models import triage
 from docketlake.operators import curate, findings, masking, objects, rollups, scanning
 from docketlake.plans import classification, curated_zone
-from docketlake.queries.inputs import curated_filings, filings_as_raw_table, new_lake
+from docketlake.queries.inputs import curated_filings, filings_as_raw_table, new_lake, typed_filings
 from docketlake.sources.tables import read_table, read_tables
 
 # A placeholder that protects nothing. A real key comes from a secret store.
@@ -16,8 +16,8 @@ EXAMPLE_MASK_KEY = b"example-mask-key"
 
 def mask_leak_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Per year, the masked filer ids that accession numbers or the registry give away."""
-    filings, filers = read_tables(spark, tables, "filings", "filers")
-    return masking.mask_leak_audit(curate.masked_rows(filings), filers)
+    masked = curate.mask_filers(typed_filings(spark, tables))
+    return masking.mask_leak_audit(masked, read_table(spark, tables, "filers"))
 
 
 def rekey_cik_masks(spark: SparkSession, tables: str, key: bytes = EXAMPLE_MASK_KEY) -> DataFrame:

@@ -5,8 +5,12 @@ WITH files AS (
         try_cast(regexp_extract(object_path, 'month=([0-9]+)', 1) AS INT) AS month
     FROM ${live}
     WHERE CASE lake_zone
-        WHEN 'raw' THEN regexp_full_match(object_path, 'filings/ingest_year=[0-9]{4}/ingest_month=[0-9]{1,2}/[^/]+')
-        WHEN 'curated' THEN regexp_full_match(object_path, 'filings/year=[0-9]{4}/month=[0-9]{1,2}/[^/]+')
+        WHEN 'raw' THEN regexp_full_match(
+            object_path, 'filings/ingest_year=[0-9]{4}/ingest_month=[0-9]{1,2}/[^/]+'
+        )
+        WHEN 'curated' THEN regexp_full_match(
+            object_path, 'filings/year=[0-9]{4}/month=[0-9]{1,2}/[^/]+'
+        )
     END
 )
 SELECT

@@ -1,9 +1,9 @@
-SELECT
-    version_id, record_no, accession_number, filing_date, ingest_year, ingest_month,
-    split_part(filing_date, '-', 1) AS proper_year,
-    lpad(split_part(filing_date, '-', 2), 2, '0') AS proper_month
-FROM ${raw_records}
-WHERE regexp_full_match(filing_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
-    AND filing_date NOT LIKE '0000%'
-    AND try_strptime(filing_date, '%Y-%m-%d') IS NOT NULL
-    AND (ingest_year, ingest_month) <> (proper_year, proper_month)
+WITH dated AS (
+    SELECT * REPLACE (try_strptime(filing_date, '%Y-%m-%d')::DATE AS filing_date)
+    FROM ${raw_records}
+    WHERE regexp_full_match(filing_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+        AND filing_date NOT LIKE '0000%'
+)
+SELECT version_id, record_no, accession_number, filing_date, ingest_year, ingest_month
+FROM dated
+WHERE year(filing_date) <> ingest_year::INT OR month(filing_date) <> ingest_month::INT

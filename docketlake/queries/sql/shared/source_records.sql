@@ -11,7 +11,8 @@ WITH arrays AS (
 zipped AS (
     SELECT
         company_ord, page_ord, unnest(range(len(forms)))::INT AS pos, company, cik,
-        unnest(forms) AS form, unnest(dates) AS day, unnest(numbers) AS number, unnest(names) AS name
+        unnest(forms) AS form, unnest(dates) AS day,
+        unnest(numbers) AS number, unnest(names) AS name
     FROM arrays
 )
 SELECT

@@ -8,7 +8,9 @@ WITH marked AS (
 numbered AS (
     SELECT
         *,
-        count(*) FILTER (is_start) OVER (PARTITION BY principal_name ORDER BY requested_at) AS number
+        count(*) FILTER (is_start) OVER (
+            PARTITION BY principal_name ORDER BY requested_at
+        ) AS number
     FROM marked
 )
 SELECT

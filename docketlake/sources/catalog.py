@@ -13,7 +13,7 @@ from docketlake.sizing import fits_broadcast, shuffle_partitions
 from docketlake.sources import storage
 from docketlake.sources.csv_files import CSV_OPTIONS
 from docketlake.sources.tables import local_table
-from docketlake.sources.writing import PartitionCounts, counted_per_partition
+from docketlake.sources.writing import PartitionCounts, counted, counted_per_partition
 
 _FILE_STATUS = schema_of(
     path=TEXT, modificationTime=TimestampType(), length=LONG, content=BinaryType()
@@ -54,8 +54,8 @@ class Table:
     """A table with a fixed column list.
 
     Every write selects exactly those columns, so nothing else can leak into a zone, and ends by
-    bringing the catalog up to date. Writes return the rows written to each partition. They spread
-    the rows evenly over few files, unless the caller has ``distributed`` them already.
+    bringing the catalog up to date. Writes return the number of rows written. They first
+    ``distribute`` the rows, unless the caller has done so.
     """
 
     database: Database
@@ -96,24 +96,43 @@ class Table:
         """The keys and ``length`` of each file in the partitions, from the listing alone."""
         keys = StructType([self.schema[key] for key in self.partition_keys])
         listing = schema_of(_FILE_STATUS, keys)
-        if not any("=" in name for name in storage.child_names(spark, self.location)):
+        if not storage.partition_keys(spark, self.location):
             return local_table(spark, [], listing)
         return spark.read.load(self.location, "binaryFile", listing)
 
-    def overwrite(self, rows: DataFrame, distributed: bool = False) -> PartitionCounts:
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Deal ``rows`` to writing tasks, so that the tasks are even and the files few.
+
+        Filings peak in February. A rebalance splits such a month and merges the quiet ones. But it
+        would leave a small load to a single task, which opens one file after the other.
+        """
+        if fits_broadcast(rows):
+            return rows.repartition(shuffle_partitions(rows.sparkSession), *self.partition_keys)
+        return rows.hint("rebalance", *self.partition_keys)
+
+    def overwrite(self, rows: DataFrame, distributed: bool = False) -> int:
         """Replace the whole table."""
-        return self._write(rows, distributed, "overwrite", partitionOverwriteMode="static")
+        rows, n_rows = counted(self._prepared(rows, distributed))
+        self._save(rows, "overwrite", partitionOverwriteMode="static")
+        return n_rows()
 
-    def overwrite_partitions(self, rows: DataFrame, distributed: bool = False) -> PartitionCounts:
-        """Replace the partitions that ``rows`` fall in and leave the others untouched.
+    def overwrite_partitions(
+        self, rows: DataFrame, distributed: bool = False, keep_others: bool = True
+    ) -> PartitionCounts:
+        """Replace the partitions that ``rows`` fall in, and count the rows of each.
 
-        Old files stay until all new ones are complete, so ``rows`` may read this table.
+        While other partitions are kept, old files stay until all new ones are complete, so
+        ``rows`` may read this table.
         """
-        return self._write(rows, distributed, "overwrite", partitionOverwriteMode="dynamic")
+        rows, counts = counted_per_partition(self._prepared(rows, distributed), self.partition_keys)
+        self._save(rows, "overwrite", partitionOverwriteMode="dynamic" if keep_others else "static")
+        return counts()
 
-    def append(self, rows: DataFrame, distributed: bool = False) -> PartitionCounts:
+    def append(self, rows: DataFrame, distributed: bool = False) -> int:
         """Add ``rows`` in files of their own."""
-        return self._write(rows, distributed, "append")
+        rows, n_rows = counted(self._prepared(rows, distributed))
+        self._save(rows, "append")
+        return n_rows()
 
     def empty_partitions(self, spark: SparkSession, partitions: Sequence[Sequence[int]]) -> None:
         """Overwrite partitions with no rows, which ``overwrite_partitions`` cannot express."""
@@ -162,26 +181,14 @@ class Table:
         keys = (f"{quoted(key)} = {_literal(str(value))}" for key, value in pairs)
         return f"PARTITION ({', '.join(keys)})"
 
-    def _write(
-        self, rows: DataFrame, distributed: bool, mode: str, **options: str
-    ) -> PartitionCounts:
+    def _prepared(self, rows: DataFrame, distributed: bool) -> DataFrame:
         rows = rows.select(*self.schema.names)
-        if self.partition_keys and not distributed:
-            rows = self._balanced(rows)
-        rows, counts = counted_per_partition(rows, self.partition_keys)
+        return rows if distributed or not self.partition_keys else self.distribute(rows)
+
+    def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
         keys = list(self.partition_keys) or None
         rows.write.save(self.location, self.file_format, mode, keys, **self._options, **options)
         self.register(rows.sparkSession)
-        return counts()
-
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Filings peak in February. A rebalance splits such a month and merges the quiet ones.
-
-        It would leave a small load to a single task, which opens one file after the other.
-        """
-        if fits_broadcast(rows):
-            return rows.repartition(shuffle_partitions(rows.sparkSession), *self.partition_keys)
-        return rows.hint("rebalance", *self.partition_keys)
 
     def _check_registered_location(self, spark: SparkSession) -> None:
         description = spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name} AS JSON").first()[0]

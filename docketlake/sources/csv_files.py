@@ -23,7 +23,9 @@ CSV_OPTIONS = {
 
 def write_csv(rows: DataFrame, location: str, mode: str = "overwrite") -> int:
     """Write ``rows`` to the folder at ``location`` and return how many there were."""
-    return write_files(rows, location, "csv", mode, **CSV_OPTIONS)
+    # Without quotes, a row of one empty cell would be an empty line, which is no record.
+    quote_all = str(len(rows.columns) == 1)
+    return write_files(rows, location, "csv", mode, quoteAll=quote_all, **CSV_OPTIONS)
 
 
 def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:

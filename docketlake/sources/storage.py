@@ -36,6 +36,14 @@ def child_names(spark: SparkSession, location: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def partition_keys(spark: SparkSession, location: str) -> tuple[str, ...]:
+    """The keys of the nested KEY=VALUE folders at a location, outermost first."""
+    folder = next((name for name in child_names(spark, location) if "=" in name), None)
+    if folder is None:
+        return ()
+    return folder.partition("=")[0], *partition_keys(spark, f"{location}/{folder}")
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, path = _resolve(spark, location)

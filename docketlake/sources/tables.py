@@ -34,6 +34,8 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, max_bytes_per_trigger: int = MAX_BYTES_PER_TRIGGER
 ) -> DataFrame:
     """Read an input table as a stream of the files that it has or later receives."""
+    if not storage.exists(spark, table_location(folder, name)):
+        raise FileNotFoundError(f"There is no table at {table_location(folder, name)}")
     # A file stream refuses the plain path of a single file, but takes a glob for either layout.
     return (
         spark.readStream.schema(INPUT_TABLES[name])

@@ -1,7 +1,7 @@
 """Writes that count their rows on the way, so that reporting costs no second pass.
 
 A count is exact when taken in an action's last stage. Ahead of a shuffle it also includes rows
-that were read again after the loss of an executor.
+that were read again after the loss of an executor, and it is unavailable if no row gets through.
 """
 
 from collections import Counter
@@ -21,7 +21,7 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
     """``rows``, and a function that tells their number once an action has consumed them."""
     observation = Observation()
     observed = rows.observe(observation, F.count("*").alias("n_rows"))
-    return observed, lambda: observation.get.get("n_rows", 0)
+    return observed, lambda: observation.get["n_rows"]
 
 
 def counted_per_partition(
@@ -31,15 +31,11 @@ def counted_per_partition(
 
     An observation cannot group, but a frequent-items sketch with room for every item is exact.
     """
-    if not keys:
-        observed, n_rows = counted(rows)
-        return observed, lambda: Counter({(): n_rows()})
-
     observation, room = Observation(), F.lit(_MAX_PARTITIONS)
     sketch = F.call_function("approx_top_k", F.concat_ws("/", *keys), room, room)
 
     def counts() -> PartitionCounts:
-        partitions = observation.get.get("partitions", ())
+        partitions = observation.get["partitions"]
         return Counter({tuple(values.split("/")): n_rows for values, n_rows in partitions})
 
     return rows.observe(observation, sketch.alias("partitions")), counts

@@ -9,7 +9,7 @@ from docketlake.functions import validation
 from docketlake.functions.dates import lenient_date
 from docketlake.lake import Lake
 from docketlake.operators import quality, rollups
-from docketlake.operators.curate import curated_rows
+from docketlake.operators.curate import curated_rows, mask_filers, standardise_companies, typed_rows
 from docketlake.operators.ordering import last_per_key
 from docketlake.schemas import DATE, FETCH_ORDER, LONG, TEXT, TIME, schema_of
 from docketlake.sources.keyed_table import KeyedTable
@@ -54,9 +54,10 @@ def start_curation(
     """Append curated, masked rows by year and month, each ``record_id`` once."""
     keys = schemas.CURATED_PARTITION_KEYS
     records = filings.select("record_id", *schemas.FILING_COLUMNS).dropDuplicates(["record_id"])
-    rows = curated_rows(records, tickers, keep=["record_id"]).repartition(
+    by_month = standardise_companies(typed_rows(records), tickers).repartition(
         *keys, F.shiftright("record_id", _ID_BLOCK_BITS)
     )
+    rows = mask_filers(by_month).select(*_CURATED_RECORDS.names)
     return [streams.append("curation", rows, _curated_records(streams.lake), keys)]
 
 

@@ -40,7 +40,8 @@ def bag(rows) -> Counter:
 def assert_equals_sql(result: DataFrame, tables: str, statement: str) -> None:
     """The result has the statement's columns, types and rows, each row as often."""
     described = sql_rows(tables, f"DESCRIBE {statement}")
-    assert result.dtypes == [(row[0], _SPARK_TYPES.get(row[1], row[1].lower())) for row in described]
+    columns = [(row[0], _SPARK_TYPES.get(row[1], row[1].lower())) for row in described]
+    assert result.dtypes == columns
     found, expected = bag(result), bag(sql_rows(tables, statement))
     surplus, missing = list(found - expected), list(expected - found)
     assert not surplus and not missing, f"surplus: {surplus[:3]}, missing: {missing[:3]}"

@@ -15,7 +15,10 @@ from tests import rows
 # Clocks in New York skip the hour from two to three on this night.
 NIGHT = datetime(2025, 3, 9, 1)
 
-COMPANIES = ["Alder Bank"] * 6 + ["Birch, Inc.", "Birch Inc", "ALD", "Crédit Öst", "Zeta", "𝒵eta", "ｚ"]
+COMPANIES = [
+    *["Alder Bank"] * 6,
+    *("Birch, Inc.", "Birch Inc", "ALD", "Crédit Öst", "Zeta", "𝒵eta", "ｚ"),
+]
 ODD_COMPANIES = [None, "", " ", "alder bank", "Alder Bank ", 'The "Q" Co', "#1 Fund", "x" * 400]
 CIKS = ["0000000042"] * 5 + ["42", "0000000007", "8", "0000000009", "0000000010", "11"]
 ODD_CIKS = [None, "", "0000000000", "0", "unknown", "00x", " 42", "42\n", "12345678901", "٤٢"]
@@ -123,10 +126,12 @@ def _sources(dice):
         return dice.pick([text], broken, chance=0.25)
 
     def entry():
-        return dice.pick([{"name": f"page{dice.randrange(33)}"}], [{}, {"name": None}, {"name": ""}])
+        named = {"name": f"page{dice.randrange(33)}"}
+        return dice.pick([named], [{}, {"name": None}, {"name": ""}])
 
     def content():
-        return {"filings": {"recent": arrays(), "files": [entry() for _ in range(dice.randrange(5))]}}
+        recent, files = arrays(), [entry() for _ in range(dice.randrange(5))]
+        return {"filings": {"recent": recent, "files": files}}
 
     filers = [
         rows.filer(number * 3, company=dice.pick(COMPANIES, ODD_COMPANIES), cik=cik)
@@ -174,7 +179,11 @@ def _objects(dice):
         name = dice.pick([f"{dice.randrange(15)}.csv"], ["a/b.csv", ".csv", "a.CSV", "a.csv\n", ""])
         return dice.pick(
             [f"filings/ingest_year=2024/ingest_month={month}/{name}"],
-            [f"filings/year=2024/month={month}/{name}", f"notes/{dice.randrange(20)}.txt", "_SUCCESS"],
+            [
+                f"filings/year=2024/month={month}/{name}",
+                f"notes/{dice.randrange(20)}.txt",
+                "_SUCCESS",
+            ],
             chance=0.6,
         )
 

@@ -62,7 +62,9 @@ def test_a_build_counts_every_stage(unbroken):
 
 
 @pytest.mark.parametrize("stage", build.STAGES)
-def test_a_resumed_build_ends_like_an_unbroken_one(spark, sources, unbroken, lake, monkeypatch, stage):
+def test_a_resumed_build_ends_like_an_unbroken_one(
+    spark, sources, unbroken, lake, monkeypatch, stage
+):
     run_stage = build.STAGES[stage]
 
     def stop_with_a_torn_file(*arguments):
@@ -73,7 +75,9 @@ def test_a_resumed_build_ends_like_an_unbroken_one(spark, sources, unbroken, lak
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setitem(build.STAGES, stage, stop_with_a_torn_file)
         build.build_lake(sources, lake)
-    complete = {name: data_files(outputs(lake)[name]) for name in build.completed_stages(spark, lake)}
+    complete = {
+        name: data_files(outputs(lake)[name]) for name in build.completed_stages(spark, lake)
+    }
     assert [*complete, stage] == list(build.STAGES)[: len(complete) + 1]
 
     restarted = replace(lake, database_name=f"{lake.database_name}_restarted")

@@ -32,7 +32,8 @@ def sources(tmp_path):
 
 
 def test_the_jobs_run_one_by_one(run, sources, tmp_path):
-    assert run("ingest", *sources) == {"saved": 2, "invalid": 1, "duplicate": 0, "failed_sources": 0}
+    ingested = run("ingest", *sources)
+    assert ingested == {"saved": 2, "invalid": 1, "duplicate": 0, "failed_sources": 0}
     assert run("land") == {"landed": 2, "set_aside": 0}
     assert run("crawl", "--prefix", "found_")["cik"] == "bigint"
     assert [run("classify"), run("classify")] == [{"findings": 2}, {"findings": 0}]
@@ -45,6 +46,7 @@ def test_the_jobs_run_one_by_one(run, sources, tmp_path):
 
     assert preview("analyst") == {"n_columns": 8, "n_rows": 2}
     assert preview("stranger") is None
+    assert run("sql", "SELECT 1", "--role", "analyst", "--output", tmp_path / "lake/raw/a") is None
 
 
 def test_a_build_can_be_run_in_two_parts(run, sources):

@@ -38,6 +38,18 @@ def test_a_second_crawl_adds_columns_and_drops_none(spark, inventory, lake):
     assert columns == ["a", "A_", "_", "ingest_year_", "b", "ingest_year", "ingest_month"]
 
 
+def test_a_crawled_parquet_table_gains_new_columns_and_partitions(spark, lake):
+    def crawl_after(*columns):
+        location = lake.path("curated", "notes")
+        spark.range(1).selectExpr(*columns).write.parquet(location, "append", ["year", "month"])
+        crawler.crawl_parquet_table(spark, location, lake, prefix="curated_")
+        return spark.table(f"{lake.database_name}.curated_notes")
+
+    assert crawl_after("'a' AS note", "2024 AS year", "2 AS month").collect() == [("a", 2024, 2)]
+    widened = crawl_after("'b' AS note", "true AS is_read", "2024 AS year", "3 AS month")
+    assert bag(widened) == bag([("a", None, 2024, 2), ("b", True, 2024, 3)])
+
+
 def test_malformed_records_are_set_aside_under_their_number(spark, inventory, lake):
     content = 'cik,company,cik\r\n007,"A\nB",8\r\n\r\nshort\r\n, C ,9'
     records = crawler.read_raw_objects(inventory(version(1, content)), lake)
@@ -83,7 +95,19 @@ def test_each_version_is_classified_once(spark, inventory, lake):
     assert classification.read_findings(spark, lake).count() == 2
 
 
-def test_a_scan_that_stopped_before_the_ledger_doubles_no_finding(spark, inventory, lake, monkeypatch):
+def test_a_new_rule_scans_what_another_rule_has_seen(spark, inventory, lake):
+    versions, ledger = inventory(version(1, "cik,code\n7,AB\n")), frame(spark, "scan_ledger")
+    rule = IdentifierRule("code", "[A-Z]{2}", ("code",), 10)
+    classification.classify_zone(versions, ledger, lake)
+    for n_findings in (1, 0):
+        assert classification.classify_zone(versions, ledger, lake, rule=rule).count() == n_findings
+    rule_names = classification.read_findings(spark, lake).select("rule_name")
+    assert bag(rule_names) == bag([("cik",), ("code",)])
+
+
+def test_a_scan_that_stopped_before_the_ledger_doubles_no_finding(
+    spark, inventory, lake, monkeypatch
+):
     arguments = inventory(version(1, "cik\n7\n")), frame(spark, "scan_ledger"), lake
     write_files = classification.write_files
 
@@ -105,7 +129,8 @@ def test_any_zone_can_be_classified_with_any_rule(spark, inventory, lake):
         version(2, "ticket T-18", object_path="b.log"),
     )
     rule = IdentifierRule("ticket", "T-[0-9]+", ("ticket",), 10)
-    found = classification.classify_zone(versions, frame(spark, "scan_ledger"), lake, "results", rule)
+    ledger = frame(spark, "scan_ledger")
+    found = classification.classify_zone(versions, ledger, lake, "results", rule)
     assert found.select("version_id", "rule_name").collect() == [(1, "ticket")]
 
 
@@ -130,7 +155,8 @@ def test_sensitive_values_are_counted_per_live_object(inventory):
 
 
 def test_tiers_change_on_the_day_that_a_rule_names(inventory):
-    versions = [version(age, modified_at=at(days=-age), size_bytes=age) for age in (89, 90, 364, 365)]
+    ages = (89, 90, 364, 365)
+    versions = [version(age, modified_at=at(days=-age), size_bytes=age) for age in ages]
     report = objects.retention_report(inventory(*versions), as_of=date(2025, 1, 1))
     assert dict(report.select("tier", "total_bytes").collect()) == {
         "standard": 89,
@@ -146,7 +172,8 @@ def test_the_sample_is_a_fair_and_stable_tenth(spark, large_tables):
     chosen = {row["version_id"] for row in sample.collect()}
 
     assert chosen <= {row["version_id"] for row in live}
-    for group in (lambda _: 0, lambda row: row["lake_zone"], lambda row: f"{row['modified_at']:%Y%m}"):
+    groups = (lambda _: 0, lambda row: row["lake_zone"], lambda row: f"{row['modified_at']:%Y%m}")
+    for group in groups:
         picks = Counter(group(row) for row in live if row["version_id"] in chosen)
         for name, n in Counter(map(group, live)).items():
             assert abs(picks[name] - n / 10) <= 1.5 * math.sqrt(n) + 1

@@ -73,7 +73,10 @@ def test_the_first_failed_check_gives_the_reason(spark):
         ({"company": None, "filing_date": "n/a"}, "Missing or empty field: company"),
         ({"cik": "", "form_type": ""}, "Missing or empty field: cik"),
         ({"filing_date": ""}, "Missing or empty field: filing_date"),
-        ({"filing_date": "n/a", "accession_number": ""}, "Missing or empty field: accession_number"),
+        (
+            {"filing_date": "n/a", "accession_number": ""},
+            "Missing or empty field: accession_number",
+        ),
         ({"filing_date": "1999-02-30", "accession_number": "1"}, "Invalid date format: 1999-02-30"),
         ({"accession_number": "123"}, "Malformed accession number: 123"),
     ]
@@ -173,7 +176,10 @@ DETECTOR_CASES = {
     "taxpayer_id": (["Tax ID 12-3456789"], ["12-3456789"]),
     "passport_number": (["passport no. X12345678"], ["X12345678"]),
     "date_of_birth": (["born on 1980-01-31", "Date of birth: 1/31/1980"], ["filed 1980-01-31"]),
-    "phone_number": (["(202) 555-0143", "+44 20 7946 0958"], ["0000000042-24-000001", "2024-02-15"]),
+    "phone_number": (
+        ["(202) 555-0143", "+44 20 7946 0958"],
+        ["0000000042-24-000001", "2024-02-15"],
+    ),
     "email_address": (["write to a.b+c@mail.example.org."], ["a@b", "@example.org"]),
     "private_key": (["-----BEGIN PRIVATE KEY-----"], ["-----BEGIN PUBLIC KEY-----"]),
 }

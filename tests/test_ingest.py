@@ -76,7 +76,8 @@ def test_broken_and_wrongly_typed_documents_are_reported(sources):
     filers = [*map(filer, range(9)), filer(9, cik=None)]
     found = ingest.filer_sources(*sources(filers, documents), ingest.FULL_HISTORY)
     errors = dict(ingest.source_errors(found).select("company_ord", "error_kind").collect())
-    assert errors == {**dict.fromkeys(range(6), "unparsable"), 6: "missing", 8: "missing", 9: "unnamed"}
+    unparsable = dict.fromkeys(range(6), "unparsable")
+    assert errors == {**unparsable, 6: "missing", 8: "missing", 9: "unnamed"}
 
 
 def test_the_job_saves_csv_and_quarantines_the_rest(spark, sources, lake):
@@ -98,7 +99,8 @@ def test_the_job_saves_csv_and_quarantines_the_rest(spark, sources, lake):
 
 
 def test_json_files_serve_as_sources(spark, tmp_path):
-    (tmp_path / "CIK0000000001.json").write_text(document(1, listing("a-1"), "p 1+.json")["payload"])
+    payload = document(1, listing("a-1"), "p 1+.json")["payload"]
+    (tmp_path / "CIK0000000001.json").write_text(payload)
     (tmp_path / "p 1+.json").write_text(page("", listing("a-2"))["payload"].replace(",", ",\n"))
     tables = (
         frame(spark, "filers", [filer(1)]),

@@ -114,7 +114,8 @@ def test_an_unknown_name_gets_the_commonest_form_and_no_training_gets_none(spark
     unknown = filing(9, form_type=None, primary_document=None, filing_date="n/a")
 
     def inferred(*rows):
-        return form_types.infer_form_types(frame(spark, "filings", rows), date(2026, 1, 1)).collect()
+        records = frame(spark, "filings", rows)
+        return form_types.infer_form_types(records, date(2026, 1, 1)).collect()
 
     assert inferred(*labelled, unknown) == [(9, None, "10-Q")]
     assert inferred(unknown) == [(9, None, None)]
@@ -193,4 +194,5 @@ def test_departures_from_a_habit_are_flagged_with_their_reason(strained_spark):
 def test_few_requests_are_flagged_and_none_twice(request, spark, folder):
     tables = request.getfixturevalue(folder)
     flagged = [row["request_id"] for row in access.unusual_access(spark, tables).collect()]
-    assert len(set(flagged)) == len(flagged) <= read_table(spark, tables, "query_requests").count() / 20
+    n_requests = read_table(spark, tables, "query_requests").count()
+    assert len(set(flagged)) == len(flagged) <= n_requests / 20

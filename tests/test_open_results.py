@@ -5,7 +5,9 @@ import hmac
 
 import pytest
 
+from docketlake.operators import summaries
 from docketlake.queries import access, analytics, sensitive_data, sql, zones
+from docketlake.queries.inputs import curated_filings
 from tests.expected import bag, sql_rows
 
 
@@ -14,7 +16,9 @@ def tables(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("query", [analytics.company_year_form_counts, zones.refined_filings_by_year])
+@pytest.mark.parametrize(
+    "query", [analytics.company_year_form_counts, zones.refined_filings_by_year]
+)
 def test_rows_come_in_the_stated_order(spark, odd_tables, query):
     assert query(spark, odd_tables).collect() == sql_rows(odd_tables, sql.statement(query.__name__))
 
@@ -41,6 +45,15 @@ def test_estimated_filers_are_within_five_percent(spark, tables):
         assert abs(estimates[row[:4]] - row[4]) <= max(2, 0.05 * row[4])
 
 
+def test_estimated_filers_depend_on_neither_order_nor_repeats(spark, large_tables):
+    def estimates(curated):
+        sketches = summaries.monthly_filer_sketches(curated)
+        return bag(summaries.unique_filers_from_sketches(sketches).drop("total_filings"))
+
+    rows = curated_filings(spark, large_tables)
+    assert estimates(rows) == estimates(rows.union(rows).repartition(7))
+
+
 def test_compaction_leaves_one_file_per_small_month(spark, tables):
     expected = sql_rows(
         tables,

@@ -41,7 +41,9 @@ def test_tickers_are_broadcast_only_while_they_are_small(plan_of, strained_spark
     assert "Broadcast" not in beyond_threshold and "_salt" in beyond_threshold
 
 
-@pytest.mark.parametrize("name", ["top_filers_by_year", "latest_annual_reports", "first_saved_filings"])
+@pytest.mark.parametrize(
+    "name", ["top_filers_by_year", "latest_annual_reports", "first_saved_filings"]
+)
 def test_limits_per_key_apply_before_the_shuffle(plan_of, strained_spark, name):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(name, strained_spark))
 
@@ -56,6 +58,11 @@ def test_documents_and_pages_are_each_parsed_once(plan_of, name):
     assert plan_of(name).count("from_json") == 2
 
 
+def test_name_matching_broadcasts_the_candidates_and_never_the_probes(plan_of):
+    plan = plan_of("suggest_ticker_matches")
+    assert "Inner BuildRight" in plan and "Inner BuildLeft" not in plan
+
+
 def test_csv_content_is_split_once(plan_of):
     assert plan_of("read_raw_objects").count("regexp_extract_all(content_text") == 1
 

@@ -1,5 +1,6 @@
 """What SQL can and cannot reach under a grant."""
 
+import csv
 from pathlib import Path
 
 import pytest
@@ -33,14 +34,18 @@ def test_one_statement_shows_each_role_its_own_columns(spark, lake, analyst):
     director = RoleSession(spark, lake, STANDING_GRANTS["director"])
     all_columns = director.sql(statement).columns
     assert len(all_columns) == 10
-    assert set(all_columns) - set(analyst.sql(statement).columns) == {"cik_masked", "accession_number"}
+    hidden = set(all_columns) - set(analyst.sql(statement).columns)
+    assert hidden == {"cik_masked", "accession_number"}
 
 
 @pytest.mark.parametrize(
     ("statement", "answer"),
     [
         ("SELECT count(*) FROM `governed`.`curated_filings` WHERE month = 2", 2),
-        ("WITH c AS (SELECT company FROM curated_filings) SELECT max(company) FROM c", "Alder Bank"),
+        (
+            "WITH c AS (SELECT company FROM curated_filings) SELECT max(company) FROM c",
+            "Alder Bank",
+        ),
         ("SELECT (SELECT sum(total_filings) FROM refined_filings_by_year)", 2),
         ("SELECT 'governed.filings;' FROM curated_filings", "governed.filings;"),
     ],
@@ -111,7 +116,10 @@ def test_an_empty_include_list_shows_only_partition_keys(spark, lake):
 
 @pytest.mark.parametrize(
     "events",
-    [[grant_event(1, permission="DESCRIBE")], [grant_event(1), grant_event(2, event_kind="revoke")]],
+    [
+        [grant_event(1, permission="DESCRIBE")],
+        [grant_event(1), grant_event(2, event_kind="revoke")],
+    ],
 )
 def test_without_a_select_grant_nothing_runs(spark, lake, events):
     log, location = frame(spark, "grant_events", events), lake.path("results", "denied")
@@ -121,7 +129,8 @@ def test_without_a_select_grant_nothing_runs(spark, lake, events):
 
 
 def test_a_result_is_saved_as_csv_and_overwrites_nothing(analyst, lake):
-    statement, location = "SELECT DISTINCT company, year FROM curated_filings", lake.path("results", "a")
+    statement = "SELECT DISTINCT company, year FROM curated_filings"
+    location = lake.path("results", "a")
     assert analyst.save(statement, location) == SavedResult(n_columns=2, n_rows=1)
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         analyst.save(statement, location)
@@ -129,8 +138,16 @@ def test_a_result_is_saved_as_csv_and_overwrites_nothing(analyst, lake):
     assert saved.read_text() == "company,year\nAlder Bank,2024\n"
 
 
+def test_a_result_of_one_column_keeps_its_empty_rows(analyst, lake):
+    location = lake.path("results", "blanks")
+    assert analyst.save("SELECT explode(array('', NULL, 'a')) AS name", location).n_rows == 3
+    (saved,) = Path(location).glob("*.csv")
+    assert list(csv.reader(saved.read_text().splitlines())) == [["name"], [""], [""], ["a"]]
+
+
 @pytest.mark.parametrize(
-    "location", ["{root}/raw/out", "file:{root}/refined", "{root}/results/../curated//out", "{root}"]
+    "location",
+    ["{root}/raw/out", "file:{root}/refined", "{root}/results/../curated//out", "{root}"],
 )
 def test_results_stay_out_of_the_data_zones(analyst, lake, location):
     with pytest.raises(ValueError, match="zone"):

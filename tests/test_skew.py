@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from docketlake.operators.joins import lookup_join
+from docketlake.operators.joins import lookup_join, without_lone_keys
 from docketlake.operators.ordering import first_per_key, flag_first, last_per_key, with_previous
 from docketlake.schemas import INT, TEXT, schema_of
 from docketlake.sources.tables import local_table
@@ -22,7 +22,8 @@ def rows(strained_spark):
     dice = random.Random(7)
     keys = ["hot"] * 30 + [None] * 3 + list("abcdxyz")
     table = [
-        (dice.choice(keys), place, place if dice.random() < 0.004 else None) for place in range(2000)
+        (dice.choice(keys), place, place if dice.random() < 0.004 else None)
+        for place in range(2000)
     ]
     dice.shuffle(table)
     return local_table(strained_spark, table, schema_of(key=TEXT, place=INT, rare=INT))
@@ -67,11 +68,18 @@ def test_first_and_last_per_key_take_whole_rows(rows):
     assert bag(first_per_key(rows, ["key"], ["place"])) == bag(first.values())
 
 
-@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
 def test_a_salted_lookup_equals_a_join(rows, lookup, how):
-    assert bag(lookup_join(rows, lookup, ["key"], ["place"], how)) == bag(rows.join(lookup, "key", how))
+    salted = lookup_join(rows, lookup, ["key"], ["place"], how)
+    assert bag(salted) == bag(rows.join(lookup, "key", how))
 
 
 def test_a_salted_lookup_spreads_the_hot_key(rows, lookup):
     assert largest_share(rows.join(lookup, "key", "left")) > 0.7
     assert largest_share(lookup_join(rows, lookup, ["key"], ["place"])) < 0.45
+
+
+def test_shedding_lone_keys_keeps_every_row_of_a_repeated_one(rows, lookup):
+    table = rows.unionByName(lookup.select("key"), allowMissingColumns=True)
+    kept = without_lone_keys(table, "key", spread_by=["place"])
+    assert bag(kept) == bag(table.where("key != 'unused'"))

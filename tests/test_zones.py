@@ -66,10 +66,17 @@ def test_curation_replaces_the_whole_table_and_its_partitions(spark, records, ti
     report = curated_zone.curate(spark, tickers, lake)
 
     assert report == curated_zone.CurationReport(rows_read=2, rows_written=1)
-    assert spark.sql(f"SHOW PARTITIONS {lake.curated.full_name}").collect() == [("year=2024/month=3",)]
+    partitions = spark.sql(f"SHOW PARTITIONS {lake.curated.full_name}").collect()
+    assert partitions == [("year=2024/month=3",)]
     assert tuple(spark.read.parquet(lake.curated.location).columns) == CURATED_COLUMNS
 
 
+def test_curation_reports_the_rows_read_even_if_it_keeps_none(strained_spark, lake):
+    raw_zone.land_filings(frame(strained_spark, "filings", [filing(1, company=None)]), lake)
+    report = curated_zone.curate(strained_spark, ticker_table(strained_spark), lake)
+    assert report == curated_zone.CurationReport(rows_read=1, rows_written=0)
+
+
 def test_the_built_in_tickers_match_exact_names_only(spark, records):
     batch = records(filing(1, company="Citigroup"), filing(2, company="citigroup"))
     names = curated_rows(batch, ticker_table(spark)).select("company_standardised")
@@ -138,7 +145,8 @@ def test_a_refresh_covers_all_merges_since_the_last(spark, records, tickers, lak
     )
     curated_zone.merge_batch(first, tickers, lake)
     assert refined_zone.refresh_rollups(spark, lake).count() == 3
-    curated_zone.merge_batch(records(filing(4, company="New", accession_number="a-1")), tickers, lake)
+    renamed = filing(4, company="New", accession_number="a-1")
+    curated_zone.merge_batch(records(renamed), tickers, lake)
     curated_zone.merge_batch(records(filing(5, filing_year="", filing_date=MARCH)), tickers, lake)
 
     changes = refined_zone.refresh_rollups(spark, lake)
@@ -159,7 +167,8 @@ def test_a_refresh_covers_all_merges_since_the_last(spark, records, tickers, lak
 
 def test_compaction_keeps_the_rows_and_spares_compact_months(spark, records, tickers, lake):
     loads = [filing(n, batch_id=n % 6) for n in range(60)]
-    curated_zone.append_batches(records(*loads, loads[0], filing(99, filing_date=MARCH)), tickers, lake)
+    batches = records(*loads, loads[0], filing(99, filing_date=MARCH))
+    curated_zone.append_batches(batches, tickers, lake)
     rows, march = bag(lake.curated.read(spark)), files_in(lake.curated, "year=2024/month=3")
     size = compaction.file_counts(spark, lake.curated).where("month = 2").first()["n_bytes"]
 
