@@ -159,7 +159,7 @@ def _sql(spark: SparkSession, args: Arguments) -> Report:
 
 def _stream(spark: SparkSession, args: Arguments) -> Report:
     """Run streaming jobs over a folder of input tables."""
-    streams = Streams(_lake(args), args.interval)
+    streams = Streams(_lake(args), args.interval, state_partitions=args.state_partitions)
     jobs = (STREAM_JOBS[name] for name in args.jobs)
     await_all(query for job in jobs for query in job.start(spark, args.tables, streams))
     return {"caught_up": args.jobs}
@@ -247,6 +247,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("jobs", nargs="+", choices=STREAM_JOBS)
     command.add_argument("--tables", required=True, help="folder of the input tables")
     command.add_argument("--interval", help="such as '1 minute'; default: catch up and end")
+    command.add_argument("--state-partitions", type=int, help="counts at a job's first start only")
 
     command = add("query", _query)
     command.add_argument("name", choices=all_queries(), metavar="NAME", help="%(choices)s")

@@ -23,6 +23,13 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
+def partitions_for(*frames: DataFrame) -> int:
+    """A number of partitions that suits their size, for shuffles that cannot adapt as they run."""
+    spark = frames[0].sparkSession
+    needed = sum(map(estimated_bytes, frames)) // _LONG_TASK_BYTES
+    return min(shuffle_partitions(spark), max(needed, spark.sparkContext.defaultParallelism))
+
+
 def spread_texts(table: DataFrame) -> DataFrame:
     """Deal out a table of long texts that is too small to give every core a file split.
 

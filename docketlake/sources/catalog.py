@@ -113,7 +113,7 @@ class Table:
     def overwrite(self, rows: DataFrame, distributed: bool = False) -> int:
         """Replace the whole table."""
         rows, n_rows = counted(self._prepared(rows, distributed))
-        self._save(rows, "overwrite", partitionOverwriteMode="static")
+        self._save(rows, "overwrite", partitionOverwriteMode="STATIC")
         return n_rows()
 
     def overwrite_partitions(
@@ -125,7 +125,7 @@ class Table:
         ``rows`` may read this table.
         """
         rows, counts = counted_per_partition(self._prepared(rows, distributed), self.partition_keys)
-        self._save(rows, "overwrite", partitionOverwriteMode="dynamic" if keep_others else "static")
+        self._save(rows, "overwrite", partitionOverwriteMode="DYNAMIC" if keep_others else "STATIC")
         return counts()
 
     def append(self, rows: DataFrame, distributed: bool = False) -> int:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from docketlake.lake import Lake
+from docketlake.sizing import partitions_for
 from docketlake.sources.tables import read_tables, stream_table
 from docketlake.streaming import access, filings, scanning, submissions
 from docketlake.streaming.runner import Streams, await_all
@@ -28,8 +29,9 @@ class StreamJob:
         return self.start_streams(*streamed, *read_tables(spark, tables, *self.fixed), streams)
 
     def catch_up(self, spark: SparkSession, tables: str, lake: Lake) -> DataFrame:
-        """Work off the files that have arrived and return the stored table."""
-        await_all(self.start(spark, tables, Streams(lake)))
+        """Work off the files that have arrived, with state sized for them, and read the table."""
+        n_partitions = partitions_for(*read_tables(spark, tables, *self.streamed))
+        await_all(self.start(spark, tables, Streams(lake, state_partitions=n_partitions)))
         return self.read(spark, lake)
 
 

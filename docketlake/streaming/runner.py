@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from docketlake.lake import Lake
-from docketlake.session import default_settings
+from docketlake.session import temporary_settings
 from docketlake.sources.tables import MAX_BYTES_PER_TRIGGER
 
 STATE_STORE_SETTINGS = {
@@ -31,11 +31,15 @@ class Streams:
 
     With an ``interval`` such as '1 minute' they run until stopped. Without one they work off
     what has arrived and end, which suits a scheduled job.
+
+    Every micro-batch pays for each of the ``state_partitions``, whose number is fixed for good at
+    a stream's first start. The default is the session's number of shuffle partitions.
     """
 
     lake: Lake
     interval: str | None = None
     max_bytes_per_trigger: int = MAX_BYTES_PER_TRIGGER
+    state_partitions: int | None = None
 
     def append(
         self, name: str, rows: DataFrame, location: str, partition_keys: Sequence[str] = ()
@@ -60,7 +64,11 @@ class Streams:
     def _start(self, spark: SparkSession, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = self.lake.path("control", "streams", name)
-        with default_settings(spark, STATE_STORE_SETTINGS):
+        settings = {key: spark.conf.get(key, value) for key, value in STATE_STORE_SETTINGS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        # A stream keeps a copy of the settings that it starts with.
+        with temporary_settings(spark, settings):
             return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
