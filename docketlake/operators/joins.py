@@ -1,6 +1,7 @@
 """Joins that hold up when both sides are large and one key is very frequent."""
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from docketlake.sizing import fits_broadcast, shuffle_partitions
 # How many of the most frequent keys are considered for salting, and how many the sketch tracks.
 _HOT_KEY_CANDIDATES = 256
 _SKETCH_SIZE = 4096
+# The reading tasks' sketches are merged in this many groups, rather than all in one task.
+_SKETCH_MERGERS = 128
 # Into how many parts every key of a stream is cut.
 _STREAM_SALTS = 16
 
@@ -26,8 +29,8 @@ def lookup_join(
 
     A lookup within the session's broadcast threshold is broadcast. Beyond it, a sketch of the
     key columns finds the keys that would overfill a task. Their facts are spread by a hash of
-    the ``spread_by`` columns, and only their lookup rows are replicated. Adaptive execution alone
-    would not do: it splits no join whose lookup is itself an aggregation on the keys.
+    the ``spread_by`` columns, and only their lookup rows are replicated. Unlike the skew handling
+    of adaptive execution, this does not depend on the shape of the plan around the join.
 
     A stream cannot be sketched, so there all keys are spread.
     """
@@ -47,16 +50,20 @@ def lookup_join(
 def _salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many parts to cut a key, each at most half a task's share; None if none is hot."""
     key_hash = F.xxhash64(*keys)
-    summary = (
+    sketch = F.expr(f"approx_top_k(key_hash, {_HOT_KEY_CANDIDATES}, {_SKETCH_SIZE})")
+    summaries = (
         facts.select(key_hash.alias("key_hash"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.expr(f"approx_top_k(key_hash, {_HOT_KEY_CANDIDATES}, {_SKETCH_SIZE})").alias("top"),
-        )
-        .first()
+        .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy("merger")
+        .agg(F.count("*").alias("n_rows"), sketch.alias("top"))
+        .collect()
     )
-    part_size = max(1.0, summary["n_rows"] / shuffle_partitions(facts.sparkSession) / 2)
-    hot = {key: math.ceil(n / part_size) for key, n in summary["top"] if n > part_size}
+    n_rows = sum(summary["n_rows"] for summary in summaries)
+    counts = sum((Counter(dict(summary["top"])) for summary in summaries), Counter())
+
+    part_size = max(1.0, n_rows / shuffle_partitions(facts.sparkSession) / 2)
+    commonest = counts.most_common(_HOT_KEY_CANDIDATES)
+    hot = {key: math.ceil(n / part_size) for key, n in commonest if n > part_size}
     if not hot:
         return None
     salts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
