@@ -11,11 +11,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from docketlake.forms import ANNUAL_REPORT
+from docketlake.functions.identifiers import mask_cik
 from docketlake.functions.matching import CIK_RULE, IdentifierRule
 from docketlake.lake import ZONES, Lake
-from docketlake.operators.curate import ticker_table
+from docketlake.operators.curate import Mask, ticker_table
 from docketlake.operators.grants import STANDING_GRANTS, AccessDenied
 from docketlake.operators.ingest import ANNUAL_REPORTS, Selection
+from docketlake.operators.masking import mask_with_key
 from docketlake.plans import (
     build,
     classification,
@@ -60,6 +62,10 @@ def _tickers(spark: SparkSession, args: Arguments) -> DataFrame:
     return _table(spark, args.tickers, "tickers") if args.tickers else ticker_table(spark)
 
 
+def _mask(spark: SparkSession, args: Arguments) -> Mask:
+    return mask_with_key(spark, args.key_file.read_bytes()) if args.key_file else mask_cik
+
+
 def _objects(spark: SparkSession, args: Arguments, zone: str) -> DataFrame:
     if args.inventory:
         return _table(spark, args.inventory, "lake_objects")
@@ -82,7 +88,9 @@ def _selection(args: Arguments) -> Selection:
 
 def _build(spark: SparkSession, args: Arguments) -> Report:
     """Build all zones from the fetched JSON."""
-    sources = build.Sources(*_json_sources(spark, args), _tickers(spark, args), _selection(args))
+    sources = build.Sources(
+        *_json_sources(spark, args), _tickers(spark, args), _selection(args), _mask(spark, args)
+    )
     return build.build_lake(sources, _lake(args), args.resume, args.last_stage)
 
 
@@ -100,8 +108,8 @@ def _land(spark: SparkSession, args: Arguments) -> Report:
 
 def _curate(spark: SparkSession, args: Arguments) -> Report:
     """Replace the curated table with the raw table's cleaned, masked rows."""
-    key = args.key_file.read_bytes() if args.key_file else None
-    return asdict(curated_zone.curate(spark, _tickers(spark, args), _lake(args), key=key))
+    report = curated_zone.curate(spark, _tickers(spark, args), _lake(args), mask=_mask(spark, args))
+    return asdict(report)
 
 
 def _refine(spark: SparkSession, args: Arguments) -> Report:
@@ -113,9 +121,9 @@ def _merge(spark: SparkSession, args: Arguments) -> Report:
     """Merge fetched records into the table of current filings and refresh the rollups."""
     lake = _lake(args)
     records = _table(spark, args.filings, "filings")
-    rows_written = curated_zone.merge_batch(records, _tickers(spark, args), lake)
+    n_rows = curated_zone.merge_batch(records, _tickers(spark, args), lake, _mask(spark, args))
     changes = refined_zone.refresh_rollups(spark, lake)
-    return {"rows_written": rows_written, "company_years_changed": changes.count()}
+    return {"rows_written": n_rows, "company_years_changed": changes.count()}
 
 
 def _compact(spark: SparkSession, args: Arguments) -> Report:
@@ -175,7 +183,7 @@ def _query(spark: SparkSession, args: Arguments) -> Report:
 
 
 def _parser() -> argparse.ArgumentParser:
-    lake, sources, tickers, inventory = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    lake, sources, curation, inventory = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     lake.add_argument("--lake", required=True, help="root folder of the lake")
     lake.add_argument("--database", default=Lake.database_name, help="its database in the catalog")
     lake.add_argument(
@@ -194,7 +202,8 @@ def _parser() -> argparse.ArgumentParser:
     sources.add_argument(
         "--max-per-filer", type=int, default=ANNUAL_REPORTS.max_per_filer, help="0 for no limit"
     )
-    tickers.add_argument("--tickers", help="table of company, ticker; default: the built-in names")
+    curation.add_argument("--tickers", help="table of company, ticker; default: the built-in names")
+    curation.add_argument("--key-file", type=Path, help="mask with this secret key")
     inventory.add_argument("--inventory", help="table of object versions; default: list the zone")
 
     parser = argparse.ArgumentParser(prog="docketlake", description=__doc__)
@@ -206,7 +215,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    command = add("build", _build, lake, sources, tickers)
+    command = add("build", _build, lake, sources, curation)
     command.add_argument("--resume", action="store_true", help="keep the completed stages")
     command.add_argument("--last-stage", choices=build.STAGES, default="refined")
 
@@ -215,12 +224,11 @@ def _parser() -> argparse.ArgumentParser:
     command = add("land", _land, lake)
     command.add_argument("--csv", help="file or folder to load; default: what ingest saved")
 
-    command = add("curate", _curate, lake, tickers)
-    command.add_argument("--key-file", type=Path, help="mask with this secret key")
+    add("curate", _curate, lake, curation)
 
     add("refine", _refine, lake)
 
-    command = add("merge", _merge, lake, tickers)
+    command = add("merge", _merge, lake, curation)
     command.add_argument("--filings", required=True, help="table of fetched records")
 
     add("compact", _compact, lake)

@@ -91,10 +91,10 @@ def curated_rows(
     return mask_filers(named, mask).select(*keep, *CURATED_COLUMNS)
 
 
-def latest_curated_rows(filings: DataFrame, tickers: DataFrame) -> DataFrame:
+def latest_curated_rows(filings: DataFrame, tickers: DataFrame, mask: Mask = mask_cik) -> DataFrame:
     """Each accession number's latest valid record, curated, with the columns that version it."""
     valid = valid_filings(filings).select(*FETCH_ORDER, *FILING_COLUMNS)
     # The lookup comes first, since its search for hot names would repeat the aggregation.
     latest = last_per_key(standardise_companies(valid, tickers), ["accession_number"], FETCH_ORDER)
     typed = typed_rows(latest, dates.lenient_date)
-    return mask_filers(typed).select(*FETCH_ORDER, *CURATED_COLUMNS)
+    return mask_filers(typed, mask).select(*FETCH_ORDER, *CURATED_COLUMNS)

@@ -7,7 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docketlake.functions.identifiers import mask_cik
 from docketlake.lake import Lake
+from docketlake.operators.curate import Mask
 from docketlake.operators.ingest import ANNUAL_REPORTS, Selection
 from docketlake.plans import curated_zone, ingest, raw_zone, refined_zone
 from docketlake.sources import storage
@@ -26,6 +28,7 @@ class Sources:
     history_pages: DataFrame
     tickers: DataFrame
     selection: Selection = ANNUAL_REPORTS
+    mask: Mask = mask_cik
 
     @property
     def spark(self) -> SparkSession:
@@ -51,7 +54,8 @@ def _land(sources: Sources, lake: Lake) -> RowCounts:
 
 
 def _curate(sources: Sources, lake: Lake) -> RowCounts:
-    return {"curated": curated_zone.curate(sources.spark, sources.tickers, lake).rows_written}
+    report = curated_zone.curate(sources.spark, sources.tickers, lake, mask=sources.mask)
+    return {"curated": report.rows_written}
 
 
 def _refine(sources: Sources, lake: Lake) -> RowCounts:

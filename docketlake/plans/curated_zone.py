@@ -18,7 +18,6 @@ from docketlake.operators.curate import (
     typed_rows,
 )
 from docketlake.operators.joins import lookup_join
-from docketlake.operators.masking import mask_with_key
 from docketlake.operators.rollups import COMPANY_YEAR
 from docketlake.plans.months import in_months, months_of
 from docketlake.schemas import CURATED_PARTITION_KEYS, FETCH_ORDER, INT, LONG, schema_of
@@ -46,15 +45,13 @@ def curate(
     tickers: DataFrame,
     lake: Lake,
     source: Table | None = None,
-    key: bytes | None = None,
+    mask: Mask = mask_cik,
 ) -> CurationReport:
     """Replace the whole curated table with the cleaned, masked rows of ``source``.
 
-    The source is read by its catalog name and defaults to the lake's raw table. With a secret
-    ``key``, the masks cannot be recomputed by anyone who lacks it.
+    The source is read by its catalog name and defaults to the lake's raw table.
     """
     source = source or lake.raw
-    mask = mask_cik if key is None else mask_with_key(spark, key)
     raw, rows_read = counted(source.read(spark))
     rows_written = replace_curated(raw, tickers, lake, mask, by_month=bool(source.partition_keys))
     report = CurationReport(rows_read() if rows_written else raw.count(), rows_written)
@@ -76,7 +73,9 @@ def replace_curated(
     return lake.curated.overwrite(mask_filers(rows, mask), distributed=True)
 
 
-def append_batches(filings: DataFrame, tickers: DataFrame, lake: Lake) -> int:
+def append_batches(
+    filings: DataFrame, tickers: DataFrame, lake: Lake, mask: Mask = mask_cik
+) -> int:
     """Add fetch runs to the curated table, each in files of its own, as separate loads would.
 
     One write serves all runs: each gets its own writing tasks, as many as its size calls for.
@@ -90,7 +89,7 @@ def append_batches(filings: DataFrame, tickers: DataFrame, lake: Lake) -> int:
     # The reading task is part of the draw, so that even copies of one record are dealt out.
     drawn = filings.withColumn("draw", F.hash("record_id", F.spark_partition_id()))
     rows = lookup_join(
-        curated_rows(drawn, tickers, keep=["batch_id", "draw"]),
+        curated_rows(drawn, tickers, mask, keep=["batch_id", "draw"]),
         local_table(spark, writers, schema_of(batch_id=LONG, first_writer=INT, share=INT)),
         ["batch_id"],
         spread_by=["draw"],
@@ -100,14 +99,14 @@ def append_batches(filings: DataFrame, tickers: DataFrame, lake: Lake) -> int:
     return lake.curated.append(dealt, distributed=True)
 
 
-def merge_batch(filings: DataFrame, tickers: DataFrame, lake: Lake) -> int:
+def merge_batch(filings: DataFrame, tickers: DataFrame, lake: Lake, mask: Mask = mask_cik) -> int:
     """Merge valid records into ``lake.current``, where each accession number's latest one wins.
 
     Only the months that gain or lose a row are rewritten. Merging a batch again changes nothing,
     and completes a merge that was cut short. Returns the number of rows written.
     """
     spark, table = filings.sparkSession, lake.current
-    incoming = latest_curated_rows(filings, tickers)
+    incoming = latest_curated_rows(filings, tickers, mask)
     if not table.exists(spark):
         return table.overwrite(incoming)
 

@@ -26,9 +26,9 @@ def rekey_cik_masks(spark: SparkSession, tables: str, key: bytes = EXAMPLE_MASK_
     The mapping is not stored: whoever holds it can undo the new masks as easily as the old.
     """
     lake = new_lake(spark)
-    raw = filings_as_raw_table(lake, tables)
-    curated_zone.curate(spark, read_table(spark, tables, "tickers"), lake, raw, key)
-    return masking.mask_mapping(raw.read(spark), masking.mask_with_key(spark, key))
+    raw, mask = filings_as_raw_table(lake, tables), masking.mask_with_key(spark, key)
+    curated_zone.curate(spark, read_table(spark, tables, "tickers"), lake, raw, mask)
+    return masking.mask_mapping(raw.read(spark), mask)
 
 
 def classify_raw_zone(spark: SparkSession, tables: str) -> DataFrame:

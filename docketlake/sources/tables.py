@@ -20,8 +20,15 @@ def table_location(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def _require_table(spark: SparkSession, folder: str, name: str) -> None:
+    location = table_location(folder, name)
+    if not storage.exists(spark, location):
+        raise FileNotFoundError(f"There is no table at {location}")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
+    _require_table(spark, folder, name)
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_location(folder, name))
 
 
@@ -34,8 +41,7 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, max_bytes_per_trigger: int = MAX_BYTES_PER_TRIGGER
 ) -> DataFrame:
     """Read an input table as a stream of the files that it has or later receives."""
-    if not storage.exists(spark, table_location(folder, name)):
-        raise FileNotFoundError(f"There is no table at {table_location(folder, name)}")
+    _require_table(spark, folder, name)
     # A file stream refuses the plain path of a single file, but takes a glob for either layout.
     return (
         spark.readStream.schema(INPUT_TABLES[name])

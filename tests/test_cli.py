@@ -1,5 +1,6 @@
 """The command line, from JSON files to a governed answer."""
 
+import hmac
 import json
 from pathlib import Path
 
@@ -62,6 +63,18 @@ def test_fetched_records_can_be_merged_and_streamed(run, lake, tmp_path):
     assert Path(lake.path("landing", "records", "fetch_date=2025-01-01")).is_dir()
 
 
+def test_builds_and_merges_use_the_given_mask_key(spark, run, sources, lake, tmp_path):
+    key_file = tmp_path / "key"
+    key_file.write_bytes(b"a key made up for the test")
+    deliver(tmp_path, "filings", [filing(1, cik="1")])
+    run("build", *sources, "--last-stage", "curated", "--key-file", key_file)
+    run("merge", "--filings", tmp_path / "filings.parquet", "--key-file", key_file)
+
+    expected = hmac.new(key_file.read_bytes(), b"1", "sha256").hexdigest()
+    for table in (lake.curated, lake.current):
+        assert table.read(spark).select("cik_masked").distinct().collect() == [(expected,)]
+
+
 def test_a_query_is_shown(spark, sample_tables, capsys):
     assert main(["query", "lake_summary", "--tables", sample_tables], spark) == 0
     assert "unique_companies" in capsys.readouterr().out

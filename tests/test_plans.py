@@ -7,6 +7,8 @@ import pytest
 
 from docketlake import workspace
 from docketlake.queries.index import all_queries
+from docketlake.sizing import spread_texts
+from docketlake.sources.tables import read_table
 
 
 @pytest.fixture
@@ -67,6 +69,12 @@ def test_csv_content_is_split_once(plan_of):
     assert plan_of("read_raw_objects").count("regexp_extract_all(content_text") == 1
 
 
+def test_texts_are_spread_only_where_they_would_keep_one_core_busy(spark, odd_tables, large_tables):
+    few, many = (read_table(spark, tables, "lake_objects") for tables in (odd_tables, large_tables))
+    assert spread_texts(few) is few
+    assert spread_texts(many).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
