@@ -38,7 +38,7 @@ def lookup_join(
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 
-    n_salts = F.lit(_STREAM_SALTS) if facts.isStreaming else _salts_per_key(facts, keys)
+    n_salts = F.lit(_STREAM_SALTS) if facts.isStreaming else salts_per_key(facts, keys)
     if n_salts is None:
         return facts.join(lookup, keys, how)
 
@@ -47,7 +47,7 @@ def lookup_join(
     return spread.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column | None:
+def salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many parts to cut a key, each at most half a task's share; None if none is hot."""
     key_hash = F.xxhash64(*keys)
     sketch = F.expr(f"approx_top_k(key_hash, {_HOT_KEY_CANDIDATES}, {_SKETCH_SIZE})")

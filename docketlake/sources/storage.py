@@ -56,9 +56,14 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create or replace a small UTF-8 file."""
+    write_bytes(spark, location, text.encode())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create or replace a small file."""
     file_system, path = _resolve(spark, location)
     stream = file_system.create(path, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
