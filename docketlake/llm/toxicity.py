@@ -12,7 +12,7 @@ from functools import cached_property
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
@@ -125,16 +125,25 @@ class ToxicityModel:
 class Learning:
     """The bound on the labelled sample, and what a word needs to enter the lexicon.
 
-    It must be met in ``min_contexts`` different toxic contexts, these must be ``min_precision``
-    of all its contexts, and it must earn ``min_blame``, where a toxic document's blame of 1 is
-    shared by all its suspect words. Copies share their contexts, so they testify only once.
+    ``min_precision`` of the different contexts that it is met in must be toxic, and chance must
+    explain that less well by ``min_evidence`` nats. It must also earn ``min_blame``, where a toxic
+    document's blame of 1 is shared by all its suspect words. Copies share their contexts, so they
+    testify only once.
     """
 
     max_labelled: int = 50_000
-    min_contexts: int = 3
     min_precision: float = 0.5
+    min_evidence: float = 6.0
     min_blame: float = 0.5
 
+    def is_telling(self, n_toxic: Column, n_all: Column, base_rate: float) -> Column:
+        """A binomial likelihood-ratio test of a word's toxic share against that of the sample."""
+        share = n_toxic / n_all
+        evidence = F.zeroifnull(n_toxic * F.log(share / base_rate)) + F.zeroifnull(
+            (n_all - n_toxic) * F.log((1 - share) / (1 - base_rate))
+        )
+        return (share >= max(self.min_precision, base_rate)) & (evidence >= self.min_evidence)
+
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add or replace ``score``, from 0 to 1, which depends on the whole ``text`` alone.
@@ -163,58 +172,57 @@ def fit_toxicity(
     At most ``learning.max_labelled`` labels are used, chosen by a hash of the id. Null labels are
     ignored, an id with both labels is toxic, and without labels the seed is returned.
     """
-    chosen = (
+    chosen = stage(
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(learning.max_labelled)
+        .limit(learning.max_labelled),
+        "labels",
     )
-    examples = docs.select("doc_id", whole_text().alias("text")).join(
-        F.broadcast(stage(chosen, "labels")), "doc_id"
-    )
-    suspects = dict.fromkeys(_suspect_words(examples, learning), 0.0)
+    base_rate = chosen.agg((F.count_if("toxic") + 1) / (F.count("*") + 2)).first()[0]
+    is_telling = learning.is_telling(F.count_if("toxic"), F.count("*"), base_rate)
+    examples = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
+
+    suspects = dict.fromkeys(_suspect_words(examples, is_telling), 0.0)
     trial = replace(seed, weights=suspects | seed.folded_weights)
-    return _calibrated(replace(seed, weights=_weights(examples, trial, learning)), examples)
+    weights = _weights(examples, trial, is_telling & (F.sum("blame") >= learning.min_blame))
+    return _calibrated(replace(seed, weights=weights), examples)
 
 
 def _distinct_words(texts: pa.Array) -> pa.Array:
     return pa.array([" ".join(set(fold(t).text.split())) for t in texts.to_pylist()], pa.string())
 
 
-def _suspect_words(examples: DataFrame, learning: Learning) -> list[str]:
-    """The sample's words that stand mostly in toxic documents."""
+def _suspect_words(examples: DataFrame, is_telling: Column) -> list[str]:
+    """The sample's words that are telling when each document counts, copies too."""
     words = map_chunks(examples.sparkSession, _distinct_words, F.col("text"), "string")
-    n_toxic = F.count_if("toxic")
-    is_suspect = (n_toxic >= learning.min_contexts) & (n_toxic >= learning.min_precision * F.count("*"))
     counted = (
         examples.select("toxic", words.alias("words"))
         .select("toxic", F.explode(F.split("words", " ")).alias("word"))
         .groupBy("word")
-        .agg(is_suspect.alias("is_suspect"))
+        .agg(is_telling.alias("is_suspect"))
     )
     return [row["word"] for row in counted.where("is_suspect AND word != ''").collect()]
 
 
-def _weights(examples: DataFrame, trial: ToxicityModel, learning: Learning) -> dict[str, float]:
+def _weights(examples: DataFrame, trial: ToxicityModel, is_proven: Column) -> dict[str, float]:
     """A term's weight is the share of its contexts that are toxic, drawn towards its seed."""
-    contexts = map_chunks(examples.sparkSession, trial.contexts, F.col("text"), "map<string,bigint>")
+    found = map_chunks(examples.sparkSession, trial.contexts, F.col("text"), "map<string,bigint>")
+    blame = F.col("toxic").cast("int") / F.size("found")
     evidence = (
-        examples.select("toxic", contexts.alias("found"))
-        .select("toxic", F.size("found").alias("n_terms"), F.explode("found").alias("term", "context"))
+        examples.select("toxic", found.alias("found"))
+        .select("toxic", blame.alias("blame"), F.explode("found").alias("term", "context"))
         .groupBy("term", "context", "toxic")
-        .agg((1 / F.max("n_terms")).alias("blame"))
+        .agg(F.min("blame").alias("blame"))
         .groupBy("term")
-        .agg(F.count("*"), F.count_if("toxic"), F.sum(F.col("blame") * F.col("toxic").cast("int")))
+        .agg(F.count("*"), F.count_if("toxic"), is_proven)
     )
     weights = {term: weight for term, weight in trial.folded_weights.items() if weight}
-    for term, n_all, n_toxic, blame in evidence.collect():
-        if term in weights:
-            weights[term] = (n_toxic + _SEED_CONTEXTS * weights[term]) / (n_all + _SEED_CONTEXTS)
-        elif blame >= learning.min_blame and n_toxic >= max(
-            learning.min_contexts, learning.min_precision * n_all
-        ):
-            weights[term] = n_toxic / (n_all + _SEED_CONTEXTS)
+    for term, n_all, n_toxic, proven in evidence.collect():
+        if proven or term in weights:
+            seeded = _SEED_CONTEXTS * weights.get(term, 0)
+            weights[term] = (n_toxic + seeded) / (n_all + _SEED_CONTEXTS)
     return weights
 
 
