@@ -13,6 +13,8 @@ from docketlake.sources import storage
 
 # Input per micro-batch. It also bounds what a single hot key can send to one task at a time.
 MAX_BYTES_PER_TRIGGER = 8 * 1024**3
+# By default, Spark skips a new file that is dated over a week before the newest it has seen.
+_ANY_FILE_AGE = "1000000d"
 
 
 def table_location(folder: str, name: str) -> str:
@@ -46,6 +48,7 @@ def stream_table(
     return (
         spark.readStream.schema(INPUT_TABLES[name])
         .option("maxBytesPerTrigger", max_bytes_per_trigger)
+        .option("maxFileAge", _ANY_FILE_AGE)
         .parquet(f"{folder}/{{{name}.parquet}}")
     )
 
