@@ -6,7 +6,7 @@ governs the SQL text. It is no barrier to code that can reach the files itself.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -26,8 +26,16 @@ _UNRESOLVED = (
     "TABLE_OR_VIEW_NOT_FOUND",
     "UNSUPPORTED_DATASOURCE_FOR_DIRECT_QUERY",
 )
-# Plan leaves that read no stored data.
-_HARMLESS_LEAVES = {"OneRowRelation", "LocalRelation", "Range", "CTERelationRef", "UnionLoopRef"}
+# The steps of a query that neither read stored data nor run code. All others are refused, such as
+# a TRANSFORM, which would run a shell command on the executors.
+_HARMLESS_STEPS = frozenset(
+    """
+    Aggregate CTERelationDef CTERelationRef Distinct Except Expand Filter Generate GlobalLimit
+    Intersect Join LateralJoin LocalLimit LocalRelation Offset OneRowRelation PipeOperator Project
+    Range RebalancePartitions Repartition RepartitionByExpression ResolvedHint ResolvedInlineTable
+    Sample Sort SubqueryAlias Union UnionLoop UnionLoopRef Window WithCTE
+    """.split()
+)
 # Functions that would let SQL text run arbitrary code.
 _UNSAFE_FUNCTIONS = ("reflect", "try_reflect", "java_method")
 _STRING_OR_COMMENT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/"""
@@ -80,9 +88,7 @@ class RoleSession:
             if (error.getCondition() or "").startswith(_UNRESOLVED):
                 raise AccessDenied(str(error).partition(";")[0]) from None
             raise
-        for source in _sources(result._jdf.queryExecution().analyzed()):
-            if source not in self._views:
-                raise AccessDenied("The query reads data other than the granted tables")
+        self._check(result._jdf.queryExecution().analyzed())
         return result
 
     def save(self, statement: str, location: str) -> SavedResult:
@@ -100,18 +106,17 @@ class RoleSession:
         pattern = re.compile(f"({_STRING_OR_COMMENT})|{qualifier}|;", re.IGNORECASE | re.DOTALL)
         return pattern.sub(r"\1", statement)
 
-
-def _sources(plan: Any) -> Iterator[str]:
-    """What an analysed query reads: temporary views by name, anything else by its kind."""
-    kind = plan.nodeName()
-    if kind == "View":
-        yield plan.desc().identifier().unquotedString() if plan.isTempView() else kind
-        return
-    if plan.children().isEmpty() and kind not in _HARMLESS_LEAVES:
-        yield kind
-    for plans in (plan.children(), plan.subqueries()):
-        for index in range(plans.size()):
-            yield from _sources(plans.apply(index))
+    def _check(self, plan: Any) -> None:
+        """Allow only harmless steps over the granted views, in subqueries too."""
+        kind = plan.nodeName()
+        if kind == "View" and plan.isTempView():
+            if plan.desc().identifier().unquotedString() in self._views:
+                return
+        if kind not in _HARMLESS_STEPS:
+            raise AccessDenied("The query does more than read the granted tables")
+        for plans in (plan.children(), plan.subqueries()):
+            for index in range(plans.size()):
+                self._check(plans.apply(index))
 
 
 def run_sql(

@@ -48,6 +48,11 @@ def test_one_statement_shows_each_role_its_own_columns(spark, lake, analyst):
         ),
         ("SELECT (SELECT sum(total_filings) FROM refined_filings_by_year)", 2),
         ("SELECT 'governed.filings;' FROM curated_filings", "governed.filings;"),
+        ("SELECT max(rank) FROM (SELECT rank() OVER (ORDER BY year) rank FROM curated_filings)", 1),
+        ("SELECT /*+ REBALANCE */ count(*) FROM curated_filings GROUP BY CUBE (year)", 2),
+        ("SELECT month FROM curated_filings INTERSECT VALUES (2), (year(now())) OFFSET 0", 2),
+        ("FROM (SELECT month FROM curated_filings) PIVOT (count(*) FOR month IN (2))", 2),
+        ("FROM curated_filings |> WHERE month = 2 |> AGGREGATE count(*)", 2),
     ],
 )
 def test_queries_over_visible_columns_run(analyst, statement, answer):
@@ -93,6 +98,24 @@ def test_commands_never_run(spark, analyst, statement):
     assert spark.catalog.tableExists("governed.filings")
 
 
+@pytest.mark.parametrize("script", ["SELECT TRANSFORM(company)", "MAP company", "REDUCE company"])
+@pytest.mark.parametrize(
+    "around",
+    [
+        "{}",
+        "WITH c AS ({}) SELECT * FROM c",
+        "SELECT (SELECT max(line) FROM ({}))",
+        "SELECT 1 FROM curated_filings WHERE company IN (FROM ({}))",
+        "SELECT * FROM curated_filings, LATERAL ({})",
+    ],
+)
+def test_sql_cannot_run_a_shell_command(analyst, tmp_path, script, around):
+    statement = f"{script} USING 'touch {tmp_path}/ran' AS (line) FROM curated_filings"
+    with pytest.raises(AccessDenied):
+        analyst.sql(around.format(statement)).collect()
+    assert not (tmp_path / "ran").exists()
+
+
 def test_sql_cannot_call_into_the_jvm(spark, analyst):
     statement = "SELECT reflect('java.lang.System', 'getProperty', 'java.version')"
     with pytest.raises(AnalysisException):
