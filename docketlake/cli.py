@@ -4,7 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from pathlib import Path
 from typing import Any
 
@@ -19,6 +19,7 @@ from docketlake.operators.grants import STANDING_GRANTS, AccessDenied
 from docketlake.operators.ingest import ANNUAL_REPORTS, Selection
 from docketlake.operators.masking import mask_with_key
 from docketlake.plans import (
+    audit,
     build,
     classification,
     compaction,
@@ -36,7 +37,7 @@ from docketlake.sources import json_files
 from docketlake.sources.csv_files import read_csv
 from docketlake.sources.inventory import list_objects
 from docketlake.sources.tables import local_table
-from docketlake.sources.writing import write_files
+from docketlake.sources.writing import publish, write_files
 from docketlake.streaming.jobs import STREAM_JOBS
 from docketlake.streaming.runner import Streams, await_all
 
@@ -66,10 +67,8 @@ def _mask(spark: SparkSession, args: Arguments) -> Mask:
     return mask_with_key(spark, args.key_file.read_bytes()) if args.key_file else mask_cik
 
 
-def _objects(spark: SparkSession, args: Arguments, zone: str) -> DataFrame:
-    if args.inventory:
-        return _table(spark, args.inventory, "lake_objects")
-    return list_objects(spark, zone, _lake(args).path(zone))
+def _inventory(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    return _table(spark, args.inventory, "lake_objects") if args.inventory else None
 
 
 def _json_sources(spark: SparkSession, args: Arguments) -> list[DataFrame]:
@@ -118,7 +117,7 @@ def _refine(spark: SparkSession, args: Arguments) -> Report:
 
 
 def _merge(spark: SparkSession, args: Arguments) -> Report:
-    """Merge fetched records into the table of current filings and refresh the rollups."""
+    """Merge fetched records into the curated table and refresh the rollups."""
     lake = _lake(args)
     records = _table(spark, args.filings, "filings")
     n_rows = curated_zone.merge_batch(records, _tickers(spark, args), lake, _mask(spark, args))
@@ -138,8 +137,20 @@ def _crawl(spark: SparkSession, args: Arguments) -> Report:
     if args.parquet:
         table = crawler.crawl_parquet_table(spark, args.parquet, _lake(args), args.prefix)
         return dict(table.read(spark).dtypes)
-    columns = crawler.crawl_raw_table(_objects(spark, args, "raw"), _lake(args), args.prefix)
-    return dict(columns.select("column_name", "data_type").collect())
+    lake = _lake(args)
+    crawler.crawl_raw_table(spark, lake, _inventory(spark, args), args.prefix)
+    return dict(replace(lake.raw, name=args.prefix + lake.raw.name).read(spark).dtypes)
+
+
+def _audit(spark: SparkSession, args: Arguments) -> Report:
+    """Tally the stored raw and curated months, and check the stored files for leaks."""
+    lake = _lake(args)
+    months = publish(audit.tally_zones(spark, lake), lake.path("governance", "month_tallies"))
+    columns = publish(audit.audit_columns(spark, lake), lake.path("governance", "stored_columns"))
+    return {
+        "months": dict(months.groupBy("status").count().collect()),
+        "columns": dict(columns.groupBy("verdict").count().collect()),
+    }
 
 
 def _classify(spark: SparkSession, args: Arguments) -> Report:
@@ -149,8 +160,9 @@ def _classify(spark: SparkSession, args: Arguments) -> Report:
         ledger = _table(spark, args.ledger, "scan_ledger")
     else:
         ledger = local_table(spark, [], INPUT_TABLES["scan_ledger"])
-    objects = _objects(spark, args, args.zone)
-    findings = classification.classify_zone(objects, ledger, _lake(args), args.zone, rule)
+    lake = _lake(args)
+    objects = _inventory(spark, args) or list_objects(spark, args.zone, lake.path(args.zone))
+    findings = classification.classify_zone(objects, ledger, lake, args.zone, rule)
     return {"findings": findings.count()}
 
 
@@ -167,7 +179,9 @@ def _sql(spark: SparkSession, args: Arguments) -> Report:
 
 def _stream(spark: SparkSession, args: Arguments) -> Report:
     """Run streaming jobs over a folder of input tables."""
-    streams = Streams(_lake(args), args.interval, state_partitions=args.state_partitions)
+    streams = Streams(
+        _lake(args), args.interval, state_partitions=args.state_partitions, mask=_mask(spark, args)
+    )
     jobs = (STREAM_JOBS[name] for name in args.jobs)
     await_all(query for job in jobs for query in job.start(spark, args.tables, streams))
     return {"caught_up": args.jobs}
@@ -183,7 +197,9 @@ def _query(spark: SparkSession, args: Arguments) -> Report:
 
 
 def _parser() -> argparse.ArgumentParser:
-    lake, sources, curation, inventory = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    lake, sources, key, inventory = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    key.add_argument("--key-file", type=Path, help="mask with this secret key")
+    curation = argparse.ArgumentParser(add_help=False, parents=[key])
     lake.add_argument("--lake", required=True, help="root folder of the lake")
     lake.add_argument("--database", default=Lake.database_name, help="its database in the catalog")
     lake.add_argument(
@@ -203,7 +219,6 @@ def _parser() -> argparse.ArgumentParser:
         "--max-per-filer", type=int, default=ANNUAL_REPORTS.max_per_filer, help="0 for no limit"
     )
     curation.add_argument("--tickers", help="table of company, ticker; default: the built-in names")
-    curation.add_argument("--key-file", type=Path, help="mask with this secret key")
     inventory.add_argument("--inventory", help="table of object versions; default: list the zone")
 
     parser = argparse.ArgumentParser(prog="docketlake", description=__doc__)
@@ -237,6 +252,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--parquet", help="folder of a Parquet table; default: the raw table")
     command.add_argument("--prefix", default="", help="put before the table's folder name")
 
+    add("audit", _audit, lake)
+
     command = add("classify", _classify, lake, inventory)
     command.add_argument("--zone", choices=ZONES, default="raw")
     command.add_argument("--ledger", help="table of versions that another scanner has covered")
@@ -251,7 +268,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--grants", help="table of grant events; default: the standing roles")
     command.add_argument("--output", required=True, help="a new folder outside the data zones")
 
-    command = add("stream", _stream, lake)
+    command = add("stream", _stream, lake, key)
     command.add_argument("jobs", nargs="+", choices=STREAM_JOBS)
     command.add_argument("--tables", required=True, help="folder of the input tables")
     command.add_argument("--interval", help="such as '1 minute'; default: catch up and end")
@@ -271,7 +288,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("docketlake").setLevel(logging.INFO)
     try:
         report = args.run(spark or build_session(), args)
-    except (AccessDenied, RefusedLocation, FileNotFoundError) as error:
+    except (AccessDenied, RefusedLocation, build.RefusedResume, FileNotFoundError) as error:
         logger.error("%s: %s", type(error).__name__, error)
         return 1
     if report:

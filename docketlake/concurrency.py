@@ -8,14 +8,16 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_MOST_AT_A_TIME = 16
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Return the actions' results in order. A failure is raised once all of them have ended."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MOST_AT_A_TIME) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 
 def map_together(spark: SparkSession, action: Callable[[Any], Any], items: Iterable) -> list[Any]:
-    """``run_together`` for one action on each of a few ``items``."""
+    """``run_together`` for one action on each of ``items``."""
     return run_together(spark, *(partial(action, item) for item in items))

@@ -2,11 +2,10 @@
 
 ``from_csv`` takes one record of a known width, whereas stored objects hold many records under
 headers that drift. The patterns are possessive, so they run in linear time and constant stack
-on content of any length.
+on content of any length. Everything is SQL text, so that views in the catalog can use it too.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from docketlake.functions.text import sql_literal
 
 # A quote is special only at the start of a cell; a carriage return only before a line feed.
 _IN_QUOTES = '(?:[^"]++|"")*+'
@@ -15,27 +14,46 @@ _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _CELL = f"(?:{_QUOTED})?+{_PLAIN}"
 _RECORD = rf"(?!\r?\n|\z)({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
 
-
-def csv_records(content: Column) -> Column:
-    """The text of each record, header included. Empty lines are skipped."""
-    return F.regexp_extract_all(content, F.lit(_RECORD), 1)
-
-
-def csv_cells(record: Column) -> Column:
-    """The cells of one record, unquoted and otherwise unchanged."""
-    cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
-    return F.when(record.contains('"'), F.transform(cells, _unquote)).otherwise(
-        F.split(record, ",")
-    )
+FITS_HEADER = "array_size(cells) = array_size(header)"
 
 
-def _unquote(cell: Column) -> Column:
-    """Undo the quoting. Text after the closing quote is kept as it stands."""
-    inside = F.replace(F.regexp_extract(cell, rf'\A"({_IN_QUOTES})', 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_replace(cell, rf"\A{_QUOTED}", "")
-    return F.when(cell.startswith('"'), F.concat(inside, after)).otherwise(cell)
-
-
-def cell_named(header: Column, cells: Column, name: str) -> Column:
-    """The cell under the first header equal to ``name``; null if there is no such header."""
-    return F.get(cells, F.array_position(header, name).cast("int") - 1)
+def csv_records(content: str) -> str:
+    """The text of each record, header included. Empty lines are skipped."""
+    return f"regexp_extract_all({content}, r'{_RECORD}', 1)"
+
+
+def csv_cells(record: str) -> str:
+    """The cells of one record, unquoted and otherwise unchanged.
+
+    Text after a closing quote is kept as it stands.
+    """
+    inside = rf"""replace(regexp_extract(cell, r'\A"({_IN_QUOTES})', 1), '""', '"')"""
+    after = rf"regexp_replace(cell, r'\A{_QUOTED}', '')"
+    cells = f"regexp_extract_all(',' || {record}, r',({_CELL})', 1)"
+    unquoted = f"""transform({cells}, cell -> if(cell LIKE '"%', {inside} || {after}, cell))"""
+    return f"""if(contains({record}, '"'), {unquoted}, split({record}, ','))"""
+
+
+def csv_rows(files: str) -> str:
+    """For a relation with ``content_text``: each ``record`` with its number, cells and header."""
+    # Both explodes keep Spark from splitting a text twice: an inner one would add a size filter,
+    # and plain cells would be computed again inside every later filter on them.
+    return f"""
+        SELECT *, explode(array({csv_cells("record")})) AS cells
+        FROM (
+            SELECT * EXCEPT (records), posexplode_outer(records) AS (record_no, record)
+            FROM (
+                SELECT *, {csv_cells("get(records, 0)")} AS header
+                FROM (
+                    SELECT * EXCEPT (content_text), {csv_records("content_text")} AS records
+                    FROM {files}
+                )
+            )
+        )
+        WHERE record IS NOT NULL
+    """
+
+
+def cell_named(name: str) -> str:
+    """Of ``csv_rows``, the cell under the first header ``name``; null if absent or empty."""
+    return f"nullif(get(cells, int(array_position(header, {sql_literal(name)})) - 1), '')"

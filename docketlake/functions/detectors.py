@@ -150,6 +150,7 @@ BUILTIN_DETECTORS = (
         r"[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}",
         marker="@",
     ),
+    Detector("access_key", CREDENTIALS, "AKIA[A-Z0-9]{16}", marker="akia"),
     Detector(
         "private_key",
         CREDENTIALS,

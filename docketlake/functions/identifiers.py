@@ -20,8 +20,9 @@ def document_name(cik: Column) -> Column:
 
 def unpadded_cik(cik: Column) -> Column:
     """The cik without leading zeros. All zeros give '0'; null and empty text give null."""
-    digits = F.ltrim(cik, F.lit("0"))
-    return F.when(digits != "", digits).when(cik != "", "0")
+    text = cik.cast("string")
+    digits = F.ltrim(text, F.lit("0"))
+    return F.when(digits != "", digits).when(text != "", "0")
 
 
 def cik_number(cik: Column) -> Column:

@@ -7,6 +7,7 @@ from docketlake.functions.text import null_if_empty
 from docketlake.schemas import CURATED_PARTITION_KEYS, RAW_PARTITION_KEYS
 
 FILINGS_FOLDER = "filings"
+COMPRESSED_EXTENSIONS = ("gz", "bz2", "zst")
 
 _RAW_DATA_FILE = (
     rf"\A{FILINGS_FOLDER}/ingest_year=([0-9]{{4}})/ingest_month=([0-9]{{2}})/[^/]+\.csv\z"
@@ -19,6 +20,11 @@ def is_raw_data_file(path: Column) -> Column:
     return path.rlike(_RAW_DATA_FILE)
 
 
+def is_csv_file(path: Column) -> Column:
+    """Whether the path ends in .csv, or in that and the extension of a compression."""
+    return path.rlike(rf"\.csv(\.({'|'.join(COMPRESSED_EXTENSIONS)}))?\z")
+
+
 def raw_folder_keys(path: Column) -> dict[str, Column]:
     """``ingest_year`` and ``ingest_month`` as written in the path of a raw data file."""
     return {

@@ -51,3 +51,8 @@ def mentions_any(searchable_text: Column, words: Iterable[str]) -> Column:
 def comparable_name(name: Column) -> Column:
     """A company name without differences of ASCII case, spacing or no-break spaces."""
     return F.trim(F.regexp_replace(ascii_lower(name), r"[ \u00a0]+", " "))
+
+
+def sql_literal(value: str) -> str:
+    """``value`` as an SQL string."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

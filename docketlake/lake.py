@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from docketlake import schemas
 from docketlake.functions.paths import FILINGS_FOLDER
 from docketlake.sources.catalog import Database, Table
+from docketlake.sources.csv_table import CsvTable
 
 # landing: records as fetched. raw, curated, refined: the three stages of the filings.
 # quarantine: rows set aside, and why. governance: findings, ledgers and access tables.
@@ -50,23 +51,28 @@ class Lake:
         return self.path("control", "stale_groups")
 
     @property
-    def raw(self) -> Table:
+    def merged_versions(self) -> str:
+        """Where merges note the record that a curated row is from, so that no older one wins."""
+        return self.path("control", "merged_versions")
+
+    @property
+    def raw(self) -> CsvTable:
         """Filing records as fetched: CSV by filing month, with the clear cik."""
         location = self.path("raw", FILINGS_FOLDER)
         keys = schemas.RAW_PARTITION_KEYS
-        return Table(self.database, FILINGS_FOLDER, location, schemas.RAW, keys, "csv")
+        return CsvTable(self.database, FILINGS_FOLDER, location, schemas.RAW, keys)
 
     @property
     def curated(self) -> Table:
-        """Every raw row that can be cleaned: masked Parquet by year and month."""
+        """The cleaned raw rows and those merged in since: masked Parquet by year and month."""
         keys = schemas.CURATED_PARTITION_KEYS
         return self._table("curated", FILINGS_FOLDER, schemas.CURATED, keys)
 
     @property
-    def current(self) -> Table:
-        """The curated table kept by merging: the latest row of each accession number."""
-        keys = schemas.CURATED_PARTITION_KEYS
-        return self._table("curated", "current_filings", schemas.VERSIONED_CURATED, keys)
+    def streamed(self) -> Table:
+        """The records that the curation stream has cleaned, by year, month and micro-batch."""
+        keys = (*schemas.CURATED_PARTITION_KEYS, "micro_batch")
+        return self._table("curated", "streamed_filings", schemas.STREAMED_CURATED, keys)
 
     @property
     def by_company_year(self) -> Table:
@@ -81,7 +87,7 @@ class Lake:
     @property
     def tables(self) -> dict[str, Table]:
         """The tables that SQL can name."""
-        tables = (self.raw, self.curated, self.current, self.by_company_year, self.by_year)
+        tables = (self.raw, self.curated, self.streamed, self.by_company_year, self.by_year)
         return {table.name: table for table in tables}
 
     def _table(

@@ -1,8 +1,8 @@
 """Learn each principal's usual tables, columns and hours, and flag requests that depart."""
 
-from datetime import timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketlake.functions.text import or_empty
@@ -11,7 +11,7 @@ from docketlake.operators.joins import lookup_join
 from docketlake.operators.requests import names_identifier, with_event_in_force
 from docketlake.workspace import stage
 
-_HABIT = ["principal_name", "trait"]
+_SIGHTING = ["principal_name", "trait", "day"]
 # The trait that every request has; its count is a principal's number of active days.
 _ACTIVE = "active"
 # Working at some hour makes this many hours on either side familiar too.
@@ -23,38 +23,40 @@ _PRIOR_DAYS = 2
 def unusual_requests(
     requests: DataFrame,
     grant_events: DataFrame,
-    review_period: timedelta = timedelta(days=90),
+    catalog: DataFrame,
+    since: date | None = None,
     max_probability: float = 0.01,
 ) -> DataFrame:
-    """The requests of the last ``review_period`` that depart from the habits shown before it.
+    """The requests, all or those ``since`` a day, that depart from the habits of the days before.
 
     A request's traits are its table, its columns and its hour. A trait's probability is the share
     of the principal's active days that had it; counting days keeps one burst from making a habit.
     It is smoothed towards the share among all principals, which is all there is for a newcomer.
     Traits below ``max_probability`` are the ``reasons``, and ``surprise`` is the rarest one in
-    bits. ``had_grant`` and ``names_identifier`` help to order the follow-up.
+    bits. The ``kind`` is 'unknown_name' if they are all names that the catalog lacks, such as
+    typing errors, and else 'changed_habit'. ``had_grant`` and ``names_identifier`` help to order
+    the follow-up.
     """
-    named = requests.where(F.col("principal_name").isNotNull())
-    review_start = requests.agg(F.max("requested_at")).scalar() - F.lit(review_period)
-    in_review = F.col("requested_at") > review_start
-    habits = stage(_habits(named.where(~in_review)), "habits")
-
-    request = ["request_id", "requested_at", *GRANTEE, "names_identifier"]
-    traits = stage(
-        named.where(in_review)
-        .distinct()
+    named = (
+        requests.where(F.col("principal_name").isNotNull())
+        .withColumn("day", F.col("requested_at").cast("date"))
         .withColumn("names_identifier", names_identifier())
-        .select(*request, F.explode(_traits(hour_tolerance=0)).alias("trait")),
-        "traits",
     )
-    rated = _with_probability(traits.select(*_HABIT).distinct(), habits)
-    rare = stage(rated.where(F.col("probability") < max_probability), "rare_traits")
+    rated = _with_probability(stage(_sightings(named), "habits"))
+    rare = rated.where(F.col("probability") < max_probability)
+    rare = stage(rare.join(_known_names(catalog), "trait", "left"), "rare_traits")
+
+    request = ["request_id", "requested_at", *GRANTEE, "names_identifier"]
+    reviewed = named if since is None else named.where(F.col("day") >= since)
+    traits = reviewed.select(*request, "day", F.explode(_traits(hour_tolerance=0)).alias("trait"))
+    is_real = F.isnotnull("is_known") | F.col("trait").startswith("hour ")
     flagged = (
-        lookup_join(traits, rare, _HABIT, spread_by=["request_id"], how="inner")
+        lookup_join(traits, rare, _SIGHTING, spread_by=["request_id"], how="inner")
         .groupBy(*request)
         .agg(
+            F.when(F.bool_or(is_real), "changed_habit").otherwise("unknown_name").alias("kind"),
             F.round(-F.log2(F.min("probability")), 2).alias("surprise"),
-            F.array_join(F.sort_array(F.collect_list("trait")), "; ").alias("reasons"),
+            F.array_join(F.sort_array(F.collect_set("trait")), "; ").alias("reasons"),
         )
     )
     return (
@@ -64,42 +66,56 @@ def unusual_requests(
     )
 
 
-def _traits(hour_tolerance: int) -> Column:
-    table = or_empty(F.col("table_name"))
+def _name_traits(table_name: Column, column_names: Column) -> Column:
+    table = or_empty(table_name)
     columns = F.transform(
-        F.coalesce("column_names", F.lit(["*"])),
-        lambda name: F.concat(F.lit("column "), table, F.lit("."), or_empty(name)),
+        column_names, lambda name: F.concat(F.lit("column "), table, F.lit("."), or_empty(name))
     )
+    return F.array_prepend(columns, F.concat(F.lit("table "), table))
+
+
+def _traits(hour_tolerance: int) -> Column:
     hours = (
         F.concat(F.lit("hour "), F.pmod(F.hour("requested_at") + shift, F.lit(24)).cast("string"))
         for shift in range(-hour_tolerance, hour_tolerance + 1)
     )
-    return F.array_union(F.array(F.concat(F.lit("table "), table), *hours), columns)
+    names = _name_traits(F.col("table_name"), F.coalesce("column_names", F.lit(["*"])))
+    return F.array_union(names, F.array(*hours))
+
+
+def _known_names(catalog: DataFrame) -> DataFrame:
+    names = _name_traits(F.col("table_name"), F.array("column_name", F.lit("*")))
+    return catalog.select(F.explode(names).alias("trait"), F.lit(True).alias("is_known")).distinct()
 
 
-def _habits(history: DataFrame) -> DataFrame:
-    """Per principal and trait, the number of days on which it was seen."""
+def _sightings(requests: DataFrame) -> DataFrame:
+    """Each day on which a principal showed a trait, with the number of such days before it.
+
+    Like all windows here, this one holds a row per day, so the calendar bounds it.
+    """
     traits = F.array_append(_traits(_HOUR_TOLERANCE), _ACTIVE)
+    in_order = Window.partitionBy("principal_name", "trait").orderBy("day")
     return (
-        history.select("requested_at", *GRANTEE, "column_names")
+        requests.select("principal_name", F.explode(traits).alias("trait"), "day")
         .distinct()
-        .withColumn("trait", F.explode(traits))
-        .groupBy(_HABIT)
-        .agg(F.count_distinct(F.col("requested_at").cast("date")).alias("n_days"))
+        .withColumn("n_days", F.row_number().over(in_order) - 1)
     )
 
 
-def _with_probability(traits: DataFrame, habits: DataFrame) -> DataFrame:
-    activity = habits.where(F.col("trait") == _ACTIVE).select(
-        "principal_name", F.col("n_days").alias("active_days")
+def _with_probability(sightings: DataFrame) -> DataFrame:
+    so_far = F.sum("count").over(Window.partitionBy("trait").orderBy("day"))
+    everybody = (
+        sightings.groupBy("trait", "day")
+        .count()
+        .select("trait", "day", (so_far - F.col("count")).alias("all_days"))
     )
-    everybody = habits.groupBy("trait").agg(F.sum("n_days").alias("all_days"))
-    traits = (
-        lookup_join(traits, everybody, ["trait"], spread_by=["principal_name"])
-        .join(habits, _HABIT, "left")
-        .join(activity, "principal_name", "left")
+    is_activity = F.col("trait") == _ACTIVE
+    all_activity = everybody.where(is_activity).selectExpr("day", "all_days AS all_active_days")
+    activity = sightings.where(is_activity).selectExpr("principal_name", "day", "n_days AS active")
+    prior = (F.col("all_days") + 1) / (F.col("all_active_days") + 2)
+    probability = (F.col("n_days") + _PRIOR_DAYS * prior) / (F.col("active") + _PRIOR_DAYS)
+    return (
+        sightings.join(everybody.join(all_activity, "day"), ["trait", "day"])
+        .join(activity, ["principal_name", "day"])
+        .select(*_SIGHTING, probability.alias("probability"))
     )
-    all_active_days = activity.agg(F.sum("active_days")).scalar()
-    prior = (F.zeroifnull("all_days") + 1) / (F.zeroifnull(all_active_days) + 2)
-    seen = F.zeroifnull("n_days") + _PRIOR_DAYS * prior
-    return traits.withColumn("probability", seen / (F.zeroifnull("active_days") + _PRIOR_DAYS))

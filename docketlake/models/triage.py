@@ -1,57 +1,52 @@
 """Learn from past verdicts which findings need action, and score newer findings."""
 
-import math
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketlake.functions.paths import extension, top_folder
 from docketlake.functions.text import or_empty
 from docketlake.operators.joins import lookup_join
-from docketlake.workspace import checkpoint
+from docketlake.workspace import checkpoint, new_folder
 
 ACTIONABLE = "actionable"
 EXPECTED = "expected"
 
-_MAX_WEIGHTS = 1024
+# All traits, however rare, are hashed into this many weights.
+_N_WEIGHTS = 2**16
 _REGULARISATION = 1e-3
 # The order in which tasks finish can move the last bits of a fit; rounding hides that.
-_WEIGHT_DECIMALS = 4
+_SCORE_DECIMALS = 4
 
 
 @dataclass(frozen=True)
 class TriageModel:
-    """Log odds of 'actionable': the intercept plus the weight of each trait, such as 'zone=raw'."""
+    """A fitted regression on traits such as 'zone=raw'; without both verdicts, just a base rate."""
 
-    intercept: float
-    weights: dict[str, float]
+    regression: PipelineModel | None
+    base_rate: float
 
-    def score(self, traits: Column) -> Column:
-        """The probability of 'actionable'. A trait never seen in training adds nothing."""
-        weights = F.map_from_arrays(
-            F.lit(list(self.weights)).cast("array<string>"),
-            F.lit(list(self.weights.values())).cast("array<double>"),
-        )
-        log_odds = F.aggregate(
-            traits,
-            F.lit(self.intercept),
-            lambda total, trait: total + F.zeroifnull(F.try_element_at(weights, trait)),
-        )
-        return 1 / (1 + F.exp(-log_odds))
+    def score(self, findings: DataFrame) -> DataFrame:
+        """Add ``actionable_score``. A trait never seen in training adds nothing to it."""
+        if self.regression is None:
+            return findings.withColumn("actionable_score", F.lit(self.base_rate))
+        score = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DECIMALS)
+        scored = self.regression.transform(findings)
+        return scored.select(*findings.columns, score.alias("actionable_score"))
 
 
 def score_findings(findings: DataFrame, objects: DataFrame, cutoff: date) -> DataFrame:
     """Fit on the verdicts before ``cutoff`` and score every finding from that day on."""
     described = with_traits(findings, objects)
     is_past = F.col("created_at").cast("date") < cutoff
-    score = fit(described.where(is_past)).score(F.col("traits"))
-    return described.where(~is_past).select(
-        "finding_id", "review_label", score.alias("actionable_score")
-    )
+    scored = fit(described.where(is_past)).score(described.where(~is_past))
+    return scored.select("finding_id", "review_label", "actionable_score")
 
 
 def with_traits(findings: DataFrame, objects: DataFrame) -> DataFrame:
@@ -82,18 +77,13 @@ def fit(findings: DataFrame) -> TriageModel:
         .count()
     )
     per_label = dict(examples.groupBy("label").sum("count").collect())
+    base_rate = (per_label.get(1, 0) + 1) / (sum(per_label.values()) + 2)
     if len(per_label) < 2:
-        return TriageModel(math.log((per_label.get(1, 0) + 1) / (per_label.get(0, 0) + 1)), {})
+        return TriageModel(None, base_rate)
 
-    commonest = (
-        examples.select(F.explode("traits").alias("trait"), "count")
-        .groupBy("trait")
-        .agg(F.sum("count").alias("n"))
-        .orderBy(F.desc("n"), "trait")
-    )
-    vocabulary = [row["trait"] for row in commonest.take(_MAX_WEIGHTS)]
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")
+    encoder = HashingTF(numFeatures=_N_WEIGHTS, inputCol="traits", outputCol="features")
     regression = LogisticRegression(weightCol="count", regParam=_REGULARISATION, tol=1e-4)
-    fitted = regression.fit(encoder.transform(examples))
-    weights = fitted.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()
-    return TriageModel(round(fitted.intercept, _WEIGHT_DECIMALS), dict(zip(vocabulary, weights)))
+    # A fresh model refers to the session, which tasks cannot receive. A stored one does not.
+    location = new_folder(findings.sparkSession, "triage_model")
+    regression.fit(encoder.transform(examples)).save(location)
+    return TriageModel(PipelineModel([encoder, LogisticRegressionModel.load(location)]), base_rate)

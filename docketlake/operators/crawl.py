@@ -1,13 +1,17 @@
 """Read and describe the raw zone's CSV objects, whose columns drift from file to file."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketlake.functions.csv_text import cell_named, csv_cells, csv_records
-from docketlake.functions.dates import lenient_date
+from docketlake.functions import csv_text
+from docketlake.functions.dates import lenient_date, strict_date
 from docketlake.functions.paths import is_raw_data_file, raw_folder_keys
 from docketlake.functions.text import fully_matches, null_if_empty
-from docketlake.operators.objects import in_zone, live_versions, restricted_to
+from docketlake.operators.curate import drop_reason
+from docketlake.operators.objects import in_zone, live_versions, of_versions
+from docketlake.operators.quality import tally_status
 from docketlake.schemas import FILING_COLUMNS, RAW_PARTITION_KEYS
 from docketlake.sizing import spread_texts
 
@@ -17,56 +21,61 @@ TYPE_PATTERNS = {
     "double": r"-?[0-9]{1,18}(?:\.[0-9]+)?",
     "boolean": "true|false",
 }
+_FILE = ("version_id", "object_path")
 _COLUMN = ["column_name", "is_partition_key"]
 
 
-def raw_data_files(objects: DataFrame) -> DataFrame:
-    """The live CSV files in the raw table's month folders, with content and folder keys."""
+def of_raw_data_files(objects: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``describe`` makes of the live CSV files in the raw month folders, with their keys."""
     path = F.col("object_path")
     versions = in_zone(objects, "raw").where(is_raw_data_file(path))
-    return restricted_to(versions, live_versions(versions)).withColumns(raw_folder_keys(path))
-
-
-def csv_rows(files: DataFrame) -> DataFrame:
-    """One row per record, with its ``cells`` and the file's ``header``, which is record 0."""
-    described = [name for name in files.columns if name != "content_text"]
-    # Both explodes keep Spark from splitting a text twice: an inner one would add a size filter,
-    # and plain cells would be computed again inside every later filter on them.
-    return (
-        spread_texts(files)
-        .withColumn("records", csv_records(F.col("content_text")))
-        .withColumn("header", csv_cells(F.get("records", 0)))
-        .select(*described, "header", F.posexplode_outer("records").alias("record_no", "record"))
-        .where(F.col("record").isNotNull())
-        .withColumn("cells", F.explode(F.array(csv_cells(F.col("record")))))
-    )
+    keyed = versions.withColumns(raw_folder_keys(path))
+    return of_versions(keyed, live_versions(versions), describe)
 
 
-def _fits_header() -> Column:
-    return F.array_size("cells") == F.array_size("header")
+def csv_rows(files: DataFrame, spread: bool = True) -> DataFrame:
+    """One row per record, with its ``cells`` and the file's ``header``, which is record 0.
 
+    Without ``spread``, the records of a file stay in the task that read it.
+    """
+    texts = spread_texts(files) if spread else files
+    return files.sparkSession.sql(csv_text.csv_rows("{texts}"), texts=texts)
 
-def filing_records(rows: DataFrame) -> DataFrame:
-    """The well-formed ``csv_rows`` as the seven filing columns, found by header name."""
-    columns = (
-        null_if_empty(cell_named(F.col("header"), F.col("cells"), name)).alias(name)
-        for name in FILING_COLUMNS
-    )
-    return rows.where((F.col("record_no") > 0) & _fits_header()).select(
-        "version_id", "record_no", *columns, *RAW_PARTITION_KEYS
-    )
 
+def all_records(rows: DataFrame) -> DataFrame:
+    """The data records of ``csv_rows`` as the seven filing columns, found by header name.
 
-def malformed_records(rows: DataFrame) -> DataFrame:
-    """The ``csv_rows`` with more or fewer cells than their header, and where to find them."""
-    return rows.where(~_fits_header()).select(
-        "version_id",
-        "object_path",
-        "record_no",
+    For one with more or fewer cells than its header they are null, and ``malformed`` holds it.
+    """
+    fits = F.expr(csv_text.FITS_HEADER)
+    cells = (F.when(fits, F.expr(csv_text.cell_named(name))).alias(name) for name in FILING_COLUMNS)
+    malformed = F.struct(
         F.array_size("header").alias("expected_cells"),
         F.array_size("cells").alias("found_cells"),
         "record",
     )
+    return rows.where(F.col("record_no") > 0).select(
+        *_FILE,
+        "record_no",
+        *cells,
+        *RAW_PARTITION_KEYS,
+        F.when(~fits, malformed).alias("malformed"),
+    )
+
+
+def well_formed_records(records: DataFrame) -> DataFrame:
+    """Those of ``all_records`` that are as wide as their header."""
+    return records.where(F.isnull("malformed")).drop("object_path", "malformed")
+
+
+def malformed_records(records: DataFrame) -> DataFrame:
+    """The others, and where to find them."""
+    return records.where(F.isnotnull("malformed")).select(*_FILE, "record_no", "malformed.*")
+
+
+def filing_records(rows: DataFrame) -> DataFrame:
+    """The well-formed ``csv_rows`` as the seven filing columns."""
+    return well_formed_records(all_records(rows))
 
 
 def misfiled_records(records: DataFrame) -> DataFrame:
@@ -82,33 +91,103 @@ def misfiled_records(records: DataFrame) -> DataFrame:
     )
 
 
-def infer_columns(files: DataFrame) -> DataFrame:
-    """The columns of ``raw_data_files``: type, number of files, and mean ``position`` in them."""
-    is_header = F.col("record_no") == 0
-    value = F.when(~is_header, null_if_empty(F.col("cell.cells")))
-    fitting_types = (
-        F.when(F.bool_and(fully_matches(value, pattern)), data_type)
-        for data_type, pattern in TYPE_PATTERNS.items()
+def month_tallies(records: DataFrame, curated: DataFrame) -> DataFrame:
+    """Per month, the raw ``filing_records`` by their fate in curation, beside the curated rows.
+
+    A month matches if it holds the records that pass curation and are dated in it, wherever they
+    lie. So rejected and misfiled records explain a difference, and lost or doubled files do not.
+    """
+    folder = F.array(*(F.col(key).try_cast("int") for key in RAW_PARTITION_KEYS))
+    date = strict_date(F.col("filing_date"))
+    target = F.when(drop_reason().isNull(), F.array(F.year(date), F.month(date)))
+    moves = records.groupBy(folder.alias("folder"), target.alias("target")).count()
+
+    n, is_moved = F.col("count"), F.col("folder") != F.col("target")
+    shares = {
+        "raw_rows": ("folder", n),
+        "n_rejected": ("folder", F.when(F.isnull("target"), n)),
+        "n_misfiled": ("folder", F.when(is_moved, n)),
+        "n_from_elsewhere": ("target", F.when(is_moved, n)),
+    }
+    entries = (
+        F.struct(F.col(month).alias("key"), F.lit(measure).alias("measure"), count.alias("count"))
+        for measure, (month, count) in shares.items()
+    )
+    stored = curated.groupBy(F.array("year", "month"), F.lit("curated_rows")).count()
+    expected = F.expr("raw_rows - n_rejected - n_misfiled + n_from_elsewhere")
+    return (
+        moves.select(F.inline(F.array(*entries)))
+        .where(n > 0)
+        .union(stored)
+        .groupBy(F.col("key")[0].alias("year"), F.col("key")[1].alias("month"))
+        .pivot("measure", [*shares, "curated_rows"])
+        .sum("count")
+        .fillna(0, [*shares, "curated_rows"])
+        .withColumn("status", tally_status(expected, F.col("curated_rows")))
     )
-    cells = F.when(_fits_header(), F.arrays_zip("header", "cells"))
-    data_columns = (
+
+
+def file_columns(files: DataFrame) -> DataFrame:
+    """Per file and header name: its ``position``, and for each type whether its cells all fit.
+
+    ``is_header`` is false where the first line names no filing column and holds a number or date,
+    and so is a record. Each file, even an empty one, also has a row whose name is null.
+    """
+    is_first = F.col("record_no") == 0
+    value = F.when(~is_first, null_if_empty(F.col("cell.cells")))
+    fits = (F.bool_and(fully_matches(value, p)).alias(name) for name, p in TYPE_PATTERNS.items())
+    names_a_column = F.arrays_overlap("header", F.lit(list(FILING_COLUMNS)))
+    holds_a_value = F.exists("header", lambda name: fully_matches(name, "-?[0-9][0-9./-]*"))
+    cells = F.when(F.expr(csv_text.FITS_HEADER), F.arrays_zip("header", "cells"))
+    place = (*_FILE, *RAW_PARTITION_KEYS)
+    return (
         csv_rows(files)
-        .select("version_id", "record_no", F.posexplode(cells).alias("position", "cell"))
-        .groupBy(F.col("cell.header").alias("column_name"))
-        .agg(
-            F.lit(False).alias("is_partition_key"),
-            F.coalesce(*fitting_types, F.lit("string")).alias("data_type"),
-            F.count_distinct(F.when(is_header, F.col("version_id"))).alias("n_objects"),
-            F.avg(F.when(is_header, F.col("position"))).alias("position"),
-        )
+        .withColumn("is_header", F.when(is_first, names_a_column | ~holds_a_value))
+        .select(*place, "record_no", "is_header", F.posexplode(cells).alias("position", "cell"))
+        .groupBy(*place, F.col("cell.header").alias("column_name"))
+        .agg(F.min("position").alias("position"), F.bool_and("is_header").alias("is_header"), *fits)
+        .unionByName(files.select(*place), allowMissingColumns=True)
     )
-    partition_keys = files.agg(F.count("*").alias("n_objects")).select(
-        F.posexplode(F.lit(list(RAW_PARTITION_KEYS))).alias("position", "column_name"),
+
+
+def infer_columns(per_file: DataFrame) -> DataFrame:
+    """Every name among ``file_columns``, and the folder keys, with type and number of files."""
+    partition_keys = per_file.agg(F.count_if(F.isnull("column_name")).alias("n_objects")).select(
+        F.explode(F.lit(list(RAW_PARTITION_KEYS))).alias("column_name"),
         F.lit(True).alias("is_partition_key"),
         F.lit("string").alias("data_type"),
         "n_objects",
     )
-    return data_columns.unionByName(partition_keys)
+    return _data_columns(per_file).drop("position").unionByName(partition_keys)
+
+
+def table_columns(per_file: DataFrame, max_columns: int) -> DataFrame:
+    """The most widespread names in true headers, with their types, in their usual order."""
+    columns = _data_columns(per_file.where("is_header"))
+    widespread = columns.orderBy(F.desc("n_objects"), "column_name").limit(max_columns)
+    return widespread.orderBy("position", "column_name").select(*_COLUMN, "data_type")
+
+
+def misfit_files(per_file: DataFrame, registered: Sequence[str]) -> DataFrame:
+    """The files with cells that a table of the ``registered`` names does not show, and why."""
+    reason = F.when(F.col("is_header"), "Columns beyond the table's width").otherwise("No header")
+    is_shown = F.col("is_header") & F.col("column_name").isin(list(registered))
+    unshown = per_file.where(F.isnotnull("column_name") & ~is_shown)
+    return unshown.select(*_FILE, reason.alias("reason")).distinct()
+
+
+def _data_columns(per_file: DataFrame) -> DataFrame:
+    fitting_types = (F.when(F.bool_and(data_type), data_type) for data_type in TYPE_PATTERNS)
+    return (
+        per_file.where(F.isnotnull("column_name"))
+        .groupBy("column_name")
+        .agg(
+            F.lit(False).alias("is_partition_key"),
+            F.coalesce(*fitting_types, F.lit("string")).alias("data_type"),
+            F.count("*").alias("n_objects"),
+            F.avg("position").alias("position"),
+        )
+    )
 
 
 def schema_changes(found: DataFrame, catalog: DataFrame, table_name: str) -> DataFrame:

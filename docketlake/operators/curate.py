@@ -10,8 +10,7 @@ from docketlake.functions.identifiers import mask_cik
 from docketlake.operators.joins import lookup_join
 from docketlake.operators.ordering import last_per_key
 from docketlake.operators.quality import valid_filings
-from docketlake.operators.rollups import COMPANY
-from docketlake.schemas import CURATED_COLUMNS, FETCH_ORDER, FILING_COLUMNS, INPUT_TABLES
+from docketlake.schemas import COMPANY, CURATED_COLUMNS, FETCH_ORDER, FILING_COLUMNS, INPUT_TABLES
 from docketlake.sources.tables import local_table
 
 Mask = Callable[[Column], Column]
@@ -68,6 +67,12 @@ def typed_rows(
     )
 
 
+def drop_reason() -> Column:
+    """Why ``typed_rows`` drops a raw row; null if it does not."""
+    is_undated = dates.strict_date(F.col("filing_date")).isNull()
+    return F.when(F.isnull("company"), "No company").when(is_undated, "No date written yyyy-MM-dd")
+
+
 def mask_filers(rows: DataFrame, mask: Mask = mask_cik) -> DataFrame:
     """Put ``cik_masked`` in place of the clear cik."""
     return rows.withColumn("cik_masked", mask(F.col("cik"))).drop("cik")

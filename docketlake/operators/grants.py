@@ -64,8 +64,8 @@ ANALYST_GRANT = Grant(
 # The refined rollups hold no identifier, so both roles see them whole.
 _REFINED_GRANTS = (Grant("refined_filings_by_company_year"), Grant("refined_filings_by_year"))
 STANDING_GRANTS = {
-    "director": (DIRECTOR_GRANT, *_REFINED_GRANTS),
-    "analyst": (ANALYST_GRANT, *_REFINED_GRANTS),
+    role: (grant, Grant("curated_streamed_filings", grant.column_names), *_REFINED_GRANTS)
+    for role, grant in {"director": DIRECTOR_GRANT, "analyst": ANALYST_GRANT}.items()
 }
 
 

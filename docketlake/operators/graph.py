@@ -1,11 +1,11 @@
 """Graph algorithms as joins and aggregations. Each pass is stored before the next one starts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketlake.operators.joins import lookup_join
+from docketlake.operators.joins import lookup_join, salted_join, salts_per_key
 from docketlake.operators.ordering import first_per_key
-from docketlake.workspace import stage
+from docketlake.workspace import new_folder, stage
 
 # Shortcuts around a ring would double for ever; none needs to be longer than this.
 _LONGEST_SHORTCUT = 2**32
@@ -51,30 +51,41 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Shortest paths over the undirected edges (a, b, length) from the ``sources`` (node, source).
 
     Returns each reachable ``node`` with its ``distance`` and the lowest ``source`` that near.
-    Only nodes that improved pass their distance on. Between passes, shortcuts along unbranched
-    chains double in length, so a chain of n links takes about log n passes instead of n.
+    A pass stores only the nodes that improved, and only those pass their distance on. The arcs of
+    a hub are spread over many tasks. Between passes, shortcuts along unbranched chains double in
+    length, so a chain of n links takes about log n passes instead of n.
     """
-    arcs = stage(_arcs(edges), "arcs")
-    routes = shortcuts = arcs
-    reached = sources.select("node", F.lit(0).cast("bigint").alias("distance"), "source")
-    improved = reached
+    spark, preference = edges.sparkSession, ["distance", "source"]
+    routes = shortcuts = stage(_arcs(edges), "arcs")
+    hub_salts = salts_per_key(routes, ["tail"])
+    starts = sources.select("node", F.lit(0).cast("bigint").alias("distance"), "source")
+    news, passes = first_per_key(starts, ["node"], preference), []
     while True:
-        offers = improved.join(routes, F.col("node") == F.col("tail")).select(
-            F.col("head").alias("node"),
-            (F.col("distance") + F.col("length")).alias("distance"),
-            "source",
-            F.lit(True).alias("is_new"),
-        )
-        candidates = reached.withColumn("is_new", F.lit(False)).unionByName(offers)
-        best = stage(first_per_key(candidates, ["node"], ["distance", "source", "is_new"]), "reach")
-        reached, improved = best.drop("is_new"), best.where("is_new").drop("is_new")
+        passes.append(new_folder(spark, "reach"))
+        news.write.parquet(passes[-1])
+        stored = spark.read.schema(news.schema)
+        improved, reached = stored.parquet(passes[-1]), stored.parquet(*passes)
         if improved.isEmpty():
-            return reached
+            return first_per_key(reached, ["node"], preference)
+        known = reached.select(F.col("node").alias("known"), F.struct(*preference).alias("best"))
+        is_no_better = (F.col("node") == F.col("known")) & (F.col("best") <= F.struct(*preference))
+        best_offers = first_per_key(offers(improved, routes, hub_salts), ["node"], preference)
+        news = best_offers.join(known, is_no_better, "left_anti")
         if not shortcuts.isEmpty():
             shortcuts = stage(_doubled(shortcuts), "shortcuts")
             routes = routes.unionByName(shortcuts)
 
 
+def offers(improved: DataFrame, routes: DataFrame, hub_salts: Column | None) -> DataFrame:
+    """The distance and source that each route from an ``improved`` node offers to its head."""
+    tails = improved.withColumnRenamed("node", "tail")
+    return salted_join(routes, tails, ["tail"], ["head"], "inner", hub_salts).select(
+        F.col("head").alias("node"),
+        (F.col("distance") + F.col("length")).alias("distance"),
+        "source",
+    )
+
+
 def _arcs(edges: DataFrame) -> DataFrame:
     """Both directions of each edge as a path: ``tail``, first step ``via``, ``head``, ``length``.
 

@@ -14,8 +14,8 @@ _HOT_KEY_CANDIDATES = 256
 _SKETCH_SIZE = 4096
 # The reading tasks' sketches are merged in this many groups, rather than all in one task.
 _SKETCH_MERGERS = 128
-# Into how many parts every key of a stream is cut.
-_STREAM_SALTS = 16
+# This many 8-byte hashes of keys may always be broadcast.
+_MOST_BROADCAST_KEYS = 1_000_000
 
 
 def lookup_join(
@@ -31,14 +31,22 @@ def lookup_join(
     key columns finds the keys that would overfill a task. Their facts are spread by a hash of
     the ``spread_by`` columns, and only their lookup rows are replicated. Unlike the skew handling
     of adaptive execution, this does not depend on the shape of the plan around the join.
-
-    A stream cannot be sketched, so there all keys are spread.
     """
-    keys = list(keys)
     if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), keys, how)
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(facts, lookup, keys, spread_by, how, salts_per_key(facts, keys))
 
-    n_salts = F.lit(_STREAM_SALTS) if facts.isStreaming else salts_per_key(facts, keys)
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str,
+    n_salts: Column | None,
+) -> DataFrame:
+    """``lookup_join`` with known ``salts_per_key``, for facts that are joined again and again."""
+    keys = list(keys)
     if n_salts is None:
         return facts.join(lookup, keys, how)
 
@@ -70,6 +78,18 @@ def salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.coalesce(F.try_element_at(salts.cast("map<bigint, bigint>"), key_hash), F.lit(1))
 
 
+def rows_for_batch(table: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """Cut a large fixed ``table`` down to the rows that a micro-batch can join with.
+
+    ``wanted`` has one column, of the batch's keys. While they are few, the table is not shuffled.
+    Only hashes are compared, so a few other rows may get through.
+    """
+    hashes = wanted.select(F.xxhash64(*wanted.columns).alias("_wanted")).distinct()
+    if hashes.count() <= _MOST_BROADCAST_KEYS:
+        hashes = F.broadcast(hashes)
+    return table.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
+
+
 def without_lone_keys(rows: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
     """Shed rows whose ``key`` no other row has, ahead of costly work on the repeated keys.
 

@@ -4,7 +4,7 @@ All of them reduce an object's versions by aggregation and leave the content unr
 file with millions of versions costs no more than as many other rows.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from docketlake.functions.paths import is_raw_data_file, partition_of
 from docketlake.operators.ordering import last_per_key
+from docketlake.sizing import fits_broadcast
+from docketlake.workspace import stage
 
 OBJECT = ("lake_zone", "object_path")
 VERSION_ORDER = ("modified_at", "version_id")
@@ -41,9 +43,21 @@ def live_versions(objects: DataFrame, *extra: Column) -> DataFrame:
     return latest_versions(objects, *extra).where(~F.col("is_delete_marker"))
 
 
-def restricted_to(rows: DataFrame, versions: DataFrame) -> DataFrame:
-    """The ``rows`` that belong to one of ``versions``: the way back to their content."""
-    return rows.join(versions.select("version_id"), "version_id", "left_semi")
+def of_versions(
+    objects: DataFrame, chosen: DataFrame, describe: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What ``describe`` makes of the ``chosen`` versions, without ever shuffling their content.
+
+    Ids that fit a broadcast select the versions first. Otherwise all versions are described, and
+    the results are selected by their ``version_id``.
+    """
+    ids = chosen.select("version_id")
+    if not fits_broadcast(ids):
+        ids = stage(ids, "version_ids")
+    if fits_broadcast(ids):
+        return describe(objects.join(F.broadcast(ids), "version_id", "left_semi"))
+    # The optimizer would move a semi join back down to the content.
+    return describe(objects).join(ids, "version_id")
 
 
 def _last_change(objects: DataFrame) -> Column:

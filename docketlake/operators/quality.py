@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlake.functions import validation
@@ -13,13 +13,6 @@ from docketlake.operators.ordering import first_per_key
 from docketlake.schemas import FETCH_ORDER, FILING_COLUMNS, RAW_PARTITION_KEYS
 
 
-def validate(filings: DataFrame) -> DataFrame:
-    """Add ``is_valid`` and ``reason``, which names the first check that a record fails."""
-    checked = filings.withColumn("reason", validation.reason())
-    is_valid = (F.col("reason") == validation.VALID).alias("is_valid")
-    return checked.select(*filings.columns, is_valid, "reason")
-
-
 def valid_filings(filings: DataFrame) -> DataFrame:
     """The records that pass every check."""
     return filings.where(validation.is_valid())
@@ -56,7 +49,7 @@ def dedup_accessions(filings: DataFrame) -> DataFrame:
 def duplicate_accessions(filings: DataFrame) -> DataFrame:
     """The accession numbers that deduplication thins out, and the filers and runs behind them."""
     return (
-        valid_filings(repeated_filings(filings))
+        valid_filings(filings)
         .groupBy("accession_number")
         .agg(
             (F.count("*") - 1).alias("n_skipped"),
@@ -139,6 +132,35 @@ def profile_columns(rows: DataFrame, columns: Sequence[str] = FILING_COLUMNS) ->
     )
 
 
+def profile_values(rows: DataFrame) -> DataFrame:
+    """Per column ``position``: its values, its distinct ones, and the range of a bigint column.
+
+    Columns without any value are left out.
+    """
+    numbered = rows.toDF(*(f"c{position}" for position in range(len(rows.columns))))
+    cells = (
+        F.struct(
+            # Adding zero makes -0.0 and 0.0 one value.
+            F.expr(f"{name} + 0" if data_type == "double" else name).cast("string").alias("value"),
+            (F.col(name) if data_type == "bigint" else F.lit(None).cast("bigint")).alias("number"),
+        )
+        for name, data_type in numbered.dtypes
+    )
+    return (
+        numbered.select(F.posexplode(F.array(*cells)).alias("position", "cell"))
+        .where("cell.value IS NOT NULL")
+        .groupBy("position", "cell.value", "cell.number")
+        .count()
+        .groupBy("position")
+        .agg(
+            F.sum("count").alias("n_values"),
+            F.count("*").alias("n_distinct"),
+            F.min("number").alias("min_integer"),
+            F.max("number").alias("max_integer"),
+        )
+    )
+
+
 def partition_row_counts(raw: DataFrame) -> DataFrame:
     """Rows per month folder of the raw table."""
     return raw.groupBy(*RAW_PARTITION_KEYS).agg(F.count("*").alias("n_rows"))
@@ -152,13 +174,17 @@ def reconcile_partitions(raw: DataFrame, curated: DataFrame) -> DataFrame:
         F.col("n_rows").alias("raw_rows"),
     )
     curated_months = curated.groupBy("year", "month").agg(F.count("*").alias("curated_rows"))
-    status = (
-        F.when(F.col("raw_rows") == F.col("curated_rows"), "match")
-        .when(F.col("curated_rows") == 0, "missing_in_curated")
-        .otherwise("count_differs")
-    )
     return (
         raw_months.join(curated_months, ["year", "month"], "full")
         .fillna(0, ["raw_rows", "curated_rows"])
-        .withColumn("status", status)
+        .withColumn("status", tally_status(F.col("raw_rows"), F.col("curated_rows")))
+    )
+
+
+def tally_status(expected: Column, curated: Column) -> Column:
+    """How a month's number of ``curated`` rows compares with the ``expected`` one."""
+    return (
+        F.when(curated == expected, "match")
+        .when(curated == 0, "missing_in_curated")
+        .otherwise("count_differs")
     )

@@ -1,33 +1,54 @@
 """Counts over curated rows: the refined rollups and the summaries that dashboards ask for.
 
 Every one aggregates in the reading tasks first, so a busy filer reaches the shuffle as a few
-partial counts.
+partial counts. Those that take ``tickers`` then also accept rows whose names are not standardised
+yet, and look up only the counts per name.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketlake.forms import ANNUAL_REPORT
 from docketlake.functions.dates import month_number
 from docketlake.operators.joins import equal_or_both_null
 from docketlake.operators.ordering import top_per_key
+from docketlake.schemas import COMPANY
 
-COMPANY = "company_standardised"
 COMPANY_YEAR = (COMPANY, "filing_year")
 _MEASURES = ("total_filings", "first_filing", "most_recent_filing")
+# Stale groups are known to the scan by one of this many hash buckets.
+_STALE_BUCKETS = 2**16
 
 
-def filings_by_company_year(curated: DataFrame) -> DataFrame:
-    """How many filings each company made in each filing year, and over which dates."""
-    return curated.groupBy(*COMPANY_YEAR).agg(
-        F.count("*").alias("total_filings"),
-        F.min("filing_date").alias("first_filing"),
-        F.max("filing_date").alias("most_recent_filing"),
+def _company_tallies(curated: DataFrame, tickers: DataFrame | None, *keys: str) -> DataFrame:
+    """Partial measures by standardised company and ``keys``; a group may have several rows."""
+    if tickers is None:
+        measures = (F.lit(1).cast("bigint"), "filing_date", "filing_date")
+        return curated.select(COMPANY, *keys, *measures).toDF(COMPANY, *keys, *_MEASURES)
+    by_name = _company_tallies(curated.withColumn(COMPANY, F.col("company")), None, *keys)
+    return (
+        combine_tallies(by_name, (COMPANY, *keys))
+        .join(tickers, F.col(COMPANY) == F.col("company"), "left")
+        .select(F.coalesce("ticker", COMPANY).alias(COMPANY), *keys, *_MEASURES)
     )
 
 
+def combine_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge rows of filing counts and date ranges into one for each value of ``keys``."""
+    return tallies.groupBy(*keys).agg(
+        F.sum("total_filings").alias("total_filings"),
+        F.min("first_filing").alias("first_filing"),
+        F.max("most_recent_filing").alias("most_recent_filing"),
+    )
+
+
+def filings_by_company_year(curated: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
+    """How many filings each company made in each filing year, and over which dates."""
+    return combine_tallies(_company_tallies(curated, tickers, "filing_year"), COMPANY_YEAR)
+
+
 def filings_by_year(company_years: DataFrame) -> DataFrame:
     """Filings and distinct filers per year.
 
@@ -46,11 +67,13 @@ def rollup_changes(
     A group's first or last date cannot be patched once a row has left it, so groups are
     recounted: the ``stale`` ones if known, or else all. Deleted groups have null measures.
     """
-    group = F.struct(*COMPANY_YEAR).alias("group")
+    if stale is not None:
+        may_be_stale = _may_be_among(stale)
+        stored, curated = stored.where(may_be_stale), curated.where(may_be_stale)
 
     def measures(rollup: DataFrame, name: str) -> DataFrame:
-        keyed = rollup.select(group, F.struct(*_MEASURES).alias(name))
-        return keyed if stale is None else keyed.join(stale.select(group), "group", "left_semi")
+        group = F.struct(*COMPANY_YEAR).alias("group")
+        return rollup.select(group, F.struct(*_MEASURES).alias(name))
 
     old, new = F.col("old"), F.col("new")
     kind = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")
@@ -62,28 +85,40 @@ def rollup_changes(
     )
 
 
+def _may_be_among(groups: DataFrame) -> Column:
+    """A filter of bounded size that passes these company-years and few others, each one whole."""
+    bucket = f"pmod(hash({', '.join(COMPANY_YEAR)}), {_STALE_BUCKETS})"
+    buckets = [str(row[0]) for row in groups.selectExpr(bucket).distinct().collect()]
+    return F.expr(f"{bucket} IN ({', '.join(buckets)})") if buckets else F.lit(False)
+
+
 def apply_rollup_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The company-year rollup after ``rollup_changes``."""
     kept = stored.join(changes, equal_or_both_null(stored, changes, COMPANY_YEAR), "left_anti")
     return kept.unionByName(changes.where(F.col("change_kind") != "deleted").drop("change_kind"))
 
 
-def lake_summary(curated: DataFrame) -> DataFrame:
+def lake_summary(curated: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
     """One row: filings, distinct companies and the range of filing dates."""
-    return curated.agg(
-        F.count("*").alias("total_filings"),
+    return _company_tallies(curated, tickers).agg(
+        F.zeroifnull(F.sum("total_filings")).alias("total_filings"),
         F.count_distinct(COMPANY).alias("unique_companies"),
-        F.min("filing_date").alias("earliest_filing"),
-        F.max("filing_date").alias("latest_filing"),
+        F.min("first_filing").alias("earliest_filing"),
+        F.max("most_recent_filing").alias("latest_filing"),
     )
 
 
-def company_year_form_counts(curated: DataFrame) -> DataFrame:
+def company_year_form_counts(curated: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
     """Filings and distinct form types per company and calendar year, newest year first."""
-    counts = curated.groupBy(COMPANY, "year").agg(
-        F.count("*").alias("filing_count"), F.count_distinct("form_type").alias("form_types")
+    return (
+        _company_tallies(curated, tickers, "year", "form_type")
+        .groupBy(COMPANY, "year")
+        .agg(
+            F.sum("total_filings").alias("filing_count"),
+            F.count_distinct("form_type").alias("form_types"),
+        )
+        .orderBy(F.desc("year"), COMPANY)
     )
-    return counts.orderBy(F.desc("year"), COMPANY)
 
 
 def month_slice(curated: DataFrame, year: int, month: int, columns: Sequence[str]) -> DataFrame:
@@ -101,9 +136,11 @@ def with_year_share(rows: DataFrame, counts: DataFrame, measure: str) -> DataFra
     return rows.join(F.broadcast(totals), "year").withColumn("year_share", share).drop("year_total")
 
 
-def top_filers_by_year(curated: DataFrame, n: int = 10) -> DataFrame:
+def top_filers_by_year(
+    curated: DataFrame, tickers: DataFrame | None = None, n: int = 10
+) -> DataFrame:
     """The ``n`` most active companies of each calendar year and their share of its filings."""
-    counts = curated.groupBy("year", COMPANY).agg(F.count("*").alias("total_filings"))
+    counts = combine_tallies(_company_tallies(curated, tickers, "year"), ("year", COMPANY))
     top = top_per_key(counts, ["year"], [F.desc("total_filings"), COMPANY], n, "filer_rank")
     ranked = top.select("year", "filer_rank", COMPANY, "total_filings")
     return with_year_share(ranked, counts, "total_filings")
@@ -138,19 +175,19 @@ def monthly_trend(curated: DataFrame) -> DataFrame:
     )
 
 
-def form_year_totals(curated: DataFrame) -> DataFrame:
+def form_year_totals(curated: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
     """Filings and exact distinct filers by year and form, with subtotals and a grand total.
 
     Rows are counted per company before the cube multiplies them by its four grains.
     """
     grains = F.lit(["year_form", "year", "form", "all"])
+    tallies = _company_tallies(curated, tickers, "year", "form_type")
     return (
-        curated.groupBy("year", "form_type", COMPANY)
-        .count()
+        combine_tallies(tallies, ("year", "form_type", COMPANY))
         .cube("year", "form_type")
         .agg(
             F.get(grains, F.grouping_id().cast("int")).alias("grain"),
-            F.sum("count").alias("total_filings"),
+            F.sum("total_filings").alias("total_filings"),
             F.count_distinct(COMPANY).alias("unique_filers"),
         )
         .select("grain", "year", "form_type", "total_filings", "unique_filers")

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from docketlake.functions.detectors import BUILTIN_DETECTORS, CATEGORIES, Detector
 from docketlake.functions.identifiers import cik_number
 from docketlake.functions.matching import CIK_RULE, IdentifierRule
+from docketlake.functions.paths import is_csv_file
 from docketlake.functions.text import searchable
 from docketlake.operators.crawl import csv_rows
-from docketlake.operators.objects import OBJECT, live_versions, restricted_to
+from docketlake.operators.objects import OBJECT, live_versions, of_versions
 from docketlake.schemas import IDENTIFIER_COLUMNS
 from docketlake.sizing import spread_texts
+from docketlake.sources.catalog import quoted
 
 
 def text_matches(objects: DataFrame, rule: IdentifierRule = CIK_RULE) -> DataFrame:
@@ -51,7 +53,7 @@ def text_findings(objects: DataFrame, rule: IdentifierRule = CIK_RULE) -> DataFr
 
 def object_findings(objects: DataFrame, rule: IdentifierRule = CIK_RULE) -> DataFrame:
     """Like ``text_findings``, but CSV files are scanned cell by cell, under their headers."""
-    is_csv = F.col("object_path").endswith(".csv")
+    is_csv = is_csv_file(F.col("object_path"))
     per_cell = F.transform(
         "cells", lambda cell, position: rule.count_in_cell(cell, F.get("header", position))
     )
@@ -91,23 +93,32 @@ def audit_exposure(zones: Mapping[str, DataFrame], rule: IdentifierRule = CIK_RU
     is_identifier = column.isin(*IDENTIFIER_COLUMNS)
     in_the_clear = (F.col("n_matching") > 0) | (column == "cik")
     violation = ((zone != "raw") & in_the_clear) | ((zone == "refined") & is_identifier)
-    tallies = (_column_tallies(name, table, rule) for name, table in zones.items())
+    tallies = (
+        column_tallies(rows, _text_columns(rows), rule).select(F.lit(name).alias("lake_zone"), "*")
+        for name, rows in zones.items()
+    )
     return reduce(DataFrame.unionByName, tallies).withColumns(
         {"is_identifier": is_identifier, "violation": violation}
     )
 
 
-def _column_tallies(zone: str, table: DataFrame, rule: IdentifierRule) -> DataFrame:
-    tallies = (
-        F.struct(
-            F.lit(zone).alias("lake_zone"),
+def column_tallies(
+    table: DataFrame, columns: Sequence[str], rule: IdentifierRule, *keys: Column
+) -> DataFrame:
+    """Per ``keys`` and column: its non-null cells, and those that are text with a match."""
+    texts = _text_columns(table)
+
+    def tally(name: str) -> Column:
+        cell = F.col(quoted(name))
+        matches = rule.count_in_cell(cell, F.lit(name)) > 0 if name in texts else F.lit(False)
+        return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("n_cells"),
-            F.count_if(rule.count_in_cell(F.col(name), F.lit(name)) > 0).alias("n_matching"),
+            F.count(cell).alias("n_cells"),
+            F.count_if(matches).alias("n_matching"),
         )
-        for name in _text_columns(table)
-    )
-    return table.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+
+    counted = table.groupBy(*keys).agg(F.array(*map(tally, columns)).alias("tallies"))
+    return counted.select(*counted.columns[:-1], F.inline("tallies"))
 
 
 def exposed_filers(
@@ -116,11 +127,14 @@ def exposed_filers(
     """The registered filers whose clear id stands in live objects outside the raw zone."""
     outside_raw = objects.where(F.col("lake_zone") != "raw")
     text = F.col("content_text")
-    matches = outside_raw.where(rule.may_match(text)).select(
-        "version_id", "lake_zone", F.explode(rule.find_all(text)).alias("match")
-    )
+
+    def matches(versions: DataFrame) -> DataFrame:
+        return versions.where(rule.may_match(text)).select(
+            "version_id", "lake_zone", F.explode(rule.find_all(text)).alias("match")
+        )
+
     exposures = (
-        restricted_to(matches, live_versions(outside_raw))
+        of_versions(outside_raw, live_versions(outside_raw), matches)
         .groupBy(cik_number(F.col("match")).alias("filer_id"), "lake_zone")
         .agg(F.count_distinct("version_id").alias("n_objects"), F.count("*").alias("occurrences"))
     )
@@ -147,11 +161,13 @@ def sensitive_data_results(
         .alias(detector.name)
         for detector in detectors
     )
-    results = (
-        spread_texts(objects.where(text.isNotNull()))
-        .withColumn("searchable", searchable(text))
-        .select("version_id", *OBJECT, *counts)
-    )
+
+    def results(versions: DataFrame) -> DataFrame:
+        return (
+            spread_texts(versions.where(text.isNotNull()))
+            .withColumn("searchable", searchable(text))
+            .select("version_id", *OBJECT, *counts)
+        )
 
     def total(category: str) -> Column:
         members = (F.col(detector.name) for detector in detectors if detector.category == category)
@@ -159,7 +175,7 @@ def sensitive_data_results(
 
     detected = (F.when(F.col(detector.name) > 0, detector.name) for detector in detectors)
     return (
-        results.join(live_versions(objects).select("version_id"), "version_id")
+        of_versions(objects, live_versions(objects), results)
         .withColumn("detected_types", F.concat_ws(",", *detected))
         .select("version_id", *OBJECT, *map(total, CATEGORIES), "detected_types")
         .withColumn("is_sensitive", F.col("detected_types") != "")

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docketlake.functions.identifiers import mask_cik
 from docketlake.lake import Lake
@@ -19,6 +20,10 @@ logger = logging.getLogger(__name__)
 RowCounts = dict[str, int]
 
 
+class RefusedResume(ValueError):
+    """A build was to be resumed with other parameters than it was started with."""
+
+
 @dataclass(frozen=True)
 class Sources:
     """What a lake is built from."""
@@ -35,6 +40,11 @@ class Sources:
         """The session that the sources belong to."""
         return self.filers.sparkSession
 
+    def parameters(self) -> dict[str, str]:
+        """The selection, and the mask of a fixed word, which tells keys apart but reveals none."""
+        masked = self.spark.sql("SELECT 'mask' AS word").select(self.mask(F.col("word")))
+        return {"selection": repr(self.selection), "mask": masked.first()[0]}
+
 
 def _ingest(sources: Sources, lake: Lake) -> RowCounts:
     report = ingest.ingest_filings(
@@ -81,20 +91,23 @@ def build_lake(
 
     A stage replaces its whole output, and is recorded as complete only after that output is
     registered. With ``resume``, recorded stages are left untouched and the first other one starts
-    afresh, so no stage ever reads half-written data. Returns the row counts of all stages.
+    afresh, so no stage ever reads half-written data. Selection and mask must then be those of the
+    stopped run. Returns the row counts of all stages.
     """
     if last_stage not in STAGES:
         raise ValueError(f"Unknown stage {last_stage!r}; the stages are {list(STAGES)}")
-    spark = sources.spark
-    if not resume:
-        _record_progress(spark, lake, {})
-    progress = completed_stages(spark, lake)
+    spark, parameters = sources.spark, sources.parameters()
+    progress = completed_stages(spark, lake) if resume else {}
+    if not progress:
+        _record_progress(spark, lake, parameters, progress)
+    elif _recorded(spark, lake)["parameters"] != parameters:
+        raise RefusedResume("The stopped build had another selection or mask key")
     for name, run in STAGES.items():
         if name in progress:
             logger.info("Stage %s is complete already", name)
         else:
             progress[name] = run(sources, lake)
-            _record_progress(spark, lake, progress)
+            _record_progress(spark, lake, parameters, progress)
         if name == last_stage:
             break
     return {label: n_rows for counts in progress.values() for label, n_rows in counts.items()}
@@ -102,6 +115,10 @@ def build_lake(
 
 def completed_stages(spark: SparkSession, lake: Lake) -> dict[str, RowCounts]:
     """The stages that the latest build finished. A torn record counts as none."""
+    return _recorded(spark, lake).get("stages", {})
+
+
+def _recorded(spark: SparkSession, lake: Lake) -> dict:
     location = _progress_file(lake)
     if not storage.exists(spark, location):
         return {}
@@ -112,8 +129,11 @@ def completed_stages(spark: SparkSession, lake: Lake) -> dict[str, RowCounts]:
         return {}
 
 
-def _record_progress(spark: SparkSession, lake: Lake, progress: dict[str, RowCounts]) -> None:
-    storage.write_text(spark, _progress_file(lake), json.dumps(progress, indent=2))
+def _record_progress(
+    spark: SparkSession, lake: Lake, parameters: dict[str, str], stages: dict[str, RowCounts]
+) -> None:
+    record = json.dumps({"parameters": parameters, "stages": stages}, indent=2)
+    storage.write_text(spark, _progress_file(lake), record)
 
 
 def _progress_file(lake: Lake) -> str:

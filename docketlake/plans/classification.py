@@ -1,6 +1,7 @@
 """The identifier scan of a zone, which looks at each object version only once."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from docketlake.functions.matching import CIK_RULE, IdentifierRule
 from docketlake.lake import Lake
 from docketlake.operators.joins import lookup_join
-from docketlake.operators.objects import in_zone, live_versions, restricted_to
+from docketlake.operators.objects import in_zone, live_versions, of_versions
 from docketlake.operators.scanning import object_findings
 from docketlake.schemas import INPUT_TABLES, LONG, TEXT, schema_of
 from docketlake.sources.tables import read_if_present
@@ -34,6 +35,7 @@ def classify_zone(
 
     Findings are stored before the versions enter the lake's copy of the ledger. A run that stops
     in between scans them again, and finds their findings stored already. Returns this run's.
+    Files that a listing marks ``is_unreadable`` stay out of the ledger, and so remain unscanned.
     """
     spark, rule_name = objects.sparkSession, F.lit(rule.name)
     stored_ledger = read_ledger(spark, lake)
@@ -42,10 +44,12 @@ def classify_zone(
 
     versions = in_zone(objects, zone)
     scanned = ledger.unionByName(earlier_scans, allowMissingColumns=True)
-    pending = stage(_not_in(live_versions(versions).select("version_id"), scanned), "pending_scans")
-    findings = checkpoint(
-        object_findings(restricted_to(versions, pending), rule).withColumn("rule_name", rule_name)
-    )
+    live = live_versions(versions)
+    if "is_unreadable" in live.columns:
+        live = live.where(~F.col("is_unreadable"))
+    pending = stage(_not_in(live.select("version_id"), scanned), "pending_scans")
+    found = of_versions(versions, pending, partial(object_findings, rule=rule))
+    findings = checkpoint(found.withColumn("rule_name", rule_name))
 
     published = read_findings(spark, lake).where(F.col("rule_name") == rule_name)
     n_findings = write_files(_not_in(findings, published), _findings_location(lake), mode="append")

@@ -1,75 +1,59 @@
-"""Jobs that keep the catalog in step with the files found in the zones."""
+"""Jobs that keep the catalog in step with the files found in the zones.
+
+They take the raw files from an inventory of ``objects`` if one is given, and else from storage.
+"""
 
 import logging
-from itertools import batched
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
 
-from docketlake.functions.paths import FILINGS_FOLDER
 from docketlake.lake import Lake
 from docketlake.operators import crawl
+from docketlake.plans.quarantine import set_aside
 from docketlake.schemas import RAW_PARTITION_KEYS
 from docketlake.sources import storage
 from docketlake.sources.catalog import Table
-from docketlake.sources.writing import write_files
-from docketlake.workspace import checkpoint
+from docketlake.sources.csv_table import CsvColumn
+from docketlake.sources.writing import publish, write_files
+from docketlake.workspace import cached, checkpoint
 
 logger = logging.getLogger(__name__)
 
-# More header names than this mean files without headers, not one table.
-MAX_TABLE_WIDTH = 10_000
-_PARTITIONS_PER_STATEMENT = 500
-
 
-def crawl_raw_table(objects: DataFrame, lake: Lake, prefix: str = "") -> DataFrame:
+def crawl_raw_table(
+    spark: SparkSession,
+    lake: Lake,
+    objects: DataFrame | None = None,
+    prefix: str = "",
+    max_columns: int = 1000,
+) -> DataFrame:
     """Infer the raw table's columns and register it, as ``prefix`` plus its folder name.
 
-    A table that is registered already gains the new columns and partitions and loses nothing.
-    Returns the columns found.
+    A table that is registered already gains new columns, types and partitions and loses nothing.
+    Files that start with a record instead of a header do not shape it, and of more names than
+    ``max_columns`` it gets the most widespread; the quarantine lists the files concerned. Returns
+    every name found, registered or not.
     """
-    files = crawl.raw_data_files(objects)
-    columns = checkpoint(crawl.infer_columns(files))
-    table = Table(
-        lake.database,
-        prefix + FILINGS_FOLDER,
-        lake.raw.location,
-        _table_schema(columns),
-        RAW_PARTITION_KEYS,
-        "csv",
-    )
-    if len(table.schema) > len(table.partition_keys):
-        _register(table, files)
+    table = replace(lake.raw, name=prefix + lake.raw.name)
+    if objects is None:
+        per_file = crawl.file_columns(table.stored_contents(spark))
     else:
-        logger.warning("No raw file has a header, so %s was not registered", table.full_name)
-    return columns.drop("position")
+        per_file = crawl.of_raw_data_files(objects, crawl.file_columns)
 
+    with cached(per_file):
+        columns = crawl.table_columns(per_file, max_columns).collect()
+        keys = (CsvColumn(key, True, "string") for key in RAW_PARTITION_KEYS)
+        table.update_columns(spark, [*map(CsvColumn._make, columns), *keys])
+        partitions = sorted(per_file.select(*RAW_PARTITION_KEYS).distinct().collect())
+        table.add_partitions(spark, partitions)
+        logger.info("Registered %s with %d partitions", table.full_name, len(partitions))
 
-def _register(table: Table, files: DataFrame) -> None:
-    spark = files.sparkSession
-    table.create(spark)
-    table.add_missing_columns(spark)
-    partitions = sorted(files.select(*RAW_PARTITION_KEYS).distinct().collect())
-    for some in batched(partitions, _PARTITIONS_PER_STATEMENT):
-        table.add_partitions(spark, some)
-    logger.info("Registered %s with %d partitions", table.full_name, len(partitions))
-
-
-def _table_schema(columns: DataFrame) -> StructType:
-    """The columns in their usual order, under names that the catalog can tell apart."""
-    in_order = columns.orderBy("is_partition_key", "position", "column_name")
-    rows = in_order.take(MAX_TABLE_WIDTH + 1)
-    if len(rows) > MAX_TABLE_WIDTH:
-        raise ValueError(f"The raw files have over {MAX_TABLE_WIDTH} different header names")
-    fields, taken = [], {"", *RAW_PARTITION_KEYS}
-    for row in rows:
-        name = row["column_name"]
-        while not row["is_partition_key"] and name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        fields.append(StructField(name, DataType.fromDDL(row["data_type"])))
-    return StructType(fields)
+        names = [column["column_name"] for column in columns]
+        set_aside(crawl.misfit_files(per_file, names), lake, "misfit_files")
+        found = lake.path("control", "crawls", table.name)
+        return publish(crawl.infer_columns(per_file), found)
 
 
 def crawl_parquet_table(spark: SparkSession, location: str, lake: Lake, prefix: str = "") -> Table:
@@ -84,20 +68,30 @@ def crawl_parquet_table(spark: SparkSession, location: str, lake: Lake, prefix:
 
 
 def read_raw_objects(objects: DataFrame, lake: Lake) -> DataFrame:
-    """All raw files as one table, by header name. Records of the wrong width are quarantined."""
-    rows = crawl.csv_rows(crawl.raw_data_files(objects))
-    location = lake.path("quarantine", "malformed_records")
-    n_malformed = write_files(crawl.malformed_records(rows), location)
-    logger.info("Set aside %d malformed records in %s", n_malformed, location)
-    return crawl.filing_records(rows)
+    """All raw files as one table, by header name. Records of the wrong width are quarantined.
+
+    The files are parsed once, into the landing zone, and both outputs are read from there.
+    """
+    records = crawl.of_raw_data_files(objects, lambda f: crawl.all_records(crawl.csv_rows(f)))
+    stored = publish(records, lake.path("landing", "raw_records"))
+    set_aside(crawl.malformed_records(stored), lake, "malformed_records")
+    return crawl.well_formed_records(stored)
+
+
+def register_catalog_entry(catalog: DataFrame, lake: Lake) -> None:
+    """Register the stored raw files with the columns and types that ``catalog`` has for them."""
+    entry = catalog.where(F.col("table_name") == lake.raw.name).orderBy("column_ord")
+    if columns := entry.select(*CsvColumn._fields).collect():
+        lake.raw.update_columns(catalog.sparkSession, map(CsvColumn._make, columns))
+        lake.raw.register(catalog.sparkSession)
 
 
-def refresh_catalog(objects: DataFrame, catalog: DataFrame, lake: Lake) -> DataFrame:
-    """Store the catalog with the raw table's columns added and retyped as a new crawl finds them.
+def refresh_catalog(catalog: DataFrame, lake: Lake, objects: DataFrame | None = None) -> DataFrame:
+    """Add and retype raw columns as a new crawl finds them, in the live table and in ``catalog``.
 
-    Columns that vanished are logged and kept. Returns the comparison.
+    Columns that vanished are logged and kept. Stores the catalog and returns the comparison.
     """
-    found = crawl.infer_columns(crawl.raw_data_files(objects))
+    found = crawl_raw_table(catalog.sparkSession, lake, objects)
     changes = checkpoint(crawl.schema_changes(found, catalog, lake.raw.name))
     # The given catalog may be read from the very folder that is about to be replaced.
     refreshed = checkpoint(crawl.refreshed_catalog(catalog, changes, lake.raw.name))

@@ -1,4 +1,4 @@
-"""Jobs that build the curated tables: in full, batch by batch, or by merging."""
+"""Jobs that build the curated table: in full, batch by batch, or by merging."""
 
 import logging
 import math
@@ -7,23 +7,39 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketlake.concurrency import run_together
 from docketlake.functions.identifiers import mask_cik
 from docketlake.lake import Lake
+from docketlake.operators import crawl
 from docketlake.operators.curate import (
     Mask,
     curated_rows,
+    drop_reason,
     latest_curated_rows,
     mask_filers,
     standardise_companies,
     typed_rows,
 )
 from docketlake.operators.joins import lookup_join
+from docketlake.operators.quality import rejected_filings
 from docketlake.operators.rollups import COMPANY_YEAR
 from docketlake.plans.months import in_months, months_of
-from docketlake.schemas import CURATED_PARTITION_KEYS, FETCH_ORDER, INT, LONG, schema_of
+from docketlake.plans.quarantine import set_aside
+from docketlake.plans.refined_zone import mark_outdated
+from docketlake.schemas import (
+    CURATED_COLUMNS,
+    CURATED_PARTITION_KEYS,
+    FETCH_ORDER,
+    INT,
+    LONG,
+    MERGED_VERSION,
+    schema_of,
+)
 from docketlake.sizing import fits_broadcast
+from docketlake.sources import storage
 from docketlake.sources.catalog import Table
-from docketlake.sources.tables import local_table
+from docketlake.sources.csv_table import CsvTable
+from docketlake.sources.tables import local_table, read_if_present
 from docketlake.sources.writing import counted, write_files
 from docketlake.workspace import checkpoint, stage
 
@@ -49,11 +65,22 @@ def curate(
 ) -> CurationReport:
     """Replace the whole curated table with the cleaned, masked rows of ``source``.
 
-    The source is read by its catalog name and defaults to the lake's raw table.
+    The source is read by its catalog name and defaults to the lake's raw table. Cells are taken
+    as text, whatever types a crawl gave them. What cannot be cleaned goes to the quarantine.
     """
     source = source or lake.raw
-    raw, rows_read = counted(source.read(spark))
-    rows_written = replace_curated(raw, tickers, lake, mask, by_month=bool(source.partition_keys))
+    if isinstance(source, CsvTable):
+        raw = crawl.all_records(crawl.csv_rows(source.contents(spark), spread=False))
+        reason = F.when(F.isnotnull("malformed"), "Wrong number of cells").otherwise(drop_reason())
+    else:
+        raw, reason = source.read(spark), drop_reason()
+    dropped = raw.withColumn("reason", reason).where(F.isnotnull("reason"))
+    observed, rows_read = counted(raw)
+    rows_written, _ = run_together(
+        spark,
+        lambda: replace_curated(observed, tickers, lake, mask, bool(source.partition_keys)),
+        lambda: set_aside(dropped, lake, "uncurated_records"),
+    )
     report = CurationReport(rows_read() if rows_written else raw.count(), rows_written)
     logger.info("Curated %s into %s: %s", source.full_name, lake.curated.location, report)
     return report
@@ -70,6 +97,10 @@ def replace_curated(
     rows = standardise_companies(typed_rows(raw), tickers)
     if not (by_month and fits_broadcast(tickers)):
         rows = lake.curated.distribute(rows)
+    spark = raw.sparkSession
+    mark_outdated(spark, lake)
+    if storage.exists(spark, lake.merged_versions):
+        write_files(local_table(spark, [], MERGED_VERSION), lake.merged_versions)
     return lake.curated.overwrite(mask_filers(rows, mask), distributed=True)
 
 
@@ -96,22 +127,29 @@ def append_batches(
     )
     writer = F.col("first_writer") + F.pmod("draw", "share")
     dealt = rows.repartitionById(max(n_writers, 1), writer)
+    mark_outdated(spark, lake)
     return lake.curated.append(dealt, distributed=True)
 
 
 def merge_batch(filings: DataFrame, tickers: DataFrame, lake: Lake, mask: Mask = mask_cik) -> int:
-    """Merge valid records into ``lake.current``, where each accession number's latest one wins.
+    """Merge valid records into the curated table, and quarantine the others with their reason.
 
-    Only the months that gain or lose a row are rewritten. Merging a batch again changes nothing,
-    and completes a merge that was cut short. Returns the number of rows written.
+    An accession number's latest record replaces its stored rows, unless a later one was merged
+    before. Only the months that gain or lose a row are rewritten. Merging a batch again changes
+    nothing, and completes a merge that was cut short. Returns the number of rows written.
     """
-    spark, table = filings.sparkSession, lake.current
-    incoming = latest_curated_rows(filings, tickers, mask)
+    spark, table = filings.sparkSession, lake.curated
+    incoming, _ = run_together(
+        spark,
+        lambda: _claim_versions(latest_curated_rows(filings, tickers, mask), lake),
+        lambda: set_aside(rejected_filings(filings), lake, "unmerged_records"),
+    )
     if not table.exists(spark):
+        mark_outdated(spark, lake)
         return table.overwrite(incoming)
 
     stored = table.read_stored(spark)
-    leaving, entering = _row_changes(stored, stage(incoming, "incoming"))
+    leaving, entering = _row_changes(stored, incoming)
     place = [*COMPANY_YEAR, *table.partition_keys]
     changed = checkpoint(leaving.select(place).union(entering.select(place)).distinct())
     touched = months_of(changed)
@@ -121,9 +159,7 @@ def merge_batch(filings: DataFrame, tickers: DataFrame, lake: Lake, mask: Mask =
 
     # Noted first, so that no stop can leave a changed group unknown to the next refresh.
     write_files(changed.select(*COMPANY_YEAR), lake.stale_groups, mode="append")
-    staying = stored.where(in_months(touched)).join(
-        leaving, ["accession_number", "record_id"], "left_anti"
-    )
+    staying = stored.where(in_months(touched)).join(entering, "accession_number", "left_anti")
     written = table.overwrite_partitions(staying.unionByName(entering))
     refilled = {(int(year), int(month)) for year, month in written}
     table.empty_partitions(spark, sorted(touched - refilled))
@@ -131,23 +167,39 @@ def merge_batch(filings: DataFrame, tickers: DataFrame, lake: Lake, mask: Mask =
     return written.total()
 
 
+def _claim_versions(latest: DataFrame, lake: Lake) -> DataFrame:
+    """The curated rows that no merged record is later than. Their records are noted as merged."""
+    version = F.struct(*FETCH_ORDER)
+    merged = read_if_present(latest.sparkSession, lake.merged_versions, MERGED_VERSION)
+    newest = merged.groupBy("accession_number").agg(F.max(version).alias("merged"))
+    claims = stage(
+        latest.join(newest, "accession_number", "left").where(
+            F.isnull("merged") | (F.col("merged") <= version)
+        ),
+        "incoming",
+    )
+    unnoted = claims.where(~version.eqNullSafe(F.col("merged")))
+    write_files(unnoted.select(*MERGED_VERSION.names), lake.merged_versions, mode="append")
+    return claims.select(*CURATED_COLUMNS)
+
+
 def _row_changes(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored rows that a newer one displaces, by key and place, and the incoming that are news.
+    """The places of the stored rows that go, and the incoming rows that are not stored just so.
 
-    A correction may move a filing to any month, so all months are searched, but only once and
-    without their wide columns.
+    A correction may move a filing to any month, so all months are searched, but only once, and
+    a hash stands for their wide columns.
     """
-    version = F.struct(*FETCH_ORDER)
-    offers = incoming.select("accession_number", version.alias("offered"))
+    content = F.xxhash64(*CURATED_COLUMNS).alias("content")
+    place = (*COMPANY_YEAR, *CURATED_PARTITION_KEYS)
+    offers = incoming.select("accession_number", content.alias("offered"))
     rivals = stage(
-        stored.join(offers, "accession_number").select(
-            "accession_number",
-            "record_id",
-            *COMPANY_YEAR,
-            *CURATED_PARTITION_KEYS,
-            (F.col("offered") > version).alias("is_displaced"),
-        ),
+        stored.select("accession_number", *place, content).join(offers, "accession_number"),
         "merge_rivals",
     )
-    entering = incoming.join(rivals.where("NOT is_displaced"), "accession_number", "left_anti")
-    return rivals.where("is_displaced"), entering
+    settled = (
+        rivals.groupBy("accession_number")
+        .agg(F.expr("count(*) = 1 AND every(content = offered)").alias("is_settled"))
+        .where("is_settled")
+    )
+    leaving, entering = (r.join(settled, "accession_number", "anti") for r in (rivals, incoming))
+    return leaving, stage(entering, "entering")

@@ -14,7 +14,7 @@ from docketlake.operators.ingest import ANNUAL_REPORTS, Selection
 from docketlake.schemas import FILING, FILING_COLUMNS
 from docketlake.sources.csv_files import read_csv, write_csv
 from docketlake.sources.writing import publish, write_files
-from docketlake.workspace import checkpoint
+from docketlake.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -44,10 +44,19 @@ def ingest_filings(
     """Replace ``lake.fetched_csv`` with the registered filers' selected, valid, distinct filings.
 
     Unreadable sources, invalid records and skipped duplicates go to the quarantine zone; none of
-    them stops the run. The JSON is parsed once for all four outputs.
+    them stops the run. The JSON is parsed once for all four outputs, and no copy of the clear ciks
+    is left outside the lake.
     """
-    sources = checkpoint(ingest.filer_sources(filers, submissions, history_pages, selection))
-    records = checkpoint(ingest.classify_records(ingest.fetched_records(sources, selection)))
+    with (
+        cached(ingest.filer_sources(filers, submissions, history_pages, selection)) as sources,
+        cached(ingest.classify_records(ingest.fetched_records(sources, selection))) as records,
+    ):
+        report = _store_outcomes(sources, records, lake)
+    logger.info("Ingested into %s: %s", lake.fetched_csv, report)
+    return report
+
+
+def _store_outcomes(sources: DataFrame, records: DataFrame, lake: Lake) -> IngestReport:
     saved, invalid, duplicates = (
         records.where(F.col("outcome") == outcome).drop("outcome")
         for outcome in ("saved", "invalid", "duplicate")
@@ -55,15 +64,13 @@ def ingest_filings(
     errors = ingest.source_errors(sources)
     quarantine = partial(lake.path, "quarantine")
     counts = run_together(
-        filers.sparkSession,
+        sources.sparkSession,
         lambda: write_csv(saved.select(*FILING_COLUMNS), lake.fetched_csv),
         lambda: write_files(invalid, quarantine("ingest_invalid")),
         lambda: write_files(duplicates.drop("reason"), quarantine("ingest_duplicates")),
         lambda: write_files(errors, quarantine("source_errors")),
     )
-    report = IngestReport(*counts)
-    logger.info("Ingested into %s: %s", lake.fetched_csv, report)
-    return report
+    return IngestReport(*counts)
 
 
 def read_ingested(spark: SparkSession, lake: Lake) -> DataFrame:

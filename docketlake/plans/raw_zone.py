@@ -4,13 +4,15 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docketlake.concurrency import run_together
 from docketlake.lake import Lake
 from docketlake.operators.curate import raw_rows, undated_rows
-from docketlake.schemas import FILING
+from docketlake.plans.quarantine import set_aside
+from docketlake.schemas import FILING, RAW_PARTITION_KEYS
 from docketlake.sources.csv_files import read_csv
-from docketlake.sources.writing import write_files
+from docketlake.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -34,15 +36,16 @@ def land_filings(filings: DataFrame, lake: Lake, replace_all: bool = False) -> L
     Each month that the records touch is replaced, not merged, so repeating a load changes
     nothing. Other months stay untouched unless ``replace_all`` is set.
     """
-    months, set_aside = run_together(
+    undated = undated_rows(filings).withColumn("reason", F.lit("No date"))
+    months, n_undated = run_together(
         filings.sparkSession,
         lambda: lake.raw.overwrite_partitions(raw_rows(filings), keep_others=not replace_all),
-        lambda: write_files(undated_rows(filings), lake.path("quarantine", "undated_filings")),
+        lambda: set_aside(undated, lake, "undated_filings"),
     )
-    report = LandingReport(dict(sorted(months.items())), set_aside)
+    report = LandingReport(dict(sorted(months.items())), n_undated)
     for (year, month), n_rows in report.rows_per_month.items():
         logger.info("Landed %d rows in %s-%s", n_rows, year, month)
-    logger.info("Landed %d rows and set aside %d without a date", report.landed, set_aside)
+    logger.info("Landed %d rows and set aside %d without a date", report.landed, n_undated)
     return report
 
 
@@ -51,3 +54,22 @@ def land_csv(
 ) -> LandingReport:
     """``land_filings`` for a header CSV of the seven filing columns."""
     return land_filings(read_csv(spark, csv_location, FILING), lake, replace_all)
+
+
+def store_files(files: DataFrame, lake: Lake) -> None:
+    """Add each non-empty ``content_text``, byte for byte, as a file in its raw month folder.
+
+    Spark ends every text with a separator, so a text's own last character serves as that. The
+    files get new names and are not registered; a crawl does that.
+    """
+    text = F.col("content_text")
+    cut = files.where(text != "").select(
+        F.substring(text, -1, 1).alias("ending"),
+        F.left(text, F.length(text) - 1).alias("body"),
+        *RAW_PARTITION_KEYS,
+    )
+    with cached(lake.raw.distribute(cut)) as texts:
+        for ending in {"\n", *(row[0] for row in texts.select("ending").distinct().collect())}:
+            bodies = texts.where(F.col("ending") == ending).drop("ending")
+            writer = bodies.write.mode("append").partitionBy(*RAW_PARTITION_KEYS)
+            writer.option("maxRecordsPerFile", 1).text(lake.raw.location, lineSep=ending)

@@ -10,13 +10,15 @@ from docketlake.concurrency import run_together
 from docketlake.lake import Lake
 from docketlake.operators import rollups
 from docketlake.sources import storage
-from docketlake.sources.catalog import Table
 from docketlake.sources.tables import read_if_present
 from docketlake.sources.writing import write_files
 from docketlake.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
+# Both rollups are whole, and differ from the curated table only in the groups noted as stale.
+_REFRESHABLE = "refreshable"
+
 
 @dataclass(frozen=True)
 class RefinementReport:
@@ -27,17 +29,15 @@ class RefinementReport:
     year_rows: int
 
 
-def refine(spark: SparkSession, lake: Lake, source: Table | None = None) -> RefinementReport:
-    """Rebuild both rollups with one scan of ``source``, by default the curated table."""
-    source = source or lake.curated
-    return _publish_rollups(rollups.filings_by_company_year(source.read(spark)), source, lake)
+def refine(spark: SparkSession, lake: Lake) -> RefinementReport:
+    """Rebuild both rollups with one scan of the curated table."""
+    return _publish_rollups(rollups.filings_by_company_year(lake.curated.read(spark)), lake)
 
 
-def _publish_rollups(company_years: DataFrame, source: Table, lake: Lake) -> RefinementReport:
-    """Replace both tables. Only while both are whole does a marker name the table they sum up."""
+def _publish_rollups(company_years: DataFrame, lake: Lake) -> RefinementReport:
     spark = company_years.sparkSession
     company_years = checkpoint(company_years)
-    storage.write_text(spark, _source_marker(lake), "")
+    mark_outdated(spark, lake)
     in_order = company_years.orderBy(*rollups.COMPANY_YEAR)
     counts = run_together(
         spark,
@@ -45,7 +45,7 @@ def _publish_rollups(company_years: DataFrame, source: Table, lake: Lake) -> Ref
         lambda: lake.by_company_year.overwrite(in_order),
         lambda: publish_year_rollup(company_years, lake),
     )
-    storage.write_text(spark, _source_marker(lake), source.name)
+    storage.write_text(spark, _marker(lake), _REFRESHABLE)
     report = RefinementReport(*counts)
     logger.info("Published the rollups in %s: %s", lake.path("refined"), report)
     return report
@@ -63,26 +63,29 @@ def read_year_rollup(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def refresh_rollups(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Bring the stored rollups in line with ``lake.current`` after any number of merges.
+    """Bring the stored rollups in line with the curated table after any number of merges.
 
     Only the groups that the merges touched are recounted, unless the rollups are absent,
-    incomplete or made from another table. Returns the company-years that changed.
+    incomplete or older than a full curation. Returns the company-years that changed.
     """
     table = lake.by_company_year
     stored = read_if_present(spark, table.location, table.schema)
     noted = read_if_present(spark, lake.stale_groups, stored.select(*rollups.COMPANY_YEAR).schema)
-    stale = noted if _sums_up(spark, lake) == lake.current.name else None
-    changes = checkpoint(rollups.rollup_changes(stored, lake.current.read_stored(spark), stale))
+    marker = _marker(lake)
+    state = storage.read_text(spark, marker) if storage.exists(spark, marker) else ""
+    stale = noted if state == _REFRESHABLE else None
+    changes = checkpoint(rollups.rollup_changes(stored, lake.curated.read_stored(spark), stale))
     if stale is None or not changes.isEmpty():
-        _publish_rollups(rollups.apply_rollup_changes(stored, changes), lake.current, lake)
+        _publish_rollups(rollups.apply_rollup_changes(stored, changes), lake)
     write_files(noted.limit(0), lake.stale_groups)
     return changes
 
 
-def _sums_up(spark: SparkSession, lake: Lake) -> str:
-    marker = _source_marker(lake)
-    return storage.read_text(spark, marker) if storage.exists(spark, marker) else ""
+def mark_outdated(spark: SparkSession, lake: Lake) -> None:
+    """Make the next refresh recount every group, ahead of a change that notes no stale ones."""
+    if storage.exists(spark, _marker(lake)):
+        storage.write_text(spark, _marker(lake), "")
 
 
-def _source_marker(lake: Lake) -> str:
-    return lake.path("control", "rollup_source.txt")
+def _marker(lake: Lake) -> str:
+    return lake.path("control", "rollup_state.txt")

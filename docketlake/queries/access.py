@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docketlake.concurrency import map_together
 from docketlake.lake import Lake
 from docketlake.models import access_habits
-from docketlake.operators import grants, requests
+from docketlake.operators import curate, grants, requests
 from docketlake.plans.role_sql import RoleSession
 from docketlake.queries.inputs import curated_filings, lake_with_curated_table, typed_filings
 from docketlake.schemas import CURATED_PARTITION_KEYS, INT, LONG, TEXT, schema_of
@@ -40,8 +40,12 @@ def director_view(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def director_preview(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
-    """Any ``n`` rows of the director's view."""
-    return director_view(spark, tables).limit(n)
+    """Any ``n`` rows of the director's view. Reading stops as soon as they are found."""
+    filings, tickers = read_tables(spark, tables, "filings", "tickers")
+    first = filings.where(curate.drop_reason().isNull()).take(n)
+    names = tickers.where(tickers["company"].isin([row["company"] for row in first]))
+    curated = curate.curated_rows(local_table(spark, first, filings.schema), names)
+    return grants.DIRECTOR_GRANT.view(curated, CURATED_PARTITION_KEYS)
 
 
 def analyst_view(spark: SparkSession, tables: str) -> DataFrame:
@@ -102,6 +106,11 @@ def partition_scan_savings(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def unusual_access(spark: SparkSession, tables: str) -> DataFrame:
-    """Recent requests that depart from their principal's usual tables, columns or hours."""
-    inputs = read_tables(spark, tables, "query_requests", "grant_events")
-    return access_habits.unusual_requests(*inputs)
+    """The requests that depart from their principal's earlier tables, columns or hours."""
+    return access_habits.unusual_requests(*read_tables(spark, tables, *_REQUESTS_AND_GRANTS))
+
+
+def unusual_desk_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """The same for the log of the desks, whose settled habits allow a wider net."""
+    inputs = read_tables(spark, tables, "desk_requests", "grant_events", "catalog_columns")
+    return access_habits.unusual_requests(*inputs, max_probability=0.03)

@@ -3,24 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from docketlake.operators import annual_reports, rollups, senders, summaries
-from docketlake.queries.inputs import curated_filings, new_lake, typed_filings
+from docketlake.queries.inputs import curated_filings, filings_and_tickers, new_lake, typed_filings
 from docketlake.sources.tables import read_table
 from docketlake.sources.writing import publish
 
 
 def lake_summary(spark: SparkSession, tables: str) -> DataFrame:
     """The number of curated filings and companies, and the range of filing dates."""
-    return rollups.lake_summary(curated_filings(spark, tables))
+    return rollups.lake_summary(*filings_and_tickers(spark, tables))
 
 
 def company_year_form_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Filings and distinct form types per company and calendar year, newest year first."""
-    return rollups.company_year_form_counts(curated_filings(spark, tables))
+    return rollups.company_year_form_counts(*filings_and_tickers(spark, tables))
 
 
 def top_filers_by_year(spark: SparkSession, tables: str) -> DataFrame:
     """The ten most active companies of each year."""
-    return rollups.top_filers_by_year(curated_filings(spark, tables))
+    return rollups.top_filers_by_year(*filings_and_tickers(spark, tables))
 
 
 def monthly_filing_trend(spark: SparkSession, tables: str) -> DataFrame:
@@ -30,7 +30,7 @@ def monthly_filing_trend(spark: SparkSession, tables: str) -> DataFrame:
 
 def form_year_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Filings and filers by year and form, with subtotals and a grand total."""
-    return rollups.form_year_totals(curated_filings(spark, tables))
+    return rollups.form_year_totals(*filings_and_tickers(spark, tables))
 
 
 def latest_annual_reports(spark: SparkSession, tables: str) -> DataFrame:

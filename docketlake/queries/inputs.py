@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from docketlake.lake import Lake
+from docketlake.operators.crawl import of_raw_data_files
 from docketlake.operators.curate import curated_rows, typed_rows
-from docketlake.plans.curated_zone import replace_curated
+from docketlake.plans.crawler import crawl_raw_table
+from docketlake.plans.curated_zone import curate, replace_curated
+from docketlake.plans.raw_zone import store_files
 from docketlake.schemas import INPUT_TABLES
 from docketlake.sources.catalog import Table
 from docketlake.sources.tables import read_table, read_tables, table_location
@@ -29,6 +32,11 @@ def typed_filings(spark: SparkSession, tables: str) -> DataFrame:
     return typed_rows(read_table(spark, tables, "filings"))
 
 
+def filings_and_tickers(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """``typed_filings`` and the tickers, for reports that count by name before looking it up."""
+    return typed_filings(spark, tables), read_table(spark, tables, "tickers")
+
+
 def filings_as_raw_table(lake: Lake, tables: str) -> Table:
     """The input table ``filings``, where it lies, under the name of the lake's raw table."""
     location = table_location(tables, "filings")
@@ -40,3 +48,19 @@ def lake_with_curated_table(spark: SparkSession, tables: str) -> Lake:
     lake = new_lake(spark)
     replace_curated(*read_tables(spark, tables, "filings", "tickers"), lake)
     return lake
+
+
+def lake_with_raw_files(spark: SparkSession, tables: str) -> Lake:
+    """A new lake whose raw zone holds the inventory's live raw data files, not yet registered."""
+    lake = new_lake(spark)
+    objects = read_table(spark, tables, "lake_objects")
+    store_files(of_raw_data_files(objects, lambda files: files), lake)
+    return lake
+
+
+def lake_curated_from_raw_files(spark: SparkSession, tables: str) -> Lake:
+    """``lake_with_raw_files`` after a crawl and a curation."""
+    lake = lake_with_raw_files(spark, tables)
+    crawl_raw_table(spark, lake)
+    curate(spark, read_table(spark, tables, "tickers"), lake)
+    return lake

@@ -53,6 +53,12 @@ def scan_builtin_sensitive_types(spark: SparkSession, tables: str) -> DataFrame:
     return scanning.sensitive_data_results(read_table(spark, tables, "lake_objects"))
 
 
+def scan_uploaded_objects(spark: SparkSession, tables: str) -> DataFrame:
+    """The live files put into the lake by hand that hold financial, personal or secret values."""
+    results = scanning.sensitive_data_results(read_table(spark, tables, "uploaded_objects"))
+    return results.where("is_sensitive").drop("is_sensitive")
+
+
 def audit_identifier_exposure(spark: SparkSession, tables: str) -> DataFrame:
     """Each text column of the three zones, and whether it holds identifiers that it should not."""
     curated = curated_filings(spark, tables)

@@ -2,15 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketlake.operators import crawl, objects
+from docketlake.operators import crawl, objects, quality
 from docketlake.plans import crawler
-from docketlake.queries.inputs import new_lake
-from docketlake.sources.tables import read_table, read_tables
+from docketlake.queries.inputs import lake_with_raw_files, new_lake
+from docketlake.schemas import FLAG, INT, TEXT, schema_of
+from docketlake.sources.tables import local_table, read_table, read_tables
+
+_REGISTERED = schema_of(position=INT, column_name=TEXT, is_partition_key=FLAG, data_type=TEXT)
 
 
 def crawl_raw_schema(spark: SparkSession, tables: str) -> DataFrame:
     """Discover and register the raw table, and return its columns and partition keys."""
-    return crawler.crawl_raw_table(read_table(spark, tables, "lake_objects"), new_lake(spark))
+    inventory = read_table(spark, tables, "lake_objects")
+    return crawler.crawl_raw_table(spark, new_lake(spark), inventory)
 
 
 def read_raw_objects(spark: SparkSession, tables: str) -> DataFrame:
@@ -20,14 +24,30 @@ def read_raw_objects(spark: SparkSession, tables: str) -> DataFrame:
 
 def misfiled_raw_records(spark: SparkSession, tables: str) -> DataFrame:
     """The raw records that lie in another month's folder than their filing date calls for."""
-    files = crawl.raw_data_files(read_table(spark, tables, "lake_objects"))
-    return crawl.misfiled_records(crawl.filing_records(crawl.csv_rows(files)))
+    return crawl.of_raw_data_files(
+        read_table(spark, tables, "lake_objects"),
+        lambda files: crawl.misfiled_records(crawl.filing_records(crawl.csv_rows(files))),
+    )
 
 
 def refresh_catalog_schema(spark: SparkSession, tables: str) -> DataFrame:
     """Update the catalog from a new crawl, and return how each raw column changed."""
-    inputs = read_tables(spark, tables, "lake_objects", "catalog_columns")
-    return crawler.refresh_catalog(*inputs, new_lake(spark))
+    inventory, catalog = read_tables(spark, tables, "lake_objects", "catalog_columns")
+    return crawler.refresh_catalog(catalog, new_lake(spark), inventory)
+
+
+def evolve_raw_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Crawl raw files that are registered with stale columns, and profile the updated table."""
+    lake, catalog = lake_with_raw_files(spark, tables), read_table(spark, tables, "catalog_columns")
+    crawler.register_catalog_entry(catalog, lake)
+    crawler.refresh_catalog(catalog, lake)
+    columns = ((at, *column) for at, column in enumerate(lake.raw.registered_columns(spark)))
+    return (
+        local_table(spark, columns, _REGISTERED)
+        .join(quality.profile_values(lake.raw.read(spark)), "position", "left")
+        .fillna(0, ["n_values", "n_distinct"])
+        .drop("position")
+    )
 
 
 def discover_partitions(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,23 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlake.operators import rollups
+from docketlake.operators.grants import STANDING_GRANTS
+from docketlake.operators.joins import equal_or_both_null
 from docketlake.operators.quality import split_last_batch
 from docketlake.plans import build, compaction, curated_zone, raw_zone, refined_zone
+from docketlake.plans.role_sql import RoleSession
 from docketlake.queries.inputs import (
     JSON_SOURCES,
-    curated_filings,
+    filings_and_tickers,
     filings_as_raw_table,
+    lake_curated_from_raw_files,
     lake_with_curated_table,
     new_lake,
 )
-from docketlake.schemas import (
-    CURATED_COLUMNS,
-    FILING_COLUMNS,
-    LONG,
-    RAW_PARTITION_KEYS,
-    TEXT,
-    schema_of,
-)
+from docketlake.schemas import FILING_COLUMNS, LONG, RAW_PARTITION_KEYS, TEXT, schema_of
 from docketlake.sources.catalog import Table
 from docketlake.sources.csv_files import write_csv
 from docketlake.sources.tables import local_table, read_table, read_tables
@@ -52,6 +49,11 @@ def raw_to_curated(spark: SparkSession, tables: str) -> DataFrame:
     return lake.curated.read_stored(spark)
 
 
+def curate_crawled_raw(spark: SparkSession, tables: str) -> DataFrame:
+    """Store and crawl the drifted raw files, and return the table curated from them."""
+    return lake_curated_from_raw_files(spark, tables).curated.read_stored(spark)
+
+
 def curated_to_refined(spark: SparkSession, tables: str) -> DataFrame:
     """Publish both rollups from the stored curated table, and return the company-year one."""
     lake = lake_with_curated_table(spark, tables)
@@ -62,7 +64,7 @@ def curated_to_refined(spark: SparkSession, tables: str) -> DataFrame:
 def refined_filings_by_year(spark: SparkSession, tables: str) -> DataFrame:
     """Publish the yearly rollup of filings and filers, and return it in year order."""
     lake = new_lake(spark)
-    company_years = rollups.filings_by_company_year(curated_filings(spark, tables))
+    company_years = rollups.filings_by_company_year(*filings_and_tickers(spark, tables))
     refined_zone.publish_year_rollup(company_years, lake)
     return refined_zone.read_year_rollup(spark, lake)
 
@@ -74,6 +76,32 @@ def build_lake(spark: SparkSession, tables: str) -> DataFrame:
     return local_table(spark, counts.items(), schema_of(stage=TEXT, n_rows=LONG))
 
 
+def update_built_lake(spark: SparkSession, tables: str) -> DataFrame:
+    """Merge the latest fetch run into a built lake; return its rollups and the analyst's counts."""
+    lake = new_lake(spark)
+    sources = build.Sources(*read_tables(spark, tables, *JSON_SOURCES, "tickers"))
+    build.build_lake(sources, lake)
+    _, latest = split_last_batch(read_table(spark, tables, "filings"))
+    curated_zone.merge_batch(latest, sources.tickers, lake)
+    refined_zone.refresh_rollups(spark, lake)
+
+    groups, years = lake.by_company_year.read(spark), lake.by_year.read(spark)
+    seen = RoleSession(spark, lake, STANDING_GRANTS["analyst"]).sql(
+        "SELECT company_standardised, filing_year, count(*) AS n FROM curated_filings GROUP BY ALL"
+    )
+    # Years have four digits, which bounds the broadcast.
+    return (
+        groups.join(F.broadcast(years), equal_or_both_null(groups, years, ["filing_year"]), "left")
+        .join(seen, equal_or_both_null(groups, seen, rollups.COMPANY_YEAR), "left")
+        .select(
+            groups["*"],
+            years["total_filings"].alias("year_filings"),
+            years["unique_filers"].alias("year_filers"),
+            F.zeroifnull("n").alias("analyst_filings"),
+        )
+    )
+
+
 def curated_month_slice(
     spark: SparkSession, tables: str, year: int = 2025, month: int = 2
 ) -> DataFrame:
@@ -88,7 +116,7 @@ def upsert_curated(spark: SparkSession, tables: str) -> DataFrame:
     filings, tickers = read_tables(spark, tables, "filings", "tickers")
     for batch in split_last_batch(filings):
         curated_zone.merge_batch(batch, tickers, lake)
-    return lake.current.read_stored(spark).select(*CURATED_COLUMNS)
+    return lake.curated.read_stored(spark)
 
 
 def refresh_refined_rollup(spark: SparkSession, tables: str) -> DataFrame:
@@ -97,7 +125,7 @@ def refresh_refined_rollup(spark: SparkSession, tables: str) -> DataFrame:
     filings, tickers = read_tables(spark, tables, "filings", "tickers")
     earlier, latest = split_last_batch(filings)
     curated_zone.merge_batch(earlier, tickers, lake)
-    refined_zone.refine(spark, lake, lake.current)
+    refined_zone.refine(spark, lake)
     curated_zone.merge_batch(latest, tickers, lake)
     return refined_zone.refresh_rollups(spark, lake)
 

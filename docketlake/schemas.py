@@ -63,10 +63,12 @@ CURATED = schema_of(
 )
 CURATED_COLUMNS = tuple(CURATED.names)
 CURATED_PARTITION_KEYS = ("year", "month")
+COMPANY = "company_standardised"
 
 # Orders the records of all fetch runs, earliest first.
 FETCH_ORDER = ("fetched_at", "record_id")
-VERSIONED_CURATED = schema_of(schema_of(fetched_at=TIME, record_id=LONG), CURATED)
+MERGED_VERSION = schema_of(accession_number=TEXT, fetched_at=TIME, record_id=LONG)
+STREAMED_CURATED = schema_of(schema_of(record_id=LONG), CURATED, micro_batch=LONG)
 
 COMPANY_YEAR_ROLLUP = schema_of(
     company_standardised=TEXT,
@@ -132,3 +134,5 @@ INPUT_TABLES = {
         is_partition_key=FLAG,
     ),
 }
+INPUT_TABLES["uploaded_objects"] = INPUT_TABLES["lake_objects"]
+INPUT_TABLES["desk_requests"] = INPUT_TABLES["query_requests"]

@@ -3,11 +3,13 @@
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructField, StructType, TimestampType
 
+from docketlake.functions.text import sql_literal
 from docketlake.schemas import LONG, TEXT, schema_of
 from docketlake.sizing import fits_broadcast, shuffle_partitions
 from docketlake.sources import storage
@@ -18,6 +20,8 @@ from docketlake.sources.writing import PartitionCounts, counted, counted_per_par
 _FILE_STATUS = schema_of(
     path=TEXT, modificationTime=TimestampType(), length=LONG, content=BinaryType()
 )
+_FORMAT_OPTIONS = {"csv": CSV_OPTIONS, "text": {"wholetext": "true"}}
+_PARTITIONS_PER_STATEMENT = 500
 
 
 def quoted(name: str) -> str:
@@ -25,10 +29,6 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _literal(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _columns(fields: Iterable[StructField]) -> str:
     columns = (f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
     return f"({', '.join(columns)})"
@@ -45,7 +45,7 @@ class Database:
         """Create the database unless it exists."""
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} "
-            f"LOCATION {_literal(storage.qualified(spark, self.location))}"
+            f"LOCATION {sql_literal(storage.qualified(spark, self.location))}"
         )
 
 
@@ -72,7 +72,12 @@ class Table:
 
     @property
     def _options(self) -> Mapping[str, str]:
-        return CSV_OPTIONS if self.file_format == "csv" else {}
+        return _FORMAT_OPTIONS.get(self.file_format, {})
+
+    @property
+    def _files_table(self) -> "Table":
+        """The catalog entry that holds the location and the partitions."""
+        return self
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether the table has ever been written."""
@@ -114,6 +119,7 @@ class Table:
         """Replace the whole table."""
         rows, n_rows = counted(self._prepared(rows, distributed))
         self._save(rows, "overwrite", partitionOverwriteMode="STATIC")
+        self.register(rows.sparkSession)
         return n_rows()
 
     def overwrite_partitions(
@@ -126,12 +132,18 @@ class Table:
         """
         rows, counts = counted_per_partition(self._prepared(rows, distributed), self.partition_keys)
         self._save(rows, "overwrite", partitionOverwriteMode="DYNAMIC" if keep_others else "STATIC")
-        return counts()
+        spark, written = rows.sparkSession, counts()
+        if keep_others and spark.catalog.tableExists(self.full_name):
+            self.add_partitions(spark, sorted(written))
+        else:
+            self.register(spark)
+        return written
 
     def append(self, rows: DataFrame, distributed: bool = False) -> int:
         """Add ``rows`` in files of their own."""
         rows, n_rows = counted(self._prepared(rows, distributed))
         self._save(rows, "append")
+        self.register(rows.sparkSession)
         return n_rows()
 
     def empty_partitions(self, spark: SparkSession, partitions: Sequence[Sequence[int]]) -> None:
@@ -145,7 +157,7 @@ class Table:
         """Make the catalog list the table and exactly the partitions found in storage."""
         self.create(spark)
         if self.partition_keys:
-            spark.sql(f"REPAIR TABLE {self.full_name} SYNC PARTITIONS")
+            spark.sql(f"REPAIR TABLE {self._files_table.full_name} SYNC PARTITIONS")
         else:
             spark.catalog.refreshTable(self.full_name)
 
@@ -157,11 +169,11 @@ class Table:
         self.database.create(spark)
         clauses = ["CREATE TABLE", self.full_name, _columns(self.schema), "USING", self.file_format]
         if self._options:
-            options = (f"{key} {_literal(value)}" for key, value in self._options.items())
+            options = (f"{key} {sql_literal(value)}" for key, value in self._options.items())
             clauses.append(f"OPTIONS ({', '.join(options)})")
         if self.partition_keys:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, self.partition_keys))})")
-        clauses.append(f"LOCATION {_literal(storage.qualified(spark, self.location))}")
+        clauses.append(f"LOCATION {sql_literal(storage.qualified(spark, self.location))}")
         spark.sql(" ".join(clauses))
 
     def add_missing_columns(self, spark: SparkSession) -> None:
@@ -172,13 +184,17 @@ class Table:
             spark.sql(f"ALTER TABLE {self.full_name} ADD COLUMNS {_columns(missing)}")
 
     def add_partitions(self, spark: SparkSession, partitions: Sequence[Sequence[Any]]) -> None:
-        """Register partitions that are known from an inventory, without listing storage."""
-        clauses = " ".join(map(self._partition_clause, partitions))
-        spark.sql(f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS {clauses}")
+        """Register partitions that are known to exist, without listing the others in storage."""
+        self._check_registered_location(spark)
+        name = self._files_table.full_name
+        for some in batched(partitions, _PARTITIONS_PER_STATEMENT):
+            clauses = " ".join(map(self._partition_clause, some))
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
+        spark.catalog.refreshTable(name)
 
     def _partition_clause(self, values: Sequence[Any]) -> str:
         pairs = zip(self.partition_keys, values, strict=True)
-        keys = (f"{quoted(key)} = {_literal(str(value))}" for key, value in pairs)
+        keys = (f"{quoted(key)} = {sql_literal(str(value))}" for key, value in pairs)
         return f"PARTITION ({', '.join(keys)})"
 
     def _prepared(self, rows: DataFrame, distributed: bool) -> DataFrame:
@@ -188,10 +204,10 @@ class Table:
     def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
         keys = list(self.partition_keys) or None
         rows.write.save(self.location, self.file_format, mode, keys, **self._options, **options)
-        self.register(rows.sparkSession)
 
     def _check_registered_location(self, spark: SparkSession) -> None:
-        description = spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name} AS JSON").first()[0]
+        name = self._files_table.full_name
+        description = spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0]
         registered = storage.qualified(spark, json.loads(description)["location"])
         if registered != storage.qualified(spark, self.location):
             raise ValueError(f"{self.full_name} is registered at {registered}, not {self.location}")

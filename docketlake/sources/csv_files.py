@@ -3,9 +3,12 @@
 The one loss is the format's own: it cannot tell empty text from null, and both read as null.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from docketlake.sources import storage
 from docketlake.sources.writing import write_files
 
 CSV_OPTIONS = {
@@ -17,8 +20,9 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     # Cells may hold line breaks, so one task must read each file whole. This bounds that task.
-    "maxRecordsPerFile": "1000000",
+    "maxRecordsPerFile": "200000",
 }
+_HEADER_BYTES = 64 * 1024
 
 
 def write_csv(rows: DataFrame, location: str, mode: str = "overwrite") -> int:
@@ -29,5 +33,15 @@ def write_csv(rows: DataFrame, location: str, mode: str = "overwrite") -> int:
 
 
 def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Read a file or folder. A header that disagrees with ``schema`` is an error."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS, enforceSchema="false").csv(location)
+    """Read a file or folder. A header that disagrees with ``schema`` is an error.
+
+    Left to detect line ends, the parser also rewrites those inside quoted cells. So it is told
+    those of the first file, and a file with others fails the check of its header.
+    """
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS, enforceSchema="false")
+    rows = reader.csv(location, lineSep="\n")
+    for path in rows.inputFiles()[:1]:
+        header = storage.read_bytes(spark, unquote(path), _HEADER_BYTES).partition(b"\n")[0]
+        if header.endswith(b"\r"):
+            return reader.csv(location, lineSep="\r\n")
+    return rows

@@ -1,40 +1,73 @@
 """Files in storage, listed as rows of the ``lake_objects`` table.
 
-Where the object store exports no inventory of its own, this feeds the crawler, the scanners and
-the storage audits. A listing sees only each file's current version.
+Where the object store exports no inventory of its own, this feeds the scanners and the storage
+audits. A listing sees only each file's current version.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketlake.functions.paths import extension
+from docketlake.functions.paths import COMPRESSED_EXTENSIONS, extension
+from docketlake.schemas import LONG, TEXT, schema_of
 from docketlake.sources import storage
+from docketlake.sources.tables import local_table
+
+BINARY_EXTENSIONS = ("parquet", "orc", "avro", "zip", "pdf", "xlsx", "docx", "xz", "lz4", "snappy")
 
-BINARY_EXTENSIONS = ("parquet", "orc", "avro", "gz", "zip", "zst", "pdf")
+_LISTING = schema_of(path=TEXT, modified_millis=LONG, length=LONG)
 
 
 def list_objects(spark: SparkSession, zone: str, location: str) -> DataFrame:
-    """One row per file under ``location``, with paths relative to it.
+    """One row per file under ``location``, hidden ones too, with paths relative to it.
 
     The version id is a hash of zone, path, time and size, so a rewritten file counts as a new
-    version. Content is read only for text files, and only if the consumer selects it.
+    version. Compressed text is unpacked. A file that is binary or cannot be read has no content
+    and is marked in the extra column ``is_unreadable``.
     """
     prefix = storage.qualified(spark, location).rstrip("/") + "/"
-    files = (
+    visible = (
         spark.read.format("binaryFile")
         .load(location, recursiveFileLookup=True)
-        .withColumn("object_path", F.substr("path", F.lit(len(prefix) + 1)))
+        .select("path", F.unix_millis("modificationTime"), "length", "content")
+        .toDF(*_LISTING.names, "content")
     )
-    description = [
-        F.xxhash64(F.lit(zone), "object_path", "modificationTime", "length").alias("version_id"),
+    hidden = local_table(spark, storage.hidden_files(spark, location), _LISTING)
+    is_binary = extension(F.lower("path")).isin(*BINARY_EXTENSIONS)
+    is_compressed = extension(F.col("path")).isin(*COMPRESSED_EXTENSIONS)
+    awkward = visible.drop("content").where(is_binary | is_compressed).unionByName(hidden)
+    parts = (
+        visible.where(~is_binary & ~is_compressed),
+        awkward.where(~is_binary).withColumn("content", _fetched(F.col("path"))),
+        awkward.where(is_binary).withColumn("content", F.lit(None).cast("binary")),
+    )
+    object_path = F.substr("path", F.lit(len(prefix) + 1))
+    modified_at = F.timestamp_millis("modified_millis")
+    return reduce(DataFrame.unionByName, parts).select(
+        F.xxhash64(F.lit(zone), object_path, modified_at, "length").alias("version_id"),
         F.lit(zone).alias("lake_zone"),
-        "object_path",
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        object_path.alias("object_path"),
+        modified_at.cast("timestamp_ntz").alias("modified_at"),
         F.col("length").alias("size_bytes"),
         F.lit(False).alias("is_delete_marker"),
-    ]
-    is_binary = extension(F.col("object_path")).isin(*BINARY_EXTENSIONS)
-    text = F.make_valid_utf8(F.col("content").cast("string")).alias("content_text")
-    return files.where(~is_binary).select(*description, text).unionByName(
-        files.where(is_binary).select(*description), allowMissingColumns=True
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content_text"),
+        F.isnull("content").alias("is_unreadable"),
     )
+
+
+def _fetched(path: Column) -> Column:
+    """The unpacked bytes of a file that Spark's readers would skip; null if it cannot be read."""
+
+    def read(location: str) -> bytes | None:
+        try:
+            file_system, inner_path = FileSystem.from_uri(quote(location, safe="/:@"))
+            with file_system.open_input_stream(inner_path, compression="detect") as stream:
+                return stream.read()
+        except (OSError, pa.ArrowException):
+            return None
+
+    return F.udf(read, "binary", useArrow=False).asNondeterministic()(path)

@@ -7,6 +7,7 @@ rewrites its own folder, which makes the sink idempotent. Now and then all rows
 a snapshot, so that a read never merges more than a fixed number of folders.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from docketlake.schemas import LONG, schema_of
 from docketlake.sources import storage
 from docketlake.sources.tables import local_table
 
+logger = logging.getLogger(__name__)
+
 _CHANGES = "changes"
 _SNAPSHOTS = "snapshots"
 _COMPLETE = "_COMPLETE"
@@ -48,6 +51,8 @@ class KeyedTable:
         self._store(self.combine(rows, self.key) if self.combine else rows, _CHANGES, batch_id)
         if len(self._live_folders(spark)) > self.batches_per_snapshot:
             self._store(self.read(spark), _SNAPSHOTS, batch_id)
+            n_folders = len(self.superseded_folders(spark))
+            logger.info("%d folders of %s may now be expired", n_folders, self.location)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row of every key."""

@@ -1,5 +1,6 @@
 """Metadata operations on any file system that Spark can reach. Nothing here deletes."""
 
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -36,6 +37,23 @@ def child_names(spark: SparkSession, location: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def hidden_files(spark: SparkSession, location: str) -> set[tuple[str, int, int]]:
+    """Path, time in milliseconds and size of the files under a folder that Spark's readers skip.
+
+    Those are the files with '_' or '.' at the start of their own or a folder's name.
+    """
+    pattern, found = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location.rstrip("/")), set()
+    file_system, _ = _resolve(spark, location)
+    while file_system.globStatus(_resolve(spark, pattern)[1]):
+        for hidden in file_system.globStatus(_resolve(spark, f"{pattern}/[_.]*")[1]):
+            files = file_system.listFiles(hidden.getPath(), True)
+            while files.hasNext():
+                file = files.next()
+                found.add((file.getPath().toString(), file.getModificationTime(), file.getLen()))
+        pattern += "/*"
+    return found
+
+
 def partition_keys(spark: SparkSession, location: str) -> tuple[str, ...]:
     """The keys of the nested KEY=VALUE folders at a location, outermost first."""
     folder = next((name for name in child_names(spark, location) if "=" in name), None)
@@ -46,10 +64,18 @@ def partition_keys(spark: SparkSession, location: str) -> tuple[str, ...]:
 
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
+    return read_bytes(spark, location).decode()
+
+
+def read_bytes(spark: SparkSession, location: str, limit: int = 2**31 - 1) -> bytes:
+    """The content of a small file, or the first ``limit`` bytes of any, unpacked if need be."""
     file_system, path = _resolve(spark, location)
-    stream = file_system.open(path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+    stream, codec = file_system.open(path), codecs.getCodec(path)
+    if codec is not None:
+        stream = codec.createInputStream(stream)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readNBytes(limit))
     finally:
         stream.close()
 

@@ -9,14 +9,17 @@ from docketlake.functions import validation
 from docketlake.functions.dates import lenient_date
 from docketlake.lake import Lake
 from docketlake.operators import quality, rollups
-from docketlake.operators.curate import curated_rows, mask_filers, standardise_companies, typed_rows
+from docketlake.operators.curate import mask_filers, standardise_companies, typed_rows
+from docketlake.operators.joins import rows_for_batch
 from docketlake.operators.ordering import last_per_key
 from docketlake.schemas import DATE, FETCH_ORDER, LONG, TEXT, TIME, schema_of
+from docketlake.sizing import fits_broadcast
 from docketlake.sources.keyed_table import KeyedTable
+from docketlake.sources.tables import read_if_present
 from docketlake.streaming.runner import Streams
+from docketlake.workspace import cached
 
 _LANDED = schema_of(schemas.INPUT_TABLES["filings"], fetch_date=DATE)
-_CURATED_RECORDS = schema_of(schema_of(record_id=LONG), schemas.CURATED)
 _LATEST_FILINGS = schema_of(
     accession_number=TEXT,
     record_id=LONG,
@@ -29,9 +32,6 @@ _LATEST_FILINGS = schema_of(
 )
 _FETCH_QUALITY = schema_of(hour_start=TIME, n_rows=LONG, n_invalid=LONG)
 
-# A writing task gets a month's records in blocks of about a million consecutive ids.
-_ID_BLOCK_BITS = 20
-
 
 def start_landing(filings: DataFrame, streams: Streams) -> list[StreamingQuery]:
     """Append every record unchanged, by fetch date, before any check or deduplication."""
@@ -51,23 +51,31 @@ def _landing(lake: Lake) -> str:
 def start_curation(
     filings: DataFrame, tickers: DataFrame, streams: Streams
 ) -> list[StreamingQuery]:
-    """Append curated, masked rows by year and month, each ``record_id`` once."""
-    keys = schemas.CURATED_PARTITION_KEYS
+    """Add curated, masked rows to ``lake.streamed``, each ``record_id`` once.
+
+    A micro-batch has its own folder in each month, which a replay replaces.
+    """
+    table = streams.lake.streamed
+
+    def store(records: DataFrame, batch_id: int) -> None:
+        with cached(typed_rows(records)) as typed:
+            named = standardise_companies(typed, _tickers_for(typed, tickers))
+            by_month = table.distribute(named.withColumn("micro_batch", F.lit(batch_id).cast(LONG)))
+            table.overwrite_partitions(mask_filers(by_month, streams.mask), distributed=True)
+
     records = filings.select("record_id", *schemas.FILING_COLUMNS).dropDuplicates(["record_id"])
-    by_month = standardise_companies(typed_rows(records), tickers).repartition(
-        *keys, F.shiftright("record_id", _ID_BLOCK_BITS)
-    )
-    rows = mask_filers(by_month).select(*_CURATED_RECORDS.names)
-    return [streams.append("curation", rows, _curated_records(streams.lake), keys)]
+    return [streams.for_each_batch("curation", records, store, "append")]
 
 
 def read_curated_records(spark: SparkSession, lake: Lake) -> DataFrame:
     """The rows that ``start_curation`` has stored."""
-    return spark.read.schema(_CURATED_RECORDS).parquet(_curated_records(lake))
+    return read_if_present(spark, lake.streamed.location, lake.streamed.schema).drop("micro_batch")
 
 
-def _curated_records(lake: Lake) -> str:
-    return lake.path("curated", "streamed_filings")
+def _tickers_for(batch: DataFrame, tickers: DataFrame) -> DataFrame:
+    if fits_broadcast(tickers):
+        return tickers
+    return rows_for_batch(tickers, F.col("company"), batch.select("company"))
 
 
 def start_latest_filings(filings: DataFrame, streams: Streams) -> list[StreamingQuery]:
@@ -106,9 +114,18 @@ def _latest_with_total(records: DataFrame, key: tuple[str, ...]) -> DataFrame:
 
 
 def start_rollup(filings: DataFrame, tickers: DataFrame, streams: Streams) -> list[StreamingQuery]:
-    """Keep the company-year rollup current. A micro-batch stores only the groups it changes."""
-    rollup = rollups.filings_by_company_year(curated_rows(filings, tickers))
-    return [streams.for_each_batch("rollup", rollup, _rollup(streams.lake).upsert)]
+    """Keep the company-year rollup current.
+
+    A micro-batch stores its own counts and dates, which the table combines, so there is no state.
+    """
+
+    def store(records: DataFrame, batch_id: int) -> None:
+        needed = _tickers_for(records, tickers)
+        tallies = rollups.filings_by_company_year(typed_rows(records), needed)
+        _rollup(streams.lake).upsert(tallies, batch_id)
+
+    records = filings.select("company", "filing_date", "filing_year")
+    return [streams.for_each_batch("rollup", records, store, "append")]
 
 
 def read_rollup(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -118,7 +135,8 @@ def read_rollup(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def _rollup(lake: Lake) -> KeyedTable:
     location = lake.path("refined", "live_filings_by_company_year")
-    return KeyedTable(location, schemas.COMPANY_YEAR_ROLLUP, rollups.COMPANY_YEAR)
+    schema = schemas.COMPANY_YEAR_ROLLUP
+    return KeyedTable(location, schema, rollups.COMPANY_YEAR, rollups.combine_tallies)
 
 
 def start_fetch_quality(filings: DataFrame, streams: Streams) -> list[StreamingQuery]:

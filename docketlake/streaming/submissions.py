@@ -11,10 +11,12 @@ from docketlake.functions.identifiers import document_name
 from docketlake.lake import Lake
 from docketlake.operators import ingest, quality
 from docketlake.operators.ingest import ANNUAL_REPORTS, SOURCE_ORDER, Selection
+from docketlake.operators.joins import rows_for_batch
 from docketlake.operators.ordering import first_per_key
 from docketlake.schemas import FILING, FILING_COLUMNS, INT, LONG, schema_of
 from docketlake.sources.keyed_table import KeyedTable
 from docketlake.streaming.runner import Streams
+from docketlake.workspace import cached
 
 _SAVED = schema_of(FILING, company_ord=LONG, page_ord=INT, pos=INT)
 
@@ -39,8 +41,10 @@ def start_ingest(
             folder = lake.path("quarantine", name, f"micro_batch={batch_id}")
             rows.write.mode("overwrite").parquet(folder)
 
-        sources = _sources_of(documents, filers, history_pages, selection).persist()
-        try:
+        with (
+            cached(_listed_sources(documents, filers, selection)) as listed,
+            cached(_with_pages(listed, history_pages, selection)) as sources,
+        ):
             fetched = ingest.fetched_records(sources, selection)
             run_together(
                 sources.sparkSession,
@@ -48,20 +52,19 @@ def start_ingest(
                 lambda: set_aside(quality.rejected_filings(fetched), "streamed_ingest_invalid"),
                 lambda: set_aside(ingest.source_errors(sources), "streamed_source_errors"),
             )
-        finally:
-            sources.unpersist()
 
     return [streams.for_each_batch("ingest", submissions, store, "append")]
 
 
-def _sources_of(
-    documents: DataFrame, filers: DataFrame, history_pages: DataFrame, selection: Selection
-) -> DataFrame:
-    """The sources of the filers whose ``documents`` arrived. No other page is parsed."""
+def _listed_sources(documents: DataFrame, filers: DataFrame, selection: Selection) -> DataFrame:
+    """The sources of the filers whose ``documents`` arrived."""
     arrived = filers.join(documents, document_name(F.col("cik")) == F.col("doc_name"), "left_semi")
-    listed = ingest.listed_sources(arrived, documents, selection)
-    page_names = listed.select(F.col("source_name").alias("page_name")).distinct()
-    needed = history_pages.join(page_names, "page_name", "left_semi")
+    return ingest.listed_sources(arrived, documents, selection)
+
+
+def _with_pages(listed: DataFrame, history_pages: DataFrame, selection: Selection) -> DataFrame:
+    """No page but the ``listed`` ones is parsed or shuffled."""
+    needed = rows_for_batch(history_pages, F.col("page_name"), listed.select("source_name"))
     return ingest.join_history_pages(listed, needed, selection)
 
 

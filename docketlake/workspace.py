@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,3 +45,15 @@ def stage(frame: DataFrame, purpose: str) -> DataFrame:
     location = new_folder(spark, purpose)
     frame.write.parquet(location)
     return spark.read.schema(frame.schema).parquet(location)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors inside the block only, for rows that must leave no copy.
+
+    Its lineage stays, so what a lost executor held is computed again.
+    """
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()

@@ -1,6 +1,8 @@
 """Builders for small input tables. Every name, id and text is made up for the tests."""
 
 import json
+import os
+import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -34,11 +36,13 @@ def write_tables(folder: Path, **tables) -> str:
     return str(folder)
 
 
-def deliver(folder: Path, name: str, rows) -> None:
-    """Add one more file to an input table that is a folder."""
+def deliver(folder: Path, name: str, rows, age: timedelta = timedelta()) -> None:
+    """Add one more file, dated ``age`` back, to an input table that is a folder."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir()))}.parquet")
+    path = table / f"{len(list(table.iterdir()))}.parquet"
+    pq.write_table(arrow_table(name, rows), path)
+    os.utime(path, (time.time(), time.time() - age.total_seconds()))
 
 
 def data_files(location: str) -> dict[str, int]:

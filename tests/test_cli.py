@@ -37,10 +37,12 @@ def test_the_jobs_run_one_by_one(run, sources, tmp_path):
     assert ingested == {"saved": 2, "invalid": 1, "duplicate": 0, "failed_sources": 0}
     assert run("land") == {"landed": 2, "set_aside": 0}
     assert run("crawl", "--prefix", "found_")["cik"] == "bigint"
+    assert run("crawl")["cik"] == "bigint"
     assert [run("classify"), run("classify")] == [{"findings": 2}, {"findings": 0}]
     assert run("curate") == {"rows_read": 2, "rows_written": 2}
     assert run("compact") == {"files_before": 2, "files_after": 2}
     assert run("refine") == {"rows_read": 2, "company_year_rows": 2, "year_rows": 2}
+    assert run("audit") == {"months": {"match": 2}, "columns": {"clean": 2 * 8 + 5 + 3}}
 
     def preview(role):
         return run("sql", "TABLE curated_filings", "--role", role, "--output", tmp_path / role)
@@ -50,9 +52,11 @@ def test_the_jobs_run_one_by_one(run, sources, tmp_path):
     assert run("sql", "SELECT 1", "--role", "analyst", "--output", tmp_path / "lake/raw/a") is None
 
 
-def test_a_build_can_be_run_in_two_parts(run, sources):
+def test_a_build_can_be_run_in_two_parts_but_only_with_the_same_parameters(run, sources):
     assert "curated" not in run("build", *sources, "--max-per-filer", 1, "--last-stage", "raw")
-    assert run("build", *sources, "--resume")["refined_by_year"] == 1
+    assert run("build", *sources, "--resume") is None
+    assert run("build", *sources, "--max-per-filer", 1, "--resume", "--key-file", __file__) is None
+    assert run("build", *sources, "--max-per-filer", 1, "--resume")["refined_by_year"] == 1
 
 
 def test_fetched_records_can_be_merged_and_streamed(run, lake, tmp_path):
@@ -71,8 +75,7 @@ def test_builds_and_merges_use_the_given_mask_key(spark, run, sources, lake, tmp
     run("merge", "--filings", tmp_path / "filings.parquet", "--key-file", key_file)
 
     expected = hmac.new(key_file.read_bytes(), b"1", "sha256").hexdigest()
-    for table in (lake.curated, lake.current):
-        assert table.read(spark).select("cik_masked").distinct().collect() == [(expected,)]
+    assert lake.curated.read(spark).select("cik_masked").collect() == [(expected,)] * 3
 
 
 def test_a_query_is_shown(spark, sample_tables, capsys):

@@ -24,7 +24,7 @@ def test_a_crawled_table_reads_the_files_it_was_found_in(spark, lake):
     records = frame(spark, "filings", [filing(1), filing(2, filing_date="2023-11-01")])
     raw_zone.land_filings(records, lake)
 
-    crawler.crawl_raw_table(list_objects(spark, "raw", lake.path("raw")), lake, prefix="found_")
+    crawler.crawl_raw_table(spark, lake, list_objects(spark, "raw", lake.path("raw")), "found_")
 
     found = spark.table(f"{lake.database_name}.found_filings")
     assert found.columns == lake.raw.schema.names
@@ -32,12 +32,24 @@ def test_a_crawled_table_reads_the_files_it_was_found_in(spark, lake):
 
 
 def test_a_second_crawl_adds_columns_and_drops_none(spark, inventory, lake):
-    crawler.crawl_raw_table(inventory(version(1, "a,A,,ingest_year\n1,2,3,4\n")), lake)
-    crawler.crawl_raw_table(inventory(version(2, "b\ntrue\n")), lake)
+    crawler.crawl_raw_table(spark, lake, inventory(version(1, "a,A,,ingest_year\n1,2,3,4\n")))
+    crawler.crawl_raw_table(spark, lake, inventory(version(2, "b\ntrue\n")))
     columns = spark.table(f"{lake.database_name}.filings").columns
     assert columns == ["a", "A_", "_", "ingest_year_", "b", "ingest_year", "ingest_month"]
 
 
+def test_a_crawl_returns_every_name_but_registers_only_those_of_headers(spark, inventory, lake):
+    headless = [version(n, ",".join(str(7 * n + at) for at in range(7))) for n in range(1500)]
+    headed = [version(2000, "a,b\n"), version(2001, "a,b,rare\n")]
+
+    found = crawler.crawl_raw_table(spark, lake, inventory(*headless, *headed), max_columns=2)
+
+    assert found.where("NOT is_partition_key").count() == 7 * 1500 + 3
+    assert spark.table(lake.raw.full_name).columns == ["a", "b", "ingest_year", "ingest_month"]
+    reasons = bag(spark.read.parquet(lake.path("quarantine", "misfit_files")).select("reason"))
+    assert reasons == {("No header",): 1500, ("Columns beyond the table's width",): 1}
+
+
 def test_a_crawled_parquet_table_gains_new_columns_and_partitions(spark, lake):
     def crawl_after(*columns):
         location = lake.path("curated", "notes")
@@ -67,9 +79,9 @@ def test_a_second_catalog_refresh_changes_nothing(spark, sample_tables, lake, ca
     def stored():
         return spark.read.parquet(crawler.catalog_location(lake))
 
-    crawler.refresh_catalog(versions, catalog, lake)
+    crawler.refresh_catalog(catalog, lake, versions)
     once = stored().collect()
-    again = crawler.refresh_catalog(versions, stored(), lake)
+    again = crawler.refresh_catalog(stored(), lake, versions)
 
     assert {row["change_kind"] for row in again.collect()} == {"unchanged", "missing"}
     assert bag(stored()) == bag(once) and stored().dtypes == catalog.dtypes

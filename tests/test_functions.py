@@ -12,12 +12,11 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from docketlake.functions import csv_text, dates, identifiers
+from docketlake.functions import csv_text, dates, identifiers, validation
 from docketlake.functions.detectors import BUILTIN_DETECTORS
 from docketlake.functions.matching import CIK_RULE, IdentifierRule
 from docketlake.functions.text import comparable_name, searchable
 from docketlake.operators.masking import mask_with_key
-from docketlake.operators.quality import validate
 from docketlake.schemas import TEXT, schema_of
 from docketlake.sources.tables import local_table
 from tests.odd_tables import Dice
@@ -81,7 +80,7 @@ def test_the_first_failed_check_gives_the_reason(spark):
         ({"accession_number": "123"}, "Malformed accession number: 123"),
     ]
     records = frame(spark, "filings", [filing(1, **fields) for fields, _ in cases])
-    verdicts = validate(records).select("is_valid", "reason").collect()
+    verdicts = records.select(validation.is_valid(), validation.reason()).collect()
     assert verdicts == [(reason == "valid", reason) for _, reason in cases]
 
 
@@ -107,8 +106,9 @@ def test_names_compare_without_ascii_case_or_spacing(evaluate):
     assert evaluate(comparable_name, [" CRÉDIT   Bank\t "]) == ["crÉdit bank\t"]
 
 
-def _split_csv(content):
-    return F.transform(csv_text.csv_records(content), csv_text.csv_cells)
+def _split_csv(_):
+    records = csv_text.csv_records("text")
+    return F.expr(f"transform({records}, record -> {csv_text.csv_cells('record')})")
 
 
 def test_csv_content_splits_as_pythons_reader_splits_it(evaluate):
@@ -181,6 +181,7 @@ DETECTOR_CASES = {
         ["0000000042-24-000001", "2024-02-15"],
     ),
     "email_address": (["write to a.b+c@mail.example.org."], ["a@b", "@example.org"]),
+    "access_key": (["id=AKIA" + "EXAMPLE0" * 2], ["AKIAEXAMPLE0", "akia" + "example0" * 2]),
     "private_key": (["-----BEGIN PRIVATE KEY-----"], ["-----BEGIN PUBLIC KEY-----"]),
 }
 

@@ -1,6 +1,6 @@
 """The models: accuracy on held-out data, no look at the answers, and odd input."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 import numpy as np
 import pytest
@@ -18,7 +18,7 @@ from docketlake.queries import access, filers, forecasts, sensitive_data
 from docketlake.queries.inputs import curated_filings
 from docketlake.sources.tables import read_table, read_tables
 from tests.expected import assert_equals_sql, bag, sql_rows
-from tests.rows import at, filing, finding, frame, grant_event, read_request
+from tests.rows import at, filing, finding, frame, grant_event, read_request, version
 
 REPORT_DATES_SQL = """
 SELECT
@@ -140,6 +140,19 @@ def test_triage_scores_do_not_depend_on_the_scored_labels(spark, sample_tables):
     assert bag(scores[0].drop("review_label")) == bag(scores[1].drop("review_label"))
 
 
+def test_a_rare_trait_moves_a_triage_score(spark):
+    folders = [f"common{n // 3}" for n in range(3300)] + ["rare", "rare", "rare", "unseen"]
+    versions = [version(n, object_path=f"{folder}/a.txt") for n, folder in enumerate(folders)]
+    past = [
+        finding(n, version_id=n, review_label="actionable" if n % 3 or n == 3300 else "expected")
+        for n in range(3302)
+    ]
+    later = [finding(n, version_id=n, created_at=datetime(2026, 1, 1)) for n in (3302, 3303)]
+    inputs = frame(spark, "findings", past + later), frame(spark, "lake_objects", versions)
+    rare, unseen = sorted(triage.score_findings(*inputs, date(2026, 1, 1)).collect())
+    assert rare["actionable_score"] > unseen["actionable_score"] + 0.1
+
+
 def test_triage_with_one_kind_of_verdict_leans_that_way(spark):
     rows = [finding(1, review_label="expected"), finding(2, created_at=datetime(2026, 1, 1))]
     inputs = frame(spark, "findings", rows), frame(spark, "lake_objects")
@@ -168,24 +181,31 @@ def test_departures_from_a_habit_are_flagged_with_their_reason(strained_spark):
     def request(number, day, hour=10, columns=("company",), **fields):
         return read_request(number, list(columns), requested_at=at(days=day, hours=hour), **fields)
 
-    habits = [request(day, day) for day in range(300)]
-    night_shift = [request(1000 + day, day, hour=3, principal_name="etl") for day in range(300)]
+    habits = [request(day, day) for day in range(600)]
+    night_shift = [request(1000 + day, day, hour=3, principal_name="etl") for day in range(600)]
     departures = [
         request(2001, 299, hour=3),
         request(2002, 299, columns=["company", "cik_masked"]),
         request(2003, 299, columns=[], table_name="filings"),
+        request(2006, 299, columns=["compnay"]),
     ]
+    names = [("curated_filings", "company"), ("curated_filings", "cik_masked"), ("filings", "cik")]
+    catalog = [{"table_name": table, "column_name": column} for table, column in names]
     harmless = [request(2004, 299, hour=11), request(2005, 299, principal_name="newcomer")]
-    flagged = access_habits.unusual_requests(
+    inputs = (
         frame(strained_spark, "query_requests", habits + night_shift + departures * 2 + harmless),
         frame(strained_spark, "grant_events", [grant_event(1)]),
-        review_period=timedelta(days=30),
+        frame(strained_spark, "catalog_columns", catalog),
     )
+    flagged = access_habits.unusual_requests(*inputs)
+    assert flagged.where("kind = 'unknown_name'").select("request_id").collect() == [(2006,)]
+    assert access_habits.unusual_requests(*inputs, since=at(days=300).date()).isEmpty()
     assert bag(flagged.select("request_id", "reasons", "names_identifier", "had_grant")) == bag(
         [
             (2001, "hour 3", False, True),
             (2002, "column curated_filings.cik_masked", True, True),
             (2003, "table filings", False, False),
+            (2006, "column curated_filings.compnay", False, True),
         ]
     )
 

@@ -85,3 +85,18 @@ def test_filing_data_raises_no_false_alarm(spark, tables):
     results = sensitive_data.scan_builtin_sensitive_types(spark, tables)
     expected = sql_rows(tables, "SELECT version_id, false FROM ${live} WHERE content_text NOT NULL")
     assert bag(results.select("version_id", "is_sensitive")) == bag(expected)
+
+
+def test_uploads_with_an_access_key_or_a_plain_address_are_reported(spark, sample_tables):
+    reported = sensitive_data.scan_uploaded_objects(spark, sample_tables).collect()
+    patterns = {"access_key": "AKIA[A-Z0-9]{16}", "email_address": r"[a-z.]+@[a-z]+\.[a-z]+"}
+    for name, pattern in patterns.items():
+        expected = sql_rows(
+            sample_tables,
+            rf"""
+            WITH lake_objects AS (FROM uploaded_objects)
+            SELECT version_id FROM ${{live}} WHERE regexp_matches(content_text, '[ ,=]{pattern}\s')
+            """,
+        )
+        found = {(row["version_id"],) for row in reported if name in row["detected_types"]}
+        assert expected and set(expected) <= found

@@ -6,7 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from docketlake import workspace
+from docketlake.operators import crawl, rollups
 from docketlake.queries.index import all_queries
+from docketlake.queries.inputs import lake_with_curated_table
 from docketlake.sizing import spread_texts
 from docketlake.sources.tables import read_table
 
@@ -65,8 +67,42 @@ def test_name_matching_broadcasts_the_candidates_and_never_the_probes(plan_of):
     assert "Inner BuildRight" in plan and "Inner BuildLeft" not in plan
 
 
-def test_csv_content_is_split_once(plan_of):
-    assert plan_of("read_raw_objects").count("regexp_extract_all(content_text") == 1
+def tree(frame):
+    """The operators of the physical plan, each above those that feed it."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(
+    "describe", [crawl.file_columns, lambda files: crawl.all_records(crawl.csv_rows(files))]
+)
+def test_csv_content_is_split_once_and_never_shuffled(strained_spark, odd_tables, describe, capsys):
+    objects = read_table(strained_spark, odd_tables, "lake_objects")
+    crawl.of_raw_data_files(objects, describe).explain("formatted")
+    plan = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert shuffled and not any("content_text" in columns for columns in shuffled)
+    assert plan.count("regexp_extract_all(content_text") == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["lake_summary", "company_year_form_counts", "top_filers_by_year", "form_year_totals"]
+)
+def test_filings_are_counted_before_the_ticker_join(strained_spark, odd_tables, name):
+    plan = tree(all_queries()[name](strained_spark, odd_tables))
+    below_join = plan.partition("SortMergeJoin")[2].partition("filings.parquet")[0]
+    assert "partial_sum" in below_join and "_salt" not in plan
+
+
+def test_only_stale_groups_are_recounted(strained_spark, odd_tables):
+    curated = lake_with_curated_table(strained_spark, odd_tables).curated.read(strained_spark)
+    stored = rollups.filings_by_company_year(curated).limit(0)
+    plan = tree(rollups.rollup_changes(stored, curated, stale=curated.limit(1)))
+    assert "pmod(hash(" in plan.rpartition("HashAggregate")[2]
+
+
+@pytest.mark.parametrize("name, n_scans", [("duplicate_accessions", 1), ("director_preview", 0)])
+def test_filings_are_scanned_no_more_than_needed(plan_of, strained_spark, name, n_scans):
+    assert sum("cik" in read for read in columns_read(plan_of(name, strained_spark))) == n_scans
 
 
 def test_texts_are_spread_only_where_they_would_keep_one_core_busy(spark, odd_tables, large_tables):

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from docketlake.operators.joins import lookup_join, without_lone_keys
+from docketlake.operators import graph
+from docketlake.operators.joins import lookup_join, rows_for_batch, salts_per_key, without_lone_keys
 from docketlake.operators.ordering import first_per_key, flag_first, last_per_key, with_previous
 from docketlake.schemas import INT, TEXT, schema_of
 from docketlake.sources.tables import local_table
@@ -83,3 +84,18 @@ def test_shedding_lone_keys_keeps_every_row_of_a_repeated_one(rows, lookup):
     table = rows.unionByName(lookup.select("key"), allowMissingColumns=True)
     kept = without_lone_keys(table, "key", spread_by=["place"])
     assert bag(kept) == bag(table.where("key != 'unused'"))
+
+
+def test_the_arcs_of_a_hub_are_spread(rows, lookup):
+    routes = rows.selectExpr("key AS tail", "string(place) AS head", "1 AS length")
+    improved = lookup.selectExpr("key AS node", "0 AS distance", "found AS source")
+    offers = graph.offers(improved, routes, salts_per_key(routes, ["tail"]))
+    assert offers.count() == rows.where("key IN ('hot', 'a')").count()
+    assert largest_share(offers) < 0.5
+
+
+def test_a_fixed_table_is_cut_to_a_batch_without_a_shuffle(rows, lookup, capsys):
+    needed = rows_for_batch(rows, F.col("key"), lookup.where("found > 1").select("key").dropna())
+    assert bag(needed) == bag(rows.where("key = 'a'"))
+    needed.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out

@@ -108,20 +108,21 @@ def test_refining_publishes_sorted_rollups_without_identifiers(spark, records, t
 def test_a_merge_moves_corrected_rows_and_spares_other_months(spark, records, tickers, lake):
     first = records(filing(1, accession_number="a-1"), filing(2, filing_date=APRIL))
     curated_zone.merge_batch(first, tickers, lake)
-    april = files_in(lake.current, "year=2024/month=4")
+    april = files_in(lake.curated, "year=2024/month=4")
     outdated = {**filing(2), "record_id": 9, "fetched_at": at(days=-1)}
     batch = records(filing(3, accession_number="a-1", filing_date=MARCH), outdated)
 
     curated_zone.merge_batch(batch, tickers, lake)
 
-    for stored in (lake.current.read(spark), spark.read.parquet(lake.current.location)):
-        assert bag(stored.select("record_id", "month")) == bag([(3, 3), (2, 4)])
-        assert "cik" not in stored.columns
-    assert april and files_in(lake.current, "year=2024/month=4") == april
+    for stored in (lake.curated.read(spark), spark.read.parquet(lake.curated.location)):
+        months = dict(stored.select("month", "accession_number").collect())
+        assert months == {3: "a-1", 4: outdated["accession_number"]} and stored.count() == 2
+        assert tuple(stored.columns) == CURATED_COLUMNS
+    assert april and files_in(lake.curated, "year=2024/month=4") == april
 
-    merged = data_files(lake.current.location)
+    merged = data_files(lake.curated.location)
     assert curated_zone.merge_batch(batch, tickers, lake) == 0
-    assert data_files(lake.current.location) == merged
+    assert data_files(lake.curated.location) == merged
 
 
 def test_a_merge_that_was_cut_short_is_completed(spark, records, tickers, lake, monkeypatch):
@@ -130,11 +131,11 @@ def test_a_merge_that_was_cut_short_is_completed(spark, records, tickers, lake,
     with monkeypatch.context() as patch:
         patch.setattr(Table, "empty_partitions", lambda *_: None)
         curated_zone.merge_batch(batch, tickers, lake)
-    assert lake.current.read(spark).count() == 2
+    assert lake.curated.read(spark).count() == 2
 
     curated_zone.merge_batch(batch, tickers, lake)
 
-    assert lake.current.read(spark).select("record_id").collect() == [(2,)]
+    assert lake.curated.read(spark).select("month").collect() == [(3,)]
 
 
 def test_a_refresh_covers_all_merges_since_the_last(spark, records, tickers, lake):
@@ -159,7 +160,7 @@ def test_a_refresh_covers_all_merges_since_the_last(spark, records, tickers, lak
             ("ALD", None, "updated", 2, february, march),
         ]
     )
-    rebuilt = rollups.filings_by_company_year(lake.current.read(spark))
+    rebuilt = rollups.filings_by_company_year(lake.curated.read(spark))
     assert bag(lake.by_company_year.read(spark)) == bag(rebuilt)
     assert bag(lake.by_year.read(spark)) == bag(rollups.filings_by_year(rebuilt))
     assert refined_zone.refresh_rollups(spark, lake).isEmpty()
