@@ -7,7 +7,7 @@ input tables. Its result is stored in the shared folder before the next stage re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketlake.llm import exact_dedup, jaccard_join, queries, secret_scan, toxicity
+from docketlake.llm import exact_dedup, jaccard_join, packing, queries, secret_scan, toxicity
 from docketlake.llm.corpus import read_corpus_table
 from docketlake.workspace import stage
 
@@ -28,13 +28,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with a marker for each secret and ``n_chars`` counted again."""
-    return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Keep every document, with a marker for each secret and the ``n_chars`` of the new text."""
+    redacted = secret_scan.redact_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return redacted
+    n_chars = F.when(F.col("text").contains(secret_scan.MARKER), F.length("text"))
+    return redacted.withColumn("n_chars", n_chars.otherwise(F.col("n_chars")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all tokens of all documents in sequences, and return one row per piece."""
-    return queries.packing_manifest(docs)
+    """One row per piece of a document, with its token ids and its place in a sequence."""
+    return packing.place_pieces(queries.checksummed_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [

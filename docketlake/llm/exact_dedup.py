@@ -77,7 +77,8 @@ def _identities(rows: DataFrame, block_bytes: int) -> DataFrame:
     parts, finished = _blocks(rows, block_bytes), []
     for level in count():
         named = _named(parts)
-        finished.append(named.where("width = 1").select("doc.*", "name", F.lit(level).alias("level")))
+        whole = named.where("width = 1")
+        finished.append(whole.select("doc.*", "name", F.lit(level).alias("level")))
         unfinished = named.where("width > 1")
         if unfinished.isEmpty():
             return reduce(DataFrame.unionByName, finished)
@@ -95,7 +96,7 @@ def _blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
     doc = F.struct("row_id", "doc_id", "n_chars", F.unhex(F.sha2("content", 256)).alias("digest"))
     width = F.greatest(F.ceil(F.length("content") / block_bytes), F.lit(1))
     return (
-        rows.select("row_id", "doc_id", F.length("text").alias("n_chars"), squeezed.alias("content"))
+        rows.withColumns({"n_chars": F.length("text"), "content": squeezed})
         .select(doc.alias("doc"), width.alias("width"), "content")
         .select("doc", "width", F.posexplode(let(F.col("content"), cut)).alias("position", "value"))
     )
@@ -109,7 +110,9 @@ def _pairs(named: DataFrame) -> DataFrame:
         F.max(F.when(~is_left, F.col("name"))).alias("right"),
     )
     return named.groupBy(
-        "doc", F.ceil(F.col("width") / 2).alias("width"), F.shiftright("position", 1).alias("position")
+        "doc",
+        F.ceil(F.col("width") / 2).alias("width"),
+        F.shiftright("position", 1).alias("position"),
     ).agg(pair.alias("value"))
 
 
@@ -125,12 +128,13 @@ def _named(parts: DataFrame) -> DataFrame:
     salt = F.pmod(F.xxhash64("doc.row_id", "position"), n_salts)
     in_bucket = Window.partitionBy("bucket").orderBy("value")
     is_first_copy = F.rank().over(in_bucket) == F.row_number().over(in_bucket)
+    stride = F.lit(_BUCKETS).cast("bigint")
     named = stage(
         parts.withColumn("bucket", F.pmod(F.xxhash64("value", salt), F.lit(_BUCKETS))).select(
             "doc",
             "width",
             "position",
-            (F.dense_rank().over(in_bucket).cast("bigint") * _BUCKETS + F.col("bucket")).alias("name"),
+            (F.col("bucket") + F.dense_rank().over(in_bucket) * stride).alias("name"),
             F.when(is_first_copy & (n_salts > 1), F.col("value")).alias("witness"),
         ),
         "names",

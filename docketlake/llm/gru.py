@@ -23,13 +23,14 @@ class Network(NamedTuple):
 
 
 def new_network(n_units: int, n_labels: int, random: np.random.Generator) -> Network:
-    """Random weights. Padding holds the update gate shut, so it neither moves nor trains a state."""
+    """Random weights. Padding holds the update gate shut, so it never moves a state."""
     inputs = random.normal(0, 0.3, (2, 3, PADDING + 1, n_units))
     inputs[:, _UPDATE] += 1
     inputs[:, _UPDATE, PADDING] = 100
     recurrent = random.normal(0, n_units**-0.5, (2, 3, n_units, n_units))
     outputs = random.normal(0, n_units**-0.5, (2, n_labels, n_units))
-    return Network(*(w.astype(np.float32) for w in (inputs, recurrent, outputs, np.zeros(n_labels))))
+    weights = (inputs, recurrent, outputs, np.zeros(n_labels))
+    return Network(*(array.astype(np.float32) for array in weights))
 
 
 def label_positions(network: Network, symbols: np.ndarray) -> np.ndarray:
@@ -51,7 +52,9 @@ def gradients(network: Network, symbols: np.ndarray, labels: np.ndarray) -> Netw
     for way, order in enumerate(_DIRECTIONS):
         result.outputs[way] = np.tensordot(errors, states[way], 2)
         state_errors = np.tensordot(errors, network.outputs[way], (0, 0))[order]
-        input_errors, result.recurrent[way] = _unroll(network.recurrent[way], traces[way], state_errors)
+        input_errors, result.recurrent[way] = _unroll(
+            network.recurrent[way], traces[way], state_errors
+        )
         seen, which = np.unique(symbols[order].ravel(), return_inverse=True)
         one_hot = (np.arange(len(seen))[:, None] == which).astype(errors.dtype)
         result.inputs[way][:, seen] = one_hot @ input_errors.reshape(3, symbols.size, -1)
@@ -76,7 +79,9 @@ def train(
     return network
 
 
-def _sweep(network: Network, way: int, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
+def _sweep(
+    network: Network, way: int, symbols: np.ndarray, trace: list | None = None
+) -> np.ndarray:
     """One direction's states, of shape (time, window, unit); ``trace`` gets each step's values."""
     inputs, recurrent, order = network.inputs[way], network.recurrent[way], _DIRECTIONS[way]
     states = np.empty((*symbols.shape, inputs.shape[-1]), inputs.dtype)

@@ -28,11 +28,12 @@ _HOT_SHARE = 2**-20
 # Only shingles in this many documents of a chunk are tallied when looking for hot ones.
 _REPEATS_IN_CHUNK = 4
 # A column's number is the bit length of its frequency, followed by this many bits of its hash.
-HASH_BITS = 57
+_HASH_BITS = 57
 
 _ENTRIES = "block int, rows binary, columns binary"
-_CENSUS = "row_id bigint, doc_id bigint, size bigint, digest binary, shingle bigint, tally bigint"
-_MATRIX = "set_id bigint, size bigint, copies bigint, columns binary, prefix array<bigint>, anchor bigint"
+_CENSUS = "row_id long, doc_id long, size long, digest binary, shingle long, tally long"
+_MATRIX = "set_id long, size long, copies long, columns binary, prefix array<long>, anchor long"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -95,17 +96,18 @@ def incidence(rows: DataFrame, similarity: Similarity) -> Incidence:
         hot["shingle"].to_numpy(),
         hot["tally"].to_numpy(),
     )
+    set_block = router.row_block(F.col("set_id")).cast("int")
     matrix = (
         rows.select("row_id", "text")
         .mapInArrow(lambda batches: router.to_column_blocks(batches), _ENTRIES)
         .groupBy("block")
         .applyInArrow(lambda entries: router.to_row_blocks(entries), _ENTRIES)
         .groupBy("block")
-        .cogroup(sets.withColumn("block", router.row_block(F.col("set_id")).cast("int")).groupBy("block"))
+        .cogroup(sets.withColumn("block", set_block).groupBy("block"))
         .applyInArrow(lambda entries, own_sets: router.to_rows(entries, own_sets), _MATRIX)
     )
     # These shuffles are by far the largest, and nothing needs them once the matrix is stored.
-    with temporary_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with temporary_settings(spark, _RELEASE_SHUFFLES):
         return Incidence(documents, sets, stage(matrix, "incidence"))
 
 
@@ -167,7 +169,7 @@ class _Router:
         frequencies = np.where(hot_tallies > 0, hot_tallies, counts)[which]
         shared = frequencies > 1
         magnitudes = np.frexp(frequencies[shared])[1].astype(np.int64)
-        columns = magnitudes << HASH_BITS | shingles[shared] & (1 << HASH_BITS) - 1
+        columns = magnitudes << _HASH_BITS | shingles[shared] & (1 << _HASH_BITS) - 1
         return pa.table(_packed(self.row_block(rows[shared]), rows[shared], columns))
 
     def to_rows(self, entries: pa.Table, sets: pa.Table) -> pa.Table:
@@ -197,7 +199,8 @@ class _Router:
 
 def _anchor(columns: np.ndarray) -> int:
     """The first column that is about as frequent as the row's median one."""
-    return int(columns[np.searchsorted(columns, columns[len(columns) // 2] >> HASH_BITS << HASH_BITS)])
+    magnitude = columns[len(columns) // 2] >> _HASH_BITS
+    return int(columns[np.searchsorted(columns, magnitude << _HASH_BITS)])
 
 
 def _packed(blocks: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> pa.RecordBatch:
@@ -206,8 +209,8 @@ def _packed(blocks: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> pa.Rec
     starts = np.flatnonzero(np.diff(blocks[order], prepend=-1))
     offsets = pa.py_buffer((np.append(starts, len(order)) * rows.itemsize).astype(np.int32))
     arrays = [
-        pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(values[order])])
-        for values in (rows, columns)
+        pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(values)])
+        for values in (rows[order], columns[order])
     ]
     numbers = pa.array(blocks[order[starts]], pa.int32())
     return pa.record_batch([numbers, *arrays], names=["block", "rows", "columns"])

@@ -26,6 +26,7 @@ from docketlake.workspace import stage
 BLOCK_ROWS = 1024
 # A row of more shingles than this takes the room of several rows in its block.
 _SHINGLES_PER_ROW = 512
+_TILE_REPORT = "set_id long, root long, n_links long"
 
 NEAR_COPY_GROUPS_SQL = r"""
 WITH RECURSIVE worded AS (
@@ -35,7 +36,8 @@ WITH RECURSIVE worded AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' '))) AS shingle
+        range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' ')
+    )) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
@@ -66,7 +68,7 @@ def near_copy_groups(
     columns are ignored.
     """
     groups = _groups(identified(docs), similarity, block_rows)
-    return groups.select("doc_id", "n_shingles", F.col("head.doc_id").alias("component_id"), "n_links")
+    return groups.selectExpr("doc_id", "n_shingles", "head.doc_id AS component_id", "n_links")
 
 
 def drop_near_copies(
@@ -81,7 +83,7 @@ def _groups(rows: DataFrame, similarity: Similarity, block_rows: int) -> DataFra
     """Each document with its number of links and the ``head`` of its group."""
     documents, sets, matrix = incidence(rows, similarity)
     reports = stage(_multiply(matrix, similarity, block_rows), "links")
-    components = connected_components(reports.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
+    components = connected_components(reports.selectExpr("set_id AS a", "root AS b"))
     linked_sets = stage(
         sets.join(reports.groupBy("set_id").agg(F.sum("n_links").alias("n")), "set_id", "left")
         .where("n > 0 OR copies > 1")
@@ -96,7 +98,7 @@ def _groups(rows: DataFrame, similarity: Similarity, block_rows: int) -> DataFra
     members = stage(lookup_join(documents, linked_sets, ["digest"], ["row_id"], "inner"), "members")
     itself = F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "row_id")
     heads = stage(members.groupBy("component").agg(F.min(itself).alias("head")), "heads")
-    headed = lookup_join(members, heads, ["component"], ["row_id"]).select("row_id", "head", "n_links")
+    headed = lookup_join(members.drop("doc_id", "size", "digest"), heads, ["component"], ["row_id"])
     return documents.join(headed, "row_id", "left").select(
         "row_id",
         "doc_id",
@@ -117,13 +119,14 @@ def _multiply(matrix: DataFrame, similarity: Similarity, block_rows: int) -> Dat
         # A tile's cost is quadratic in its bytes, so its partitions must not be merged by size.
         .repartition(shuffle_partitions(matrix.sparkSession), "low", "high")
         .groupBy("low", "high")
-        .applyInArrow(lambda tile: _tile_links(tile, similarity), "set_id long, root long, n_links long")
+        .applyInArrow(lambda tile: _tile_links(tile, similarity), _TILE_REPORT)
     )
 
 
 def _routes(matrix: DataFrame, block_rows: int) -> DataFrame:
     """Each set's ``block``, and the ``partners``: blocks that have a column of its prefix."""
-    postings = _blocked(matrix, block_rows).select("set_id", "block", F.explode("prefix").alias("column"))
+    blocked = _blocked(matrix, block_rows)
+    postings = blocked.select("set_id", "block", F.explode("prefix").alias("column"))
     meetings = stage(
         postings.groupBy("column", "block")
         .count()
@@ -162,7 +165,8 @@ def _tile_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
     linked = np.empty(overlaps.shape, bool)
     for place, at in enumerate(left):
-        linked[place] = (overlaps[place] >= similarity.needed_overlap(sizes[at], sizes[right])) & (right != at)
+        is_enough = overlaps[place] >= similarity.needed_overlap(sizes[at], sizes[right])
+        linked[place] = is_enough & (right != at)
     n_links = np.zeros(len(tile), np.int64)
     n_links[left] = np.einsum("ij,j->i", linked, copies[right])
     n_links[right] = np.einsum("ij,i->j", linked, copies[left])

@@ -139,16 +139,16 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the packed sequences."""
-    return packing_manifest(_documents(spark, tables), tokenizers)
+    pieces = checksummed_pieces(_documents(spark, tables), tokenizers)
+    return packing.place_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_manifest(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """The placed pieces of ``docs``, with a checksum in place of their ids."""
+def checksummed_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """The pieces of ``docs``, with their ids and a checksum of them."""
     tokenizer_file = _vocabulary_file(tokenizers, "byte_bpe_50k.json")
-    pieces = packing.cut_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
+    return packing.cut_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids"
     )
-    return packing.place_pieces(pieces, SEQUENCE_TOKENS)
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:

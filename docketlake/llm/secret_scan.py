@@ -63,6 +63,7 @@ FORMAT_RULES = (
 )
 
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
+MARKER = "[REDACTED]"
 
 _BLOCK_BITS = 6
 # Leads every piece of UTF-32 that is decoded, so that a U+FEFF of the text is not taken for it.
@@ -81,7 +82,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES) -
 
 
 def redact_secrets(
-    docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, marker: str = "[REDACTED]"
+    docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES, marker: str = MARKER
 ) -> DataFrame:
     """``docs`` with one ``marker`` in place of each stretch of overlapping or touching secrets.
 
@@ -151,7 +152,8 @@ def _scanned(docs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
         for order, (name, rule) in enumerate(zip(queries, rules, strict=True))
     ]
     ordered = F.sort_array(F.flatten(F.array_compact(F.array(*per_rule))))
-    spans = F.transform(ordered, lambda s: F.struct(*(s[n].alias(n) for n in ("kind", "start", "end"))))
+    fields = ("kind", "start", "end")
+    spans = F.transform(ordered, lambda span: F.struct(*(span[f].alias(f) for f in fields)))
     return rows.withColumn("text", F.col("row.text")).select("row", spans.alias("spans"))
 
 

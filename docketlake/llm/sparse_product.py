@@ -33,7 +33,8 @@ def overlap_counts(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> n
     """
     counts = np.zeros((len(left), len(right)), np.int32)
     sides = [_by_column(left), _by_column(right)]
-    (own, own_counts), (other, other_counts) = (np.unique(s.columns, return_counts=True) for s in sides)
+    own, own_counts = np.unique(sides[0].columns, return_counts=True)
+    other, other_counts = np.unique(sides[1].columns, return_counts=True)
     common, in_own, in_other = np.intersect1d(own, other, assume_unique=True, return_indices=True)
     is_dense = own_counts[in_own] * other_counts[in_other] * _CELLS_PER_PAIR > counts.size
     _add_dense(counts, *(side.within(common[is_dense]) for side in sides))
@@ -79,5 +80,6 @@ def _add_sparse(counts: np.ndarray, left: _Entries, right: _Entries) -> None:
         repeats = n_partners[part]
         partners = np.repeat(tops[part] - np.cumsum(repeats) + repeats, repeats)
         partners += np.arange(len(partners))
-        cells = np.repeat(left.rows[part], repeats) * np.int64(counts.shape[1]) + right.rows[partners]
+        row_starts = left.rows[part] * np.int64(counts.shape[1])
+        cells = np.repeat(row_starts, repeats) + right.rows[partners]
         np.add.at(counts.ravel(), cells, np.int32(1))

@@ -111,7 +111,8 @@ class _Block(NamedTuple):
     statistics: list[np.ndarray]
 
     def part(self, rows: slice) -> "_Block":
-        return _Block(self.ids[rows], self.vectors[rows], [level[rows] for level in self.statistics])
+        statistics = [level[rows] for level in self.statistics]
+        return _Block(self.ids[rows], self.vectors[rows], statistics)
 
 
 def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
@@ -173,15 +174,20 @@ def _growing_slabs(n_rows: int, k: int) -> Iterator[slice]:
         start = end
 
 
-def _products(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+def _products(
+    left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
     """While many pairs are alive, one matrix product is cheaper than gathering them."""
     if 16 * len(rows) > len(left) * len(right):
         return (left @ right.T).take(rows * len(right) + columns)
     return _pairwise(left, right, rows, columns)
 
 
-def _pairwise(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+def _pairwise(
+    left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
     products, step = np.empty(len(rows), left.dtype), _GATHERED_COMPONENTS // left.shape[1] + 1
     for part in (slice(start, start + step) for start in range(0, len(rows), step)):
-        products[part] = np.einsum("ij,ij->i", left.take(rows[part], 0), right.take(columns[part], 0))
+        gathered = left.take(rows[part], axis=0), right.take(columns[part], axis=0)
+        products[part] = np.einsum("ij,ij->i", *gathered)
     return products

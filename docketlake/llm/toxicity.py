@@ -152,7 +152,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shuffled, so repeated rows and other columns pass through.
     """
     density = map_chunks(docs.sparkSession, model.densities, whole_text(), "double")
-    return docs.withColumn("score", 1 / (1 + F.exp(-model.intercept - model.slope * F.sqrt(density))))
+    log_odds = model.intercept + model.slope * F.sqrt(density)
+    return docs.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

@@ -99,7 +99,7 @@ def mine_rules(labelled: DataFrame, pruning: Pruning = Pruning()) -> DataFrame:
     adds tokens to another with the same verdict is left out. No labels give no rules.
     """
     examples = stage(
-        labelled.where("verdict IS NOT NULL").select(url_tokens(F.col("url")).alias("tokens"), "verdict"),
+        labelled.select(url_tokens(F.col("url")).alias("tokens"), "verdict").dropna(),
         "labelled_urls",
     )
     min_count = max(pruning.min_urls, pruning.min_support * examples.count())
@@ -111,13 +111,13 @@ def mine_rules(labelled: DataFrame, pruning: Pruning = Pruning()) -> DataFrame:
         .agg(F.sum("count").alias("support"))
     )
     reliable = stage(
-        first_per_key(per_verdict, ["antecedent"], [-F.col("support"), "verdict"], F.sum("support").alias("n"))
+        first_per_key(per_verdict, ["antecedent"], [-F.col("support"), "verdict"], n_matching)
         .select("antecedent", "verdict", "support", F.expr("support / n").alias("confidence"))
         .where((F.col("support") >= min_count) & (F.col("confidence") >= pruning.min_confidence)),
         "url_rules",
     )
     extensions = _containing(
-        reliable.select(F.col("antecedent").alias("tokens"), F.col("verdict").alias("own")), reliable
+        reliable.selectExpr("antecedent AS tokens", "verdict AS own"), reliable
     ).where("size(antecedent) < size(tokens) AND verdict = own")
     redundant = extensions.select(F.col("tokens").alias("antecedent"))
     return stage(reliable.join(redundant, "antecedent", "left_anti"), "url_rules")
@@ -134,19 +134,22 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     tokens = F.when(F.isnull("verdict"), url_tokens(F.col("url")))
     rows = judged.select(F.struct("*").alias("row"), tokens.alias("tokens"), "url")
     matches = _containing(rows.select("tokens").distinct(), mined)
-    best = first_per_key(matches, ["tokens"], [-F.col("confidence"), -F.col("support"), "antecedent"])
+    precedence = [-F.col("confidence"), -F.col("support"), "antecedent"]
+    best = first_per_key(matches, ["tokens"], precedence)
     decisions = stage(best.select("tokens", "antecedent", "verdict"), "url_decisions")
     decided = (
         F.col("row")
         .withField("verdict", F.coalesce("row.verdict", "verdict", F.lit(ALLOW)))
         .withField("mined_rule", F.array_join(F.sort_array("antecedent"), " & "))
     )
-    return lookup_join(rows, decisions, ["tokens"], ["url"]).select(decided.alias("row")).select("row.*")
+    matched = lookup_join(rows, decisions, ["tokens"], spread_by=["url"])
+    return matched.select(decided.alias("row")).select("row.*")
 
 
 def _frequent_token_sets(examples: DataFrame, min_count: float, max_tokens: int) -> DataFrame:
     """Each frequent ``antecedent``, with its rarest token first."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size("tokens"), F.lit(1)), F.lit(_TRANSACTION_TOKENS))
+    last = F.greatest(F.size("tokens"), F.lit(1))
+    starts = F.sequence(F.lit(1), last, F.lit(_TRANSACTION_TOKENS))
     runs = F.transform(starts, lambda start: F.slice("tokens", start, _TRANSACTION_TOKENS))
     transactions = examples.select(F.explode(runs).alias("items"))
     # Half a row less, so that rounding the share cannot ask for one more.

@@ -27,13 +27,14 @@ def test_texts_made_of_the_same_few_blocks_stay_apart(strained_spark):
 
 def test_odd_long_and_hot_texts(spark):
     long = prose(20_000, seed=1)
-    texts = [*ODD_TEXTS * 2, long, long.replace(" ", "\r\n"), long + ".", "." + long, *["hot"] * 500]
+    variants = [long, long.replace(" ", "\r\n"), long + ".", "." + long]
+    texts = [*ODD_TEXTS * 2, *variants, *["hot"] * 500]
     groups = exact_dedup.copy_groups(documents(spark, texts), block_bytes=16_384)
     assert bag(groups) == bag(brute_force(texts))
 
 
 def test_null_and_repeated_ids_leave_one_row_per_text_with_all_columns(spark):
-    rows = [(1, "a"), (1, "a"), (1, "b"), (None, "c"), (None, "c"), (None, "d"), (2, "d"), (3, "a ")]
+    rows = [(1, "a"), (None, "c")] * 2 + [(1, "b"), (None, "d"), (2, "d"), (3, "a ")]
     ids, texts = zip(*rows)
     docs = with_clashing_columns(documents(spark, texts, ids))
     kept = exact_dedup.drop_copies(docs)

@@ -36,7 +36,8 @@ def brute_force(texts, width=5, percent=80):
         if one and 100 * (n := len(one & other)) >= percent * (len(one) + len(other) - n)
     ]
     lowest = lowest_by_flooding(len(sets), links)
-    return [(n, len(own), lowest[n], sum(n in link for link in links)) for n, own in enumerate(sets)]
+    degrees = [sum(n in link for link in links) for n in range(len(sets))]
+    return [(n, len(own), lowest[n], degrees[n]) for n, own in enumerate(sets)]
 
 
 def test_the_sparse_and_the_dense_part_add_up_to_the_overlap():
@@ -84,14 +85,15 @@ def test_odd_and_long_texts_and_the_exact_threshold(spark):
 def test_other_shingles_and_thresholds(spark):
     draw = random.Random(1)
     texts = [" ".join(draw.choices("abcde", k=draw.randrange(14))) for _ in range(150)]
-    groups = jaccard_join.near_copy_groups(documents(spark, texts), Similarity(2, 50), block_rows=32)
+    docs = documents(spark, texts)
+    groups = jaccard_join.near_copy_groups(docs, Similarity(2, 50), block_rows=32)
     assert bag(groups) == bag(brute_force(texts, width=2, percent=50))
     with pytest.raises(ValueError, match="percent"):
         Similarity(percent=0)
 
 
 def test_null_and_repeated_ids_leave_one_row_per_group_with_all_columns(spark):
-    rows = [(-5, "a"), (-5, "a"), (-5, "b"), (None, "c"), (None, "d"), (2, "D"), (3, "A"), (4, None)]
+    rows = [(-5, "a")] * 2 + [(-5, "b"), (None, "c"), (None, "d"), (2, "D"), (3, "A"), (4, None)]
     ids, texts = zip(*rows, (5, None))
     docs = with_clashing_columns(documents(spark, texts, ids))
     kept = jaccard_join.drop_near_copies(docs)

@@ -33,6 +33,10 @@ def ids_of(tokenizer_file):
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
+def placed_pieces(docs):
+    return packing.place_pieces(queries.checksummed_pieces(docs), queries.SEQUENCE_TOKENS)
+
+
 def sequence_lengths(pieces, capacity):
     """Also asserts that the sequences are numbered and filled without gaps."""
     filled = Counter()
@@ -64,7 +68,7 @@ def test_a_piece_longer_than_a_sequence_is_refused():
         shortest_pack_first({9: 1}, 8)
 
 
-def test_odd_documents_can_be_read_back_from_their_sequences(strained_spark, tokenizer_file, ids_of):
+def test_odd_documents_can_be_read_back_from_sequences(strained_spark, tokenizer_file, ids_of):
     texts = [*ODD_TEXTS, prose(20_000, seed=1), *["the same length"] * 100]
     docs = with_clashing_columns(documents(strained_spark, texts))
     placed = packing.place_pieces(packing.cut_pieces(docs, tokenizer_file, 64, end_id=0), 64)
@@ -82,13 +86,13 @@ def test_odd_documents_can_be_read_back_from_their_sequences(strained_spark, tok
 
 def test_repeated_rows_and_null_ids_are_placed_alike_in_any_partitioning(spark):
     docs = documents(spark, ["a b", "a b", "c d", None, "e"] * 3, ids=[1, 1, 1, None, None] * 3)
-    placed = queries.packing_manifest(docs).collect()
+    placed = placed_pieces(docs).collect()
     assert sequence_lengths(placed, 1024) == [3 * (3 + 3 + 3 + 1 + 2)]
-    assert bag(queries.packing_manifest(docs.repartition(3))) == bag(placed)
+    assert bag(placed_pieces(docs.repartition(3))) == bag(placed)
 
 
 def test_an_empty_table_has_no_pieces(spark):
-    assert queries.packing_manifest(documents(spark, [])).collect() == []
+    assert placed_pieces(documents(spark, [])).collect() == []
 
 
 def test_the_query_places_every_id_once_with_little_padding(spark, sample_tables, ids_of):

@@ -56,7 +56,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     redacted = TEXTS | {6: "log in with [REDACTED] today"}
     for row in kept["secret_scans"]:
         text = redacted[row["doc_id"]]
-        assert (row["text"], row["n_chars"]) == (text, text and len(text))
+        assert (row["text"], row["n_chars"]) == (text, len(text or ""))
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
@@ -74,4 +74,5 @@ def test_the_native_stages_run_no_python(spark, apply, monkeypatch):
 
     monkeypatch.setattr(type(docs.write), "parquet", recording)
     stage(apply(spark, docs, ""), "result")
-    assert len(plans) > 1 and not any(word in "".join(plans) for word in ("Python", "Arrow", "Pandas"))
+    assert len(plans) > 1
+    assert not any(word in "".join(plans) for word in ("Python", "Arrow", "Pandas"))

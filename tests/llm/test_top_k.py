@@ -44,21 +44,24 @@ def test_many_blocks_with_clusters_ties_and_a_hot_vector(strained_spark):
         for n in range(600)
     }
     table = vector_table(strained_spark, vectors.items())
-    found = top_k.top_inner_products(table.where("vec_id % 4 = 0"), table, 7, top_k.Blocking(60, 200))
+    blocking = top_k.Blocking(queries=60, candidates=200)
+    found = top_k.top_inner_products(table.where("vec_id % 4 = 0"), table, 7, blocking)
     assert bag(found) == bag(brute_force([n for n in vectors if n % 4 == 0], vectors, 7))
 
 
 def test_odd_vectors(spark):
     usable = {1: [2**31, 1], 2: [2**31, 2], 3: [-(2**31), 0, 5], 4: [], 5: [0, 0], 6: [1]}
     unusable = [(7, None), (8, [1, None]), (9, [2**40]), (None, [1])]
-    table = with_clashing_columns(vector_table(spark, [*usable.items(), *unusable, (6, [1]), (6, [2])]))
+    repeated = [(6, [1]), (6, [2])]
+    table = with_clashing_columns(vector_table(spark, [*usable.items(), *unusable, *repeated]))
     assert bag(top_k.top_inner_products(table, table, 9)) == bag(brute_force(usable, usable, 9))
 
 
 def test_components_are_rounded_down_and_must_be_finite(spark):
     values = [0.999, -0.001, None, float("nan"), float("-inf"), 3e38]
     table = spark.createDataFrame([(values,)], "embedding array<float>")
-    assert table.select(top_k.quantise(F.col("embedding"), 256)).first()[0] == [255, -1, *[None] * 4]
+    (vector,) = table.select(top_k.quantise(F.col("embedding"), 256)).first()
+    assert vector == [255, -1, None, None, None, None]
 
 
 def test_no_queries_or_no_other_candidates_give_no_rows(spark):

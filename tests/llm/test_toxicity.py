@@ -34,7 +34,8 @@ def test_matches_are_whole_folded_words_outside_exceptions(text, n_matches):
 
 def test_scores_follow_the_density_over_the_whole_text(spark):
     filler = prose(100, seed=1)
-    ranked = [filler, f"{filler * 50} idiot", f"{filler} idiot", f"{filler * 4000} {'idiot ' * 20_000}"]
+    late_insults = f"{filler * 4000} {'idiot ' * 20_000}"
+    ranked = [filler, f"{filler * 50} idiot", f"{filler} idiot", late_insults]
     scored = score_toxicity(documents(spark, [*ranked, *ODD_TEXTS]), ToxicityModel())
     scores = [score for _, score in sorted(scored.select("doc_id", "score").collect())]
     assert 0 < scores[0] < scores[1] < scores[2] < scores[3] <= 1
@@ -74,13 +75,14 @@ def test_held_out_labels_have_no_influence(spark, sample_tables, tmp_path):
     spark.read.parquet(f"{sample_tables}/labels.parquet").selectExpr(
         "doc_id", "if(crc32(binary(string(doc_id))) % 4 = 2, 1 - toxic, toxic) AS toxic"
     ).write.parquet(f"{tmp_path}/labels.parquet")
-    assert queries.toxicity_model(spark, str(tmp_path)) == queries.toxicity_model(spark, sample_tables)
+    flipped = queries.toxicity_model(spark, str(tmp_path))
+    assert flipped == queries.toxicity_model(spark, sample_tables)
 
 
 def test_held_out_precision_and_recall(spark, large_tables):
     truth = dict(corpus_sql(large_tables, "SELECT doc_id, toxic FROM labels"))
     rows = queries.toxicity_scores(spark, large_tables).collect()
-    outcomes = bag((truth[n], predicted) for n, held_out, _, predicted in rows if held_out and n in truth)
+    outcomes = bag((truth.get(n), predicted) for n, held_out, _, predicted in rows if held_out)
     assert [(len(rows),)] == corpus_sql(large_tables, "SELECT count(*) FROM documents")
     assert outcomes[1, 1] >= 0.95 * (outcomes[1, 1] + outcomes[0, 1])
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0])

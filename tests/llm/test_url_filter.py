@@ -48,7 +48,7 @@ def mined(spark, labelled):
 
 def test_the_longest_listed_rule_decides(spark):
     cases = {
-        "https://WWW.Example.ORG/es/x?a=/b#c": ("www.example.org", "/es/x", "example.org/es/", BLOCK),
+        "https://M.Example.ORG/es/x?a=/b#c": ("m.example.org", "/es/x", "example.org/es/", BLOCK),
         "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", BLOCK),
         "http://badexample.org/es/": ("badexample.org", "/es/", "org/", ALLOW),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", ALLOW),
@@ -74,7 +74,8 @@ def test_mined_rules_are_the_minimal_frequent_and_confident_ones(labelled, mined
     reliable = {
         (combination, verdict): (n, share)
         for (combination, verdict), n in support.items()
-        if n >= 12 and (share := n / (support[combination, ALLOW] + support[combination, BLOCK])) >= 0.9
+        for share in [n / (support[combination, ALLOW] + support[combination, BLOCK])]
+        if n >= 12 and share >= 0.9
     }
     expected = [
         (combination, verdict, *figures)
@@ -105,8 +106,9 @@ def test_mined_rules_decide_only_where_no_listed_rule_does(spark, mined):
 def test_the_last_token_of_a_long_hot_url_is_mined(strained_spark):
     path = "/".join(a + b for a, b in combinations("abcdefgh", 2))
     rows = [(f"http://a.com/{path}/{verdict}", verdict) for verdict in (ALLOW, BLOCK)] * 20
-    rules = url_filter.mine_rules(strained_spark.createDataFrame(rows, "url string, verdict string"))
-    assert sorted(row[:2] for row in rules.collect()) == [(["path:allow"], ALLOW), (["path:block"], BLOCK)]
+    examples = strained_spark.createDataFrame(rows, "url string, verdict string")
+    rules = sorted(row[:2] for row in url_filter.mine_rules(examples).collect())
+    assert rules == [(["path:allow"], ALLOW), (["path:block"], BLOCK)]
 
 
 def test_no_labels_give_no_rules_and_no_pages_no_verdicts(spark):
