@@ -6,9 +6,10 @@ Texts are matched whole, inside the JVM, and only the matches or their counts mo
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docketlake.functions.arrays import running_totals
 from docketlake.functions.detectors import BUILTIN_DETECTORS, CATEGORIES, Detector
 from docketlake.functions.identifiers import cik_number
 from docketlake.functions.matching import CIK_RULE, IdentifierRule
@@ -25,18 +26,18 @@ def text_matches(objects: DataFrame, rule: IdentifierRule = CIK_RULE) -> DataFra
     """Every match in every version's content, with its position in code points from 1.
 
     Spark's regular expressions report no positions, so they are added up from the distances
-    between matches. That stays linear, and the window never sees more than one text's matches.
+    between matches, within the row.
     """
     text = F.col("content_text")
-    matches = F.arrays_zip(rule.strides(text).alias("stride"), rule.find_all(text).alias("value"))
-    match_end = F.sum("match.stride").over(Window.partitionBy("version_id").orderBy("index"))
+    ends = running_totals(rule.strides(text))
+    matches = F.arrays_zip(ends.alias("end"), rule.find_all(text).alias("value"))
     return (
         spread_texts(objects.where(rule.may_match(text)))
-        .select("version_id", F.posexplode(matches).alias("index", "match"))
+        .select("version_id", F.inline(matches))
         .select(
             "version_id",
-            (match_end - F.length("match.value") + 1).cast("int").alias("match_start"),
-            F.col("match.value").alias("matched_text"),
+            (F.col("end") - F.length("value") + 1).alias("match_start"),
+            F.col("value").alias("matched_text"),
         )
     )
 
