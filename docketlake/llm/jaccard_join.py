@@ -5,14 +5,18 @@ Its rows are dealt into blocks of bounded size, and each pair of blocks is a til
 only to the tiles in which it can reach its size-derived bound. A tile accumulates its overlaps,
 discards the pairs below their bound, and reports one row per document instead of one per pair.
 
-A group of g near copies is spread over many tiles and still costs g^2 cells of dense product.
-Exact copies cost nothing, because they are one row. Shingles are compared by 57-bit hashes.
+Similar rows are kept together in a zone, which is one block or, for a large group, several.
+Counting all links in a group of g near copies takes g^2 cells of dense product. Finding the
+groups alone does not, since rows that are known to be connected are not multiplied. Exact copies
+cost nothing, because they are one row. Shingles are compared by 57-bit hashes.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlake.llm.corpus import identified, without_rows
@@ -67,7 +71,7 @@ def near_copy_groups(
     nothing. Rows that repeat both id and text are one document, and a null id sorts last. Other
     columns are ignored.
     """
-    groups = _groups(identified(docs), similarity, block_rows)
+    groups = _groups(identified(docs), similarity, block_rows, _all_links)
     return groups.selectExpr("doc_id", "n_shingles", "head.doc_id AS component_id", "n_links")
 
 
@@ -76,18 +80,20 @@ def drop_near_copies(
 ) -> DataFrame:
     """The row of ``docs`` with the smallest id in each of the ``near_copy_groups``."""
     rows = identified(docs)
-    return without_rows(rows, _groups(rows, similarity, block_rows).where("row_id != head.row_id"))
+    groups = _groups(rows, similarity, block_rows, _connecting_links)
+    return without_rows(rows, groups.where("row_id != head.row_id"))
 
 
-def _groups(rows: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
+def _groups(
+    rows: DataFrame, similarity: Similarity, block_rows: int, find_links: Callable
+) -> DataFrame:
     """Each document with its number of links and the ``head`` of its group."""
     documents, sets, matrix = incidence(rows, similarity)
-    reports = stage(_multiply(matrix, similarity, block_rows), "links")
-    components = connected_components(reports.selectExpr("set_id AS a", "root AS b"))
+    reports = find_links(matrix, similarity, block_rows)
     linked_sets = stage(
         sets.join(reports.groupBy("set_id").agg(F.sum("n_links").alias("n")), "set_id", "left")
         .where("n > 0 OR copies > 1")
-        .join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+        .join(_components(reports), "set_id", "left")
         .select(
             "digest",
             F.coalesce("component", "set_id").alias("component"),
@@ -108,51 +114,102 @@ def _groups(rows: DataFrame, similarity: Similarity, block_rows: int) -> DataFra
     )
 
 
-def _multiply(matrix: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
-    """Per tile and linked set: its links there, and the ``root`` that they connect it to."""
-    return (
-        matrix.select("set_id", "size", "copies", "columns")
-        .join(_routes(matrix, block_rows), "set_id")
-        .withColumn("partner", F.explode("partners"))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .drop("partners")
-        # A tile's cost is quadratic in its bytes, so its partitions must not be merged by size.
-        .repartition(shuffle_partitions(matrix.sparkSession), "low", "high")
-        .groupBy("low", "high")
-        .applyInArrow(lambda tile: _tile_links(tile, similarity), _TILE_REPORT)
+def _components(reports: DataFrame) -> DataFrame:
+    """The ``component`` of each linked set but the lowest of its group."""
+    edges = reports.selectExpr("set_id AS a", "root AS b")
+    return connected_components(edges).withColumnRenamed("node", "set_id")
+
+
+def _all_links(matrix: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
+    return _multiply(_zoned(matrix, block_rows), similarity, F.col("partner.n_parts"))
+
+
+def _connecting_links(matrix: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
+    """Enough links to give the same groups as all of them.
+
+    All rows first meet each zone's first block, which connects most of a large group. The rows of
+    the other blocks then meet one another, except where they are in the same large group already.
+    """
+    zoned, all_parts = _zoned(matrix, block_rows), F.col("partner.n_parts")
+    first = _multiply(zoned, similarity, F.when(F.col("part") == 0, all_parts).otherwise(1))
+    rest = zoned.where("part > 0")
+    if rest.isEmpty():
+        return first
+
+    rest = stage(rest.select(matrix.columns).join(_components(first), "set_id", "left"), "rest")
+    large = _several_blocks(rest.where("component IS NOT NULL"), "component", block_rows)
+    anchor = F.when(F.col("is_connected"), F.xxhash64("component")).otherwise(F.col("anchor"))
+    regrouped = (
+        lookup_join(rest, large, ["component"], ["set_id"])
+        .withColumn("is_connected", F.isnotnull("n_parts"))
+        .withColumn("anchor", anchor)
+        .drop("n_parts")
     )
+    is_settled = F.col("is_connected") & (F.col("partner") == F.col("zone"))
+    second = _multiply(_zoned(regrouped, block_rows), similarity, F.when(~is_settled, all_parts))
+    return first.unionByName(second)
 
 
-def _routes(matrix: DataFrame, block_rows: int) -> DataFrame:
-    """Each set's ``block``, and the ``partners``: blocks that have a column of its prefix."""
-    blocked = _blocked(matrix, block_rows)
-    postings = blocked.select("set_id", "block", F.explode("prefix").alias("column"))
+def _room(block_rows: int) -> Column:
+    """The share of a block that a row takes."""
+    return F.greatest(F.col("size") / _SHINGLES_PER_ROW, F.lit(1)) / block_rows
+
+
+def _several_blocks(matrix: DataFrame, key: str, block_rows: int) -> DataFrame:
+    """The values of ``key`` whose rows overfill a block, with the ``n_parts`` that they need."""
+    needs = matrix.groupBy(key).agg(F.ceil(F.sum(_room(block_rows))).alias("n_parts"))
+    return stage(needs.where("n_parts > 1"), "large_zones")
+
+
+def _zoned(matrix: DataFrame, block_rows: int) -> DataFrame:
+    """Add a ``zone`` (key, n_parts) and the ``part`` of it; anchors with few rows share zones."""
+    large = _several_blocks(matrix, "anchor", block_rows)
+    sized, is_shared = lookup_join(matrix, large, ["anchor"], ["set_id"]), F.isnull("n_parts")
+    n_shared = int(sized.where(is_shared).agg(F.sum(_room(block_rows))).first()[0] or 0) + 1
+    key = F.when(is_shared, F.pmod("anchor", F.lit(n_shared))).otherwise(F.col("anchor"))
+    zone = F.struct(key.alias("key"), F.coalesce("n_parts", F.lit(1)).alias("n_parts"))
+    return sized.withColumns({"zone": zone, "part": F.pmod(F.xxhash64("set_id"), zone["n_parts"])})
+
+
+def _partners(zoned: DataFrame) -> DataFrame:
+    """For each set, the zones in which its prefix meets that of another set."""
+    postings = zoned.select("set_id", "zone", F.explode("prefix").alias("column"))
     meetings = stage(
-        postings.groupBy("column", "block")
+        postings.groupBy("column", "zone")
         .count()
         .groupBy("column")
-        .agg(F.sort_array(F.collect_list("block")).alias("partners"), F.sum("count").alias("n"))
+        .agg(F.sort_array(F.collect_list("zone")).alias("partners"), F.sum("count").alias("n"))
         .where("n > 1")
         .drop("n"),
         "prefix_columns",
     )
     return (
-        lookup_join(postings, meetings, ["column"], ["set_id"], "inner")
-        .select("set_id", "block", "partners")
+        lookup_join(postings.drop("zone"), meetings, ["column"], ["set_id"], "inner")
+        .select("set_id", "partners")
         .distinct()
-        .groupBy("set_id", "block")
+        .groupBy("set_id")
         .agg(F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners"))
     )
 
 
-def _blocked(matrix: DataFrame, block_rows: int) -> DataFrame:
-    """Add ``block``. Sets with one anchor take as few blocks as they fit, to meet in few tiles."""
-    room = F.greatest(F.col("size") / _SHINGLES_PER_ROW, F.lit(1)) / block_rows
-    n_blocks = int(matrix.agg(F.zeroifnull(F.sum(room))).first()[0]) + 1
-    wide_anchors = matrix.groupBy("anchor").agg(F.ceil(F.sum(room)).alias("n")).where("n > 1")
-    part = F.pmod(F.xxhash64("set_id"), F.coalesce("n", F.lit(1)))
-    return lookup_join(matrix, stage(wide_anchors, "anchors"), ["anchor"], ["set_id"]).withColumn(
-        "block", F.pmod(F.hash("anchor") + part, F.lit(n_blocks))
+def _multiply(zoned: DataFrame, similarity: Similarity, parts_to_meet: Column) -> DataFrame:
+    """Per tile and linked set: its links there, and the ``root`` that they connect it to.
+
+    Each row meets the first ``parts_to_meet`` blocks of each ``partner``; null means none.
+    """
+    block, other = F.xxhash64("zone", "part"), F.xxhash64("partner", "other_part")
+    tile = {"block": block, "low": F.least(block, other), "high": F.greatest(block, other)}
+    return stage(
+        zoned.join(_partners(zoned), "set_id")
+        .withColumn("partner", F.explode("partners"))
+        .withColumn("other_part", F.explode(F.sequence(F.lit(0), parts_to_meet - 1)))
+        .withColumns(tile)
+        .select("set_id", "size", "copies", "columns", *tile)
+        # A tile's cost is quadratic in its bytes, so its partitions must not be merged by size.
+        .repartition(shuffle_partitions(zoned.sparkSession), "low", "high")
+        .groupBy("low", "high")
+        .applyInArrow(lambda rows: _tile_links(rows, similarity), _TILE_REPORT),
+        "links",
     )
 
 

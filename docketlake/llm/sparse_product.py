@@ -32,6 +32,8 @@ def overlap_counts(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> n
     Rare columns add their few pairs one by one. The others are multiplied as dense slabs.
     """
     counts = np.zeros((len(left), len(right)), np.int32)
+    if not counts.size:
+        return counts
     sides = [_by_column(left), _by_column(right)]
     own, own_counts = np.unique(sides[0].columns, return_counts=True)
     other, other_counts = np.unique(sides[1].columns, return_counts=True)

@@ -61,17 +61,40 @@ def test_links_within_a_tile_lead_to_the_lowest_node(links):
     assert lowest_reachable(20, *ends).tolist() == lowest_by_flooding(20, links)
 
 
-def test_groups_that_span_many_blocks_lose_no_link(strained_spark):
+@pytest.fixture(scope="module")
+def crowded_texts():
     base, passage, chain = prose(120, seed=1), prose(60, seed=2), prose(400, seed=3).split()
-    texts = [
+    return [
         *(edited(base, 1 + n % 4, seed=n) for n in range(60)),
         *[base] * 30,
         *(f"{prose(n % 20, seed=100 + n)} {passage}" for n in range(40)),
         *(" ".join(chain[start : start + 100]) for start in range(290, -1, -10)),
         *(edited(prose(80, seed=200 + n // 2), n % 2, seed=n) for n in range(40)),
     ]
-    groups = jaccard_join.near_copy_groups(documents(strained_spark, texts), block_rows=8)
-    assert bag(groups) == bag(brute_force(texts))
+
+
+def test_groups_that_span_many_blocks_lose_no_link(strained_spark, crowded_texts):
+    groups = jaccard_join.near_copy_groups(documents(strained_spark, crowded_texts), block_rows=8)
+    assert bag(groups) == bag(brute_force(crowded_texts))
+
+
+def test_skipping_connected_rows_keeps_the_same_documents(spark, crowded_texts):
+    kept = jaccard_join.drop_near_copies(documents(spark, crowded_texts), block_rows=4)
+    assert bag(kept.select("doc_id")) == bag({(row[2],) for row in brute_force(crowded_texts)})
+
+
+def test_a_large_close_group_is_dropped_with_linear_work(spark, monkeypatch):
+    base, multiply, reports = prose(200, seed=1), jaccard_join._multiply, []
+
+    def recording(*arguments):
+        reports.append(multiply(*arguments))
+        return reports[-1]
+
+    monkeypatch.setattr(jaccard_join, "_multiply", recording)
+    docs = documents(spark, [edited(base, 1, seed=n) for n in range(2000)])
+    kept = jaccard_join.drop_near_copies(docs, block_rows=16)
+    assert kept.select("doc_id").collect() == [(0,)]
+    assert sum(report.count() for report in reports) < 8 * 2000
 
 
 def test_odd_and_long_texts_and_the_exact_threshold(spark):
