@@ -30,6 +30,8 @@ URL_RULES = (
     ListedRule(ALLOW, "com", "/fr/"),
     ListedRule(BLOCK, "com", "/de/"),
 )
+# Words that mark a host as one for gambling, drugs, pornography or advertising.
+SPAM_HOST_WORDS = ("casino", "poker", "bets", "betting", "pills", "porn", "xxx", "ads", "adserver")
 TOKEN_LIMIT = 2048
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 0
@@ -52,9 +54,17 @@ QUALIFY rank <= 5
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
-    """A verdict on each page's URL. The URLs that a listed rule covers are the mining's labels."""
+    """A verdict on each page's URL.
+
+    Pages have no labels of their own. For the mining, a URL is labelled 'block' if its host has a
+    spam word, and otherwise with the verdict of its listed rule, if it has one.
+    """
     pages = read_corpus_table(spark, tables, "pages").select("page_id", "url")
-    mined = url_filter.mine_rules(url_filter.apply_listed_rules(pages, URL_RULES))
+    spam_tokens = F.lit([f"host:{word}" for word in SPAM_HOST_WORDS])
+    is_spam = F.arrays_overlap(url_filter.url_tokens(F.col("url")), spam_tokens)
+    label = F.when(is_spam, BLOCK).otherwise(F.col("verdict"))
+    labelled = url_filter.apply_listed_rules(pages, URL_RULES).withColumn("verdict", label)
+    mined = url_filter.mine_rules(labelled)
     return url_filter.judge_urls(pages, URL_RULES, mined).drop("url")
 
 
