@@ -110,6 +110,7 @@ def mine_rules(labelled: DataFrame, pruning: Pruning = Pruning()) -> DataFrame:
         .groupBy("antecedent", "verdict")
         .agg(F.sum("count").alias("support"))
     )
+    n_matching = F.sum("support").alias("n")
     reliable = stage(
         first_per_key(per_verdict, ["antecedent"], [-F.col("support"), "verdict"], n_matching)
         .select("antecedent", "verdict", "support", F.expr("support / n").alias("confidence"))
