@@ -52,10 +52,10 @@ class MergeTable:
         return n_merges
 
 
-def byte_alphabet() -> list[str]:
+def byte_alphabet() -> str:
     """The printable character that stands for each byte in a byte-level vocabulary file."""
     stand_ins = map(chr, range(256, 512))
-    return [
+    return "".join(
         character if character.isprintable() and character != " " else next(stand_ins)
         for character in map(chr, range(256))
-    ]
+    )

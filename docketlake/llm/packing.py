@@ -5,7 +5,9 @@ packs the histogram of the pieces' lengths and joins the patterns back by each p
 among those of its length. ``assemble_sequences`` then joins the ids.
 """
 
+from codecs import charmap_decode
 from collections.abc import Mapping
+from functools import cached_property
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,15 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 from tokenizers.pre_tokenizers import ByteLevel
 
-from docketlake.llm.batches import Memo, map_chunks
+from docketlake.functions.arrays import let
+from docketlake.llm.batches import map_chunks
 from docketlake.llm.byte_bpe import ID_BYTES, id_count, pack_ids
 from docketlake.llm.corpus import whole_text
-from docketlake.llm.expressions import let
 from docketlake.llm.merging import byte_alphabet
 from docketlake.llm.pack_patterns import Slot, shortest_pack_first, slots
-from docketlake.llm.splitting import Splitter
+from docketlake.llm.splitting import TextEncoder
 from docketlake.operators.joins import lookup_join
 from docketlake.sources.tables import local_table
 from docketlake.workspace import stage
@@ -40,17 +43,18 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
 
     def cut(ids: Column) -> Column:
         def piece(start: Column) -> Column:
+            first_byte = (start * ID_BYTES + 1).cast("int")
             return F.struct(
                 start.alias("start"),
                 F.least(id_count(ids) - start, F.lit(capacity)).alias("length"),
                 id_count(ids).alias("doc_tokens"),
-                F.substring(ids, (start * ID_BYTES + 1).cast("int"), capacity * ID_BYTES).alias("ids"),
+                F.substring(ids, first_byte, capacity * ID_BYTES).alias("ids"),
             )
 
         return F.transform(F.sequence(F.lit(0), id_count(ids) - 1, F.lit(capacity)), piece)
 
-    ids = map_chunks(docs.sparkSession, encoder, whole_text(), "binary")
-    return docs.select("doc_id", ids.alias("ids")).select("doc_id", F.inline(let(F.col("ids"), cut)))
+    ids = map_chunks(docs.sparkSession, encoder, whole_text().cast("binary"), "binary")
+    return docs.withColumn("ids", ids).select("doc_id", F.inline(let(F.col("ids"), cut)))
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -63,7 +67,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     rows = stage(pieces.select("length", F.struct("*").alias("piece")), "pieces")
     histogram = dict(rows.groupBy("length").count().collect())
     # At most two patterns per length, with at most sqrt(2 * capacity) lengths in each.
-    table = local_table(rows.sparkSession, slots(shortest_pack_first(histogram, capacity)), _SLOT_SCHEMA)
+    patterns = shortest_pack_first(histogram, capacity)
+    table = local_table(rows.sparkSession, slots(patterns), _SLOT_SCHEMA)
     turn = F.col("rank") - F.col("first_rank")
     placed = (
         F.col("piece")
@@ -80,14 +85,15 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``: its unpadded ``ids``, and the (offset, doc_id, start) of its ``pieces``."""
+    """Per ``sequence_id``: its unpadded ``ids``, and its ``pieces`` (offset, doc_id, start)."""
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "ids")))
     return (
         placed.groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),
+            joined.alias("ids"),
             F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("pieces"),
         )
     )
@@ -101,9 +107,11 @@ def _ranked(rows: DataFrame, histogram: Mapping[int, int], capacity: int) -> Dat
     """
     counts = ",".join(str(int(histogram.get(length, 1) ** 0.5)) for length in range(capacity + 1))
     n_buckets = F.expr(f"array({counts})[int(length)]")
-    bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64("piece.doc_id", "piece.start"), n_buckets))
+    bucket = F.pmod(F.xxhash64("piece.doc_id", "piece.start"), n_buckets)
+    bucketed = rows.withColumn("bucket", bucket)
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("bucket"))
-    offsets = bucketed.groupBy("length", "bucket").count().withColumn("before", so_far - F.col("count"))
+    sizes = bucketed.groupBy("length", "bucket").count()
+    offsets = sizes.withColumn("before", so_far - F.col("count"))
     within = Window.partitionBy("length", "bucket").orderBy(F.xxhash64("piece"))
     return lookup_join(
         bucketed, stage(offsets, "rank_offsets"), ["length", "bucket"], spread_by=["piece.doc_id"]
@@ -124,18 +132,27 @@ class _DocumentEncoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
         )
-        self.specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self.split, self.alphabet, self.end = Splitter(), byte_alphabet(), pack_ids([end_id])
-        self.recent = Memo(self._encode_pre_token)
+        self.specials = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
+        self.alphabet, self.end = byte_alphabet(), pack_ids([end_id])
+        self.encode_plain = TextEncoder(self._encode_pre_token)
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        return pa.array([self._encode(text) + self.end for text in texts.to_pylist()], pa.binary())
+    def __call__(self, chunk: pa.Array) -> pa.Array:
+        texts = chunk.to_pylist()
+        plain = [text for text in texts if self._is_plain(text)]
+        known = dict(zip(plain, self.encode_plain(plain).to_pylist(), strict=True))
+        encoded = (known[text] if text in known else self._encode_any(text) for text in texts)
+        return pa.array([ids + self.end for ids in encoded], pa.binary())
 
-    def _encode(self, text: str) -> bytes:
-        if self.is_byte_level and not any(special in text for special in self.specials):
-            return b"".join(map(self.recent.__getitem__, self.split(text)))
-        return pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
+    @cached_property
+    def _model(self) -> Model:
+        return self.tokenizer.model
+
+    def _is_plain(self, text: bytes) -> bool:
+        return self.is_byte_level and not any(special in text for special in self.specials)
+
+    def _encode_any(self, text: bytes) -> bytes:
+        return pack_ids(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
     def _encode_pre_token(self, pre_token: str) -> bytes:
-        spelled = pre_token.encode().decode("latin-1").translate(self.alphabet)
-        return pack_ids([token.id for token in self.tokenizer.model.tokenize(spelled)])
+        spelled, _ = charmap_decode(pre_token.encode(), "strict", self.alphabet)
+        return pack_ids([token.id for token in self._model.tokenize(spelled)])

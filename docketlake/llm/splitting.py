@@ -1,16 +1,27 @@
 """Cutting a text into the pre-tokens that byte-level vocabularies encode one by one."""
 
 import re
+import string
 import unicodedata
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
+from docketlake.llm.batches import Memo
+
 # Contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BEYOND_LATIN = re.compile("[^\x00-ͯ]")
+_BEYOND_LATIN = re.compile(r"[^\x00-\u036f]")
+_IS_LETTER, _IS_VISIBLE, _IS_SPACE, _IS_STOP = (
+    np.isin(np.arange(256), list(characters.encode()))
+    for characters in (string.ascii_letters, string.printable.strip(), string.whitespace, ".,:;!?")
+)
 
 
 class Splitter:
@@ -25,6 +36,53 @@ class Splitter:
         self.library = Split(Regex(pattern), "removed", invert=True)
 
     def __call__(self, text: str) -> list[str]:
-        if text.isascii() or "Cn" not in map(unicodedata.category, set(_BEYOND_LATIN.findall(text))):
+        unusual = () if text.isascii() else set(_BEYOND_LATIN.findall(text))
+        if "Cn" not in map(unicodedata.category, unusual):
             return self.fast.findall(text, concurrent=False)
         return [pre_token for pre_token, _ in self.library.pre_tokenize_str(text)]
+
+
+def passages(texts: list[bytes]) -> pa.ListArray:
+    """Cut UTF-8 texts, all at once, at places where ASCII alone shows that a pre-token ends.
+
+    Under ``SPLIT_PATTERN``, the pre-tokens of a text are those of its passages. In Latin script,
+    most passages are a single one.
+    """
+    content = np.frombuffer(b"".join(texts), np.uint8)
+    text_starts = np.cumsum([0, *map(len, texts)])
+    is_letter, is_start = _IS_LETTER.take(content), np.zeros(len(content) + 1, bool)
+    is_start[:-2] = (content[:-1] == ord(" ")) & is_letter[1:]
+    # A space at the end of a text does not lead the word that starts the next one.
+    is_start[text_starts - 1] = False
+    is_start[1:-1] |= _IS_VISIBLE.take(content[:-1]) & _IS_SPACE.take(content[1:])
+    is_start[1:-1] |= is_letter[:-1] & _IS_STOP.take(content[1:])
+    is_start[text_starts] = True
+    starts = np.flatnonzero(is_start).astype(np.int32)
+    cut = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(content))
+    return pa.ListArray.from_arrays(np.searchsorted(starts, text_starts), cut)
+
+
+class TextEncoder:
+    """Encodes a batch of texts by a function of one pre-token, which sees each recent one once."""
+
+    def __init__(self, encode_pre_token: Callable[[str], bytes], pattern: str = SPLIT_PATTERN):
+        self.encode_pre_token, self.split = encode_pre_token, Splitter(pattern)
+        self.cuts_passages = pattern == SPLIT_PATTERN
+        self.recent = Memo(self._encode_passage if self.cuts_passages else encode_pre_token)
+
+    def __call__(self, texts: list[bytes]) -> pa.Array:
+        if self.cuts_passages:
+            cut = passages(texts)
+        else:
+            cut = pa.array([self.split(text.decode()) for text in texts], pa.list_(pa.string()))
+        coded = cut.values.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self.recent.__getitem__, distinct)), pa.binary())
+        per_text = pa.ListArray.from_arrays(cut.offsets, ids.take(coded.indices))
+        return pc.binary_join(per_text, pa.scalar(b""))
+
+    def _encode_passage(self, passage: str) -> bytes:
+        is_word = passage.removeprefix(" ").isalpha()
+        if is_word or len(pre_tokens := self.split(passage)) == 1:
+            return self.encode_pre_token(passage)
+        return b"".join(map(self.recent.__getitem__, pre_tokens))

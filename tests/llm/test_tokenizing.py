@@ -3,6 +3,7 @@
 import json
 import pickle
 from hashlib import sha256
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,7 @@ from docketlake.llm.batches import Memo
 from docketlake.llm.byte_bpe import pack_ids
 from docketlake.llm.merging import MergeTable
 from docketlake.llm.perfect_hash import PerfectHashTable
-from docketlake.llm.splitting import SPLIT_PATTERN
+from docketlake.llm.splitting import SPLIT_PATTERN, Splitter, passages
 from docketlake.llm.token_counts import count_tokens
 from tests.expected import bag
 from tests.llm.texts import (
@@ -38,7 +39,9 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def library_ids(ranks):
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "expected", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 
@@ -58,7 +61,7 @@ def test_the_perfect_hash_is_minimal_and_finds_only_its_keys(entries, probe):
 def test_the_heap_merges_like_a_search_for_the_lowest_pair(pairs, word):
     ranks = {pair: rank for rank, pair in enumerate(pairs)}
     expected = list(word)
-    while found := [(ranks[p], at) for at, p in enumerate(zip(expected, expected[1:])) if p in ranks]:
+    while found := [(ranks[p], at) for at, p in enumerate(pairwise(expected)) if p in ranks]:
         rank, at = min(found)
         expected[at : at + 2] = [rank + 2]
 
@@ -69,6 +72,13 @@ def test_the_heap_merges_like_a_search_for_the_lowest_pair(pairs, word):
     assert len(word) - n_merges == len(expected)
 
 
+@settings(deadline=None, database=None, max_examples=2000)
+@given(st.lists(st.text("as'1.<é  \n\u00a0\x1c", max_size=12), max_size=3))
+def test_cutting_into_passages_changes_no_pre_token(texts):
+    split, cut = Splitter(), passages([text.encode() for text in texts]).to_pylist()
+    assert [sum(map(split, own), []) for own in cut] == list(map(split, texts))
+
+
 def test_a_memo_stays_bounded_and_right(monkeypatch):
     monkeypatch.setattr(Memo, "CAPACITY", 3)
     memo, keys = pickle.loads(pickle.dumps(Memo(len))), ["a" * n for n in (1, 2, 3, 4, 1, 500)]
@@ -84,6 +94,14 @@ def test_odd_texts_encode_like_tiktoken_and_decode_to_themselves(spark, ranks, l
     )
 
 
+def test_another_split_pattern_is_followed(spark, ranks):
+    pattern = r"\p{N}{1,3}|[^\s\p{N}]+ ?"
+    library = tiktoken.Encoding("other", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    encoded = byte_bpe.encode(documents(spark, ODD_TEXTS), ranks, pattern)
+    expected = [(pack_ids(library.encode_ordinary(text or "")),) for text in ODD_TEXTS]
+    assert bag(encoded.select("ids")) == bag(expected)
+
+
 def test_what_is_no_sequence_of_ids_decodes_to_null(spark, ranks):
     good = pack_ids([ranks[b"a"]])
     values = [None, b"abc", good + pack_ids([2**32 - 1]), pack_ids([len(ranks)]), good, b""]
@@ -102,7 +120,8 @@ def test_bytes_that_are_not_utf8_become_replacement_characters(spark, ranks):
 def test_the_round_trip_query_digests_every_document(spark, sample_tables, library_ids):
     def expected(doc_id, text):
         ids = library_ids(text)
-        return doc_id, len(ids), *(sha256(raw).hexdigest() for raw in (pack_ids(ids), text.encode()))
+        digests = (sha256(raw).hexdigest() for raw in (pack_ids(ids), text.encode()))
+        return doc_id, len(ids), *digests
 
     rows = bag(queries.bpe_round_trip(spark, sample_tables))
     assert rows == bag(expected(*document) for document in table_texts(sample_tables).items())
