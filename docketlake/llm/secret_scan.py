@@ -13,8 +13,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docketlake.functions.arrays import let, running_totals
 from docketlake.llm.corpus import whole_text
-from docketlake.llm.expressions import let, running_totals
 from docketlake.llm.trigrams import EVERYTHING, Query, trigram_query
 from docketlake.operators.joins import lookup_join
 from docketlake.workspace import stage
