@@ -69,7 +69,7 @@ def map_chunks(
 class Memo(dict):
     """The results of ``function`` for recent short keys; it starts afresh when full."""
 
-    CAPACITY = 340_000
+    CAPACITY = 680_000
     LONGEST_KEY = 64
 
     def __init__(self, function: Callable[[Any], Any]):
@@ -83,3 +83,9 @@ class Memo(dict):
                 self.clear()
             self[key] = value
         return value
+
+    def map(self, keys: pa.Array, result_type: pa.DataType) -> pa.Array:
+        """The result for each of ``keys``; Python sees only the distinct ones."""
+        coded = keys.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        return pa.array(list(map(self.__getitem__, distinct)), result_type).take(coded.indices)

@@ -75,11 +75,8 @@ class TextEncoder:
             cut = passages(texts)
         else:
             cut = pa.array([self.split(text.decode()) for text in texts], pa.list_(pa.string()))
-        coded = cut.values.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = pa.array(list(map(self.recent.__getitem__, distinct)), pa.binary())
-        per_text = pa.ListArray.from_arrays(cut.offsets, ids.take(coded.indices))
-        return pc.binary_join(per_text, pa.scalar(b""))
+        ids = self.recent.map(cut.values, pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(cut.offsets, ids), pa.scalar(b""))
 
     def _encode_passage(self, passage: str) -> bytes:
         is_word = passage.removeprefix(" ").isalpha()

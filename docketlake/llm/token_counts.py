@@ -4,7 +4,9 @@ import json
 import re
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -32,7 +34,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int) -> DataFrame:
     rows and other columns pass through. ``tokenizer_file`` is read once, where the job starts.
     """
     counter = _TokenCounter(Path(tokenizer_file).read_text("utf-8"))
-    n_tokens = map_chunks(docs.sparkSession, counter, whole_text().cast("binary"), "bigint")
+    n_tokens = map_chunks(docs.sparkSession, counter, whole_text(), "bigint")
     return docs.withColumns(
         {"n_bytes": F.octet_length(whole_text()).cast("bigint"), "n_tokens": n_tokens}
     ).withColumn("over_limit", F.col("n_tokens") > limit)
@@ -53,8 +55,8 @@ class _TokenCounter:
             raise ValueError("Token counts need a plain BPE model with a pre-tokenizer")
 
         self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-        specials = sorted((token["content"].encode() for token in added), key=len, reverse=True)
-        self.special = re.compile(b"|".join(map(re.escape, specials)) or b"(?!)")
+        specials = sorted((token["content"] for token in added), key=len, reverse=True)
+        self.special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
         self.symbols, self.word_end = model["vocab"], model["end_of_word_suffix"] or ""
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self.merges = MergeTable(
@@ -66,17 +68,17 @@ class _TokenCounter:
         self.word_counts = Memo(self._count_word)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        return pa.array([self._count_text(text) for text in texts.to_pylist()], pa.int64())
-
-    def _count_text(self, text: bytes) -> int:
-        passages = self.special.split(text)
-        n_specials = len(passages) - 1
+        between_specials = [self.special.split(text) for text in texts.to_pylist()]
         if self.drops_white_space:
-            passages = b" ".join(passages).split()
-        return n_specials + sum(map(self.passage_counts.__getitem__, passages))
-
-    def _count_passage(self, passage: bytes) -> int:
-        return sum(map(self.word_counts.__getitem__, self._words(passage.decode())))
+            passages = pc.ascii_split_whitespace([" ".join(parts) for parts in between_specials])
+        else:
+            passages = pa.array(between_specials)
+        counts = self.passage_counts.map(passages.values, pa.int64())
+        n_ordinary = np.diff(np.append(0, np.cumsum(counts))[passages.offsets])
+        return pa.array(n_ordinary + [len(parts) - 1 for parts in between_specials])
+
+    def _count_passage(self, passage: str) -> int:
+        return sum(map(self.word_counts.__getitem__, self._words(passage)))
 
     def _words(self, passage: str) -> list[str]:
         if self.normalizer is not None:
