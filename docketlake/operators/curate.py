@@ -81,7 +81,7 @@ def mask_filers(rows: DataFrame, mask: Mask = mask_cik) -> DataFrame:
 def standardise_companies(rows: DataFrame, tickers: DataFrame) -> DataFrame:
     """Add ``company_standardised``: the ticker of an exactly matching name, or else the name."""
     mapping = tickers.select("company", "ticker")
-    matched = lookup_join(rows, mapping, ["company"], spread_by=["filing_date"])
+    matched = lookup_join(rows, mapping, ["company"], spread_by=["filing_date", "accession_number"])
     return matched.select(*rows.columns, F.coalesce("ticker", "company").alias(COMPANY))
 
 

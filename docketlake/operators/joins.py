@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlake.sizing import fits_broadcast, shuffle_partitions
+from docketlake.workspace import stage
 
 # How many of the most frequent keys are considered for salting, and how many the sketch tracks.
 _HOT_KEY_CANDIDATES = 256
@@ -90,14 +91,18 @@ def rows_for_batch(table: DataFrame, key: Column, wanted: DataFrame) -> DataFram
     return table.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
 
 
-def without_lone_keys(rows: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+def without_lone_keys(rows: DataFrame, key: str) -> DataFrame:
     """Shed rows whose ``key`` no other row has, ahead of costly work on the repeated keys.
 
-    Only hashes are counted, so a lone key may get through, but a repeated one is never lost.
+    Only hashes are counted, and if the repeated ones are too many to broadcast, shedding would cost
+    more than it saves. So a lone key may get through, but a repeated one is never lost.
     """
-    keyed = rows.where(F.col(key).isNotNull()).withColumn("_key_hash", F.xxhash64(key))
-    repeated = keyed.groupBy("_key_hash").count().where("count > 1").drop("count")
-    return lookup_join(keyed, repeated, ["_key_hash"], spread_by, "inner").drop("_key_hash")
+    keyed = rows.where(F.col(key).isNotNull())
+    counts = keyed.groupBy(F.xxhash64(key).alias("_key_hash")).count()
+    repeated = stage(counts.where("count > 1").drop("count"), "repeated_keys")
+    if not fits_broadcast(repeated):
+        return keyed
+    return keyed.join(F.broadcast(repeated), F.xxhash64(key) == F.col("_key_hash"), "left_semi")
 
 
 def equal_or_both_null(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:

@@ -30,8 +30,8 @@ def filings_of_known_filers(filings: DataFrame) -> DataFrame:
 
 
 def repeated_filings(filings: DataFrame) -> DataFrame:
-    """All records that share their accession number with another, and hardly any that do not."""
-    return without_lone_keys(filings, "accession_number", spread_by=["record_id"])
+    """All records that share their accession number with another, and perhaps some that do not."""
+    return without_lone_keys(filings, "accession_number")
 
 
 def first_deliveries(filings: DataFrame, *columns: str) -> DataFrame:

@@ -74,7 +74,7 @@ class Dice(random.Random):
 
 def odd_rows(seed: int) -> dict[str, list[dict]]:
     dice = Dice(seed)
-    return {
+    tables = {
         **_sources(dice),
         **_objects(dice),
         **_access(dice),
@@ -86,6 +86,8 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
             {"company": "Beta", "ticker": ""},
         ],
     }
+    alike = {"uploaded_objects": tables["lake_objects"], "desk_requests": tables["query_requests"]}
+    return tables | alike
 
 
 def _filing(dice, record_id):

@@ -80,10 +80,11 @@ def test_a_salted_lookup_spreads_the_hot_key(rows, lookup):
     assert largest_share(lookup_join(rows, lookup, ["key"], ["place"])) < 0.45
 
 
-def test_shedding_lone_keys_keeps_every_row_of_a_repeated_one(rows, lookup):
+def test_shedding_lone_keys_keeps_every_row_of_a_repeated_one(spark, rows, lookup):
     table = rows.unionByName(lookup.select("key"), allowMissingColumns=True)
-    kept = without_lone_keys(table, "key", spread_by=["place"])
+    kept = without_lone_keys(local_table(spark, table.collect(), table.schema), "key")
     assert bag(kept) == bag(table.where("key != 'unused'"))
+    assert bag(without_lone_keys(table, "key")) == bag(table.where("key IS NOT NULL"))
 
 
 def test_the_arcs_of_a_hub_are_spread(rows, lookup):
