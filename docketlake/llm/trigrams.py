@@ -14,6 +14,8 @@ from typing import Any
 # A part of a pattern is spelled out while it has at most this many spellings.
 _MOST_SPELLINGS = 32
 _MOST_CLASS_MEMBERS = 8
+# Python reads these too, but otherwise than Java: \v, nested classes and Unicode case folding.
+_READ_DIFFERENTLY = re.compile(r"\\v|\[(?:\\.|[^\\\]])*\[|\(\?[a-z]*u")
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,7 @@ def trigram_query(pattern: str) -> Query:
 
     That is also the answer for syntax that only Java knows, such as ``\\p{L}`` or nested classes.
     """
-    if re.search(r"\\v|\[(?:\\.|[^\\\]])*\[", pattern):
+    if _READ_DIFFERENTLY.search(pattern):
         return EVERYTHING
     try:
         with warnings.catch_warnings(action="error"):
