@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from docketlake.llm import gru
 from docketlake.llm.batches import map_chunks
 from docketlake.llm.corpus import whole_text
+from docketlake.operators.joins import lookup_join
 from docketlake.operators.ordering import top_per_key
+from docketlake.workspace import stage
 
 UNDETERMINED = "und"
 
@@ -63,19 +65,8 @@ class LanguageModel:
 
 def fit_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows that lack a language or a letter teach nothing."""
-    draw, spare = F.xxhash64("text"), F.length("text") - training.excerpt_chars
-    start = F.pmod(draw, F.greatest(spare, F.lit(0)) + 1).cast("int") + 1
-    excerpts = docs.where(F.col("lang").isNotNull() & _has_letter()).select(
-        "lang",
-        draw.alias("draw"),
-        F.substring("text", start, training.excerpt_chars).cast("binary").alias("excerpt"),
-    )
-    sample = (
-        top_per_key(excerpts, ["lang"], ["draw"], training.documents_per_language, "place")
-        .orderBy("place", "lang")
-        .limit(training.max_documents)
-    )
-    examples = sorted({(row["lang"], bytes(row["excerpt"])) for row in sample.collect()})
+    sample = _sample(docs.where(F.col("lang").isNotNull()), training).collect()
+    examples = sorted({(row["lang"], bytes(row["excerpt"])) for row in sample})
     if not examples:
         return LanguageModel((), None)
 
@@ -84,7 +75,8 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     labels = labels[owners]
     equal_shares = 1 / (np.bincount(labels)[labels] * len(languages))
     random = np.random.default_rng(training.seed)
-    picks = random.choice(len(windows), (training.n_steps, training.windows_per_step), p=equal_shares)
+    schedule = (training.n_steps, training.windows_per_step)
+    picks = random.choice(len(windows), schedule, p=equal_shares)
     network = gru.train(
         gru.new_network(training.n_units, len(languages), random),
         [(windows[pick].T, labels[pick]) for pick in picks],
@@ -111,6 +103,23 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _sample(labelled: DataFrame, training: Training) -> DataFrame:
+    """Each language is first thinned to about twice its quota, so its window stays that small."""
+    quota = training.documents_per_language
+    sizes = stage(labelled.groupBy("lang").count(), "languages")
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 1)
+    start = draw % F.greatest(F.length("text") - training.excerpt_chars, F.lit(1)) + 1
+    excerpt = F.substring("text", start.cast("int"), training.excerpt_chars).cast("binary")
+    drawn = (
+        lookup_join(labelled.select("lang", "text"), sizes, ["lang"], spread_by=["text"])
+        .where(_has_letter() & (draw / 2.0**63 < 2 * quota / F.col("count")))
+        .select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
+        .distinct()
+    )
+    first = top_per_key(drawn, ["lang"], ["draw"], quota, "place")
+    return first.orderBy("place", "lang").limit(training.max_documents)
+
+
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
@@ -123,5 +132,6 @@ def _windows(contents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     place_in_text = np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
     bytes_left = lengths[owners] - place_in_text * _WINDOW_BYTES
     windows = np.full((len(owners), _WINDOW_BYTES), gru.PADDING, np.int16)
-    windows[np.arange(_WINDOW_BYTES) < bytes_left[:, None]] = np.frombuffer(b"".join(contents), "u1")
+    is_text = np.arange(_WINDOW_BYTES) < bytes_left[:, None]
+    windows[is_text] = np.frombuffer(b"".join(contents), np.uint8)
     return windows, owners
