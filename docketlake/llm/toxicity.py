@@ -2,12 +2,14 @@
 
 The weights of the matches outside exception phrases are summed and divided by the length of the
 text, and a logistic curve turns that density into a score. Labelled documents add words to the
-lexicon, reweigh it and fit the curve.
+lexicon, reweigh it and fit the curve. They also add stems, which pool the evidence of a word's
+forms where each alone is seen too rarely.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
+from os.path import commonprefix
 
 import ahocorasick
 import numpy as np
@@ -49,6 +51,8 @@ EXCEPTION_PHRASES = (
 )
 
 THRESHOLD = 0.3
+# Ends a stem: a term that matches every word which starts with it.
+WILDCARD = "*"
 
 # Words added to every length, so that one match does not condemn a text of a few words.
 _LENGTH_SMOOTHING = 50
@@ -58,11 +62,14 @@ _CONTEXT_CHARS = 12
 _SEED_CONTEXTS = 4
 # How firmly the fitted curve is held to the one that the model started with.
 _CURVE_STIFFNESS = 1.0
+# The numbers of leading characters of a word that are tried as its stem.
+_STEM_LENGTHS = (5, 6, 7, 8)
+_CONTEXTS = pa.list_(pa.struct({"term": pa.string(), "context": pa.int64()}))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon of words and phrases, its exceptions, and the curve from density to score."""
+    """A lexicon of words, stems and phrases, its exceptions, and the curve to a score."""
 
     weights: Mapping[str, float] = field(default_factory=SEED_LEXICON.copy)
     exceptions: Sequence[str] = EXCEPTION_PHRASES
@@ -72,28 +79,38 @@ class ToxicityModel:
     @cached_property
     def folded_weights(self) -> dict[str, float]:
         """The lexicon in the spelling in which it is matched."""
-        return {fold(term).text.strip(): weight for term, weight in self.weights.items()}
+        return {
+            fold(term).text.strip() + (WILDCARD if _is_stem(term) else ""): weight
+            for term, weight in self.weights.items()
+        }
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
+        """Each hit is the length of what matched and its term, which is None for an exception."""
+        terms = {f" {t[:-1]}" if _is_stem(t) else f" {t} ": t for t in self.folded_weights}
+        exceptions = dict.fromkeys(fold(phrase).text for phrase in self.exceptions)
         automaton = ahocorasick.Automaton()
-        for term in self.folded_weights:
-            automaton.add_word(f" {term} ", (term, False))
-        for phrase in (fold(phrase).text for phrase in self.exceptions):
-            automaton.add_word(phrase, (phrase.strip(), True))
+        for sought, term in (terms | exceptions).items():
+            automaton.add_word(sought, (len(sought), term))
         automaton.make_automaton()
         return automaton
 
     def matches(self, folded: Folded) -> Iterator[tuple[str, int, int]]:
-        """The (term, start, end) of whole-word matches, except in numbers and exceptions."""
-        hits = list(self._automaton.iter(folded.text)) if len(self._automaton) else []
-        counts = folded.was_letter.copy()
-        for end, (phrase, is_exception) in hits:
-            if is_exception:
-                counts[end - len(phrase) : end] = False
-        for end, (term, _) in hits:
-            if counts[end - len(term) : end].any():
-                yield term, end - len(term), end
+        """The (term, start, end) of whole-word matches, except in numbers and exceptions.
+
+        A word counts once, under its own term if it has one and else under its longest stem.
+        """
+        hits = self._automaton.iter(folded.text) if len(self._automaton) else ()
+        counts, terms = folded.was_letter.copy(), {}
+        for last, (length, term) in hits:
+            start, end = last - length + 2, folded.text.index(" ", last)
+            if term is None:
+                counts[start:end] = False
+            else:
+                terms[start, end] = term
+        for (start, end), term in terms.items():
+            if counts[start:end].any():
+                yield term, start, end
 
     def densities(self, texts: pa.Array) -> pa.Array:
         """The matched weight per hundred words of each text."""
@@ -108,41 +125,47 @@ class ToxicityModel:
         )
 
     def contexts(self, texts: pa.Array) -> pa.Array:
-        """For each text, its matched terms, each with a hash of what surrounds its last match."""
+        """Per text and distinct matched word, its term and a hash of what last surrounds it."""
 
-        def of(folded: Folded) -> dict[str, int]:
-            return {
-                term: xxh32_intdigest(
-                    folded.text[max(start - _CONTEXT_CHARS, 0) : end + _CONTEXT_CHARS].encode()
-                )
-                for term, start, end in self.matches(folded)
-            }
+        def of(folded: Folded) -> list[tuple[str, int]]:
+            found = {}
+            for term, start, end in self.matches(folded):
+                context = folded.text[max(start - _CONTEXT_CHARS, 0) : end + _CONTEXT_CHARS]
+                found[folded.text[start:end]] = term, xxh32_intdigest(context.encode())
+            return list(found.values())
 
-        return pa.array([of(fold(t)) for t in texts.to_pylist()], pa.map_(pa.string(), pa.int64()))
+        return pa.array([of(fold(text)) for text in texts.to_pylist()], _CONTEXTS)
+
+
+def _is_stem(term: str) -> bool:
+    return term.endswith(WILDCARD)
 
 
 @dataclass(frozen=True)
 class Learning:
-    """The bound on the labelled sample, and what a word needs to enter the lexicon.
+    """The bound on the labelled sample, and what a word or stem needs to enter the lexicon.
 
     ``min_precision`` of the different contexts that it is met in must be toxic, and chance must
-    explain that less well by ``min_evidence`` nats. It must also earn ``min_blame``, where a toxic
-    document's blame of 1 is shared by all its suspect words. Copies share their contexts, so they
-    testify only once.
+    explain that less well by ``min_evidence`` nats, or ``min_stem_evidence`` for a stem, whose forms
+    may all come from one document. It must also earn ``min_blame``, where a toxic document's blame
+    of 1 is shared by all its suspect words. Copies share their contexts, so they testify only once.
     """
 
     max_labelled: int = 50_000
     min_precision: float = 0.5
     min_evidence: float = 6.0
+    min_stem_evidence: float = 12.0
     min_blame: float = 0.5
 
-    def is_telling(self, n_toxic: Column, n_all: Column, base_rate: float) -> Column:
-        """A binomial likelihood-ratio test of a word's toxic share against that of the sample."""
+    def is_telling(self, term: Column, n_toxic: Column, n_all: Column, base_rate: float) -> Column:
+        """A binomial likelihood-ratio test of a term's toxic share against that of the sample."""
         share = n_toxic / n_all
         evidence = F.zeroifnull(n_toxic * F.log(share / base_rate)) + F.zeroifnull(
             (n_all - n_toxic) * F.log((1 - share) / (1 - base_rate))
         )
-        return (share >= max(self.min_precision, base_rate)) & (evidence >= self.min_evidence)
+        is_stem = term.endswith(WILDCARD)
+        needed = F.when(is_stem, self.min_stem_evidence).otherwise(self.min_evidence)
+        return (share >= max(self.min_precision, base_rate)) & (evidence >= needed)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -182,11 +205,12 @@ def fit_toxicity(
         "labels",
     )
     base_rate = chosen.agg((F.count_if("toxic") + 1) / (F.count("*") + 2)).first()[0]
-    is_telling = learning.is_telling(F.count_if("toxic"), F.count("*"), base_rate)
     examples = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
 
-    suspects = dict.fromkeys(_suspect_words(examples, is_telling), 0.0)
+    is_suspect = learning.is_telling(F.col("term"), F.sum("n_toxic"), F.sum("n_all"), base_rate)
+    suspects = dict.fromkeys(_suspect_terms(examples, is_suspect), 0.0)
     trial = replace(seed, weights=suspects | seed.folded_weights)
+    is_telling = learning.is_telling(F.col("term"), F.count_if("toxic"), F.count("*"), base_rate)
     weights = _weights(examples, trial, is_telling & (F.sum("blame") >= learning.min_blame))
     return _calibrated(replace(seed, weights=weights), examples)
 
@@ -195,25 +219,43 @@ def _distinct_words(texts: pa.Array) -> pa.Array:
     return pa.array([" ".join(set(fold(t).text.split())) for t in texts.to_pylist()], pa.string())
 
 
-def _suspect_words(examples: DataFrame, is_telling: Column) -> list[str]:
-    """The sample's words that are telling when each document counts, copies too."""
+def _suspect_terms(examples: DataFrame, is_suspect: Column) -> list[str]:
+    """The words and stems that are telling when each document counts, copies too.
+
+    Of nested stems the shortest stays, lengthened to all that its forms in toxic texts share.
+    """
     words = map_chunks(examples.sparkSession, _distinct_words, F.col("text"), "string")
+    stems = (
+        F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit(WILDCARD)))
+        for n in _STEM_LENGTHS
+    )
+    toxic_form = F.when(F.col("n_toxic") > 0, F.col("word"))
     counted = (
         examples.select("toxic", words.alias("words"))
         .select("toxic", F.explode(F.split("words", " ")).alias("word"))
         .groupBy("word")
-        .agg(is_telling.alias("is_suspect"))
+        .agg(F.count_if("toxic").alias("n_toxic"), F.count("*").alias("n_all"))
+        .withColumn("term", F.explode(F.array("word", *stems)))
+        .where("term != ''")
+        .groupBy("term")
+        .agg(F.min(toxic_form), F.max(toxic_form), is_suspect.alias("is_suspect"))
     )
-    return [row["word"] for row in counted.where("is_suspect AND word != ''").collect()]
+    forms = {term: (first, last) for term, first, last, _ in counted.where("is_suspect").collect()}
+    return [term for term in forms if not _is_stem(term)] + [
+        commonprefix(forms[stem]) + WILDCARD
+        for stem in filter(_is_stem, forms)
+        if not any(stem[:n] + WILDCARD in forms for n in range(len(stem) - 1))
+    ]
 
 
 def _weights(examples: DataFrame, trial: ToxicityModel, is_proven: Column) -> dict[str, float]:
     """A term's weight is the share of its contexts that are toxic, drawn towards its seed."""
-    found = map_chunks(examples.sparkSession, trial.contexts, F.col("text"), "map<string,bigint>")
+    contexts = "array<struct<term: string, context: bigint>>"
+    found = map_chunks(examples.sparkSession, trial.contexts, F.col("text"), contexts)
     blame = F.col("toxic").cast("int") / F.size("found")
     evidence = (
         examples.select("toxic", found.alias("found"))
-        .select("toxic", blame.alias("blame"), F.explode("found").alias("term", "context"))
+        .select("toxic", blame.alias("blame"), F.inline("found"))
         .groupBy("term", "context", "toxic")
         .agg(F.min("blame").alias("blame"))
         .groupBy("term")

@@ -32,6 +32,18 @@ def test_matches_are_whole_folded_words_outside_exceptions(text, n_matches):
     assert len(list(ToxicityModel().matches(fold(text)))) == n_matches
 
 
+def test_a_word_counts_once_under_its_most_specific_term():
+    model = ToxicityModel({"zorg*": 1.0, "zorga*": 1.0, "zorgas": 1.0}, ("zorgas pond",))
+    folded = fold("Z0RGon zorgan zorgas azorg zorgas pond zorg")
+    matched = [(term, folded.text[start:end]) for term, start, end in model.matches(folded)]
+    assert matched == [
+        ("zorg*", "zorgon"),
+        ("zorga*", "zorgan"),
+        ("zorgas", "zorgas"),
+        ("zorg*", "zorg"),
+    ]
+
+
 def test_scores_follow_the_density_over_the_whole_text(spark):
     filler = prose(100, seed=1)
     late_insults = f"{filler * 4000} {'idiot ' * 20_000}"
@@ -64,6 +76,21 @@ def test_words_are_learned_from_labels_but_not_from_copies(spark):
     assert bag(drop_toxic(documents(spark, unseen), model).select("doc_id")) == bag([(1,), (2,)])
 
 
+def test_forms_that_are_each_seen_once_teach_their_stem(spark):
+    def insulting(seed):
+        forms = [f"zorgwub{ending}" for ending in prose(3, seed, letters="pqvxyk").split()]
+        return " ".join(f"{prose(15, seed=seed * 3 + n)} {form}" for n, form in enumerate(forms))
+
+    texts = [*(prose(50, seed=-n) for n in range(100)), *map(insulting, range(100, 105))]
+    labels = label_table(spark, ((n, int(n >= 100)) for n in range(105)))
+
+    model = fit_toxicity(documents(spark, texts), labels)
+
+    assert model.folded_weights.keys() - ToxicityModel().folded_weights.keys() == {"zorgwub*"}
+    unseen = documents(spark, [insulting(999), f"{prose(20, seed=999)} zorgwa zorgwe zorgwo"])
+    assert bag(drop_toxic(unseen, model).select("doc_id")) == bag([(1,)])
+
+
 def test_without_labels_the_seed_stands(spark):
     model, seed = fit_toxicity(documents(spark, ["idiot"]), label_table(spark, [])), ToxicityModel()
     assert model.folded_weights == seed.folded_weights
@@ -79,6 +106,14 @@ def test_held_out_labels_have_no_influence(spark, sample_tables, tmp_path):
     assert flipped == queries.toxicity_model(spark, sample_tables)
 
 
+def test_a_few_hundred_labels_find_most_toxic_documents(spark, sample_tables):
+    truth = dict(corpus_sql(sample_tables, "SELECT doc_id, toxic FROM labels"))
+    rows = queries.toxicity_scores(spark, sample_tables).collect()
+    outcomes = bag((truth.get(n), predicted) for n, held_out, _, predicted in rows if held_out)
+    assert outcomes[1, 1] >= 0.8 * (outcomes[1, 1] + outcomes[0, 1])
+    assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0])
+
+
 def test_held_out_precision_and_recall(spark, large_tables):
     truth = dict(corpus_sql(large_tables, "SELECT doc_id, toxic FROM labels"))
     rows = queries.toxicity_scores(spark, large_tables).collect()
