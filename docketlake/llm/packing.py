@@ -2,7 +2,8 @@
 
 ``cut_pieces`` tokenizes and cuts only the documents that exceed a sequence. ``place_pieces``
 packs the histogram of the pieces' lengths and joins the patterns back by each piece's rank
-among those of its length. ``assemble_sequences`` then joins the ids.
+among those of its length. ``assemble_sequences`` then joins the ids, and ``pad_sequences`` brings
+them to the lengths that a trainer takes.
 """
 
 from codecs import charmap_decode
@@ -99,6 +100,18 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def pad_sequences(sequences: DataFrame, capacity: int, pad_id: int) -> DataFrame:
+    """Fill ``ids`` up to ``capacity``, unless their number is a power of two already.
+
+    ``n_tokens`` is added or replaced, and counts the ids before the padding. Null ``ids`` stay
+    null and empty ones become all padding. Nothing is shuffled, and other columns pass through.
+    """
+    n_tokens = id_count("ids")
+    n_padding = F.when(F.bit_count(n_tokens) == 1, 0).otherwise(capacity - n_tokens).cast("int")
+    padding = F.substring(F.lit(pack_ids([pad_id] * capacity)), 1, n_padding * ID_BYTES)
+    return sequences.withColumns({"ids": F.concat("ids", padding), "n_tokens": n_tokens})
+
+
 def _ranked(rows: DataFrame, histogram: Mapping[int, int], capacity: int) -> DataFrame:
     """Add each piece's ``rank`` from 0 among those of its length.
 

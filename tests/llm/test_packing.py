@@ -91,6 +91,14 @@ def test_repeated_rows_and_null_ids_are_placed_alike_in_any_partitioning(spark):
     assert bag(placed_pieces(docs.repartition(3))) == bag(placed)
 
 
+def test_sequences_are_padded_except_at_a_power_of_two(spark):
+    padded_lengths = {0: 8, 1: 1, 2: 2, 3: 8, 4: 4, 7: 8, 8: 8}
+    rows = [*((pack_ids([5] * n),) for n in padded_lengths), (None,)]
+    padded = packing.pad_sequences(spark.createDataFrame(rows, "ids binary"), 8, pad_id=9)
+    expected = [(pack_ids([5] * n + [9] * (full - n)), n) for n, full in padded_lengths.items()]
+    assert bag(padded) == bag([*expected, (None, None)])
+
+
 def test_an_empty_table_has_no_pieces(spark):
     assert placed_pieces(documents(spark, [])).collect() == []
 
