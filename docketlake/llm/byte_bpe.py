@@ -16,11 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketlake.llm.batches import Memo, map_chunks
+from docketlake.llm.batches import map_chunks
 from docketlake.llm.corpus import whole_text
 from docketlake.llm.merging import MergeTable
 from docketlake.llm.perfect_hash import PerfectHashTable
-from docketlake.llm.splitting import SPLIT_PATTERN, Splitter
+from docketlake.llm.splitting import SPLIT_PATTERN, TextEncoder
 
 ID_BYTES = 4
 
@@ -49,8 +49,8 @@ def encode(docs: DataFrame, ranks: Ranks, split_pattern: str = SPLIT_PATTERN) ->
     A null or empty text has no ids. There are no special tokens: their strings are ordinary text.
     Every row is encoded on its own, so repeated rows and other columns pass through.
     """
-    encoder = _Encoder(ranks, split_pattern)
-    return docs.withColumn("ids", map_chunks(docs.sparkSession, encoder, whole_text(), "binary"))
+    encoder, content = _Encoder(ranks, split_pattern), whole_text().cast("binary")
+    return docs.withColumn("ids", map_chunks(docs.sparkSession, encoder, content, "binary"))
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
@@ -69,7 +69,6 @@ class _Encoder:
     """Two tiers: a perfect hash finds pre-tokens that are tokens, and the others are merged."""
 
     def __init__(self, ranks: Ranks, split_pattern: str):
-        self.split = Splitter(split_pattern)
         self.vocabulary = PerfectHashTable(ranks)
         self.byte_ids = [ranks[bytes([byte])] for byte in range(256)]
         pairs = {
@@ -79,12 +78,10 @@ class _Encoder:
             if token[:cut] in ranks and token[cut:] in ranks
         }
         self.merges = MergeTable(pairs, list(range(max(ranks.values()) + 1)))
-        self.recent = Memo(self._encode_pre_token)
+        self.encode_texts = TextEncoder(self._encode_pre_token, split_pattern)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        ids_of = self.recent.__getitem__
-        encoded = [b"".join(map(ids_of, self.split(text))) for text in texts.to_pylist()]
-        return pa.array(encoded, pa.binary())
+        return self.encode_texts(texts.to_pylist())
 
     def _encode_pre_token(self, pre_token: str) -> bytes:
         raw = pre_token.encode()
