@@ -146,9 +146,10 @@ class Learning:
     """The bound on the labelled sample, and what a word or stem needs to enter the lexicon.
 
     ``min_precision`` of the different contexts that it is met in must be toxic, and chance must
-    explain that less well by ``min_evidence`` nats, or ``min_stem_evidence`` for a stem, whose forms
-    may all come from one document. It must also earn ``min_blame``, where a toxic document's blame
-    of 1 is shared by all its suspect words. Copies share their contexts, so they testify only once.
+    explain that less well by ``min_evidence`` nats. A stem needs ``min_stem_evidence``, since its
+    forms may all come from one document. A term must also earn ``min_blame``, where a toxic
+    document's blame of 1 is shared by all its suspect words. Copies share their contexts, so they
+    testify only once.
     """
 
     max_labelled: int = 50_000
