@@ -1,16 +1,18 @@
 """How companies file their annual reports over time, from curated rows.
 
 The windows here run over a company's distinct years or dates, never over its rows, so their size
-is bounded by the calendar however much the company files.
+is bounded by the calendar however much the company files. Given ``tickers``, the reports accept
+rows whose names are not standardised yet, and look up only the years, dates or reports they use.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketlake.forms import AMENDED_ANNUAL_REPORT, ANNUAL_REPORT, QUARTERLY_REPORT
+from docketlake.operators.curate import standardise_companies
 from docketlake.operators.joins import lookup_join
 from docketlake.operators.ordering import top_per_key
-from docketlake.operators.rollups import COMPANY
+from docketlake.schemas import COMPANY
 from docketlake.workspace import checkpoint
 
 
@@ -18,10 +20,26 @@ def _is_form(*form_types: str) -> Column:
     return F.col("form_type").isin(*form_types)
 
 
-def latest_annual_reports(curated: DataFrame, n: int = 10) -> DataFrame:
+def _by_company(rows: DataFrame, tickers: DataFrame | None, *columns: str) -> DataFrame:
+    """The standardised company and ``columns``, whose values the calendar must bound."""
+    if tickers is None:
+        return rows.select(COMPANY, *columns)
+    by_name = rows.select("company", *columns).distinct().join(tickers, "company", "left")
+    return by_name.select(F.coalesce("ticker", "company").alias(COMPANY), *columns)
+
+
+def _numbered_reports(rows: DataFrame, tickers: DataFrame | None, *form_types: str) -> DataFrame:
+    """The rows of these forms that have an accession number. Only they are searched for skew."""
+    reports = rows.where(_is_form(*form_types) & (F.col("accession_number") != ""))
+    return reports if tickers is None else standardise_companies(reports, tickers)
+
+
+def latest_annual_reports(
+    curated: DataFrame, tickers: DataFrame | None = None, n: int = 10
+) -> DataFrame:
     """Each company's ``n`` newest annual reports by filing date."""
     reports = (
-        curated.where(_is_form(ANNUAL_REPORT) & (F.col("accession_number") != ""))
+        _numbered_reports(curated, tickers, ANNUAL_REPORT)
         .groupBy(COMPANY, "accession_number")
         .agg(F.max("filing_date").alias("filing_date"))
     )
@@ -31,20 +49,20 @@ def latest_annual_reports(curated: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def _reporting_years(curated: DataFrame) -> DataFrame:
+def _reporting_years(curated: DataFrame, tickers: DataFrame | None) -> DataFrame:
     """The years in which a company filed an annual report, each with its neighbours."""
     by_year = Window.partitionBy(COMPANY).orderBy("year")
-    years = curated.where(_is_form(ANNUAL_REPORT)).select(COMPANY, "year").distinct()
+    years = _by_company(curated.where(_is_form(ANNUAL_REPORT)), tickers, "year").distinct()
     return years.withColumns(
         {"previous_year": F.lag("year").over(by_year), "next_year": F.lead("year").over(by_year)}
     )
 
 
-def filer_turnover(curated: DataFrame) -> DataFrame:
+def filer_turnover(curated: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
     """Per year, the companies that report: new, continuing, returning, and for the last time."""
     pause = F.col("year") - F.col("previous_year")
     return (
-        _reporting_years(curated)
+        _reporting_years(curated, tickers)
         .groupBy("year")
         .agg(
             F.count("*").alias("n_active"),
@@ -56,10 +74,10 @@ def filer_turnover(curated: DataFrame) -> DataFrame:
     )
 
 
-def annual_report_gaps(curated: DataFrame) -> DataFrame:
+def annual_report_gaps(curated: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
     """The runs of years without an annual report between a company's first and its last."""
     return (
-        _reporting_years(curated)
+        _reporting_years(curated, tickers)
         .select(
             COMPANY,
             (F.col("previous_year") + 1).alias("gap_start"),
@@ -70,11 +88,12 @@ def annual_report_gaps(curated: DataFrame) -> DataFrame:
     )
 
 
-def reporting_cycles(curated: DataFrame) -> DataFrame:
+def reporting_cycles(curated: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
     """The days from one annual report to the next, and the quarterly report dates in between."""
     by_date = Window.partitionBy(COMPANY).orderBy("filing_date")
+    reports = curated.where(_is_form(ANNUAL_REPORT, QUARTERLY_REPORT))
     days = (
-        curated.where(_is_form(ANNUAL_REPORT, QUARTERLY_REPORT))
+        _by_company(reports, tickers, "filing_date", "form_type")
         .groupBy(COMPANY, "filing_date")
         .agg(
             F.bool_or(_is_form(ANNUAL_REPORT)).alias("has_annual"),
@@ -97,14 +116,13 @@ def reporting_cycles(curated: DataFrame) -> DataFrame:
     )
 
 
-def amendment_links(curated: DataFrame) -> DataFrame:
+def amendment_links(curated: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
     """Link each amendment to the company's latest original report filed on or before it.
 
     A filing that was also recorded as an original is not its own original; the one before is.
     """
     reports = checkpoint(
-        curated.where(_is_form(ANNUAL_REPORT, AMENDED_ANNUAL_REPORT))
-        .where(F.col("accession_number") != "")
+        _numbered_reports(curated, tickers, ANNUAL_REPORT, AMENDED_ANNUAL_REPORT)
         .select(COMPANY, "form_type", "filing_date", "accession_number")
         .distinct()
     )

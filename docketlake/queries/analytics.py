@@ -35,27 +35,27 @@ def form_year_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 def latest_annual_reports(spark: SparkSession, tables: str) -> DataFrame:
     """Each company's ten newest annual reports."""
-    return annual_reports.latest_annual_reports(curated_filings(spark, tables))
+    return annual_reports.latest_annual_reports(*filings_and_tickers(spark, tables))
 
 
 def filer_turnover(spark: SparkSession, tables: str) -> DataFrame:
     """Per year, the companies that report, start, come back and stop."""
-    return annual_reports.filer_turnover(curated_filings(spark, tables))
+    return annual_reports.filer_turnover(*filings_and_tickers(spark, tables))
 
 
 def annual_report_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """The runs of years that a company skipped between two annual reports."""
-    return annual_reports.annual_report_gaps(curated_filings(spark, tables))
+    return annual_reports.annual_report_gaps(*filings_and_tickers(spark, tables))
 
 
 def reporting_cycles(spark: SparkSession, tables: str) -> DataFrame:
     """The time between a company's annual reports, and its quarterly reports meanwhile."""
-    return annual_reports.reporting_cycles(curated_filings(spark, tables))
+    return annual_reports.reporting_cycles(*filings_and_tickers(spark, tables))
 
 
 def amendment_links(spark: SparkSession, tables: str) -> DataFrame:
     """Each amended annual report with the original that it amends."""
-    return annual_reports.amendment_links(curated_filings(spark, tables))
+    return annual_reports.amendment_links(*filings_and_tickers(spark, tables))
 
 
 def filing_agent_share(spark: SparkSession, tables: str) -> DataFrame:

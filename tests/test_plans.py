@@ -93,6 +93,13 @@ def test_filings_are_counted_before_the_ticker_join(strained_spark, odd_tables,
     assert "partial_sum" in below_join and "_salt" not in plan
 
 
+@pytest.mark.parametrize("name", ["filer_turnover", "annual_report_gaps", "reporting_cycles"])
+def test_reports_are_reduced_to_dates_before_the_ticker_join(strained_spark, odd_tables, name):
+    plan = tree(all_queries()[name](strained_spark, odd_tables))
+    below_join = plan.partition("SortMergeJoin")[2].partition("filings.parquet")[0]
+    assert "HashAggregate" in below_join and "_salt" not in plan
+
+
 def test_only_stale_groups_are_recounted(strained_spark, odd_tables):
     curated = lake_with_curated_table(strained_spark, odd_tables).curated.read(strained_spark)
     stored = rollups.filings_by_company_year(curated).limit(0)
