@@ -93,6 +93,7 @@ def replace_curated(
 
     Rows that are read ``by_month`` need no shuffle, unless the ticker join mixes them. Masking
     comes after any shuffle, since a mask is as large as the rest of its row and never compresses.
+    The rows that merges brought in are first copied to the quarantine, as ``raw`` may lack them.
     """
     rows = standardise_companies(typed_rows(raw), tickers)
     if not (by_month and fits_broadcast(tickers)):
@@ -100,10 +101,23 @@ def replace_curated(
     spark = raw.sparkSession
     mark_outdated(spark, lake)
     if storage.exists(spark, lake.merged_versions):
-        write_files(local_table(spark, [], MERGED_VERSION), lake.merged_versions)
+        _retire_merges(spark, lake)
     return lake.curated.overwrite(mask_filers(rows, mask), distributed=True)
 
 
+def _retire_merges(spark: SparkSession, lake: Lake) -> None:
+    """Keep a copy of the merged rows, and only then forget which records they were from."""
+    versions = read_if_present(spark, lake.merged_versions, MERGED_VERSION)
+    if versions.isEmpty():
+        return
+    stored = read_if_present(spark, lake.curated.location, lake.curated.schema)
+    merged = stored.join(versions, "accession_number", "left_semi")
+    reason = F.lit("Replaced by a full curation")
+    if n_rows := set_aside(merged.withColumn("reason", reason), lake, "replaced_merges"):
+        logger.warning("Replacing %d merged rows; merge again what the raw zone lacks", n_rows)
+    write_files(local_table(spark, [], MERGED_VERSION), lake.merged_versions)
+
+
 def append_batches(
     filings: DataFrame, tickers: DataFrame, lake: Lake, mask: Mask = mask_cik
 ) -> int:

@@ -135,6 +135,19 @@ def test_a_full_curation_makes_the_next_refresh_recount_all(spark, lake, tickers
     assert bag(lake.by_company_year.read(spark).select(rollups.COMPANY)) == bag(["B", "C"])
 
 
+def test_a_full_curation_keeps_a_copy_of_the_merged_rows(spark, lake, tickers, caplog):
+    raw = frame(spark, "filings", [filing(1), filing(2)])
+    curated_zone.replace_curated(raw, tickers, lake)
+    curated_zone.merge_batch(frame(spark, "filings", [filing(2, company="B")]), tickers, lake)
+
+    for _ in range(2):
+        curated_zone.replace_curated(raw, tickers, lake)
+
+    assert bag(lake.curated.read(spark)) == bag(curated_rows(raw, tickers))
+    assert quarantined(spark, lake, "replaced_merges", "company", "month") == bag([("B", 2)])
+    assert caplog.text.count("Replacing 1 merged rows") == 1
+
+
 def test_the_tally_notices_an_emptied_month(spark, lake, tickers):
     records = [filing(1), filing(2, company=None), filing(3, filing_date="2024-03-01")]
     raw_zone.land_filings(frame(spark, "filings", records), lake)
