@@ -85,21 +85,21 @@ def join_history_pages(
 ) -> DataFrame:
     """Give every row of ``listed_sources`` its ``records``, or an ``error_kind`` if it failed.
 
-    Each page is parsed once, where it is read, however often it is listed. Nothing afterwards
-    relies on this join's partitioning, which leaves adaptive execution free to split it.
+    Each page is parsed once, where it is read, however often it is listed. The rows of a
+    much-listed page, and those without a name, are spread over several tasks.
     """
     parsed = F.col("parsed")
     pages = _parsed(history_pages, PAGE_JSON).select(
-        "page_name", _response(parsed, payload_body(parsed), selection).alias("page")
+        F.col("page_name").alias("source_name"),
+        _response(parsed, payload_body(parsed), selection).alias("page"),
     )
-    is_listed_page = (F.col("source_name") == F.col("page_name")) & (F.col("page_ord") > 0)
-    response = F.coalesce("document", "page")
+    response = F.when(F.col("page_ord") == 0, F.col("document")).otherwise(F.col("page"))
     error_kind = (
         F.when(F.col("source_name").isNull(), "unnamed")
         .when(response.isNull(), "missing")
         .otherwise(response["error_kind"])
     )
-    return listed.join(pages, is_listed_page, "left").select(
+    return lookup_join(listed, pages, ["source_name"], ["company_ord", "page_ord"]).select(
         *_FILER,
         "page_ord",
         "source_name",

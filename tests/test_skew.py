@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from docketlake.operators import graph
+from docketlake.operators import graph, ingest
 from docketlake.operators.joins import lookup_join, rows_for_batch, salts_per_key, without_lone_keys
 from docketlake.operators.ordering import first_per_key, flag_first, last_per_key, with_previous
 from docketlake.schemas import INT, TEXT, schema_of
 from docketlake.sources.tables import local_table
 from tests.expected import bag
+from tests.rows import document, filer, frame, listing, page
 
 
 def by_place():
@@ -95,6 +96,22 @@ def test_the_arcs_of_a_hub_are_spread(rows, lookup):
     assert largest_share(offers) < 0.5
 
 
+@pytest.mark.parametrize(("name", "error_kind"), [("shared", None), (None, "unnamed")])
+def test_the_filers_that_list_one_page_are_spread(strained_spark, name, error_kind):
+    filers = range(1, 301)
+    sources = ingest.filer_sources(
+        frame(strained_spark, "filers", map(filer, filers)),
+        frame(strained_spark, "submissions", [document(n, listing(), name) for n in filers]),
+        frame(strained_spark, "history_pages", [page("shared", listing("a-1"))]),
+        ingest.FULL_HISTORY,
+    )
+    placed = sources.select("page_ord", "error_kind", F.spark_partition_id()).collect()
+    listings = bag(row[1:] for row in placed if row["page_ord"] == 1)
+    assert {kind for kind, _ in listings} == {error_kind}
+    assert listings.total() == len(filers)
+    assert max(listings.values()) < 0.7 * len(filers)
+
+
 def test_a_fixed_table_is_cut_to_a_batch_without_a_shuffle(rows, lookup, capsys):
     needed = rows_for_batch(rows, F.col("key"), lookup.where("found > 1").select("key").dropna())
     assert bag(needed) == bag(rows.where("key = 'a'"))
