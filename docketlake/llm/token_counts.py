@@ -1,4 +1,4 @@
-"""Token counts under a BPE file of the tokenizers library, without producing any ids."""
+"""Token counts under a BPE file of tokenizers or sentencepiece, without producing any ids."""
 
 import json
 import re
@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from docketlake.llm.batches import Memo, map_chunks
@@ -24,16 +25,23 @@ _UNSUPPORTED_MODEL_SETTINGS = (
     "continuing_subword_prefix",
 )
 _UNSUPPORTED_TOKEN_SETTINGS = ("normalized", "single_word", "lstrip", "rstrip")
+# A word of sentencepiece with the signs that stand for the spaces before it.
+_SPACED_WORD = re.compile("▁*[^▁]+|▁+")
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int) -> DataFrame:
     """Add or replace ``n_bytes``, ``n_tokens`` and ``over_limit`` for each whole ``text``.
 
-    Nothing is added, cut or padded; the string of a special token counts as that one token. A
-    null text counts as empty. Every row is counted on its own, without a shuffle, so repeated
-    rows and other columns pass through. ``tokenizer_file`` is read once, where the job starts.
+    ``tokenizer_file`` is a ``.model`` of sentencepiece or else a file of tokenizers, and is read
+    once, where the job starts. Nothing is added, cut or padded. The string of a special token is
+    ordinary text to the former and one token to the latter. A null text counts as empty. Every
+    row is counted on its own, without a shuffle, so repeated rows and other columns pass through.
     """
-    counter = _TokenCounter(Path(tokenizer_file).read_text("utf-8"))
+    file = Path(tokenizer_file)
+    if file.suffix == ".model":
+        counter = _PieceCounter(file.read_bytes())
+    else:
+        counter = _TokenCounter(file.read_text("utf-8"))
     n_tokens = map_chunks(docs.sparkSession, counter, whole_text(), "bigint")
     return docs.withColumns(
         {"n_bytes": F.octet_length(whole_text()).cast("bigint"), "n_tokens": n_tokens}
@@ -89,3 +97,42 @@ class _TokenCounter:
         found = map(self.symbols.get, [*word[:-1], word[-1] + self.word_end])
         symbols = [symbol for symbol in found if symbol is not None]
         return len(symbols) - self.merges.merge(symbols)
+
+
+class _PieceCounter:
+    """The model's own normalizer spells the text, whose merges are then counted word by word."""
+
+    def __init__(self, definition: bytes):
+        self.model = model = SentencePieceProcessor(model_proto=definition)
+        reserved = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
+        ids = [n for n in range(len(model)) if not any(is_kind(n) for is_kind in reserved)]
+        self.symbols = symbols = dict(zip(model.id_to_piece(ids), ids, strict=True))
+        scores = dict(zip(symbols, model.get_score(ids), strict=True))
+        # The scores of BPE are negated ranks, where other models have log probabilities.
+        if not (
+            all(score.is_integer() for score in scores.values())
+            and all(map(_SPACED_WORD.fullmatch, symbols))
+            and model.is_byte(model.piece_to_id("<0x00>"))
+        ):
+            raise ValueError("Token counts need a plain BPE model of words, with byte fallback")
+
+        # Runs of spaces share a score. Longest first lets the leftmost grow before the next starts.
+        pieces = sorted(symbols, key=lambda piece: (-scores[piece], -len(piece)))
+        ranks = {
+            (symbols[piece[:cut]], symbols[piece[cut:]]): rank
+            for rank, piece in enumerate(pieces)
+            for cut in range(1, len(piece))
+            if piece[:cut] in symbols and piece[cut:] in symbols
+        }
+        self.merges = MergeTable(ranks, [symbols[piece] for piece in pieces])
+        self.word_counts = Memo(self._count_word)
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        worded = (_SPACED_WORD.findall(self.model.normalize(text)) for text in texts.to_pylist())
+        counts = [sum(map(self.word_counts.__getitem__, words)) for words in worded]
+        return pa.array(counts, pa.int64())
+
+    def _count_word(self, word: str) -> int:
+        """A character that the model lacks merges with nothing, and is one token per byte."""
+        n_initial = sum(1 if sign in self.symbols else len(sign.encode()) for sign in word)
+        return n_initial - self.merges.merge(list(map(self.symbols.get, word)))

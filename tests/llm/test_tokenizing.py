@@ -2,6 +2,7 @@
 
 import json
 import pickle
+import random
 from hashlib import sha256
 from itertools import pairwise
 from pathlib import Path
@@ -10,6 +11,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from docketlake.llm import byte_bpe, queries
@@ -142,6 +144,22 @@ def test_odd_texts_count_as_in_the_library(spark, name):
     )
 
 
+def test_texts_count_as_in_sentencepiece(spark, sample_tables):
+    model_file, draw = vocabulary_file("piece_bpe_32k.model"), random.Random(3)
+    parts = [" ", "   ", " " * 7, "▁", "\n", "the", "é", "=", "<s>", "<0x41>", "\U000323b0"]
+    texts = [
+        *TEXTS,
+        *table_texts(sample_tables).values(),
+        *(f"a{' ' * n}{last}" for n in range(70) for last in ("", "b", "1")),
+        *("".join(draw.choices(parts, k=30)) for _ in range(500)),
+    ]
+    library = SentencePieceProcessor(model_file=model_file)
+    counted = count_tokens(documents(spark, texts), model_file, limit=1)
+    assert bag(counted.select("doc_id", "n_tokens")) == bag(
+        (doc_id, len(library.encode(text or ""))) for doc_id, text in enumerate(texts)
+    )
+
+
 def test_the_count_query_covers_every_document(spark, sample_tables):
     tokenizer = Tokenizer.from_file(vocabulary_file("word_bpe_49k.json"))
     assert bag(queries.token_counts(spark, sample_tables)) == bag(
