@@ -10,6 +10,7 @@ from docketlake.operators.requests import activity_slots, sessions_from_slots
 from docketlake.schemas import LONG, TEXT, TIME, schema_of
 from docketlake.sources.keyed_table import KeyedTable
 from docketlake.streaming.runner import Streams
+from docketlake.workspace import cached
 
 _ACCESS = schema_of(principal_name=TEXT, table_name=TEXT, event_id=LONG, visible_columns=TEXT)
 _ACTIVITY = schema_of(
@@ -28,11 +29,16 @@ def start_access_table(
     """Keep each principal's visible columns per table current.
 
     The state holds the deciding event, so an old grant that arrives late never undoes a revoke.
+    The catalog is joined to each micro-batch, where a much-granted table can be found and spread.
     """
-    access = grants.with_visible_columns(grants.deciding_events(events), catalog).withColumn(
-        "visible_columns", F.array_join("visible.column_name", ",")
-    )
-    return [streams.for_each_batch("access", access, _access(streams.lake).upsert)]
+
+    def store(deciding: DataFrame, batch_id: int) -> None:
+        names = F.array_join("visible.column_name", ",")
+        with cached(deciding) as changed:
+            access = grants.with_visible_columns(changed, catalog)
+            _access(streams.lake).upsert(access.withColumn("visible_columns", names), batch_id)
+
+    return [streams.for_each_batch("access", grants.deciding_events(events), store)]
 
 
 def read_access_table(spark: SparkSession, lake: Lake) -> DataFrame:
