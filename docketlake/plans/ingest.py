@@ -44,7 +44,7 @@ def ingest_filings(
     """Replace ``lake.fetched_csv`` with the registered filers' selected, valid, distinct filings.
 
     Unreadable sources, invalid records and skipped duplicates go to the quarantine zone; none of
-    them stops the run. The JSON is parsed once for all four outputs, and no copy of the clear ciks
+    them stops the run. All four outputs share the parsed sources, and no copy of the clear ciks
     is left outside the lake.
     """
     with (
