@@ -9,8 +9,7 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketlake.operators.joins import lookup_join
@@ -20,8 +19,6 @@ from docketlake.workspace import stage
 ALLOW, BLOCK = "allow", "block"
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
-# A transaction of n items has 2^n itemsets, so a longer URL is mined as several transactions.
-_TRANSACTION_TOKENS = 8
 
 
 @dataclass(frozen=True)
@@ -94,34 +91,28 @@ def apply_listed_rules(pages: DataFrame, rules: Sequence[ListedRule]) -> DataFra
 def mine_rules(labelled: DataFrame, pruning: Pruning = Pruning()) -> DataFrame:
     """Rules (antecedent, verdict, support, confidence) from all rows of ``url`` and ``verdict``.
 
-    Rows without a verdict teach nothing, and repeated rows count each time. FP-growth proposes
-    the token sets, whose support and confidence are then counted on whole URLs. A rule that only
-    adds tokens to another with the same verdict is left out. No labels give no rules.
+    Rows without a verdict teach nothing, and repeated rows count each time. A rule that only adds
+    tokens to another with the same verdict is left out. No labels give no rules.
+
+    Token sets grow from the conditional pattern bases of whole URLs, as in FP-growth, by one token
+    a pass. A set grows only while it can still lead to a rule, whereas ``pyspark.ml`` would list
+    all 2^n subsets of a frequent URL with n tokens.
     """
-    examples = stage(
-        labelled.select(url_tokens(F.col("url")).alias("tokens"), "verdict").dropna(),
-        "labelled_urls",
-    )
-    min_count = max(pruning.min_urls, pruning.min_support * examples.count())
-    candidates = _frequent_token_sets(examples, min_count, pruning.max_tokens)
-    weighted = examples.groupBy("tokens", "verdict").count()
-    per_verdict = (
-        _containing(weighted, candidates)
-        .groupBy("antecedent", "verdict")
-        .agg(F.sum("count").alias("support"))
-    )
-    n_matching = F.sum("support").alias("n")
-    reliable = stage(
-        first_per_key(per_verdict, ["antecedent"], [-F.col("support"), "verdict"], n_matching)
-        .select("antecedent", "verdict", "support", F.expr("support / n").alias("confidence"))
-        .where((F.col("support") >= min_count) & (F.col("confidence") >= pruning.min_confidence)),
-        "url_rules",
-    )
-    extensions = _containing(
-        reliable.selectExpr("antecedent AS tokens", "verdict AS own"), reliable
-    ).where("size(antecedent) < size(tokens) AND verdict = own")
-    redundant = extensions.select(F.col("tokens").alias("antecedent"))
-    return stage(reliable.join(redundant, "antecedent", "left_anti"), "url_rules")
+    examples = labelled.select(url_tokens(F.col("url")).alias("tokens"), "verdict").dropna()
+    root = {"prefix": F.array().cast("array<string>"), "count": F.lit(1)}
+    paths = _merged_paths(examples.withColumns(root))
+    n_urls = paths.agg(F.sum("count")).first()[0] or 0
+    min_count = max(pruning.min_urls, pruning.min_support * n_urls)
+
+    sets = stage(_frequent_sets(paths, min_count, pruning.min_confidence), "token_sets")
+    rules = sets.where("is_reliable")
+    for _ in range(1, pruning.max_tokens):
+        growing = sets.where("NOT is_reliable")
+        paths = _conditional_paths(paths, growing)
+        longer = _frequent_sets(paths, min_count, pruning.min_confidence)
+        sets = stage(_improving(longer, growing), "token_sets")
+        rules = rules.unionByName(sets.where("is_reliable"))
+    return stage(rules.select("antecedent", "verdict", "support", "confidence"), "url_rules")
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:
@@ -147,21 +138,72 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     return matched.select(decided.alias("row")).select("row.*")
 
 
-def _frequent_token_sets(examples: DataFrame, min_count: float, max_tokens: int) -> DataFrame:
-    """Each frequent ``antecedent``, with its rarest token first."""
-    last = F.greatest(F.size("tokens"), F.lit(1))
-    starts = F.sequence(F.lit(1), last, F.lit(_TRANSACTION_TOKENS))
-    runs = F.transform(starts, lambda start: F.slice("tokens", start, _TRANSACTION_TOKENS))
-    transactions = examples.select(F.explode(runs).alias("items"))
-    # Half a row less, so that rounding the share cannot ask for one more.
-    share = min(1.0, (min_count - 0.5) / max(transactions.count(), 1))
-    itemsets = FPGrowth(minSupport=share).fit(transactions).freqItemsets
-    itemsets = stage(itemsets.where(F.size("items") <= max_tokens), "token_sets")
-
-    singles = itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    by_rarity = F.sort_array(F.collect_list(F.struct("freq", "token")))["token"]
-    members = itemsets.select("items", F.explode("items").alias("token")).join(singles, "token")
-    return members.groupBy("items").agg(by_rarity.alias("antecedent")).select("antecedent")
+def _merged_paths(paths: DataFrame) -> DataFrame:
+    """Per ``prefix``, each list of ``tokens`` that may follow it, with its URLs by verdict."""
+    merged = paths.groupBy("prefix", "tokens", "verdict").agg(F.sum("count").alias("count"))
+    return stage(merged.withColumn("path_id", F.monotonically_increasing_id()), "token_paths")
+
+
+def _steps(paths: DataFrame) -> DataFrame:
+    """Each ``token`` of each path, with the ``antecedent`` that it makes of the path's prefix."""
+    steps = paths.withColumn("token", F.explode("tokens")).drop("tokens")
+    return steps.withColumn("antecedent", F.concat("prefix", F.array("token")))
+
+
+def _frequent_sets(paths: DataFrame, min_count: float, min_confidence: float) -> DataFrame:
+    """The prefixes with one more token, once for each verdict that has enough support there."""
+    same_set = Window.partitionBy("antecedent")
+    n_matching, support = F.sum("support").over(same_set), F.col("support")
+    leads = F.row_number().over(same_set.orderBy(-support, "verdict")) == 1
+    figures = {
+        "n_matching": n_matching,
+        "n_wrong": n_matching - support,
+        "confidence": support / n_matching,
+        "is_reliable": leads & (support / n_matching >= min_confidence),
+    }
+    counts = _steps(paths).groupBy("antecedent", "verdict").agg(F.sum("count").alias("support"))
+    return counts.withColumns(figures).where(support >= min_count)
+
+
+def _conditional_paths(paths: DataFrame, growing: DataFrame) -> DataFrame:
+    """The pattern base of each ``growing`` set: the commoner tokens that its paths go on with.
+
+    So every set is reached in one way only, which starts with its rarest token.
+    """
+    sizes = growing.select("antecedent", "n_matching").distinct()
+    steps = lookup_join(_steps(paths), sizes, ["antecedent"], ["path_id"], "inner")
+    by_rarity = F.sort_array(F.collect_list(F.struct("n_matching", "token")))["token"]
+    return _merged_paths(
+        steps.groupBy("path_id", "prefix", "verdict", "count")
+        .agg(by_rarity.alias("tokens"))
+        .select("*", F.posexplode("tokens").alias("at", "token"))
+        .where("at + 1 < size(tokens)")
+        .withColumn("prefix", F.concat("prefix", F.array("token")))
+        .withColumn("tokens", F.slice("tokens", F.col("at") + 2, F.size("tokens")))
+    )
+
+
+def _improving(sets: DataFrame, growing: DataFrame) -> DataFrame:
+    """The ``sets`` that, less any one token, are still ``growing`` and wrong about more URLs.
+
+    If a token keeps out no URL of another verdict, the set is as reliable without it. That holds
+    for all its supersets too, so none of them is a shortest rule.
+    """
+    subsets = F.transform(
+        "antecedent", lambda token: F.sort_array(F.array_except("antecedent", F.array(token)))
+    )
+    shorter = growing.select(
+        F.sort_array("antecedent").alias("subset"), "verdict", F.col("n_wrong").alias("was_wrong")
+    )
+    probes = sets.withColumn("subset", F.explode(subsets))
+    return (
+        lookup_join(probes, shorter, ["subset", "verdict"], ["antecedent"], "inner")
+        .where("n_wrong < was_wrong")
+        .groupBy(*sets.columns)
+        .count()
+        .where("count = size(antecedent)")
+        .drop("count")
+    )
 
 
 def _containing(rows: DataFrame, rules: DataFrame) -> DataFrame:

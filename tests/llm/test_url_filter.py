@@ -25,6 +25,29 @@ def tokens(url):
     return sorted({f"{name}:{word}" for name, part in named for word in re.findall("[a-z]+", part)})
 
 
+def minimal_rules(rows, min_count, min_confidence):
+    """The rules that counting every token set of every URL gives."""
+    support = Counter(
+        (combination, verdict)
+        for url, verdict in rows
+        for n in range(len(tokens(url)))
+        for combination in combinations(tokens(url), n + 1)
+    )
+    rules = []
+    for (combination, verdict), n in sorted(support.items(), key=lambda item: len(item[0][0])):
+        share = n / (support[combination, ALLOW] + support[combination, BLOCK])
+        shorter = (set(rule[0]) < set(combination) for rule in rules if rule[1] == verdict)
+        if n >= min_count and share >= min_confidence and not any(shorter):
+            rules.append((combination, verdict, n, share))
+    return sorted(rules)
+
+
+def rules_mined_from(spark, rows, pruning=Pruning()):
+    examples = spark.createDataFrame(rows, "url string, verdict string")
+    rules = url_filter.mine_rules(examples, pruning).collect()
+    return sorted((tuple(sorted(rule[0])), *rule[1:]) for rule in rules)
+
+
 @pytest.fixture(scope="module")
 def labelled():
     """A casino is always blocked, and a free site only for its downloads."""
@@ -111,6 +134,21 @@ def test_the_last_token_of_a_long_hot_url_is_mined(strained_spark):
     assert rules == [(["path:allow"], ALLOW), (["path:block"], BLOCK)]
 
 
+def test_tokens_that_lie_far_apart_form_a_rule(spark):
+    rows = [
+        (f"http://{host}.example/a/b/c/d/e/f/g/h/{slug}/{page}", verdict)
+        for slug in "uvwxyz"
+        for host, page, verdict in [
+            ("free", "download", BLOCK),
+            ("free", "about", ALLOW),
+            ("news", "download", ALLOW),
+        ]
+    ]
+    rules = rules_mined_from(spark, rows)
+    assert (("host:free", "path:download"), BLOCK, 6, 1.0) in rules
+    assert rules == minimal_rules(rows, 5, 0.95)
+
+
 def test_no_labels_give_no_rules_and_no_pages_no_verdicts(spark):
     rules = url_filter.mine_rules(url_filter.apply_listed_rules(pages(spark, [None, "a://b"]), []))
     assert rules.collect() == []
