@@ -35,12 +35,11 @@ class ListedRule:
 
 @dataclass(frozen=True)
 class Pruning:
-    """What a mined rule needs: a share and a number of labelled URLs, confidence and brevity."""
+    """What a mined rule needs: a share and a number of labelled URLs, and confidence."""
 
     min_support: float = 0.005
     min_urls: int = 5
     min_confidence: float = 0.95
-    max_tokens: int = 3
 
 
 def url_host(url: Column) -> Column:
@@ -106,8 +105,7 @@ def mine_rules(labelled: DataFrame, pruning: Pruning = Pruning()) -> DataFrame:
 
     sets = stage(_frequent_sets(paths, min_count, pruning.min_confidence), "token_sets")
     rules = sets.where("is_reliable")
-    for _ in range(1, pruning.max_tokens):
-        growing = sets.where("NOT is_reliable")
+    while not (growing := sets.where("NOT is_reliable")).isEmpty():
         paths = _conditional_paths(paths, growing)
         longer = _frequent_sets(paths, min_count, pruning.min_confidence)
         sets = stage(_improving(longer, growing), "token_sets")

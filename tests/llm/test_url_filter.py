@@ -149,6 +149,26 @@ def test_tokens_that_lie_far_apart_form_a_rule(spark):
     assert rules == minimal_rules(rows, 5, 0.95)
 
 
+def test_a_rule_takes_as_many_tokens_as_it_needs(strained_spark):
+    near_misses = [(f"http://x/{'/'.join(path)}", ALLOW) for path in combinations("abcde", 4)]
+    rows = [("http://x/a/b/c/d/e", BLOCK), *near_misses] * 5
+    rules = rules_mined_from(strained_spark, rows)
+    assert rules == [(tuple(f"path:{word}" for word in "abcde"), BLOCK, 5, 1.0)]
+
+
+def test_rules_of_all_lengths_equal_brute_force_on_noisy_labels(spark):
+    draw = random.Random(2)
+    paths = [draw.sample("abcdefghijkl", draw.randint(3, 10)) for _ in range(300)]
+    rows = [
+        (f"http://x/{'/'.join(path)}", BLOCK if is_bad != (draw.random() < 0.1) else ALLOW)
+        for path in paths
+        for is_bad in [set("abcd") <= set(path)]
+    ]
+    expected = minimal_rules(rows, 6, 0.9)
+    assert rules_mined_from(spark, rows, PRUNING) == expected
+    assert max(len(rule[0]) for rule in expected) > 4
+
+
 def test_no_labels_give_no_rules_and_no_pages_no_verdicts(spark):
     rules = url_filter.mine_rules(url_filter.apply_listed_rules(pages(spark, [None, "a://b"]), []))
     assert rules.collect() == []
