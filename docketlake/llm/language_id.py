@@ -104,15 +104,19 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _sample(labelled: DataFrame, training: Training) -> DataFrame:
-    """Each language is first thinned to about twice its quota, so its window stays that small."""
+    """Each language is first thinned to about twice its quota, so its window stays that small.
+
+    Copies share one draw, so the rate follows from the number of distinct texts with a letter.
+    """
     quota = training.documents_per_language
-    sizes = stage(labelled.groupBy("lang").count(), "languages")
+    usable = labelled.select("lang", "text").where(_has_letter())
     draw = F.shiftrightunsigned(F.xxhash64("text"), 1)
+    sizes = stage(usable.groupBy("lang").agg(F.count_distinct(draw).alias("count")), "languages")
     start = draw % F.greatest(F.length("text") - training.excerpt_chars, F.lit(1)) + 1
     excerpt = F.substring("text", start.cast("int"), training.excerpt_chars).cast("binary")
     drawn = (
-        lookup_join(labelled.select("lang", "text"), sizes, ["lang"], spread_by=["text"])
-        .where(_has_letter() & (draw / 2.0**63 < 2 * quota / F.col("count")))
+        lookup_join(usable, sizes, ["lang"], spread_by=["text"])
+        .where(draw / 2.0**63 < 2 * quota / F.col("count"))
         .select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
         .distinct()
     )

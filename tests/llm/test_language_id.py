@@ -59,6 +59,14 @@ def test_training_ignores_unusable_rows_and_partitioning(labelled, model):
     assert all(map(np.array_equal, model.network, again.network))
 
 
+@pytest.mark.parametrize("filler", ["text", "string(id)"], ids=["copies", "letterless"])
+def test_rows_that_teach_nothing_new_do_not_thin_the_sample(spark, labelled, model, filler):
+    many = labelled.crossJoin(spark.range(500)).selectExpr(f"{filler} AS text", "lang")
+    again = fit_language_model(labelled.union(many), QUICK)
+    assert again.languages == model.languages
+    assert all(map(np.array_equal, model.network, again.network))
+
+
 def test_the_whole_text_decides(spark, model):
     texts = [
         prose(300, 1, LETTERS[opening]) + prose(3000, 2, LETTERS[rest]) * 30
