@@ -10,6 +10,7 @@ from docketlake.functions.dates import lenient_date, strict_date
 from docketlake.functions.paths import is_raw_data_file, raw_folder_keys
 from docketlake.functions.text import fully_matches, null_if_empty
 from docketlake.operators.curate import drop_reason
+from docketlake.operators.joins import lookup_join
 from docketlake.operators.objects import in_zone, live_versions, of_versions
 from docketlake.operators.quality import tally_status
 from docketlake.schemas import FILING_COLUMNS, RAW_PARTITION_KEYS
@@ -78,6 +79,24 @@ def filing_records(rows: DataFrame) -> DataFrame:
     return well_formed_records(all_records(rows))
 
 
+def named_cells(rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """Each of ``columns`` with the ``text`` of each filled cell under its ``column_name``.
+
+    Only well-formed ``csv_rows`` count, and of a repeated header name only the first. The names
+    stay data, so there may be any number of them.
+    """
+    records = rows.where((F.col("record_no") > 0) & F.expr(csv_text.FITS_HEADER))
+    cells = (
+        records.withColumn("has_repeats", F.size(F.array_distinct("header")) < F.size("header"))
+        .select("*", F.posexplode("header").alias("at", "column_name"))
+        .where("NOT has_repeats OR array_position(header, column_name) = at + 1")
+        .select("version_id", "record_no", "column_name", F.get("cells", "at").alias("text"))
+        .where(F.col("text") != "")
+    )
+    named = lookup_join(cells, columns, ["column_name"], ["version_id", "record_no"], "inner")
+    return named.select(*columns.columns, "text")
+
+
 def misfiled_records(records: DataFrame) -> DataFrame:
     """The ``filing_records`` whose date belongs in another month's folder than the one they lie in.
 

@@ -138,20 +138,35 @@ def profile_values(rows: DataFrame) -> DataFrame:
     Columns without any value are left out.
     """
     numbered = rows.toDF(*(f"c{position}" for position in range(len(rows.columns))))
-    cells = (
-        F.struct(
-            # Adding zero makes -0.0 and 0.0 one value.
-            F.expr(f"{name} + 0" if data_type == "double" else name).cast("string").alias("value"),
-            (F.col(name) if data_type == "bigint" else F.lit(None).cast("bigint")).alias("number"),
-        )
-        for name, data_type in numbered.dtypes
+    cells = F.array(*(_cell(F.col(name), data_type) for name, data_type in numbered.dtypes))
+    return _profile(numbered.select(F.posexplode(cells).alias("position", "cell")), "position")
+
+
+def profile_texts(texts: DataFrame) -> DataFrame:
+    """``profile_values`` per ``column_name``, for rows of a ``text`` and its ``data_type``."""
+    text = F.col("text")
+    numbers = (
+        F.when(F.col("data_type") == data_type, _cell(text.try_cast(data_type), data_type))
+        for data_type in ("bigint", "double")
+    )
+    cell = F.coalesce(*numbers, _cell(text, "string"))
+    return _profile(texts.select("column_name", cell.alias("cell")), "column_name")
+
+
+def _cell(value: Column, data_type: str) -> Column:
+    return F.struct(
+        # Adding zero makes -0.0 and 0.0 one value.
+        (value + 0 if data_type == "double" else value).cast("string").alias("value"),
+        (value if data_type == "bigint" else F.lit(None).cast("bigint")).alias("number"),
     )
+
+
+def _profile(cells: DataFrame, key: str) -> DataFrame:
     return (
-        numbered.select(F.posexplode(F.array(*cells)).alias("position", "cell"))
-        .where("cell.value IS NOT NULL")
-        .groupBy("position", "cell.value", "cell.number")
+        cells.where("cell.value IS NOT NULL")
+        .groupBy(key, "cell.value", "cell.number")
         .count()
-        .groupBy("position")
+        .groupBy(key)
         .agg(
             F.sum("count").alias("n_values"),
             F.count("*").alias("n_distinct"),

@@ -1,12 +1,14 @@
 """What lies in storage, and whether the catalog and the lake's rules agree with it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docketlake.operators import crawl, objects, quality
 from docketlake.plans import crawler
 from docketlake.queries.inputs import lake_with_raw_files, new_lake
 from docketlake.schemas import FLAG, INT, TEXT, schema_of
 from docketlake.sources.tables import local_table, read_table, read_tables
+from docketlake.workspace import stage
 
 _REGISTERED = schema_of(position=INT, column_name=TEXT, is_partition_key=FLAG, data_type=TEXT)
 
@@ -37,17 +39,27 @@ def refresh_catalog_schema(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def evolve_raw_table(spark: SparkSession, tables: str) -> DataFrame:
-    """Crawl raw files that are registered with stale columns, and profile the updated table."""
+    """Crawl raw files that are registered with stale columns, and profile the updated table.
+
+    The table's width is bounded. Names that it lacks, or still shows in a stale type, are
+    profiled from the cells of its files.
+    """
     lake, catalog = lake_with_raw_files(spark, tables), read_table(spark, tables, "catalog_columns")
     crawler.register_catalog_entry(catalog, lake)
-    crawler.refresh_catalog(catalog, lake)
+    changes = crawler.refresh_catalog(catalog, lake)
     columns = ((at, *column) for at, column in enumerate(lake.raw.registered_columns(spark)))
-    return (
-        local_table(spark, columns, _REGISTERED)
-        .join(quality.profile_values(lake.raw.read(spark)), "position", "left")
-        .fillna(0, ["n_values", "n_distinct"])
-        .drop("position")
-    )
+    registered = local_table(spark, columns, _REGISTERED)
+    values = quality.profile_values(lake.raw.read(spark))
+    profile = registered.join(values, "position", "left").drop("position")
+
+    key = ["column_name", "is_partition_key"]
+    found = changes.select(*key, F.col("found_type").alias("data_type")).dropna()
+    unshown = stage(found.join(registered, found.columns, "left_anti"), "unshown_columns")
+    if not unshown.isEmpty():
+        cells = crawl.named_cells(crawl.csv_rows(lake.raw.contents(spark)), unshown)
+        rest = unshown.join(quality.profile_texts(cells), "column_name", "left")
+        profile = profile.join(unshown, key, "left_anti").unionByName(rest)
+    return profile.fillna(0, ["n_values", "n_distinct"])
 
 
 def discover_partitions(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,10 +9,11 @@ import pytest
 from docketlake.functions.matching import IdentifierRule
 from docketlake.operators import objects, scanning
 from docketlake.plans import classification, crawler, raw_zone
+from docketlake.queries import sql, storage
 from docketlake.sources.inventory import list_objects
 from docketlake.sources.tables import read_table
-from tests.expected import bag
-from tests.rows import at, filing, frame, scan, version
+from tests.expected import assert_equals_sql, bag
+from tests.rows import at, filing, frame, scan, version, write_tables
 
 
 @pytest.fixture
@@ -50,6 +51,28 @@ def test_a_crawl_returns_every_name_but_registers_only_those_of_headers(spark, i
     assert reasons == {("No header",): 1500, ("Columns beyond the table's width",): 1}
 
 
+def test_names_beyond_the_tables_width_are_profiled_too(strained_spark, tmp_path):
+    wide = ",".join(f"c{n}" for n in range(1000)) + "\n" + ",".join(map(str, range(1000)))
+    rare = [
+        "whole,ratio,flag,note,unfilled,stale,note",
+        '007,-0.0,true,"a,b",,01,x',
+        "7,0,false,,,1,y",
+        "-2,1.50,true,c,,3,z",
+        "9,too short",
+    ]
+    entry = {"table_name": "filings", "data_type": "string", "is_partition_key": False}
+    tables = write_tables(
+        tmp_path,
+        lake_objects=[version(1, wide), version(2, wide), version(3, "\n".join(rare))],
+        catalog_columns=[
+            {**entry, "column_id": n, "column_ord": n, "column_name": name}
+            for n, name in enumerate(["stale", "vanished"])
+        ],
+    )
+    profile = storage.evolve_raw_table(strained_spark, tables)
+    assert_equals_sql(profile, tables, sql.statement("evolve_raw_table"))
+
+
 def test_a_crawled_parquet_table_gains_new_columns_and_partitions(spark, lake):
     def crawl_after(*columns):
         location = lake.path("curated", "notes")
