@@ -34,8 +34,11 @@ def csv_cells(record: str) -> str:
     return f"""if(contains({record}, '"'), {unquoted}, split({record}, ','))"""
 
 
-def csv_rows(files: str) -> str:
-    """For a relation with ``content_text``: each ``record`` with its number, cells and header."""
+def csv_rows(files: str, keep_empty: bool = False) -> str:
+    """For a relation with ``content_text``: each ``record`` with its number, cells and header.
+
+    With ``keep_empty``, a file without records has one row in which these are null.
+    """
     # Both explodes keep Spark from splitting a text twice: an inner one would add a size filter,
     # and plain cells would be computed again inside every later filter on them.
     return f"""
@@ -50,7 +53,7 @@ def csv_rows(files: str) -> str:
                 )
             )
         )
-        WHERE record IS NOT NULL
+        {"" if keep_empty else "WHERE record IS NOT NULL"}
     """
 
 

@@ -34,13 +34,14 @@ def of_raw_data_files(objects: DataFrame, describe: Callable[[DataFrame], DataFr
     return of_versions(keyed, live_versions(versions), describe)
 
 
-def csv_rows(files: DataFrame, spread: bool = True) -> DataFrame:
+def csv_rows(files: DataFrame, spread: bool = True, keep_empty: bool = False) -> DataFrame:
     """One row per record, with its ``cells`` and the file's ``header``, which is record 0.
 
-    Without ``spread``, the records of a file stay in the task that read it.
+    Without ``spread``, the records of a file stay in the task that read it. With ``keep_empty``, a
+    file without records has one row, whose record is null.
     """
     texts = spread_texts(files) if spread else files
-    return files.sparkSession.sql(csv_text.csv_rows("{texts}"), texts=texts)
+    return files.sparkSession.sql(csv_text.csv_rows("{texts}", keep_empty), texts=texts)
 
 
 def all_records(rows: DataFrame) -> DataFrame:
@@ -158,14 +159,14 @@ def file_columns(files: DataFrame) -> DataFrame:
     names_a_column = F.arrays_overlap("header", F.lit(list(FILING_COLUMNS)))
     holds_a_value = F.exists("header", lambda name: fully_matches(name, "-?[0-9][0-9./-]*"))
     cells = F.when(F.expr(csv_text.FITS_HEADER), F.arrays_zip("header", "cells"))
+    cell = F.posexplode_outer(F.when(is_first, F.array_append(cells, F.lit(None))).otherwise(cells))
     place = (*_FILE, *RAW_PARTITION_KEYS)
     return (
-        csv_rows(files)
+        csv_rows(files, keep_empty=True)
         .withColumn("is_header", F.when(is_first, names_a_column | ~holds_a_value))
-        .select(*place, "record_no", "is_header", F.posexplode(cells).alias("position", "cell"))
+        .select(*place, "record_no", "is_header", cell.alias("position", "cell"))
         .groupBy(*place, F.col("cell.header").alias("column_name"))
         .agg(F.min("position").alias("position"), F.bool_and("is_header").alias("is_header"), *fits)
-        .unionByName(files.select(*place), allowMissingColumns=True)
     )
 
 

@@ -15,6 +15,7 @@ from docketlake.lake import Lake
 from docketlake.operators import crawl, scanning
 from docketlake.schemas import FLAG, IDENTIFIER_COLUMNS, LONG, TEXT, schema_of
 from docketlake.sources.catalog import Table
+from docketlake.sources.small_files import packed_scans
 from docketlake.sources.tables import local_table, read_if_present
 
 _COLUMN = ("lake_zone", "folder", "column_name")
@@ -30,7 +31,10 @@ def tally_zones(spark: SparkSession, lake: Lake) -> DataFrame:
     """
     records = crawl.filing_records(crawl.csv_rows(lake.raw.stored_contents(spark)))
     curated = read_if_present(spark, lake.curated.location, lake.curated.schema)
-    return crawl.month_tallies(records, curated)
+    tallies = crawl.month_tallies(records, curated)
+    with packed_scans(spark):
+        # One row per month, so the calendar bounds them.
+        return local_table(spark, tallies.collect(), tallies.schema)
 
 
 def audit_columns(spark: SparkSession, lake: Lake, rule: IdentifierRule = CIK_RULE) -> DataFrame:

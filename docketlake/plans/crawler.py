@@ -16,6 +16,7 @@ from docketlake.schemas import RAW_PARTITION_KEYS
 from docketlake.sources import storage
 from docketlake.sources.catalog import Table
 from docketlake.sources.csv_table import CsvColumn
+from docketlake.sources.small_files import packed_scans
 from docketlake.sources.writing import publish, write_files
 from docketlake.workspace import cached, checkpoint
 
@@ -42,7 +43,7 @@ def crawl_raw_table(
     else:
         per_file = crawl.of_raw_data_files(objects, crawl.file_columns)
 
-    with cached(per_file):
+    with packed_scans(spark), cached(per_file):
         columns = crawl.table_columns(per_file, max_columns).collect()
         keys = (CsvColumn(key, True, "string") for key in RAW_PARTITION_KEYS)
         table.update_columns(spark, [*map(CsvColumn._make, columns), *keys])

@@ -11,7 +11,9 @@ from docketlake.lake import Lake
 from docketlake.operators.curate import raw_rows, undated_rows
 from docketlake.plans.quarantine import set_aside
 from docketlake.schemas import FILING, RAW_PARTITION_KEYS
+from docketlake.sources import storage
 from docketlake.sources.csv_files import read_csv
+from docketlake.sources.small_files import write_mounted_files
 from docketlake.workspace import cached
 
 logger = logging.getLogger(__name__)
@@ -59,11 +61,19 @@ def land_csv(
 def store_files(files: DataFrame, lake: Lake) -> None:
     """Add each non-empty ``content_text``, byte for byte, as a file in its raw month folder.
 
-    Spark ends every text with a separator, so a text's own last character serves as that. The
-    files get new names and are not registered; a crawl does that.
+    The files get new names and are not registered; a crawl does that.
     """
+    filled = files.where(F.col("content_text") != "")
+    if folder := storage.mounted_path(files.sparkSession, lake.raw.location):
+        write_mounted_files(filled, RAW_PARTITION_KEYS, folder)
+    else:
+        _write_texts(filled, lake)
+
+
+def _write_texts(files: DataFrame, lake: Lake) -> None:
+    """Spark ends every text with a separator, so a text's own last character serves as that."""
     text = F.col("content_text")
-    cut = files.where(text != "").select(
+    cut = files.select(
         F.substring(text, -1, 1).alias("ending"),
         F.left(text, F.length(text) - 1).alias("body"),
         *RAW_PARTITION_KEYS,

@@ -23,6 +23,7 @@ from docketlake.sources.catalog import Table, quoted
 from docketlake.sources.tables import local_table
 
 _FILE = schema_of(version_id=LONG, object_path=TEXT)
+_PLAIN_FILE = r"\.(csv|txt)\z"
 # A column's comment tells where its values are from.
 _FROM_HEADER, _FROM_FOLDER = "header ", "folder "
 
@@ -59,10 +60,21 @@ class CsvTable(Table):
         return _with_paths(self._files_table.read(spark))
 
     def stored_contents(self, spark: SparkSession) -> DataFrame:
-        """Like ``contents``, for the files in storage, whatever the catalog says."""
-        if self.exists(spark) and not storage.partition_keys(spark, self.location):
-            return local_table(spark, [], schema_of(_FILE, self._files_table.schema))
-        return _with_paths(self._files_table.read_stored(spark))
+        """Like ``contents``, for the files in storage, whatever the catalog says.
+
+        Files are read as bytes unless some may need unpacking. Only the text reader can do that,
+        and it takes several times as long over a small file.
+        """
+        table = self._files_table
+        if not self.exists(spark):
+            return _with_paths(table.read_stored(spark))
+        if not storage.partition_keys(spark, self.location):
+            return local_table(spark, [], schema_of(_FILE, table.schema))
+        files = table.files(spark)
+        if not files.where(~F.col("_metadata.file_name").rlike(_PLAIN_FILE)).isEmpty():
+            return _with_paths(table.read_stored(spark))
+        text = F.col("content").cast("string").alias("content_text")
+        return _with_paths(files).select(*_FILE.names, text, *self.partition_keys)
 
     def read_stored(self, spark: SparkSession) -> DataFrame:
         """The declared columns of what lies in storage."""

@@ -17,6 +17,13 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def mounted_path(spark: SparkSession, location: str) -> str | None:
+    """The plain path of a ``file:`` location, which all machines share; None for other stores."""
+    file_system, path = _resolve(spark, location)
+    uri = file_system.makeQualified(path).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def overlaps(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two locations are the same or one lies inside the other."""
     one, other = (qualified(spark, location).rstrip("/") + "/" for location in (first, second))
