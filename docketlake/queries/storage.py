@@ -7,6 +7,7 @@ from docketlake.operators import crawl, objects, quality
 from docketlake.plans import crawler
 from docketlake.queries.inputs import lake_with_raw_files, new_lake
 from docketlake.schemas import FLAG, INT, TEXT, schema_of
+from docketlake.sources.small_files import packed_scans
 from docketlake.sources.tables import local_table, read_table, read_tables
 from docketlake.workspace import stage
 
@@ -49,7 +50,8 @@ def evolve_raw_table(spark: SparkSession, tables: str) -> DataFrame:
     changes = crawler.refresh_catalog(catalog, lake)
     columns = ((at, *column) for at, column in enumerate(lake.raw.registered_columns(spark)))
     registered = local_table(spark, columns, _REGISTERED)
-    values = quality.profile_values(lake.raw.read(spark))
+    with packed_scans(spark):
+        values = stage(quality.profile_values(lake.raw.read(spark)), "column_profiles")
     profile = registered.join(values, "position", "left").drop("position")
 
     key = ["column_name", "is_partition_key"]
@@ -57,7 +59,9 @@ def evolve_raw_table(spark: SparkSession, tables: str) -> DataFrame:
     unshown = stage(found.join(registered, found.columns, "left_anti"), "unshown_columns")
     if not unshown.isEmpty():
         cells = crawl.named_cells(crawl.csv_rows(lake.raw.contents(spark)), unshown)
-        rest = unshown.join(quality.profile_texts(cells), "column_name", "left")
+        with packed_scans(spark):
+            texts = stage(quality.profile_texts(cells), "column_profiles")
+        rest = unshown.join(texts, "column_name", "left")
         profile = profile.join(unshown, key, "left_anti").unionByName(rest)
     return profile.fillna(0, ["n_values", "n_distinct"])
 

@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 
 from docketlake.plans import audit, crawler, raw_zone
+from docketlake.queries.storage import evolve_raw_table
 from docketlake.sources import storage
 from tests.expected import bag
-from tests.rows import data_files
+from tests.rows import data_files, version, write_tables
 from tests.work import recorded_work
 
 N_FILES = 6000
@@ -51,3 +52,12 @@ def test_every_store_gets_the_same_folders_and_files(spark, lake, monkeypatch, i
         ("ingest_year=..%2Fx/ingest_month=__HIVE_DEFAULT_PARTITION__", b"b\n"),
         *[("ingest_year=2024/ingest_month=02", "a\r\né".encode())] * 2,
     ]
+
+
+def test_small_files_are_profiled_by_few_tasks(spark, tmp_path):
+    versions = [version(number, f"cik\n{number}\n") for number in range(N_FILES)]
+    tables = write_tables(tmp_path, lake_objects=versions)
+    with recorded_work(spark) as work:
+        profile = {row["column_name"]: row for row in evolve_raw_table(spark, tables).collect()}
+    assert profile["cik"] == ("cik", False, "bigint", N_FILES, N_FILES, 0, N_FILES - 1)
+    assert work.most_tasks <= few_tasks(spark)
