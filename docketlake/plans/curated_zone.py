@@ -4,10 +4,11 @@ import logging
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlake.concurrency import run_together
+from docketlake.functions.dates import strict_date
 from docketlake.functions.identifiers import mask_cik
 from docketlake.lake import Lake
 from docketlake.operators import crawl
@@ -39,13 +40,16 @@ from docketlake.sizing import fits_broadcast
 from docketlake.sources import storage
 from docketlake.sources.catalog import Table
 from docketlake.sources.csv_table import CsvTable
+from docketlake.sources.small_files import packed_scans
 from docketlake.sources.tables import local_table, read_if_present
 from docketlake.sources.writing import counted, write_files
-from docketlake.workspace import checkpoint, stage
+from docketlake.workspace import cached, checkpoint, stage
 
 logger = logging.getLogger(__name__)
 
 _ROWS_PER_WRITER = 5_000_000
+# Shuffling this many rows costs less than writing, listing and opening one more file.
+_ROWS_WORTH_A_FILE = 50_000
 
 
 @dataclass(frozen=True)
@@ -70,20 +74,41 @@ def curate(
     """
     source = source or lake.raw
     if isinstance(source, CsvTable):
-        raw = crawl.all_records(crawl.csv_rows(source.contents(spark), spread=False))
+        records = crawl.all_records(crawl.csv_rows(source.contents(spark), spread=False))
         reason = F.when(F.isnotnull("malformed"), "Wrong number of cells").otherwise(drop_reason())
+        with cached(records):
+            # The first pass fills the cache, so no later one opens a file.
+            with packed_scans(spark):
+                by_month = _is_read_by_month(records)
+            report = _curate_rows(records, reason, tickers, lake, mask, by_month)
     else:
-        raw, reason = source.read(spark), drop_reason()
+        by_month = bool(source.partition_keys)
+        report = _curate_rows(source.read(spark), drop_reason(), tickers, lake, mask, by_month)
+    logger.info("Curated %s into %s: %s", source.full_name, lake.curated.location, report)
+    return report
+
+
+def _is_read_by_month(raw: DataFrame) -> bool:
+    """Whether the reading tasks would write few or large files, at one per task and month."""
+    month = F.trunc(strict_date(F.col("filing_date")), "month").alias("month")
+    files = raw.select(F.spark_partition_id().alias("task"), month).groupBy("task", "month").count()
+    n_files, n_months, n_rows = files.agg(
+        F.count("month"), F.count_distinct("month"), F.zeroifnull(F.sum("count"))
+    ).first()
+    return n_files <= 2 * n_months + n_rows // _ROWS_WORTH_A_FILE
+
+
+def _curate_rows(
+    raw: DataFrame, reason: Column, tickers: DataFrame, lake: Lake, mask: Mask, by_month: bool
+) -> CurationReport:
     dropped = raw.withColumn("reason", reason).where(F.isnotnull("reason"))
     observed, rows_read = counted(raw)
     rows_written, _ = run_together(
-        spark,
-        lambda: replace_curated(observed, tickers, lake, mask, bool(source.partition_keys)),
+        raw.sparkSession,
+        lambda: replace_curated(observed, tickers, lake, mask, by_month),
         lambda: set_aside(dropped, lake, "uncurated_records"),
     )
-    report = CurationReport(rows_read() if rows_written else raw.count(), rows_written)
-    logger.info("Curated %s into %s: %s", source.full_name, lake.curated.location, report)
-    return report
+    return CurationReport(rows_read() if rows_written else raw.count(), rows_written)
 
 
 def replace_curated(

@@ -97,12 +97,17 @@ class Table:
         """Read what lies in storage, including partitions that a stopped job left unregistered."""
         return spark.read.load(self.location, self.file_format, self.schema, **self._options)
 
-    def files(self, spark: SparkSession) -> DataFrame:
-        """The keys and ``length`` of each file in the partitions, from the listing alone."""
+    def files(self, spark: SparkSession, folders: Sequence[str] = ()) -> DataFrame:
+        """The keys and ``length`` of each file in the partitions, from the listing alone.
+
+        If the ``folders`` of some partitions are given, only those are listed.
+        """
         keys = StructType([self.schema[key] for key in self.partition_keys])
         listing = schema_of(_FILE_STATUS, keys)
         if not storage.partition_keys(spark, self.location):
             return local_table(spark, [], listing)
+        if folders:
+            return spark.read.load(list(folders), "binaryFile", listing, basePath=self.location)
         return spark.read.load(self.location, "binaryFile", listing)
 
     def distribute(self, rows: DataFrame) -> DataFrame:

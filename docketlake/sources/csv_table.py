@@ -6,7 +6,7 @@ is a view that finds each cell by its header. Changing the view never touches a
 one file at a time in memory, so files should stay below a few hundred megabytes.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -23,6 +23,7 @@ from docketlake.sources.catalog import Table, quoted
 from docketlake.sources.tables import local_table
 
 _FILE = schema_of(version_id=LONG, object_path=TEXT)
+_FILE_STATUS = ("path", "modificationTime", "length")
 _PLAIN_FILE = r"\.(csv|txt)\z"
 # A column's comment tells where its values are from.
 _FROM_HEADER, _FROM_FOLDER = "header ", "folder "
@@ -57,24 +58,22 @@ class CsvTable(Table):
 
     def contents(self, spark: SparkSession) -> DataFrame:
         """The registered files: ``version_id``, ``object_path``, ``content_text`` and the keys."""
-        return _with_paths(self._files_table.read(spark))
+        table = self._files_table
+        texts = table.read(spark)
+        partitions = spark.sql(f"SHOW PARTITIONS {table.full_name}").collect()
+        folders = [f"{self.location}/{name}" for (name,) in partitions]
+        if not folders or not all(storage.exists(spark, folder) for folder in folders):
+            return _with_paths(texts)
+        return _contents(table.files(spark, folders), lambda: texts)
 
     def stored_contents(self, spark: SparkSession) -> DataFrame:
-        """Like ``contents``, for the files in storage, whatever the catalog says.
-
-        Files are read as bytes unless some may need unpacking. Only the text reader can do that,
-        and it takes several times as long over a small file.
-        """
+        """Like ``contents``, for the files in storage, whatever the catalog says."""
         table = self._files_table
         if not self.exists(spark):
             return _with_paths(table.read_stored(spark))
         if not storage.partition_keys(spark, self.location):
             return local_table(spark, [], schema_of(_FILE, table.schema))
-        files = table.files(spark)
-        if not files.where(~F.col("_metadata.file_name").rlike(_PLAIN_FILE)).isEmpty():
-            return _with_paths(table.read_stored(spark))
-        text = F.col("content").cast("string").alias("content_text")
-        return _with_paths(files).select(*_FILE.names, text, *self.partition_keys)
+        return _contents(table.files(spark), lambda: table.read_stored(spark))
 
     def read_stored(self, spark: SparkSession) -> DataFrame:
         """The declared columns of what lies in storage."""
@@ -127,6 +126,17 @@ class CsvTable(Table):
         return f"SELECT {values} FROM ({rows}) WHERE record_no > 0 AND {csv_text.FITS_HEADER}"
 
 
+def _contents(files: DataFrame, read_texts: Callable[[], DataFrame]) -> DataFrame:
+    """The bytes of ``files`` as text, unless some may need unpacking.
+
+    Only the text reader can do that, and it takes several times as long over a small file.
+    """
+    if not files.where(~F.col("_metadata.file_name").rlike(_PLAIN_FILE)).isEmpty():
+        return _with_paths(read_texts())
+    texts = _with_paths(files).withColumn("content", F.col("content").cast("string"))
+    return texts.withColumnRenamed("content", "content_text").drop(*_FILE_STATUS)
+
+
 def _with_paths(files: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
     return files.select(F.xxhash64(path).alias("version_id"), path.alias("object_path"), "*")

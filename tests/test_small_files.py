@@ -4,7 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from docketlake.plans import audit, crawler, raw_zone
+from docketlake.operators.curate import ticker_table
+from docketlake.plans import audit, crawler, curated_zone, raw_zone
 from docketlake.queries.storage import evolve_raw_table
 from docketlake.sources import storage
 from tests.expected import bag
@@ -61,3 +62,19 @@ def test_small_files_are_profiled_by_few_tasks(spark, tmp_path):
         profile = {row["column_name"]: row for row in evolve_raw_table(spark, tables).collect()}
     assert profile["cik"] == ("cik", False, "bigint", N_FILES, N_FILES, 0, N_FILES - 1)
     assert work.most_tasks <= few_tasks(spark)
+
+
+def test_small_files_are_curated_into_few_files(spark, filled_lake):
+    with recorded_work(spark) as work:
+        report = curated_zone.curate(spark, ticker_table(spark), filled_lake)
+    assert report == curated_zone.CurationReport(N_FILES, N_FILES)
+    assert len(data_files(filled_lake.curated.location)) <= 6
+    assert work.most_tasks <= few_tasks(spark)
+
+
+def test_only_registered_months_are_curated(spark, lake):
+    text = "company,filing_date\nA,2024-01-01\n"
+    raw_zone.store_files(spark.createDataFrame([(text, "2024", "01")], TEXTS), lake)
+    lake.raw.register(spark)
+    raw_zone.store_files(spark.createDataFrame([(text, "2024", "02")], TEXTS), lake)
+    assert curated_zone.curate(spark, ticker_table(spark), lake).rows_read == 1
