@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketlake.sizing import fits_broadcast, shuffle_partitions
+from docketlake.sizing import broadcast_threshold, fits_broadcast, shuffle_partitions
 from docketlake.workspace import stage
 
 # How many of the most frequent keys are considered for salting, and how many the sketch tracks.
@@ -17,6 +17,11 @@ _SKETCH_SIZE = 4096
 _SKETCH_MERGERS = 128
 # This many 8-byte hashes of keys may always be broadcast.
 _MOST_BROADCAST_KEYS = 1_000_000
+# In a Bloom filter, a key sets the bits of one 64-bit word that these places of its hash name.
+# With eight keys to a word, about three in a hundred other keys pass.
+_BIT_SHIFTS = (40, 46, 52, 58)
+_KEYS_PER_WORD = 8
+_FEWEST_WORDS = 1024
 
 
 def lookup_join(
@@ -91,18 +96,50 @@ def rows_for_batch(table: DataFrame, key: Column, wanted: DataFrame) -> DataFram
     return table.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
 
 
+def flag_possible_keys(
+    rows: DataFrame, key_hash: Column, hashes: DataFrame, flag: str
+) -> DataFrame:
+    """Add ``flag``, which is false only where the 64-bit ``key_hash`` is not among ``hashes``.
+
+    The rows are not shuffled. The one column of ``hashes`` is folded into a Bloom filter, whose
+    size is bounded so that it can always be broadcast; a fuller one just flags more rows. In a
+    session that forbids broadcasts, all rows are flagged.
+    """
+    if broadcast_threshold(rows.sparkSession) < 0:
+        return rows.withColumn(flag, F.lit(True))
+
+    n_words = min(max(hashes.count() // _KEYS_PER_WORD, _FEWEST_WORDS), _MOST_BROADCAST_KEYS)
+    word = F.pmod("_hash", F.lit(n_words)).alias("_word")
+    places = (f"int(shiftright(_hash, {shift}) & 63)" for shift in _BIT_SHIFTS)
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    words = hashes.toDF("_hash").groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    return (
+        rows.withColumn("_hash", key_hash)
+        .select("*", word)
+        .join(F.broadcast(words), "_word", "left")
+        .select(*rows.columns, bits.eqNullSafe(F.col("_bits").bitwiseAND(bits)).alias(flag))
+    )
+
+
+def with_possible_keys(rows: DataFrame, key_hash: Column, hashes: DataFrame) -> DataFrame:
+    """Shed nearly all rows whose ``key_hash`` is not among ``hashes``, ahead of a shuffle."""
+    flagged = flag_possible_keys(rows, key_hash, hashes, "_is_possible")
+    return flagged.where("_is_possible").drop("_is_possible")
+
+
+def repeated_hashes(rows: DataFrame, key: str) -> DataFrame:
+    """The ``xxhash64`` of each ``key`` that several rows have. Only hashes are shuffled."""
+    counts = rows.groupBy(F.xxhash64(key).alias("_key_hash")).count()
+    return stage(counts.where("count > 1").drop("count"), "repeated_keys")
+
+
 def without_lone_keys(rows: DataFrame, key: str) -> DataFrame:
     """Shed rows whose ``key`` no other row has, ahead of costly work on the repeated keys.
 
-    Only hashes are counted, and if the repeated ones are too many to broadcast, shedding would cost
-    more than it saves. So a lone key may get through, but a repeated one is never lost.
+    A lone key may get through, but a repeated one is never lost.
     """
     keyed = rows.where(F.col(key).isNotNull())
-    counts = keyed.groupBy(F.xxhash64(key).alias("_key_hash")).count()
-    repeated = stage(counts.where("count > 1").drop("count"), "repeated_keys")
-    if not fits_broadcast(repeated):
-        return keyed
-    return keyed.join(F.broadcast(repeated), F.xxhash64(key) == F.col("_key_hash"), "left_semi")
+    return with_possible_keys(keyed, F.xxhash64(key), repeated_hashes(keyed, key))
 
 
 def equal_or_both_null(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:

@@ -17,10 +17,14 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are turned off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) <= broadcast_threshold(frame.sparkSession)
 
 
 def partitions_for(*frames: DataFrame) -> int:
