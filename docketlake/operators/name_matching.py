@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlake.functions.text import comparable_name
+from docketlake.operators.joins import with_possible_keys
 from docketlake.operators.ordering import top_per_key
 from docketlake.sizing import fits_broadcast, shuffle_partitions
 from docketlake.workspace import stage
@@ -78,13 +79,14 @@ def nearest_names(names: DataFrame, candidates: DataFrame, bucket_size: int) ->
         compared = first.where(F.col("place") <= bucket_size)
         # The planner would take the probes to be as small as the names, and broadcast them.
         compared = compared.hint("broadcast" if fits_broadcast(compared) else "merge")
-        pairs.append(probes.join(compared, "bucket").select("name", "candidate", "label"))
+        hits = _likely_in(probes, first.where(F.col("place") == 1))
+        pairs.append(hits.join(compared, "bucket").select("name", "candidate", "label"))
         crowded = first.where((F.col("place") > bucket_size) & F.col("divisible"))
         if crowded.isEmpty():
             break
-        names = stage(probes.join(crowded, "bucket", "left_semi"), "names")
+        names = stage(_likely_in(probes, crowded).join(crowded, "bucket", "left_semi"), "names")
         probed = stage(names.select("bucket").distinct(), "buckets")
-        candidates = stage(entries.join(probed, "bucket", "left_semi"), "names")
+        candidates = stage(_likely_in(entries, probed).join(probed, "bucket", "left_semi"), "names")
 
     distance = F.levenshtein("name", "candidate", MAX_DISTANCE)
     return (
@@ -97,6 +99,11 @@ def nearest_names(names: DataFrame, candidates: DataFrame, bucket_size: int) ->
     )
 
 
+def _likely_in(rows: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The rows in ``buckets`` and a few others. Most probes meet nothing, and need no shuffle."""
+    return with_possible_keys(rows, F.col("bucket"), buckets.select("bucket"))
+
+
 def _into_buckets(rows: DataFrame, length_changes: Sequence[tuple[int, int]]) -> DataFrame:
     """One row per way to leave two pieces out of ``rest``, which becomes what was left out.
 

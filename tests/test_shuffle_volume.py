@@ -1,10 +1,15 @@
 """Rows that cannot affect a result stay out of the shuffles. All filings are made up."""
 
+import random
+import string
+
 import pytest
 from pyspark.sql import functions as F
 
 from docketlake.operators import joins
+from docketlake.operators.curate import ticker_table
 from docketlake.operators.history import filing_corrections
+from docketlake.operators.name_matching import suggest_ticker_matches
 from docketlake.session import isolated_session
 from tests.expected import bag
 from tests.rows import filing, frame
@@ -41,3 +46,14 @@ def test_even_an_overfull_key_filter_loses_no_row(session, monkeypatch, most_wor
     rows, wanted = session.range(3000), session.range(0, 3000, 3)
     kept = joins.with_possible_keys(rows, F.xxhash64("id"), wanted.select(F.xxhash64("id")))
     assert bag(kept.where("id % 3 = 0")) == bag(wanted)
+
+
+def test_names_far_from_every_ticker_send_no_probes(session):
+    dice = random.Random(5)
+    names = ["".join(dice.choices(string.ascii_lowercase, k=20)) for _ in range(500)]
+    records = frame(session, "filings", [filing(1, company=n) for n in [*names, "Alder Bnak"]])
+    with recorded_work(session) as work:
+        found = bag(suggest_ticker_matches(records, ticker_table(session, {"Alder Bank": "ALD"})))
+    unmatched = [(name, 1, None, None, None) for name in names]
+    assert found == bag([*unmatched, ("Alder Bnak", 1, "Alder Bank", "ALD", 2)])
+    assert work.rows_shuffled < 10 * len(names)
