@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docketlake.functions import dates
 from docketlake.functions.identifiers import mask_cik
-from docketlake.operators.joins import lookup_join
+from docketlake.operators.joins import flag_possible_keys, lookup_join, repeated_hashes
 from docketlake.operators.ordering import last_per_key
 from docketlake.operators.quality import valid_filings
 from docketlake.schemas import COMPANY, CURATED_COLUMNS, FETCH_ORDER, FILING_COLUMNS, INPUT_TABLES
@@ -96,10 +96,22 @@ def curated_rows(
     return mask_filers(named, mask).select(*keep, *CURATED_COLUMNS)
 
 
-def latest_curated_rows(filings: DataFrame, tickers: DataFrame, mask: Mask = mask_cik) -> DataFrame:
-    """Each accession number's latest valid record, curated, with the columns that version it."""
-    valid = valid_filings(filings).select(*FETCH_ORDER, *FILING_COLUMNS)
-    # The lookup comes first, since its search for hot names would repeat the aggregation.
-    latest = last_per_key(standardise_companies(valid, tickers), ["accession_number"], FETCH_ORDER)
-    typed = typed_rows(latest, dates.lenient_date)
-    return mask_filers(typed, mask).select(*FETCH_ORDER, *CURATED_COLUMNS)
+def latest_records(filings: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each accession number's latest valid record: ``columns`` and those that version it.
+
+    Most filings are fetched once. Their records have no rival, and pass without a shuffle.
+    """
+    key = "accession_number"
+    valid = valid_filings(filings).select(*dict.fromkeys((key, *FETCH_ORDER, *columns)))
+    flagged = flag_possible_keys(valid, F.xxhash64(key), repeated_hashes(filings, key), "_rivalled")
+    winners = last_per_key(flagged.where("_rivalled").drop("_rivalled"), [key], FETCH_ORDER)
+    return flagged.where("NOT _rivalled").drop("_rivalled").unionByName(winners)
+
+
+def latest_curated_rows(
+    filings: DataFrame, tickers: DataFrame, mask: Mask = mask_cik, keep: Sequence[str] = FETCH_ORDER
+) -> DataFrame:
+    """Each accession number's latest valid record, curated, after the columns to ``keep``."""
+    typed = typed_rows(latest_records(filings, FILING_COLUMNS), dates.lenient_date)
+    masked = standardise_companies(typed, tickers).withColumn("cik_masked", mask(F.col("cik")))
+    return masked.select(*keep, *CURATED_COLUMNS)

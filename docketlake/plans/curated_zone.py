@@ -17,11 +17,12 @@ from docketlake.operators.curate import (
     curated_rows,
     drop_reason,
     latest_curated_rows,
+    latest_records,
     mask_filers,
     standardise_companies,
     typed_rows,
 )
-from docketlake.operators.joins import lookup_join
+from docketlake.operators.joins import lookup_join, with_possible_keys
 from docketlake.operators.quality import rejected_filings
 from docketlake.operators.rollups import COMPANY_YEAR
 from docketlake.plans.months import in_months, months_of
@@ -178,9 +179,12 @@ def merge_batch(filings: DataFrame, tickers: DataFrame, lake: Lake, mask: Mask =
     nothing, and completes a merge that was cut short. Returns the number of rows written.
     """
     spark, table = filings.sparkSession, lake.curated
+    if not table.exists(spark) and not storage.exists(spark, lake.merged_versions):
+        return _merge_first_batch(filings, tickers, lake, mask)
+
     incoming, _ = run_together(
         spark,
-        lambda: _claim_versions(latest_curated_rows(filings, tickers, mask), lake),
+        lambda: _claim_versions(latest_curated_rows(filings, tickers, mask), filings, lake),
         lambda: set_aside(rejected_filings(filings), lake, "unmerged_records"),
     )
     if not table.exists(spark):
@@ -206,10 +210,37 @@ def merge_batch(filings: DataFrame, tickers: DataFrame, lake: Lake, mask: Mask =
     return written.total()
 
 
-def _claim_versions(latest: DataFrame, lake: Lake) -> DataFrame:
+def _merge_first_batch(filings: DataFrame, tickers: DataFrame, lake: Lake, mask: Mask) -> int:
+    """With nothing to compare them with, rows need no staged copy and are masked as written."""
+    spark = filings.sparkSession
+    rows, *_ = run_together(
+        spark,
+        lambda: latest_curated_rows(filings, tickers, mask, keep=["cik"]).drop("cik_masked"),
+        lambda: _note_versions(latest_records(filings, MERGED_VERSION.names), lake),
+        lambda: set_aside(rejected_filings(filings), lake, "unmerged_records"),
+    )
+    mark_outdated(spark, lake)
+    by_month = lake.curated.distribute(rows)
+    return lake.curated.overwrite(mask_filers(by_month, mask), distributed=True)
+
+
+def _note_versions(records: DataFrame, lake: Lake) -> None:
+    write_files(records.select(*MERGED_VERSION.names), lake.merged_versions, mode="append")
+
+
+def _concerning(batch: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``rows`` with an accession number of ``batch``, and perhaps others, ahead of a join."""
+    if fits_broadcast(rows):
+        return rows
+    key_hash = F.xxhash64("accession_number")
+    return with_possible_keys(rows, key_hash, batch.select(key_hash))
+
+
+def _claim_versions(latest: DataFrame, batch: DataFrame, lake: Lake) -> DataFrame:
     """The curated rows that no merged record is later than. Their records are noted as merged."""
     version = F.struct(*FETCH_ORDER)
-    merged = read_if_present(latest.sparkSession, lake.merged_versions, MERGED_VERSION)
+    noted = read_if_present(latest.sparkSession, lake.merged_versions, MERGED_VERSION)
+    merged = _concerning(batch, noted)
     newest = merged.groupBy("accession_number").agg(F.max(version).alias("merged"))
     claims = stage(
         latest.join(newest, "accession_number", "left").where(
@@ -217,8 +248,7 @@ def _claim_versions(latest: DataFrame, lake: Lake) -> DataFrame:
         ),
         "incoming",
     )
-    unnoted = claims.where(~version.eqNullSafe(F.col("merged")))
-    write_files(unnoted.select(*MERGED_VERSION.names), lake.merged_versions, mode="append")
+    _note_versions(claims.where(~version.eqNullSafe(F.col("merged"))), lake)
     return claims.select(*CURATED_COLUMNS)
 
 
@@ -231,10 +261,8 @@ def _row_changes(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, Dat
     content = F.xxhash64(*CURATED_COLUMNS).alias("content")
     place = (*COMPANY_YEAR, *CURATED_PARTITION_KEYS)
     offers = incoming.select("accession_number", content.alias("offered"))
-    rivals = stage(
-        stored.select("accession_number", *place, content).join(offers, "accession_number"),
-        "merge_rivals",
-    )
+    held = _concerning(incoming, stored).select("accession_number", *place, content)
+    rivals = stage(held.join(offers, "accession_number"), "merge_rivals")
     settled = (
         rivals.groupBy("accession_number")
         .agg(F.expr("count(*) = 1 AND every(content = offered)").alias("is_settled"))

@@ -10,6 +10,7 @@ from docketlake.operators import joins
 from docketlake.operators.curate import ticker_table
 from docketlake.operators.history import filing_corrections
 from docketlake.operators.name_matching import suggest_ticker_matches
+from docketlake.plans import curated_zone
 from docketlake.session import isolated_session
 from tests.expected import bag
 from tests.rows import filing, frame
@@ -57,3 +58,18 @@ def test_names_far_from_every_ticker_send_no_probes(session):
     unmatched = [(name, 1, None, None, None) for name in names]
     assert found == bag([*unmatched, ("Alder Bnak", 1, "Alder Bank", "ALD", 2)])
     assert work.rows_shuffled < 10 * len(names)
+
+
+def test_a_merge_moves_little_more_than_its_own_batch(session, filings, lake):
+    tickers = ticker_table(session)
+    with recorded_work(session) as first:
+        assert curated_zone.merge_batch(filings, tickers, lake) == N_FILINGS
+    outdated = filing(8, accession_number="a-7", company="Cedar Bank")
+    new = filing(9000, accession_number="b-1", company="Dogwood Bank", filing_date="2023-01-05")
+    with recorded_work(session) as second:
+        curated_zone.merge_batch(frame(session, "filings", [outdated, new]), tickers, lake)
+
+    names = bag(lake.curated.read(session).select("company"))
+    assert names == {("Alder Bank",): N_FILINGS - 1, ("Birch Bank",): 1, ("Dogwood Bank",): 1}
+    assert first.rows_written < 2.1 * N_FILINGS
+    assert second.rows_shuffled < 0.1 * N_FILINGS
